@@ -7,8 +7,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,28 @@ from tillguard.sources.tables import SCHEMAS
 NAN, INF = math.nan, math.inf
 
 
+def shrink_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make small tables take the ways that large ones do: split keys, no broadcasts, several passes."""
+    limits = {
+        "runtime.BROADCAST_ROWS": 20,
+        "operators.ordering.MIN_BLOCK_ROWS": 2,
+        "operators.quantiles.LARGE_GROUP": 200,
+        "operators.neighbours.POINTS_PER_GROUP": 100,
+        "operators.neighbours.QUERIES_PER_GROUP": 150,
+        "investigation.context.DISPUTES_PER_STEP": 3,
+        "monitoring.drift.SMALL_BASELINE_VALUES": 10,
+        "streaming.card_memory.TESTS_PER_STEP": 50,
+        "streaming.card_memory.BATCHES_PER_SNAPSHOT": 2,
+    }
+    for name, value in limits.items():
+        patch.setattr(f"tillguard.{name}", value)
+
+
+def frame(df: DataFrame, *index: str) -> pd.DataFrame:
+    rows = df.toArrow().to_pandas()
+    return rows.set_index(list(index)).sort_index() if index else rows
+
+
 def at(seconds: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=float(seconds))
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.functions.numeric import EPSILON, beyond_cents, cents, count_at_or_below, is_finite, ratio_or_zero, text
+from tillguard.functions.numeric import EPSILON, beyond_cents, cents, is_finite, ratio_or_zero, text
 from tillguard.operators.folds import Total
-from tillguard.operators.ordering import Blocks, running
+from tillguard.operators.ordering import Blocks, running, with_range_number
 from tillguard.operators.sampling import IS_LABELLED
 from tillguard.runtime import local_table
 
@@ -61,13 +61,10 @@ def estimate_average_precision(scores: DataFrame, models: Sequence[str]) -> Data
     usable = scores_by_model(scores, models).where(IS_USABLE)
     shares = f"from_json('{json.dumps([step / ESTIMATE_BINS for step in range(ESTIMATE_BINS + 1)])}', 'array<double>')"
     sketch = F.expr(f"array_distinct(percentile_approx(score + 0D, {shares}, {5 * ESTIMATE_BINS}))")
-    bins = []
-    for model, edges in usable.where("label = 1").groupBy("model_name").agg(sketch).collect():
-        listed = f"from_json('{json.dumps(edges)}', 'array<double>')"
-        reached = count_at_or_below(listed, len(edges), "score")
-        odd_if_on_edge = f"transform(array({reached}), n -> 2 * n - int(get({listed}, n - 1) <=> score))[0]"
-        bins.append(f"WHEN {text(model)} THEN {odd_if_on_edge}")
-    binned = usable.withColumn("score", F.expr(f"CASE model_name {' '.join(bins)} ELSE 0 END" if bins else "0"))
+    found = usable.where("label = 1").groupBy("model_name").agg(sketch).collect()
+    cuts = [(model, edge, side) for model, edges in found for edge in edges for side in (-1, 1)]
+    located = with_range_number(usable, "struct(model_name, score, 0 AS side)", cuts, "odd_on_an_edge")
+    binned = located.selectExpr("model_name", "label", "odd_on_an_edge AS score")
 
     frauds_above = "(true_positives - frauds_at)"
     best = ratio_or_zero("true_positives", "true_positives + false_positives - others_at")

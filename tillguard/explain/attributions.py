@@ -129,11 +129,25 @@ def _tree_contributions(leaves: _Leaves, matrix: np.ndarray) -> np.ndarray:
     if_failing = all_failing / (known - 1)
     slot_to_feature = np.eye(matrix.shape[1])[leaves.feature.ravel()]
 
+    def by_slot(passes: np.ndarray) -> np.ndarray:
+        gain = np.exp(log_gain @ passes.astype(float))
+        return np.where(passes, if_passing @ gain, if_failing @ gain).transpose(2, 0, 1)
+
+    # A leaf only tells apart which of its slots a row passes. With many rows, all cases are tabulated.
+    n_leaves, n_slots = leaves.share.shape
+    bits = np.left_shift(1, np.arange(n_slots), dtype=np.uint8, casting="unsafe")[:, None]
+    table = None
+    if n_slots <= 8 and len(matrix) > 2**n_slots:
+        table = np.ascontiguousarray(by_slot(np.arange(2**n_slots) & bits > 0)).reshape(-1, n_slots)
+
     def explain(chunk: np.ndarray) -> np.ndarray:
         values = np.ascontiguousarray(chunk.T)[leaves.feature]
         passes = (values > leaves.low[:, :, None]) & (values <= leaves.high[:, :, None])
-        gain = np.exp(log_gain @ passes.astype(float))
-        by_slot = np.where(passes, if_passing @ gain, if_failing @ gain)
-        return by_slot.reshape(leaves.feature.size, len(chunk)).T @ slot_to_feature
+        if table is None:
+            found = by_slot(passes)
+        else:
+            case = (passes.view(np.uint8) * bits).sum(axis=1, dtype=np.uint8)
+            found = table.take(case.T.astype(int) * n_leaves + np.arange(n_leaves), axis=0)
+        return found.reshape(len(chunk), n_leaves * n_slots) @ slot_to_feature
 
     return in_chunks(explain, matrix, 128)

@@ -70,17 +70,6 @@ def bin_edge(number: str, low: str, high: str, bins: int) -> str:
     return f"{low} + ({number}) * ({high} - {low}) / {bins}"
 
 
-def count_at_or_below(sorted_array: str, length: int, value: str) -> str:
-    """How many elements of a sorted array are at or below ``value``, by binary search."""
-    steps = ", ".join(str(2**bit) for bit in reversed(range(max(1, length.bit_length()))))
-    return f"""aggregate(
-        array({steps}),
-        named_struct('found', 0, 'sought', {value}),
-        (search, step) -> IF(get({sorted_array}, search.found + step - 1) <= search.sought,
-                             named_struct('found', search.found + step, 'sought', search.sought), search),
-        search -> search.found)"""
-
-
 def random_key(purpose: str, seed: int, *identity: str) -> str:
     """A random long that depends only on its arguments, so retries and reruns draw the same.
 

@@ -8,13 +8,20 @@ from tillguard.investigation.context import card_context
 from tillguard.investigation.risk import assess_risk, priority, with_model_factors, with_rule_factors
 from tillguard.investigation.similarity import similar_cases
 from tillguard.models.isolation_forest import IsolationForest
-from tillguard.runtime import concurrently, materialize, spread
-from tillguard.sources.tables import PAYMENT_COLUMNS, usable_payments
+from tillguard.runtime import concurrently, lookup_table, materialize, spread
+from tillguard.sources.tables import PAYMENT_COLUMNS, usable_deliveries
 
 
-def assessed_cases(cases: DataFrame, payments: DataFrame) -> DataFrame:
+def on_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
+    """The usable deliveries of the cards that have a case. No other card's history is ever needed."""
+    deliveries = usable_deliveries(card_txns)
+    disputed = deliveries.join(lookup_table(cases.select("txn_id").distinct()), "txn_id", "left_semi")
+    return deliveries.join(lookup_table(disputed.select("card_id").distinct()), "card_id", "left_semi")
+
+
+def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
     """The cases on usable payments, each with the rule-based assessment of its payment, stored."""
-    return materialize(cases.select("case_id", "txn_id").join(assess_risk(payments), "txn_id"))
+    return materialize(cases.select("case_id", "txn_id").join(assess_risk(card_txns), "txn_id"))
 
 
 def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: IsolationForest) -> DataFrame:
@@ -25,10 +32,10 @@ def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: Iso
 
 def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, detector: IsolationForest) -> DataFrame:
     """The report of every case whose payment is usable. Its lists are empty rather than null."""
-    payments = materialize(usable_payments(card_txns))
+    deliveries = on_disputed_cards(card_txns, cases)
 
     def assessed_with_matches() -> DataFrame:
-        assessed = assessed_cases(cases, payments)
+        assessed = assessed_cases(cases, deliveries)
         best_first = "sort_array(collect_list(struct(match_rank, similar_case_id))).similar_case_id"
         matches = similar_cases(assessed, feedback).groupBy("case_id").agg(F.expr(f"{best_first} AS matches"))
         return with_rule_factors(assessed).join(matches, "case_id", "left")
@@ -36,8 +43,8 @@ def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, de
     assessed, explained, context = concurrently(
         cases.sparkSession,
         assessed_with_matches,
-        lambda: disputed_model_factors(cases, card_txns, detector),
-        lambda: _nested(card_context(payments, cases)),
+        lambda: disputed_model_factors(cases, deliveries, detector),
+        lambda: _nested(card_context(deliveries, cases)),
     )
     risk_score = "aggregate(factors, 0D, (total, factor) -> total + factor.factor_score * factor.importance)"
     return (

@@ -9,7 +9,9 @@ from tillguard.functions.clock import DAY_S, hour_of_day, is_night
 from tillguard.functions.numeric import cents, double, text
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.operators.folds import Total
+from tillguard.operators.ordering import Planner, per_key
 from tillguard.operators.trailing import TrailingWindow
+from tillguard.sources.tables import usable_deliveries
 
 HISTORY_S = 30 * DAY_S
 UNUSUAL_AMOUNT_RATIO = 3
@@ -49,16 +51,22 @@ def priority(risk_score: str, amount: str) -> str:
     return f"{risk_score} * (0.7D + 0.03D * ln(1 + greatest({amount}, 0)))"
 
 
-def assess_risk(payments: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
-    """Add the history's size and mean, each rule's column, ``risk_score`` and ``priority``.
+def assess_risk(card_txns: DataFrame) -> DataFrame:
+    """Each usable payment with its history's size and mean, each rule's column, ``risk_score`` and ``priority``."""
+    return per_key(usable_deliveries(card_txns), "card_id", with_risk)
 
-    ``payments`` is a stored table of usable payments. Amounts are compared in exact cents, so that
-    one at exactly three times the mean never fires; doubles decide only beyond the range of cents.
+
+def with_risk(payments: DataFrame, plan: Planner, history_s: int = HISTORY_S) -> DataFrame:
+    """The step behind ``assess_risk``, for chaining with others under ``per_key``.
+
+    Amounts are compared in exact cents, so that one at exactly three times the mean never fires.
+    Doubles decide only beyond the range of cents.
     """
     in_cents = payments.selectExpr("*", f"{cents('amount')} AS cents")
     split = in_cents.selectExpr("*", "amount - coalesce(double(cents), 0) AS remainder")
     totals = {"history_count": Total("1"), "all_cents": Total("cents"), "all_remainders": Total("remainder")}
-    history = TrailingWindow(["card_id"], "epoch_s", "txn_id", history_s).aggregate(split, totals, seen="merchant")
+    window = TrailingWindow(["card_id"], "epoch_s", "txn_id", history_s, plan=plan)
+    history = window.aggregate(split, totals, seen="merchant")
     unusual_amount = f"""history_count > 0 AND IF(cents IS NULL OR abs(all_remainders) > history_count,
         amount > {UNUSUAL_AMOUNT_RATIO} * history_mean,
         cents * history_count > {UNUSUAL_AMOUNT_RATIO} * all_cents)"""

@@ -5,29 +5,34 @@ from pyspark.sql import functions as F
 
 from tillguard.config import CostConfig
 from tillguard.functions.clock import utc_date
-from tillguard.investigation.risk import HISTORY_S
+from tillguard.investigation.reports import on_disputed_cards
+from tillguard.investigation.risk import HISTORY_S, assess_risk
 from tillguard.runtime import lookup_table
+from tillguard.sources.tables import usable_deliveries
 
 QUEUE_LENGTH = 100
 
 
 def investigation_queue(
-    cases: DataFrame, feedback: DataFrame, assessed: DataFrame, length: int = QUEUE_LENGTH
+    cases: DataFrame, feedback: DataFrame, card_txns: DataFrame, length: int = QUEUE_LENGTH
 ) -> DataFrame:
     """The cases without feedback whose payments have the highest priority, with their ``queue_rank``."""
     pending = cases.select("case_id", "txn_id").join(feedback.select("case_id").distinct(), "case_id", "left_anti")
+    assessed = assess_risk(on_disputed_cards(card_txns, pending))
     first = pending.join(assessed, "txn_id").orderBy(F.desc("priority"), "case_id").limit(length)
     return first.selectExpr("row_number() OVER (ORDER BY priority DESC, case_id) AS queue_rank", "*")
 
 
-def case_history(queue: DataFrame, payments: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
-    """Each queued case's own payment and its whole history. The payments are read in place, unshuffled."""
+def case_history(queue: DataFrame, card_txns: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
+    """Each queued case's own payment and its whole history. Only those rows of the feed are shuffled."""
     anchors = lookup_table(queue.selectExpr("case_id", "card_id", "txn_id AS case_txn_id", "epoch_s AS case_s"))
     return (
-        payments.join(anchors, "card_id")
+        usable_deliveries(card_txns)
+        .join(anchors, "card_id")
         .where(f"try_subtract(case_s, epoch_s) BETWEEN 0 AND {history_s}")
         .where("epoch_s < case_s OR txn_id <= case_txn_id")
         .selectExpr("case_id", "txn_id", "epoch_s", "amount", "merchant", "txn_id = case_txn_id AS is_current")
+        .distinct()
     )
 
 

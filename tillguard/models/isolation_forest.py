@@ -26,6 +26,7 @@ from tillguard.sources.tables import SCHEMAS, read_table
 # A forest's size follows from its settings, not from the data. Larger ones are not sent to tasks.
 MAX_NODES = 2_000_000
 
+TREES_PER_GROVE = 10
 ROWS_PER_SCORING_GROUP = 50_000
 
 
@@ -126,35 +127,35 @@ def fit_forests(
 def grow_forests(rows: DataFrame, features: Sequence[str], config: ForestConfig, id_column: str) -> DataFrame:
     """The node table of one forest per value of the string column ``detector``, however many there are.
 
-    Hashes of the row ids first thin each forest's rows to a pool of fixed size, and then offer each
-    tree a few more rows than it needs. Only those are shuffled, whatever the size of the table.
+    Trees are grown in small groves. A hash of the row id offers each grove about as many rows as its
+    trees need together, and only those are shuffled, whatever the size of the table.
     """
-    offered = config.sample_size + 8 * math.sqrt(config.sample_size) + 32
-    pool = double(max(config.n_trees * config.sample_size, offered))
+    n_groves = math.ceil(config.n_trees / TREES_PER_GROVE)
+    offered = TREES_PER_GROVE * max(config.sample_size, 16)
     populations = lookup_table(rows.groupBy("detector").agg(F.expr("count(*) AS population")))
-    draw = random_share("tree", config.seed, "detector", "tree_no", "id")
     offers = (
-        rows.select("detector", F.col(id_column).alias("id"), vector_of(features).alias("vector"))
+        rows.select("detector", F.expr(f"{id_column} AS id"), vector_of(features).alias("vector"))
         .join(populations, "detector")
-        .where(f"{random_share('pool', config.seed, 'detector', 'id')} < {pool} / population")
-        .selectExpr("*", f"explode(sequence(0, {config.n_trees - 1})) AS tree_no")
-        .selectExpr("detector", "tree_no", "population", "vector", f"{draw} AS draw")
-        .where(f"draw < {double(offered)} / least(population, {pool})")
+        .selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove")
+        .where(f"{random_share('grove', config.seed, 'detector', 'grove', 'id')} < {offered} / population")
     )
 
-    def grow(group: pa.Table) -> pa.Table:
-        detector, tree_no, population = (group[name][0] for name in ("detector", "tree_no", "population"))
-        rng = np.random.default_rng([config.seed, zlib.crc32(detector.as_py().encode()), tree_no.as_py()])
-        sample = to_matrix(group["vector"])[np.argsort(group["draw"].to_numpy())[: config.sample_size]]
-        if config.bootstrap:
-            # The rows are in random order, so only the pattern of repeats is left to draw.
-            sample = sample[np.unique_inverse(rng.integers(population.as_py(), size=len(sample))).inverse_indices]
-        usable = np.sort(rng.permutation(len(features))[: max(1, int(config.feature_share * len(features)))])
-        nodes = grow_tree(sample[:, usable], [features[place] for place in usable], rng)
-        nodes = nodes.add_column(0, "tree_no", pa.repeat(tree_no, len(nodes)))
+    def grow_grove(offer: pa.Table) -> pa.Table:
+        detector, grove, population = (offer[name][0].as_py() for name in ("detector", "grove", "population"))
+        pool, trees = to_matrix(offer.sort_by("id")["vector"]), []
+        for tree_no in range(grove, config.n_trees, n_groves):
+            rng = np.random.default_rng([config.seed, zlib.crc32(detector.encode()), tree_no])
+            drawn = rng.permutation(len(pool))[: config.sample_size]
+            if config.bootstrap:
+                # The rows are random already, so only the pattern of repeats is left to draw.
+                drawn = drawn[np.unique_inverse(rng.integers(population, size=len(drawn))).inverse_indices]
+            usable = rng.permutation(len(features))[: max(1, int(config.feature_share * len(features)))]
+            nodes = grow_tree(pool[np.ix_(drawn, usable)], [features[place] for place in usable], rng)
+            trees.append(nodes.add_column(0, "tree_no", pa.array(np.full(len(nodes), tree_no, np.int32))))
+        nodes = pa.concat_tables(trees).combine_chunks()
         return nodes.add_column(0, "detector", pa.repeat(detector, len(nodes)))
 
-    return offers.groupBy("detector", "tree_no").applyInArrow(grow, SCHEMAS["forest_nodes"])
+    return offers.groupBy("detector", "grove").applyInArrow(grow_grove, SCHEMAS["forest_nodes"])
 
 
 def score_by_detector(rows: DataFrame, nodes: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.numeric import double, finite
 from tillguard.models.saved import SavedModel, TableReader
-from tillguard.operators.quantiles import column_quantiles
+from tillguard.operators.quantiles import column_quantiles, long_form
 from tillguard.operators.vectors import vector_of
 from tillguard.runtime import local_table
 
@@ -48,13 +48,10 @@ class Scaler(SavedModel):
     @classmethod
     def standard(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Centre on the mean and scale by the population deviation. A constant column becomes 0."""
-        pairs = [
-            f"IF(stddev_pop({name}) = 0, array(min({name}), 1D), array(avg({name}), stddev_pop({name})))"
-            for name in columns
-        ]
-        present = rows.selectExpr(*(f"{finite(name)} AS {name}" for name in columns))
-        found = present.selectExpr(*pairs).first()
-        return cls({name: (centre, scale or 1.0) for name, (centre, scale) in zip(columns, found)})
+        by_feature = long_form(rows, columns).groupBy("feature")
+        found = by_feature.agg(*map(F.expr, ["min(value)", "avg(value)", "stddev_pop(value)"])).collect()
+        fitted = {name: (mean, deviation) if deviation else (least, 1.0) for name, least, mean, deviation in found}
+        return cls({name: fitted.get(name, (None, 1.0)) for name in columns})
 
     @classmethod
     def robust(cls, rows: DataFrame, columns: Sequence[str]) -> Self:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -96,12 +97,15 @@ class Trees:
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The entry of the leaf that each row reaches in each tree."""
-        values, row_start = matrix.ravel(), np.arange(len(matrix))[:, None] * matrix.shape[1]
-        nodes = np.tile(self.roots, (len(matrix), 1))
+        values, row_start = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+        nodes = np.repeat(self.roots[:, None], len(matrix), axis=1)
+        # The indexes are valid by construction, and "wrap" skips the bounds check, which costs half the time.
+        take = partial(np.take, mode="wrap")
         for _ in range(self.depth.max(initial=0)):
-            goes_right = values.take(row_start + self.feature.take(nodes)) > self.cut.take(nodes)
-            nodes = self.left_child.take(nodes) + goes_right
-        return nodes
+            goes_right = take(values, take(self.feature, nodes) + row_start) > take(self.cut, nodes)
+            nodes = take(self.left_child, nodes)
+            nodes += goes_right
+        return nodes.T
 
     def mean_path(self, matrix: np.ndarray) -> np.ndarray:
         """Each row's path length, averaged over the trees; NaN if an input is not finite."""

@@ -5,34 +5,34 @@ is too large is cut into blocks of consecutive rows. The window runs inside each
 of one summary row per block supplies what lies beyond it.
 """
 
-import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.config import SEED
-from tillguard.functions.numeric import count_at_or_below, text
 from tillguard.operators.folds import Fold, Total
-from tillguard.runtime import materialize
+from tillguard.runtime import local_table, materialize, parallelism
 
 MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 2_000_000
-BLOCKS_PER_CORE = 4
+BLOCKS_PER_TASK = 4
 
 # These two bound the sample that is fetched and the block summaries that are broadcast.
-MAX_BLOCKS = 65_536
-SAMPLES_PER_BLOCK = 16
+MAX_BLOCKS = 32_768
+MAX_SAMPLES = 500_000
+SAMPLES_PER_BLOCK = 64
 
 Folds = Mapping[str, Fold]
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the large keys of a table are cut.
+    """Where the hot keys of a table are cut. A key is hot if it alone is more than one task's share.
 
     ``keys`` are non-null columns. ``order`` holds non-null numeric or string expressions, all
     ascending. A row's block follows from its own values, so a retried task finds the same one. The
@@ -44,22 +44,31 @@ class Blocks:
     cuts: Sequence[tuple] = ()
 
     @classmethod
-    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Blocks":
+    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Choose cuts from a sample of ``df``, which is read twice and should be cheap to read."""
         uncut = cls(keys, order)
         n_rows = df.count()
-        balanced = n_rows / (BLOCKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
-        block_rows = max(min(balanced, MAX_BLOCK_ROWS), MIN_BLOCK_ROWS, math.ceil(n_rows / MAX_BLOCKS))
-        if n_rows < 2 * block_rows:
+        balanced = n_rows / (BLOCKS_PER_TASK * parallelism(df.sparkSession))
+        block_rows = max(min(balanced, MAX_BLOCK_ROWS), MIN_BLOCK_ROWS, n_rows / MAX_BLOCKS)
+        if n_rows < BLOCKS_PER_TASK * block_rows:
             return uncut
+        stride = math.floor(min(SAMPLES_PER_BLOCK, block_rows, MAX_SAMPLES * block_rows / n_rows))
         positions = df.selectExpr(f"{uncut._position} AS position").select("position.*")
-        sample = positions.sample(min(1.0, SAMPLES_PER_BLOCK / block_rows), SEED).collect()
-        cuts = []
-        for _, rows in groupby(sorted(map(tuple, sample)), key=lambda position: position[0]):
-            sampled = list(rows)
-            if len(sampled) >= 2 * SAMPLES_PER_BLOCK:
-                cuts += sampled[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
-        return replace(uncut, cuts=cuts)
+        sample = sorted(map(tuple, positions.sample(stride / block_rows, SEED).collect()))
+        by_key = (list(rows) for _, rows in groupby(sample, key=lambda position: position[0]))
+        hot = [rows for rows in by_key if len(rows) > BLOCKS_PER_TASK * stride]
+        return replace(uncut, cuts=[cut for rows in hot for cut in rows[stride::stride]])
+
+    @classmethod
+    def unplanned(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """In place of ``plan``, for a frame that is known to have no hot key."""
+        return cls(keys, order)
+
+    @property
+    def is_hot(self) -> str:
+        """SQL for whether a row's key is cut."""
+        hashes = ", ".join(f"{key}L" for key in sorted({cut[0] for cut in self.cuts}))
+        return f"{self._key_hash} IN ({hashes})" if hashes else "false"
 
     def scan(
         self,
@@ -77,51 +86,41 @@ class Blocks:
         requested = {"before": before, "through": through, "after": after, "overall": overall}
         wanted = [(name, fold, span) for span, folds in requested.items() for name, fold in (folds or {}).items()]
         blocked = self._with_block(df)
-        local = blocked.selectExpr(
-            "*", *(f"{fold.of_rows(_over(self._group, self.order, span))} AS {name}" for name, fold, span in wanted)
-        )
+        in_block = [f"{fold.of_rows(_over(self._group, self.order, span))} AS {name}" for name, fold, span in wanted]
+        local = blocked.selectExpr("*", *in_block)
         if not self.cuts:
             return local.drop("_block")
 
-        parts = (
-            blocked.where(self._is_cut)
-            .groupBy(*self._group)
-            .agg(*(F.expr(f"{fold.of_rows()} AS _part_{name}") for name, fold, _ in wanted))
-        )
-        carried, merged = [], []
+        parts, carried, merged = [], [], []
         for name, fold, span in wanted:
+            part, carry = f"_part_{name}", f"_carry_{name}"
             other_blocks = _over(self.keys, ["_block"], "before" if span == "through" else span)
-            carried.append(f"{fold.of_parts(f'_part_{name}', other_blocks)} AS _carry_{name}")
-            whole = f"coalesce(_carry_{name}, {name})" if span == "overall" else fold.merge(f"_carry_{name}", name)
+            whole = f"coalesce({carry}, {name})" if span == "overall" else fold.merge(carry, name)
+            parts.append(F.expr(f"{fold.of_rows()} AS {part}"))
+            carried.append(f"{fold.of_parts(part, other_blocks)} AS {carry}")
             merged.append(f"{whole} AS {name}")
-        carry = F.broadcast(parts.selectExpr(*self._group, *carried))
-        return local.join(carry, self._group, "left").selectExpr(*df.columns, *merged)
+        per_block = blocked.where(self.is_hot).groupBy(*self._group).agg(*parts).selectExpr(*self._group, *carried)
+        return local.join(F.broadcast(per_block), self._group, "left").selectExpr(*df.columns, *merged)
 
-    def lag(self, df: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
-        """Add the non-null ``value`` of the rows one, two, ... places back, as the columns ``names``."""
-        forwards = _over(self._group, self.order)
+    def shift(self, df: DataFrame, value: str, offsets: Mapping[str, int]) -> DataFrame:
+        """Add the non-null ``value`` of nearby rows of the same key: -1 is the row before, 1 the row after."""
         blocked = self._with_block(df)
-        lags = {name: f"lag({value}, {back}) {forwards}" for back, name in enumerate(names, 1)}
-        local = blocked.selectExpr(
-            "*", f"row_number() {forwards} AS _place", *(f"{lag} AS {name}" for name, lag in lags.items())
-        )
+        in_block = _over(self._group, self.order)
+        local = blocked.selectExpr("*", *(f"lead({value}, {n}) {in_block} AS {name}" for name, n in offsets.items()))
         if not self.cuts:
-            return local.drop("_block", "_place")
+            return local.drop("_block")
 
-        backwards = _over(self._group, [f"{column} DESC" for column in self.order])
-        tails = (
-            blocked.where(self._is_cut)
-            .selectExpr("*", f"row_number() {backwards} AS _from_end")
-            .where(f"_from_end <= {len(names)}")
-        )
-        earlier = ", ".join(f"lag({value}, {back + 1}) {_over(self.keys, self.order)}" for back in range(len(names)))
-        carry = (
-            tails.selectExpr(*self._group, "_from_end", f"array({earlier}) AS _earlier")
-            .groupBy(*self._group)
-            .agg(F.expr("max_by(_earlier, _from_end) AS _earlier"))
+        # Only the first and last rows of a block have neighbours outside it, and those are such rows too.
+        reach = max(map(abs, offsets.values()))
+        hot = blocked.where(self.is_hot).selectExpr(*self._group, f"{self._position} AS _at", f"{value} AS _value")
+        first, last = (
+            hot.selectExpr("*", f"row_number() {_over(self._group, [order])} AS _n").where(f"_n <= {reach}").drop("_n")
+            for order in ("_at", "_at DESC")
         )
-        merged = [f"coalesce({name}, get(_earlier, {back} - _place)) AS {name}" for back, name in enumerate(names, 1)]
-        return local.join(F.broadcast(carry), self._group, "left").selectExpr(*df.columns, *merged)
+        across = [f"lead(_value, {n}) {_over(self.keys, ['_at'])} AS _far_{name}" for name, n in offsets.items()]
+        edges = first.union(last).distinct().selectExpr(*self.keys, "_at", *across)
+        joined = local.selectExpr("*", f"{self._position} AS _at").join(F.broadcast(edges), [*self.keys, "_at"], "left")
+        return joined.selectExpr(*df.columns, *(f"coalesce({name}, _far_{name}) AS {name}" for name in offsets))
 
     @property
     def _group(self) -> list[str]:
@@ -136,19 +135,26 @@ class Blocks:
         fields = [f"'f{place}', {value}" for place, value in enumerate([self._key_hash, *self.order])]
         return f"named_struct({', '.join(fields)})"
 
-    @property
-    def _is_cut(self) -> str:
-        hashes = sorted({cut[0] for cut in self.cuts})
-        return f"{self._key_hash} IN ({', '.join(f'{key}L' for key in hashes)})"
-
     def _with_block(self, df: DataFrame) -> DataFrame:
-        if not self.cuts:
+        if self.keys and not self.cuts:
             return df.selectExpr("*", "0 AS _block")
-        position_type = df.selectExpr(self._position).schema[0].dataType
-        listed = json.dumps([dict(zip(position_type.names, cut)) for cut in self.cuts])
-        cuts = f"from_json({text(listed)}, 'array<{position_type.simpleString()}>')"
-        block = count_at_or_below(cuts, len(self.cuts), self._position)
-        return df.selectExpr("*", f"IF({self._is_cut}, {block}, 0) AS _block")
+        return with_range_number(df, self._position, self.cuts, "_block")
+
+
+Planner = Callable[[DataFrame, Sequence[str], Sequence[str]], Blocks]
+
+
+def per_key(deliveries: DataFrame, key: str, compute: Callable[[DataFrame, Planner], DataFrame]) -> DataFrame:
+    """Run a chain of scans, all within ``key``, on the distinct rows of a frame that is cheap to read.
+
+    Ordinary keys are shuffled once, and the removal of copies and every scan reuse that partitioning.
+    Only the rows of hot keys go the longer way, on which each scan cuts and shuffles them afresh.
+    """
+    blocks = Blocks.plan(deliveries, [key], [])
+    ordinary = compute(deliveries.where(f"NOT {blocks.is_hot}").repartition(key).distinct(), Blocks.unplanned)
+    if not blocks.cuts:
+        return ordinary
+    return ordinary.unionByName(compute(materialize(deliveries.where(blocks.is_hot).distinct()), Blocks.plan))
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: Folds) -> DataFrame:
@@ -191,6 +197,20 @@ def time_slices(rows: DataFrame, time: str, n: int) -> list[DataFrame]:
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
+def with_range_number(df: DataFrame, position: str, cuts: Sequence[tuple], name: str) -> DataFrame:
+    """Add how many ``cuts`` are at or below the struct ``position``.
+
+    It is a binary search with one projection per step, which keeps it in generated code.
+    """
+    position_type = df.selectExpr(position).schema[0].dataType.simpleString()
+    located = df.selectExpr("*", f"CAST({position} AS {position_type}) AS _sought", f"0 AS {name}")
+    listed = local_table(df.sparkSession, [(sorted(cuts),)], f"cuts array<{position_type}>").scalar()
+    for step in (2**bit for bit in reversed(range(max(1, len(cuts).bit_length())))):
+        reached = F.get(listed, F.expr(f"{name} + {step - 1}")) <= F.expr("_sought")
+        located = located.withColumn(name, F.expr(name) + F.when(reached, step).otherwise(0))
+    return located.drop("_sought")
+
+
 def _over(partition: Sequence[str], order: Sequence[str], span: str | None = None) -> str:
     """A window clause. Frames only ever grow, which Spark evaluates in one pass over the rows."""
     frame_ends = {

@@ -39,8 +39,9 @@ class Rank(NamedTuple):
 
 def long_form(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The finite values of some columns as rows of ``feature`` and ``value``."""
-    pairs = ", ".join(f"{text(column)}, double({column})" for column in columns)
-    stacked = df.selectExpr(*keys, f"stack({len(columns)}, {pairs}) AS (feature, value)")
+    names, values = ", ".join(map(text, columns)), ", ".join(f"double({column})" for column in columns)
+    exploded = df.selectExpr(*keys, f"posexplode(array({values})) AS (_place, value)")
+    stacked = exploded.selectExpr(*keys, f"array({names})[_place] AS feature", "value")
     return stacked.where(is_finite("value"))
 
 
@@ -77,7 +78,8 @@ def values_at_ranks(
         f"max(IF(({rank.place}) - _below BETWEEN 0 AND _size - 1, {found}, NULL)) AS {name}"
         for name, rank in ranks.items()
     ]
-    return ranked.groupBy(*keys).agg(*map(F.expr, picks)).join(groups.drop("_edges"), list(keys))
+    picked = ranked.groupBy(*keys, "n_values").agg(*map(F.expr, picks))
+    return picked.join(groups.drop("n_values", "_edges"), list(keys)) if extras else picked
 
 
 def quantiles(

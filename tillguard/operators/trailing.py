@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from tillguard.functions.numeric import floor_div, floor_double
-from tillguard.operators.folds import Greatest, Least, Total
-from tillguard.operators.ordering import Blocks, Folds
+from tillguard.operators.folds import Greatest, Total
+from tillguard.operators.ordering import Blocks, Folds, Planner
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,10 @@ class TrailingWindow:
     tiebreak: str
     width: int | str
     closed_right: bool = False
+    plan: Planner = Blocks.plan
 
     def aggregate(self, rows: DataFrame, folds: Folds, *, seen: str = "", distinct: str = "") -> DataFrame:
-        """Add a column per fold. ``rows`` is read several times and should be a stored table.
+        """Add a column per fold. Planning reads ``rows`` several times, so they should be cheap to read.
 
         ``seen`` names a column and adds ``seen_before``: whether the window holds the row's value.
         ``distinct`` names a column and adds ``n_distinct``: how many values the window holds.
@@ -53,7 +54,7 @@ class TrailingWindow:
 
         tie_at_edge = "int(NOT _echo)" if self.closed_right else "int(_echo)"
         order = ["_phase", tie_at_edge, *([] if integral else [self.time]), self.tiebreak]
-        blocks = Blocks.plan(self._with_echoes(rows, integral), [*self.keys, "_bucket"], order)
+        blocks = self.plan(self._with_echoes(rows, integral), ["_bucket", *self.keys], order)
         halves = blocks.scan(
             self._with_echoes(marked, integral),
             after={f"_echoed_{name}": fold for name, fold in echoed.items()},
@@ -63,7 +64,7 @@ class TrailingWindow:
         return halves.where("NOT _echo").selectExpr(*rows.columns, *merged, *extra)
 
     def _by_value(self, rows: DataFrame, column: str) -> Blocks:
-        return Blocks.plan(rows, [*self.keys, column], [self.time, self.tiebreak])
+        return self.plan(rows, [*self.keys, column], [self.time, self.tiebreak])
 
     def _with_distinct_marks(self, rows: DataFrame, by_value: Blocks, integral: bool) -> DataFrame:
         """Mark the rows that stand for their value, so that each value in a window counts once.
@@ -72,9 +73,8 @@ class TrailingWindow:
         represented by the row that ``_ends_bucket``, until that row expires. If the value came again
         in time, that row ``_bridges`` and keeps counting after it has expired.
         """
-        linked = by_value.scan(rows, before={"_last": Greatest(self.time)}, after={"_next": Least(self.time)})
         ends_bucket = f"NOT ({self._bucket('_next', integral)} <=> {self._bucket(self.time, integral)})"
-        return linked.selectExpr(
+        return by_value.shift(rows, self.time, {"_last": -1, "_next": 1}).selectExpr(
             *rows.columns,
             f"NOT {self._within('_last', self.time)} AS _enters",
             f"{ends_bucket} AS _ends_bucket",

@@ -14,7 +14,7 @@ from tillguard.investigation import worklists
 from tillguard.investigation.risk import assess_risk
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.operators.sampling import IS_LABELLED
-from tillguard.plans.inputs import live_detector, output_store, stored_payments
+from tillguard.plans.inputs import live_detector, output_store
 from tillguard.runtime import concurrently, materialize
 from tillguard.sources.tables import IS_USABLE_PAYMENT, read_table
 
@@ -53,11 +53,12 @@ def backtest_live_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each day's 100 reviews with the flagged payments of highest priority that have no case yet."""
+    card_txns = read_table(spark, data_dir, "card_txns")
     detector, described, assessed = concurrently(
         spark,
         lambda: live_detector(spark, data_dir),
-        lambda: card_features(read_table(spark, data_dir, "card_txns"), "received_at"),
-        lambda: assess_risk(stored_payments(spark, data_dir)),
+        lambda: card_features(card_txns, "received_at"),
+        lambda: assess_risk(card_txns),
     )
     cases = read_table(spark, data_dir, "fraud_cases")
     lists = worklists.daily_review_lists(detector.transform(described), assessed, cases)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillguard.features.cards import LIVE_INPUTS
 from tillguard.functions.numeric import all_finite
 from tillguard.models.isolation_forest import IsolationForest
-from tillguard.runtime import materialize, output_folder, spread
+from tillguard.runtime import output_folder, spread
 from tillguard.sources.store import Store
-from tillguard.sources.tables import MODEL_INPUTS, read_table, usable_payments
+from tillguard.sources.tables import MODEL_INPUTS, read_table
 
 
 def output_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
@@ -28,10 +28,6 @@ def complete_rows(
     return spread(rows, many_passes)
 
 
-def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(usable_payments(read_table(spark, data_dir, "card_txns")))
-
-
 def batch_detector(spark: SparkSession, data_dir: str) -> IsolationForest:
     return IsolationForest.load(spark, data_dir, "batch", MODEL_INPUTS)
 

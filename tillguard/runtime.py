@@ -131,6 +131,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle's work is meant to be shared between."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions) if partitions.isdigit() else 1)
+
+
 def spread(scan: DataFrame, many_passes: bool = False) -> DataFrame:
     """Use every core for heavy work on a scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -52,9 +52,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def usable_deliveries(card_txns: DataFrame, *extra_columns: str) -> DataFrame:
+    """The rows that have a card, a merchant, a time and a finite amount, copies included."""
+    return card_txns.where(IS_USABLE_PAYMENT).select(*PAYMENT_COLUMNS, *extra_columns)
+
+
 def usable_payments(card_txns: DataFrame, *extra_columns: str) -> DataFrame:
-    """Each payment that has a card, a merchant, a time and a finite amount, once."""
-    return card_txns.where(IS_USABLE_PAYMENT).select(*PAYMENT_COLUMNS, *extra_columns).distinct()
+    """Each usable payment once."""
+    return usable_deliveries(card_txns, *extra_columns).distinct()
 
 
 def scored_predictions(prediction_log: DataFrame) -> DataFrame:
