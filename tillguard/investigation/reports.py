@@ -48,8 +48,7 @@ def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, de
     )
     risk_score = "aggregate(factors, 0D, (total, factor) -> total + factor.factor_score * factor.importance)"
     return (
-        assessed.join(explained, "txn_id")
-        .join(context, "txn_id", "left")
+        assessed.join(materialize(explained.join(context, "txn_id", "left")), "txn_id")
         .selectExpr("*", "sort_array(concat(rule_factors, model_factors)) AS factors")
         .selectExpr("*", f"{risk_score} AS full_risk")
         .selectExpr(

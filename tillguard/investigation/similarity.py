@@ -35,7 +35,9 @@ def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIM
     order = ["level", "int(members IS NULL)", "xxhash64(case_id)"]
     placed = materialize(Blocks.plan(both, POOL, order).scan(both, before={"gap": Total("int(members IS NOT NULL)")}))
 
-    met = placed.where("members IS NULL").drop("members").join(_neighbourhoods(placed, n), [*POOL, "gap"])
+    # With both sides stored, adaptive execution can split the gap of a very common amount.
+    met = placed.where("members IS NULL").drop("members").join(materialize(_neighbourhoods(placed, n)), [*POOL, "gap"])
+
     # Next to an extreme amount, different amounts can tie after rounding. Such a case sees its whole pool.
     blurred = " OR ".join(
         f"{_ratio('level', f'last_{side}')} - {_ratio('level', f'next_{side}')} < {4 * RESOLUTION}D"

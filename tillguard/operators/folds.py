@@ -36,7 +36,7 @@ class Total(Fold):
         return f"coalesce({super().of_rows(over)}, 0)"
 
     def merge(self, left: str, right: str) -> str:
-        return f"coalesce({left}, 0) + coalesce({right}, 0)"
+        return _sum_of(left, right)
 
 
 class Least(Fold):
@@ -54,53 +54,50 @@ class Greatest(Fold):
 
 
 class Moments(Fold):
-    """A struct of count ``n``, ``mean``, sum of squared deviations ``m2``, ``low`` and ``high``.
+    """A struct of the count ``n``, ``total``, sum of squared deviations ``m2``, ``low`` and ``high``.
 
     Pieces are merged by the pairwise update of Chan, Golub and LeVeque. Unlike a difference of
     running sums of squares, it keeps its accuracy next to a huge amount.
     """
 
     def of_rows(self, over: str = "") -> str:
-        n, mean, variance, low, high = (
-            f"{function}({self.value}) {over}" for function in ("count", "avg", "var_pop", "min", "max")
+        n, total, variance, low, high = (
+            f"{function}({self.value}) {over}" for function in ("count", "sum", "var_pop", "min", "max")
         )
-        return _moments(n, mean, f"{variance} * {n}", low, high)
+        return _moments(n, total, f"{variance} * {n}", low, high)
 
     def of_parts(self, part: str, over: str) -> str:
-        n = f"sum({part}.n) {over}"
-        mean = f"try_divide(sum({part}.n * {part}.mean) {over}, {n})"
-        added = f"{part}.m2 + {_between(f'{part}.n', f'{part}.mean', n, mean)}"
-        return _moments(n, mean, f"sum({added}) {over}", f"min({part}.low) {over}", f"max({part}.high) {over}")
+        n, total = f"sum({part}.n) {over}", f"sum({part}.total) {over}"
+        m2 = f"sum({part}.m2 + {_between(f'{part}.n', f'{part}.total', n, total)}) {over}"
+        return _moments(n, total, m2, f"min({part}.low) {over}", f"max({part}.high) {over}")
 
     def merge(self, left: str, right: str) -> str:
-        n = f"({left}.n + {right}.n)"
-        mean = f"{left}.mean * ({left}.n / nullif({n}, 0)) + {right}.mean * ({right}.n / nullif({n}, 0))"
-        between = _between(f"{left}.n", f"{left}.mean", f"{right}.n", f"{right}.mean")
-        return _moments(
-            f"coalesce({n}, {left}.n, {right}.n)",
-            f"coalesce({mean}, {left}.mean, {right}.mean)",
-            f"coalesce({left}.m2 + {right}.m2 + {between}, {left}.m2, {right}.m2)",
-            f"least({left}.low, {right}.low)",
-            f"greatest({left}.high, {right}.high)",
-        )
+        n, total, m2 = (_sum_of(f"{left}.{field}", f"{right}.{field}") for field in ("n", "total", "m2"))
+        between = _between(f"{left}.n", f"{left}.total", f"{right}.n", f"{right}.total")
+        low, high = f"least({left}.low, {right}.low)", f"greatest({left}.high, {right}.high)"
+        return _moments(n, total, f"{m2} + {between}", low, high)
 
     @staticmethod
     def mean(moments: str) -> str:
         """The mean; for equal values exactly that value."""
-        return f"IF({moments}.low = {moments}.high, {moments}.low, {moments}.mean)"
+        return f"IF({moments}.low = {moments}.high, {moments}.low, try_divide({moments}.total, {moments}.n))"
 
     @staticmethod
     def deviation(moments: str, sample: bool) -> str:
         """The standard deviation; for equal values exactly 0, and null for too few values."""
         m2 = f"IF({moments}.low = {moments}.high, 0D, {moments}.m2)"
-        return f"sqrt(try_divide({m2}, {moments}.n - {int(sample)}))"
+        return f"sqrt(try_divide({m2}, greatest({moments}.n - {int(sample)}, 0)))"
+
+
+def _sum_of(left: str, right: str) -> str:
+    return f"coalesce({left}, 0) + coalesce({right}, 0)"
 
 
-def _moments(n: str, mean: str, m2: str, low: str, high: str) -> str:
-    return f"named_struct('n', {n}, 'mean', {mean}, 'm2', {m2}, 'low', {low}, 'high', {high})"
+def _moments(n: str, total: str, m2: str, low: str, high: str) -> str:
+    return f"named_struct('n', {n}, 'total', {total}, 'm2', {m2}, 'low', {low}, 'high', {high})"
 
 
-def _between(n_a: str, mean_a: str, n_b: str, mean_b: str) -> str:
+def _between(n_a: str, total_a: str, n_b: str, total_b: str) -> str:
     """The squared deviations that arise from two pieces having different means."""
-    weight = f"try_divide(double({n_a}) * {n_b}, {n_a} + {n_b})"
-    return f"coalesce(pow({mean_a} - {mean_b}, 2) * {weight}, 0D)"
+    apart = f"{total_a} / {n_a} - {total_b} / {n_b}"
+    return f"IF({n_a} > 0 AND {n_b} > 0, pow({apart}, 2) * {n_a} * {n_b} / ({n_a} + {n_b}), 0D)"

@@ -163,16 +163,15 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: F
     return Blocks.plan(stored, keys, order).scan(stored, **spans)
 
 
-def count_windows(deliveries: DataFrame, time: str, id_column: str, size: int) -> DataFrame:
+def count_windows(deliveries: DataFrame, time: str, id_column: str, size: int, has_copies: bool = True) -> DataFrame:
     """Cut rows into windows of ``size`` rows in order of timestamp and id. A repeated id counts once.
 
     Adds ``window_no`` and the row's ``place`` in its window, both from 0, and ``is_open``, which is
     true in a last window that is not full yet.
     """
     blocks = Blocks.plan(deliveries, [], [f"unix_micros({time})", id_column])
-    counted = blocks.scan(
-        deliveries.dropDuplicates([id_column]), before={"_earlier": Total("1")}, overall={"_all": Total("1")}
-    )
+    rows = deliveries.dropDuplicates([id_column]) if has_copies else deliveries
+    counted = blocks.scan(rows, before={"_earlier": Total("1")}, overall={"_all": Total("1")})
     return counted.selectExpr(
         *deliveries.columns,
         f"_earlier div {size} AS window_no",

@@ -39,10 +39,7 @@ def train_and_evaluate(
     score and flag of every labelled row; the reports and the model are tables of the output store.
     """
     store = output_store(spark, output_dir, "training")
-    if from_csv:
-        rows = with_row_ids(load_training_lines(read_csv_lines(spark, data_dir), Store(spark, f"{store.folder}/input")))
-    else:
-        rows = training_rows(spark, data_dir)
+    rows = _load_csv(data_dir, Store(spark, f"{store.folder}/input")) if from_csv else training_rows(spark, data_dir)
     return train_detector(spread(rows, many_passes=True), store)
 
 
@@ -61,6 +58,13 @@ def score_with_trained_detector(rows: DataFrame, store: Store) -> DataFrame:
     return forest.transform(FeatureModel.load(store).transform(rows))
 
 
+def _load_csv(path: str, store: Store) -> DataFrame:
+    accepted = load_training_lines(read_csv_lines(store.spark, path), store)
+    if accepted.isEmpty():
+        raise ValueError(f"no line of {path} was accepted; the quarantine table in {store.folder} says why")
+    return with_row_ids(accepted)
+
+
 def _profile(rows: DataFrame, draft: Draft) -> None:
     reports: dict[str, Callable[[DataFrame], DataFrame]] = {
         "missing_values": profiling.missing_profile,

@@ -6,10 +6,11 @@ ever overwritten or deleted. As with streaming checkpoints, a folder has one wri
 needs a file system with atomic renames.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from tillguard.runtime import concurrently, hadoop_path
 
+NOTES_FILE = "_notes.json"
+
 
 class Draft:
-    """A version that is being written."""
+    """A version that is being written. Its ``notes`` are a few JSON values that are committed with it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.notes: dict[str, object] = {}
         self.schemas: dict[str, StructType] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
@@ -69,6 +73,9 @@ class Store:
         files, source = hadoop_path(self.spark, draft.folder)
         files.mkdirs(source)
         yield draft
+        if draft.notes:
+            with closing(files.create(hadoop_path(self.spark, f"{draft.folder}/{NOTES_FILE}")[1])) as stream:
+                stream.write(json.dumps(draft.notes).encode())
         _, target = hadoop_path(self.spark, self.version_folder(version))
         if files.exists(target) or not files.rename(source, target):
             raise RuntimeError(f"could not commit version {version} of {self.folder}; is there another writer?")
@@ -82,20 +89,26 @@ class Store:
 
     def latest(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table as it was last written, or ``default`` if it never was."""
-        return self._read(table, self.versions(table)[-1:], default)
+        return self.read(table, self.versions(table)[-1:], default)
 
-    def log(self, table: str, default: DataFrame | None = None, after: int = -1) -> DataFrame:
-        """The table's rows from all versions beyond ``after``, or ``default`` if there are none."""
-        return self._read(table, [version for version in self.versions(table) if version > after], default)
+    def log(self, table: str, default: DataFrame | None = None) -> DataFrame:
+        """The table's rows from all versions, or ``default`` if there are none."""
+        return self.read(table, self.versions(table), default)
 
     def log_pattern(self, table: str) -> str:
         """The path under which another job can follow a table as a file stream."""
         return f"{self.folder}/v[0-9]*/{table}.parquet"
 
-    def _read(self, table: str, versions: list[int], default: DataFrame | None) -> DataFrame:
+    def read(self, table: str, versions: Sequence[int], default: DataFrame | None = None) -> DataFrame:
+        """The table's rows from the given versions, or ``default`` if none are given."""
         if not versions:
             if default is None:
                 raise FileNotFoundError(f"{self.folder} holds no table {table}")
             return default
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
         return reader.parquet(*(f"{self.version_folder(version)}/{table}.parquet" for version in versions))
+
+    def notes(self, version: int) -> dict[str, object]:
+        files, located = hadoop_path(self.spark, f"{self.version_folder(version)}/{NOTES_FILE}")
+        with closing(files.open(located)) as stream:
+            return json.loads(stream.readAllBytes())

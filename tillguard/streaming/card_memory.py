@@ -19,7 +19,7 @@ from tillguard.operators.folds import Total
 from tillguard.operators.ordering import Blocks, keep_last
 from tillguard.runtime import lookup_table
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
-from tillguard.sources.store import Draft, Store
+from tillguard.streaming.job import Batch
 
 # The memory is rewritten after this many batches. In between, the newer arrivals complete it.
 BATCHES_PER_SNAPSHOT = 16
@@ -30,21 +30,21 @@ TESTS_PER_STEP = 40_000
 FIGURES = "txn_count bigint, amount_mean double, amount_std double, merchant_count bigint, previous_s bigint"
 
 
-def recall(
-    store: Store, draft: Draft, payments: DataFrame, id_column: str, batch_id: int, depth: int = HISTORY_DEPTH
-) -> DataFrame:
-    """Add the live detector's inputs to a batch's payments, from the memory in a stream's store."""
+def recall(payments: DataFrame, batch: Batch, id_column: str, depth: int = HISTORY_DEPTH) -> DataFrame:
+    """Add the live detector's inputs to a batch's payments, from the memory in the stream's store."""
     columns = [id_column, *ENTRY_COLUMNS, "batch_id"]
     order = ["batch_id", "unix_micros(received_at)", id_column]
-    new = payments.select(columns)
-    snapshot = store.latest("card_memory", new.limit(0))
-    since = store.log("arrivals", new.limit(0), after=max(store.versions("card_memory"), default=-1))
-    remembered = snapshot.union(since.where("card_id IS NOT NULL").select(columns))
-    if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-        draft.write("card_memory", keep_last(remembered.union(new), ["card_id"], order, depth))
-    if store.versions():
+    new, snapshot = payments.select(columns), batch.draft.notes.get("memory_snapshot", -1)
+    since = batch.store.read("arrivals", range(snapshot + 1, batch.number), new.limit(0))
+    remembered = since.where("card_id IS NOT NULL").select(columns)
+    if snapshot >= 0:
+        remembered = remembered.unionByName(batch.store.read("card_memory", [snapshot]))
+    if batch.number - snapshot >= BATCHES_PER_SNAPSHOT:
+        batch.draft.write("card_memory", keep_last(remembered.union(new), ["card_id"], order, depth))
+        batch.draft.notes["memory_snapshot"] = batch.number
+    if batch.number:
         remembered = remembered.join(lookup_table(new.select("card_id").distinct()), "card_id", "left_semi")
-    return arrival_features(new.unionByName(remembered), order, f"batch_id = {batch_id}", depth)
+    return arrival_features(new.unionByName(remembered), order, f"batch_id = {batch.number}", depth)
 
 
 def arrival_features(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillguard.features.timing import BUCKET_WIDTHS_S
 from tillguard.functions.clock import seconds_between
 from tillguard.investigation.feedback import FEEDBACK_BATCH
-from tillguard.sources.store import Draft, Store
-from tillguard.streaming.job import StreamJob
+from tillguard.sources.store import Store
+from tillguard.streaming.job import Batch, StreamJob
 
 
 class VolumeStream(StreamJob):
@@ -18,14 +18,14 @@ class VolumeStream(StreamJob):
     def select(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.where("epoch_s IS NOT NULL").select("txn_id", "received_at", "epoch_s")
 
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
         widths = f"explode(array({', '.join(map(str, BUCKET_WIDTHS_S))})) AS window_s"
         bucket_start = seconds_between("pmod(epoch_s, window_s)", "epoch_s")
         new = arrivals.selectExpr("epoch_s", widths).selectExpr(
             "window_s", f"{bucket_start} AS bucket_start_s", "1L AS n_txns"
         )
-        counts = new.union(self.store.latest("volumes", new.limit(0)))
-        draft.write("volumes", counts.groupBy("window_s", "bucket_start_s").agg(F.expr("sum(n_txns) AS n_txns")))
+        counts = new.union(batch.previous("volumes", new.limit(0))).groupBy("window_s", "bucket_start_s")
+        batch.draft.write("volumes", counts.agg(F.expr("sum(n_txns) AS n_txns")))
 
 
 class FeedbackTriggerStream(StreamJob):
@@ -40,12 +40,12 @@ class FeedbackTriggerStream(StreamJob):
     def select(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.select("feedback_id", "submitted_at", "case_id")
 
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
-        full = self.continue_windows(arrivals, draft, self.batch_size).where("NOT is_open")
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
+        full = self.continue_windows(arrivals, batch, self.batch_size).where("NOT is_open")
         signals = full.groupBy(F.expr("window_no AS batch_no")).agg(
             F.expr("min_by(feedback_id, place) AS first_feedback_id"),
             F.expr("max_by(feedback_id, place) AS last_feedback_id"),
             F.expr("max(submitted_at) AS triggered_at"),
             F.expr("bigint(size(collect_set(case_id))) AS n_cases"),
         )
-        draft.write("update_signals", signals)
+        batch.draft.write("update_signals", signals)

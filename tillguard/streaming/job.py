@@ -6,6 +6,9 @@ skipped. State is kept in tables rather than per key, so the work of a hot key c
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from itertools import takewhile
+from time import time_ns
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,21 @@ from tillguard.sources.store import Draft, Store
 from tillguard.sources.tables import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+NEVER = -(2**63)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch in progress. The notes of its draft start as those of the batch before."""
+
+    number: int
+    started_ms: int
+    store: Store
+    draft: Draft
+
+    def previous(self, table: str, at_first: DataFrame | None = None) -> DataFrame | None:
+        """A state table as the batch before left it."""
+        return self.store.read(table, [self.number - 1]) if self.number else at_first
 
 
 class StreamJob(ABC):
@@ -36,7 +54,7 @@ class StreamJob(ABC):
         """The rows and columns that the job needs. This step must not keep state."""
 
     @abstractmethod
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
         """Write the answers and new state for a stored table of rows that were never seen before."""
 
     def read_files(self, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -59,36 +77,44 @@ class StreamJob(ABC):
             self.start(self.read_files(landing, max_bytes_per_batch=2**62)).awaitTermination()
         return self.store
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def handle_batch(self, delivered: DataFrame, batch_id: int) -> None:
         if self.store.has_version(batch_id):
             return
         with scratch_scope(self.spark), self.store.commit(batch_id) as draft:
-            arrivals = draft.write("arrivals", self._unseen(batch).withColumn("batch_id", F.lit(batch_id)))
-            self.process(arrivals, draft, batch_id)
-
-    def continue_windows(self, arrivals: DataFrame, draft: Draft, size: int) -> DataFrame:
+            batch = Batch(batch_id, time_ns() // 1_000_000, self.store, draft)
+            draft.notes.update(self.store.notes(batch_id - 1) if batch_id else {"latest_arrival": NEVER})
+            delivered.persist()
+            try:
+                arrivals = draft.write("arrivals", self._unseen(delivered, batch))
+            finally:
+                delivered.unpersist()
+            self.process(arrivals, batch)
+
+    def continue_windows(self, arrivals: DataFrame, batch: Batch, size: int) -> DataFrame:
         """``count_windows`` of the waiting rows and the new ones, numbered on from the earlier batches."""
-        waiting = self.store.latest("open_window", arrivals.limit(0))
-        closed = self.store.latest("closed_windows").first()[0] if self.store.versions() else 0
-        windows = count_windows(waiting.unionByName(arrivals), self.arrival_column, self.id_column, size)
+        rows = arrivals.unionByName(batch.previous("open_window", arrivals.limit(0)))
+        closed = batch.draft.notes.get("closed_windows", 0)
+        windows = count_windows(rows, self.arrival_column, self.id_column, size, has_copies=False)
         windows = materialize(windows.withColumn("window_no", F.expr(f"window_no + {closed}")))
-        state = {
-            "open_window": windows.where("is_open").select(arrivals.columns),
-            "closed_windows": windows.selectExpr(f"{closed} + count(*) div {size} AS n_windows"),
-        }
-        draft.write_all(state)
+        batch.draft.write("open_window", windows.where("is_open").select(arrivals.columns))
+        batch.draft.notes["closed_windows"] = closed + windows.count() // size
         return windows
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
+    def _unseen(self, delivered: DataFrame, batch: Batch) -> DataFrame:
         """Drop copies, however late they come.
 
-        Only earlier rows within the batch's span of arrival times can match, and Parquet statistics
-        skip the rest. So no watermark has to discard rows, and no state has to hold every id.
+        Only the batches that reach into this one's span of arrival times can hold a match, and
+        mostly there are none. So no watermark has to discard rows, and no state has to hold every id.
         """
-        rows = batch.dropDuplicates([self.id_column])
-        if not self.store.versions():
-            return rows
+        rows = delivered.dropDuplicates([self.id_column]).withColumn("batch_id", F.lit(batch.number))
         micros = f"unix_micros({self.arrival_column})"
-        first, last = batch.selectExpr(f"coalesce(min({micros}), 0)", f"coalesce(max({micros}), 0)").first()
+        first, last = delivered.selectExpr(f"min({micros})", f"max({micros})").first()
+        if first is None:
+            return rows
+        batch.draft.notes["latest_arrival"] = max(last, batch.draft.notes["latest_arrival"])
+        newest_first = reversed(range(batch.number))
+        overlapping = list(takewhile(lambda number: self.store.notes(number)["latest_arrival"] >= first, newest_first))
+        if not overlapping:
+            return rows
         span = f"{self.arrival_column} BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
-        return rows.join(self.store.log("arrivals").where(span), self.id_column, "left_anti")
+        return rows.join(self.store.read("arrivals", overlapping).where(span), self.id_column, "left_anti")

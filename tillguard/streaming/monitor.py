@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tillguard.config import MonitoringConfig
 from tillguard.monitoring.alerts import raise_alerts, review_windows
 from tillguard.monitoring.baseline import Baseline
-from tillguard.sources.store import Draft, Store
+from tillguard.sources.store import Store
 from tillguard.sources.tables import scored_predictions
-from tillguard.streaming.job import StreamJob
+from tillguard.streaming.job import Batch, StreamJob
 
 
 class MonitorStream(StreamJob):
     """Appends to ``window_reviews``, ``alerts`` and ``retraining_signals``.
 
-    Its state is the open window, the ``recent_reviews``, and a one-row ``status`` with the drift
-    flag and the time of the last alert.
+    Its state is the open window, the ``recent_reviews``, and notes of the latest drift flag and of the
+    time of the last alert.
     """
 
     table, id_column, arrival_column = "prediction_log", "log_id", "logged_at"
@@ -28,27 +28,25 @@ class MonitorStream(StreamJob):
     def select(self, deliveries: DataFrame) -> DataFrame:
         return scored_predictions(deliveries).select("log_id", "logged_at", "features", "score", "label")
 
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
-        earlier, last_alert = None, None
-        if self.store.versions():
-            earlier = self.store.latest("recent_reviews")
-            last_alert = self.store.latest("status").first().last_alert_micros
-        windows = self.continue_windows(arrivals, draft, self.config.window_size)
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
+        draft, earlier = batch.draft, batch.previous("recent_reviews")
+        windows = self.continue_windows(arrivals, batch, self.config.window_size)
         reviews = draft.write("window_reviews", review_windows(windows, self.baseline, self.config, earlier))
         known = reviews if earlier is None else reviews.unionByName(earlier)
+        recent = known.orderBy(F.desc("window_no")).limit(self.config.recent_windows)
 
         # The waiting rows raise their alerts again, but the cooldown that they left behind stops them.
-        alerts = draft.write("alerts", raise_alerts(windows, known, self.config, last_alert))
-        newest_alert = F.coalesce(alerts.selectExpr("max(unix_micros(logged_at))").scalar(), F.lit(last_alert))
-        status = known.selectExpr("coalesce(max_by(drift_detected, window_no), false) AS drift_detected")
-        state = {
-            "retraining_signals": alerts.where("retrain").select("log_id", "logged_at", "window_no", "auprc_drop"),
-            "recent_reviews": known.orderBy(F.desc("window_no")).limit(self.config.recent_windows),
-            "status": status.withColumn("last_alert_micros", newest_alert),
-        }
-        draft.write_all(state)
+        alerts = draft.write("alerts", raise_alerts(windows, known, self.config, draft.notes.get("last_alert_micros")))
+        signals = alerts.where("retrain").select("log_id", "logged_at", "window_no", "auprc_drop")
+        draft.write_all({"retraining_signals": signals, "recent_reviews": recent})
+
+        last_review, last_alert = recent.first(), alerts.selectExpr("max(unix_micros(logged_at))").first()[0]
+        draft.notes["drift_detected"] = last_review is not None and last_review.drift_detected
+        if last_alert is not None:
+            draft.notes["last_alert_micros"] = last_alert
 
 
 def latest_drift_flag(monitor: Store | None) -> bool:
     """The flag that a monitor last published; false if there is none."""
-    return bool(monitor and monitor.versions("status") and monitor.latest("status").first().drift_detected)
+    versions = monitor.versions() if monitor else []
+    return bool(versions) and monitor.notes(versions[-1])["drift_detected"]

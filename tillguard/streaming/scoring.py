@@ -10,10 +10,10 @@ from tillguard.features.cards import CARD_FEATURES, LIVE_INPUTS
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
 from tillguard.sources.requests import validate_requests
-from tillguard.sources.store import Draft, Store
+from tillguard.sources.store import Store
 from tillguard.sources.tables import IS_USABLE_PAYMENT
 from tillguard.streaming.card_memory import recall
-from tillguard.streaming.job import StreamJob
+from tillguard.streaming.job import Batch, StreamJob
 from tillguard.streaming.monitor import latest_drift_flag
 
 
@@ -29,9 +29,9 @@ class CardFeatureStream(StreamJob):
     def select(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.where(IS_USABLE_PAYMENT).select("txn_id", *ENTRY_COLUMNS)
 
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
-        described = recall(self.store, draft, arrivals, "txn_id", batch_id, self.depth)
-        draft.write("card_features", described.select("txn_id", "card_id", *CARD_FEATURES))
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
+        described = recall(arrivals, batch, "txn_id", self.depth)
+        batch.draft.write("card_features", described.select("txn_id", "card_id", *CARD_FEATURES))
 
 
 class ScoringStream(StreamJob):
@@ -50,25 +50,21 @@ class ScoringStream(StreamJob):
         self.detector = detector
         self.monitor = monitor
         self.depth = depth
-        self._batch_started_ms = 0
 
     def select(self, deliveries: DataFrame) -> DataFrame:
         return validate_requests(deliveries).select("request_id", *ENTRY_COLUMNS, "error_reason")
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._batch_started_ms = time.time_ns() // 1_000_000
-        super().handle_batch(batch, batch_id)
-
-    def process(self, arrivals: DataFrame, draft: Draft, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch: Batch) -> None:
         valid = arrivals.where("error_reason IS NULL")
-        scored = self.detector.transform(recall(self.store, draft, valid, "request_id", batch_id, self.depth))
+        scored = self.detector.transform(recall(valid, batch, "request_id", self.depth))
         # current_timestamp() is fixed for a whole query, so the executor's clock is read instead.
-        elapsed = f"double(reflect('java.lang.System', 'currentTimeMillis')) - {self._batch_started_ms}L"
+        elapsed = f"double(reflect('java.lang.System', 'currentTimeMillis')) - {batch.started_ms}L"
         answers = scored.withColumn("latency_ms", F.expr(f"greatest(0D, {elapsed})")).unionByName(
             arrivals.where("error_reason IS NOT NULL").withColumn("is_fraud", F.lit(True)), allowMissingColumns=True
         )
-        audit = draft.write("audit_log", answers.withColumn("drift_detected", F.lit(latest_drift_flag(self.monitor))))
-        draft.write("prediction_log", _as_predictions(audit))
+        answers = answers.withColumn("drift_detected", F.lit(latest_drift_flag(self.monitor)))
+        audit = batch.draft.write("audit_log", answers)
+        batch.draft.write("prediction_log", _as_predictions(audit))
 
 
 def start_live_scoring(
