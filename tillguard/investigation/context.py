@@ -14,15 +14,16 @@ from tillguard.investigation.risk import HISTORY_S
 from tillguard.operators.folds import Least, Total
 from tillguard.operators.ordering import Blocks, running
 from tillguard.runtime import materialize
-from tillguard.sources.tables import usable_payments
 
 # A count that holds for many disputes in a row is spelt out this many at a time.
 DISPUTES_PER_STEP = 4_096
 
 
-def card_context(card_txns: DataFrame, cases: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
-    """``n_txns`` per disputed ``txn_id``, ``dimension`` ('hour' or 'merchant') and ``bucket`` of its history."""
-    payments = materialize(usable_payments(card_txns))
+def card_context(payments: DataFrame, cases: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
+    """``n_txns`` per disputed ``txn_id``, ``dimension`` ('hour' or 'merchant') and ``bucket`` of its history.
+
+    ``payments`` is a stored table that holds each usable payment once.
+    """
     disputed = materialize(payments.join(cases.select("txn_id").distinct(), "txn_id"))
     placed = materialize(_place_among_disputes(payments, disputed, history_s))
 

@@ -13,10 +13,11 @@ from tillguard.sources.tables import PAYMENT_COLUMNS, usable_deliveries
 
 
 def on_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
-    """The usable deliveries of the cards that have a case. No other card's history is ever needed."""
+    """The usable payments of the cards that have a case, stored. No other card's history is ever needed."""
     deliveries = usable_deliveries(card_txns)
     disputed = deliveries.join(lookup_table(cases.select("txn_id").distinct()), "txn_id", "left_semi")
-    return deliveries.join(lookup_table(disputed.select("card_id").distinct()), "card_id", "left_semi")
+    cards = lookup_table(disputed.select("card_id").distinct())
+    return materialize(deliveries.join(cards, "card_id", "left_semi").distinct())
 
 
 def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
@@ -32,10 +33,10 @@ def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: Iso
 
 def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, detector: IsolationForest) -> DataFrame:
     """The report of every case whose payment is usable. Its lists are empty rather than null."""
-    deliveries = on_disputed_cards(card_txns, cases)
+    payments = on_disputed_cards(card_txns, cases)
 
     def assessed_with_matches() -> DataFrame:
-        assessed = assessed_cases(cases, deliveries)
+        assessed = assessed_cases(cases, payments)
         best_first = "sort_array(collect_list(struct(match_rank, similar_case_id))).similar_case_id"
         matches = similar_cases(assessed, feedback).groupBy("case_id").agg(F.expr(f"{best_first} AS matches"))
         return with_rule_factors(assessed).join(matches, "case_id", "left")
@@ -43,8 +44,8 @@ def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, de
     assessed, explained, context = concurrently(
         cases.sparkSession,
         assessed_with_matches,
-        lambda: disputed_model_factors(cases, deliveries, detector),
-        lambda: _nested(card_context(deliveries, cases)),
+        lambda: disputed_model_factors(cases, payments, detector),
+        lambda: _nested(card_context(payments, cases)),
     )
     risk_score = "aggregate(factors, 0D, (total, factor) -> total + factor.factor_score * factor.importance)"
     return (
