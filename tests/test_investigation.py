@@ -43,7 +43,7 @@ def test_alert_details_hold_the_figures_behind_the_alert(spark, awkward_dir):
         if alert.auprc_drop is None:
             assert details["drift_scores"] == pytest.approx(scores[: alert.window_no + 1])
         else:
-            assert details["reference_auprc"] - details["current_auprc"] == details["drop"] == alert.auprc_drop
+            assert details["baseline_auprc"] - details["auprc"] == details["auprc_drop"] == alert.auprc_drop
 
 
 def test_model_factors_are_the_large_shares_of_the_positive_contributions(spark, awkward_dir, detector_tables):
@@ -69,8 +69,8 @@ def test_case_report_joins_factors_context_and_similar_cases(spark, awkward_dir,
     model = frame(investigation.model_risk_factors(spark, awkward_dir))
     for report in reports:
         factors = pd.concat([rules[rules.txn_id == report.txn_id], model[model.case_id == report.case_id]])
-        own = context[context.case_id == report.case_id]
-        hours, merchants = (dict(own[own.dimension == name][["bucket", "n_txns"]].values) for name in ("hour", "merchant"))
+        own = context[context.case_id == report.case_id].set_index("bucket")
+        hours, merchants = (own.n_txns[own.dimension == name].to_dict() for name in ("hour", "merchant"))
         assert report.factor_names == sorted(factors.factor_name)
         assert report.risk_score == pytest.approx(factors.factor_score.values @ factors.importance.values)
         assert report.priority == pytest.approx(report.risk_score * (0.7 + 0.03 * np.log1p(max(report.amount, 0))))

@@ -111,7 +111,8 @@ def test_monitor_follows_the_scorer_and_its_drift_flag_comes_back(spark, awkward
     monitor = MonitorStream(monitor_store, Baseline.fit(other_traffic), MonitoringConfig(window_size=40))
     monitor.start(monitor.read_files(store.log_pattern("prediction_log"))).awaitTermination()
     scorer.replay(later, stops=0)
-    assert sorted(store.log("audit_log").select("batch_id", "drift_detected").distinct().collect()) == [(0, False), (1, True)]
+    flags = store.log("audit_log").select("batch_id", "drift_detected").distinct()
+    assert sorted(flags.collect()) == [(0, False), (1, True)]
 
 
 def test_counters_ignore_a_full_redelivery(spark, awkward_dir, tmp_path):

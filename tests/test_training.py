@@ -93,7 +93,7 @@ def test_cleared_payments_renew_a_tenth_of_the_trees_and_then_look_less_unusual(
     )
     updates = DetectorUpdates.fit(deployed, batches)
     summary, updated = frame(updates.summary, "batch_no"), updates.detector()
-    assert summary.n_new_trees.tolist() == [0, 0, 0, 10, 10, 10] and updates.detector(2).nodes == deployed.nodes
+    assert summary.n_new_trees.tolist() == [0, 10, 10, 10, 10, 10] and updates.detector(0).nodes == deployed.nodes
 
     changed = pd.concat([updated.nodes.to_pandas(), deployed.nodes.to_pandas()]).drop_duplicates(keep=False)
     assert set(changed.tree_no) == set(range(10)) and len(updated.trees.roots) == 100
@@ -107,6 +107,7 @@ def test_feedback_job_publishes_the_detector_that_it_reports_on(spark, sample_di
     updates = frame(investigation.feedback_retrain(spark, sample_dir, store.folder), "batch_no")
     batches = investigation.feedback_batches(spark, sample_dir)
     assert len(updates) * 100 == batches.count() and (updates.f1_after >= updates.f1_before).all()
+    assert set(updates.n_new_trees) == {0, 10}
 
     published = IsolationForest.load(spark, store.folder, "live", LIVE_INPUTS)
     entries = frame(read_table(spark, sample_dir, "case_feedback").select("feedback_id", "submitted_at").distinct())
@@ -126,11 +127,13 @@ def test_every_retraining_signal_gets_a_detector_and_the_last_renews_the_baselin
     inputs = model_inputs(baseline)
     log = read_table(spark, sample_dir, "prediction_log").where("abs(score) < 1e300").dropDuplicates(["log_id"])
     rows = log.selectExpr("logged_at", "log_id", "actual", *(f"features['{name}'] AS {name}" for name in inputs))
-    rescored = frame(IsolationForest.load(spark, store.folder, "retrained", inputs).transform(rows), "logged_at", "log_id")
+    retrained = IsolationForest.load(spark, store.folder, "retrained", inputs)
+    rescored = frame(retrained.transform(rows), "logged_at", "log_id")
     recent = rescored[: 1000 * (last.name + 1)][-10_000:].dropna(subset="score")
     labelled = recent.dropna(subset="actual")
     assert len(recent) == last.n_rows and np.quantile(recent.score, 0.998) == pytest.approx(0, abs=1e-12)
-    assert [baseline.auprc, last.retrained_auprc] == pytest.approx([average_precision(labelled.actual, labelled.score)] * 2)
+    assert last.retrained_auprc == pytest.approx(average_precision(labelled.actual, labelled.score))
+    assert baseline.auprc == pytest.approx(last.retrained_auprc)
 
 
 def test_jobs_cope_with_too_little_to_learn_from(spark, tmp_path, detector_tables):

@@ -5,38 +5,35 @@ from pyspark.sql import functions as F
 
 from tillguard.features.cards import card_features
 from tillguard.investigation.context import card_context
-from tillguard.investigation.risk import assess_risk, priority, with_model_factors, with_rule_factors
+from tillguard.investigation.risk import assess_risk, disputed_cards, priority, with_model_factors, with_rule_factors
 from tillguard.investigation.similarity import similar_cases
 from tillguard.models.isolation_forest import IsolationForest
-from tillguard.runtime import concurrently, lookup_table, materialize, spread
-from tillguard.sources.tables import PAYMENT_COLUMNS, usable_deliveries
+from tillguard.runtime import concurrently, materialize, spread
+from tillguard.sources.tables import PAYMENT_COLUMNS
 
 
-def on_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
-    """The usable payments of the cards that have a case, stored. No other card's history is ever needed."""
-    deliveries = usable_deliveries(card_txns)
-    disputed = deliveries.join(lookup_table(cases.select("txn_id").distinct()), "txn_id", "left_semi")
-    cards = lookup_table(disputed.select("card_id").distinct())
-    return materialize(deliveries.join(cards, "card_id", "left_semi").distinct())
+def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
+    """The cases on usable payments, each with the rule-based assessment of its payment."""
+    return cases.select("case_id", "txn_id").join(assess_risk(card_txns, disputed_cards(card_txns, cases)), "txn_id")
 
 
-def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
-    """The cases on usable payments, each with the rule-based assessment of its payment, stored."""
-    return materialize(cases.select("case_id", "txn_id").join(assess_risk(card_txns), "txn_id"))
+def disputed_inputs(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
+    """Each disputed usable payment with the live detector's inputs, once however many cases it has."""
+    inputs = card_features(card_txns, cards=disputed_cards(card_txns, cases))
+    return inputs.join(cases.select("txn_id").distinct(), "txn_id", "left_semi")
 
 
 def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: IsolationForest) -> DataFrame:
-    """The ``model_factors`` of each disputed ``txn_id``, worked out once however many cases it has."""
-    inputs = materialize(card_features(card_txns).join(cases.select("txn_id").distinct(), "txn_id"))
-    return with_model_factors(spread(inputs), detector).select("txn_id", "model_factors")
+    """The ``model_factors`` of each disputed ``txn_id``."""
+    inputs = spread(materialize(disputed_inputs(cases, card_txns)))
+    return with_model_factors(inputs, detector).select("txn_id", "model_factors")
 
 
 def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, detector: IsolationForest) -> DataFrame:
     """The report of every case whose payment is usable. Its lists are empty rather than null."""
-    payments = on_disputed_cards(card_txns, cases)
 
     def assessed_with_matches() -> DataFrame:
-        assessed = assessed_cases(cases, payments)
+        assessed = materialize(assessed_cases(cases, card_txns))
         best_first = "sort_array(collect_list(struct(match_rank, similar_case_id))).similar_case_id"
         matches = similar_cases(assessed, feedback).groupBy("case_id").agg(F.expr(f"{best_first} AS matches"))
         return with_rule_factors(assessed).join(matches, "case_id", "left")
@@ -44,8 +41,8 @@ def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, de
     assessed, explained, context = concurrently(
         cases.sparkSession,
         assessed_with_matches,
-        lambda: disputed_model_factors(cases, payments, detector),
-        lambda: _nested(card_context(payments, cases)),
+        lambda: disputed_model_factors(cases, card_txns, detector),
+        lambda: _nested(card_context(card_txns, cases)),
     )
     risk_score = "aggregate(factors, 0D, (total, factor) -> total + factor.factor_score * factor.importance)"
     return (

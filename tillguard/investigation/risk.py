@@ -1,5 +1,6 @@
 """Risk factors of payments, by rules on the card's last 30 days and by the live detector's reasons."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tillguard.models.isolation_forest import IsolationForest
 from tillguard.operators.folds import Total
 from tillguard.operators.ordering import Planner, per_key
 from tillguard.operators.trailing import TrailingWindow
+from tillguard.runtime import lookup_table
 from tillguard.sources.tables import usable_deliveries
 
 HISTORY_S = 30 * DAY_S
@@ -51,40 +53,18 @@ def priority(risk_score: str, amount: str) -> str:
     return f"{risk_score} * (0.7D + 0.03D * ln(1 + greatest({amount}, 0)))"
 
 
-def assess_risk(card_txns: DataFrame) -> DataFrame:
-    """Each usable payment with its history's size and mean, each rule's column, ``risk_score`` and ``priority``."""
-    return per_key(usable_deliveries(card_txns), "card_id", with_risk)
+def assess_risk(card_txns: DataFrame, cards: DataFrame | None = None, history_s: int = HISTORY_S) -> DataFrame:
+    """Each usable payment with its history's size and mean, each rule's column, ``risk_score`` and ``priority``.
 
+    Amounts are compared in exact cents, so that one at exactly three times the mean never fires;
+    doubles decide only beyond the range of cents. With ``cards``, other cards may be left out.
+    """
+    return per_key(usable_deliveries(card_txns), "card_id", partial(_with_risk, history_s), cards)
 
-def with_risk(payments: DataFrame, plan: Planner, history_s: int = HISTORY_S) -> DataFrame:
-    """The step behind ``assess_risk``, for chaining with others under ``per_key``.
 
-    Amounts are compared in exact cents, so that one at exactly three times the mean never fires.
-    Doubles decide only beyond the range of cents.
-    """
-    in_cents = payments.selectExpr("*", f"{cents('amount')} AS cents")
-    split = in_cents.selectExpr("*", "amount - coalesce(double(cents), 0) AS remainder")
-    totals = {"history_count": Total("1"), "all_cents": Total("cents"), "all_remainders": Total("remainder")}
-    window = TrailingWindow(["card_id"], "epoch_s", "txn_id", history_s, plan=plan)
-    history = window.aggregate(split, totals, seen="merchant")
-    unusual_amount = f"""history_count > 0 AND IF(cents IS NULL OR abs(all_remainders) > history_count,
-        amount > {UNUSUAL_AMOUNT_RATIO} * history_mean,
-        cents * history_count > {UNUSUAL_AMOUNT_RATIO} * all_cents)"""
-    risk_score = " + ".join(f"IF({rule.column}, {double(rule.score * rule.importance)}, 0D)" for rule in RULES)
-    return (
-        history.selectExpr("*", "try_divide(double(all_cents) + all_remainders, history_count) AS history_mean")
-        .selectExpr(
-            *payments.columns,
-            "history_count",
-            "history_mean",
-            "try_divide(amount, history_mean) AS amount_ratio",
-            f"{unusual_amount} AS unusual_amount",
-            f"{is_night(hour_of_day('epoch_s'))} AS unusual_time",
-            "NOT seen_before AS unusual_merchant",
-        )
-        .selectExpr("*", f"{risk_score} AS risk_score")
-        .selectExpr("*", f"{priority('risk_score', 'amount')} AS priority")
-    )
+def disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cards that have a case. No other card's history matters to an investigation."""
+    return card_txns.join(lookup_table(cases.select("txn_id").distinct()), "txn_id", "left_semi").select("card_id")
 
 
 def with_rule_factors(assessed: DataFrame) -> DataFrame:
@@ -114,6 +94,32 @@ def with_model_factors(inputs: DataFrame, detector: IsolationForest) -> DataFram
     )
 
 
+def _with_risk(history_s: int, payments: DataFrame, plan: Planner) -> DataFrame:
+    in_cents = payments.selectExpr("*", f"{cents('amount')} AS cents")
+    split = in_cents.selectExpr("*", "amount - coalesce(double(cents), 0) AS remainder")
+    totals = {"history_count": Total("1"), "all_cents": Total("cents"), "all_remainders": Total("remainder")}
+    window = TrailingWindow(["card_id"], "epoch_s", "txn_id", history_s, plan=plan)
+    history = window.aggregate(split, totals, seen="merchant")
+    unusual_amount = f"""history_count > 0 AND IF(cents IS NULL OR abs(all_remainders) > history_count,
+        amount > {UNUSUAL_AMOUNT_RATIO} * history_mean,
+        cents * history_count > {UNUSUAL_AMOUNT_RATIO} * all_cents)"""
+    risk_score = " + ".join(f"IF({rule.column}, {double(rule.score * rule.importance)}, 0D)" for rule in RULES)
+    return (
+        history.selectExpr("*", "try_divide(double(all_cents) + all_remainders, history_count) AS history_mean")
+        .selectExpr(
+            *payments.columns,
+            "history_count",
+            "history_mean",
+            "try_divide(amount, history_mean) AS amount_ratio",
+            f"{unusual_amount} AS unusual_amount",
+            f"{is_night(hour_of_day('epoch_s'))} AS unusual_time",
+            "NOT seen_before AS unusual_merchant",
+        )
+        .selectExpr("*", f"{risk_score} AS risk_score")
+        .selectExpr("*", f"{priority('risk_score', 'amount')} AS priority")
+    )
+
+
 def _factor(name: str, score: str, importance: float, description: str) -> str:
     return f"""named_struct('factor_name', {name}, 'factor_score', {score},
                             'importance', {double(importance)}, 'description', {description})"""

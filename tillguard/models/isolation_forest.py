@@ -19,7 +19,7 @@ from tillguard.models.saved import TableReader
 from tillguard.models.trees import NODE_COLUMNS, Trees, anomaly_score, grow_tree
 from tillguard.operators.quantiles import column_quantiles
 from tillguard.operators.vectors import to_matrix, vector_of
-from tillguard.runtime import collect_bounded, local_table, lookup_table, materialize
+from tillguard.runtime import collect_bounded, in_groups, local_table, lookup_table, materialize
 from tillguard.sources.store import Store
 from tillguard.sources.tables import SCHEMAS, read_table
 
@@ -155,7 +155,7 @@ def grow_forests(rows: DataFrame, features: Sequence[str], config: ForestConfig,
         nodes = pa.concat_tables(trees).combine_chunks()
         return nodes.add_column(0, "detector", pa.repeat(detector, len(nodes)))
 
-    return offers.groupBy("detector", "grove").applyInArrow(grow_grove, SCHEMAS["forest_nodes"])
+    return in_groups(offers, "detector", "grove").applyInArrow(grow_grove, SCHEMAS["forest_nodes"])
 
 
 def score_by_detector(rows: DataFrame, nodes: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:
@@ -172,7 +172,7 @@ def score_by_detector(rows: DataFrame, nodes: DataFrame, features: Sequence[str]
         scores = anomaly_score(paths, _sample_size(forest))
         return group.select(columns).append_column("raw_score", pa.array(scores, from_pandas=True))
 
-    grouped = dealt.groupBy("detector", "lane").cogroup(copies.drop("lanes").groupBy("detector", "lane"))
+    grouped = in_groups(dealt, "detector", "lane").cogroup(in_groups(copies.drop("lanes"), "detector", "lane"))
     return grouped.applyInArrow(score_group, f"{rows.schema.toDDL()}, raw_score double")
 
 

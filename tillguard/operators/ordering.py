@@ -7,7 +7,7 @@ of one summary row per block supplies what lies beyond it.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby
 from typing import Self
 
@@ -42,6 +42,7 @@ class Blocks:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[tuple] = ()
+    n_tasks: int = 1
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -57,7 +58,8 @@ class Blocks:
         sample = sorted(map(tuple, positions.sample(stride / block_rows, SEED).collect()))
         by_key = (list(rows) for _, rows in groupby(sample, key=lambda position: position[0]))
         hot = [rows for rows in by_key if len(rows) > BLOCKS_PER_TASK * stride]
-        return replace(uncut, cuts=[cut for rows in hot for cut in rows[stride::stride]])
+        cuts = [cut for rows in hot for cut in rows[stride::stride]]
+        return cls(keys, order, cuts, round(n_rows / (BLOCKS_PER_TASK * block_rows)))
 
     @classmethod
     def unplanned(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -87,7 +89,7 @@ class Blocks:
         wanted = [(name, fold, span) for span, folds in requested.items() for name, fold in (folds or {}).items()]
         blocked = self._with_block(df)
         in_block = [f"{fold.of_rows(_over(self._group, self.order, span))} AS {name}" for name, fold, span in wanted]
-        local = blocked.selectExpr("*", *in_block)
+        local = self._dealt(blocked).selectExpr("*", *in_block)
         if not self.cuts:
             return local.drop("_block")
 
@@ -105,8 +107,8 @@ class Blocks:
     def shift(self, df: DataFrame, value: str, offsets: Mapping[str, int]) -> DataFrame:
         """Add the non-null ``value`` of nearby rows of the same key: -1 is the row before, 1 the row after."""
         blocked = self._with_block(df)
-        in_block = _over(self._group, self.order)
-        local = blocked.selectExpr("*", *(f"lead({value}, {n}) {in_block} AS {name}" for name, n in offsets.items()))
+        in_block = [f"lead({value}, {n}) {_over(self._group, self.order)} AS {name}" for name, n in offsets.items()]
+        local = self._dealt(blocked).selectExpr("*", *in_block)
         if not self.cuts:
             return local.drop("_block")
 
@@ -140,21 +142,30 @@ class Blocks:
             return df.selectExpr("*", "0 AS _block")
         return with_range_number(df, self._position, self.cuts, "_block")
 
+    def _dealt(self, blocked: DataFrame) -> DataFrame:
+        return blocked.repartition(self.n_tasks, *self._group) if self.cuts and self.n_tasks > 1 else blocked
+
 
 Planner = Callable[[DataFrame, Sequence[str], Sequence[str]], Blocks]
 
 
-def per_key(deliveries: DataFrame, key: str, compute: Callable[[DataFrame, Planner], DataFrame]) -> DataFrame:
+def per_key(
+    deliveries: DataFrame, key: str, compute: Callable[[DataFrame, Planner], DataFrame], needed: DataFrame | None = None
+) -> DataFrame:
     """Run a chain of scans, all within ``key``, on the distinct rows of a frame that is cheap to read.
 
     Ordinary keys are shuffled once, and the removal of copies and every scan reuse that partitioning.
     Only the rows of hot keys go the longer way, on which each scan cuts and shuffles them afresh.
+    If a frame of the ``needed`` keys is given, other ordinary keys are skipped.
     """
     blocks = Blocks.plan(deliveries, [key], [])
-    ordinary = compute(deliveries.where(f"NOT {blocks.is_hot}").repartition(key).distinct(), Blocks.unplanned)
+    ordinary = deliveries.where(f"NOT {blocks.is_hot}").repartition(key).distinct()
+    if needed is not None:
+        ordinary = ordinary.join(needed.select(key).distinct(), key)
+    result = compute(ordinary, Blocks.unplanned)
     if not blocks.cuts:
-        return ordinary
-    return ordinary.unionByName(compute(materialize(deliveries.where(blocks.is_hot).distinct()), Blocks.plan))
+        return result
+    return result.unionByName(compute(materialize(deliveries.where(blocks.is_hot).distinct()), Blocks.plan))
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: Folds) -> DataFrame:

@@ -22,7 +22,7 @@ class TrailingWindow:
     """The rows of a key that precede a row in (``time``, ``tiebreak``) order by at most ``width``.
 
     By default the window holds rows exactly ``width`` old and leaves out the row itself. With
-    ``closed_right`` it is the other way round. ``width`` is a number or one of the key columns.
+    ``closed_right`` it is the opposite. ``width`` is a number or one of the key columns.
     """
 
     keys: Sequence[str]

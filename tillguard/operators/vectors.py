@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.runtime import collect_bounded
+
 
 def vector_of(columns: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)")
@@ -61,3 +63,10 @@ def sum_over_rows(
     result = np.zeros(shape)
     result.flat[sums["slot"].to_numpy()] = sums["total"].to_numpy()
     return result
+
+
+def sample_vectors(rows: DataFrame, draw: str, n_rows: int, size: int) -> np.ndarray:
+    """The ``vector`` of the ``size`` rows with the lowest ``draw``, a uniform number between 0 and 1."""
+    offered = 2 * size + 32
+    drawn = rows.selectExpr("vector", f"{draw} AS draw").where(f"draw < {offered} / {max(1, n_rows)}")
+    return to_matrix(collect_bounded(drawn, 4 * offered, "sampled rows").sort_by("draw")["vector"])[:size]

@@ -29,7 +29,8 @@ _CELLS = """count(*) FILTER (prediction AND label = 1) AS true_positives,
     count(*) FILTER (NOT prediction AND label = 1) AS false_negatives,
     count(*) FILTER (NOT prediction AND label = 0) AS true_negatives"""
 
-_MODEL_SCORES = f"""holdout AS (SELECT DISTINCT *, date_trunc('week', txn_date)::DATE AS week_start FROM holdout_scores),
+_MODEL_SCORES = f"""holdout AS (
+    SELECT DISTINCT *, date_trunc('week', txn_date)::DATE AS week_start FROM holdout_scores),
 model_scores AS (
     FROM holdout UNPIVOT INCLUDE NULLS (score FOR model_name IN ({", ".join(MODEL_NAMES)})) WHERE label IN (0, 1)),
 by_fold AS {auprc("model_scores", "model_name", "fold")}"""
@@ -121,7 +122,8 @@ FROM (SELECT log_date, threshold AS cost_threshold, 10e0 * fp + 100 * fn AS tota
 
 FOLD_AUPRCS = f"""
 WITH {_MODEL_SCORES}
-SELECT *, avg(auprc) OVER (PARTITION BY model_name) AS cv_mean, stddev_pop(auprc) OVER (PARTITION BY model_name) AS cv_std
+SELECT *, avg(auprc) OVER (PARTITION BY model_name) AS cv_mean,
+       stddev_pop(auprc) OVER (PARTITION BY model_name) AS cv_std
 FROM by_fold
 """
 

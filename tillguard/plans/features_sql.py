@@ -33,7 +33,8 @@ _STEPS = """steps AS (
 def _interpolated(numerator: int, denominator: int) -> str:
     """A quantile of the sorted list ``amounts`` that is exact between equal values."""
     scaled = f"({numerator} * (len(amounts) - 1))"
-    low, high = f"amounts[{scaled} // {denominator} + 1]", f"amounts[({scaled} + {denominator - 1}) // {denominator} + 1]"
+    low = f"amounts[{scaled} // {denominator} + 1]"
+    high = f"amounts[({scaled} + {denominator - 1}) // {denominator} + 1]"
     return f"{low} + ({high} - {low}) * ({scaled} % {denominator} / {denominator})"
 
 
@@ -74,7 +75,9 @@ PERCENTILE_FLAGS = f"SELECT row_id, {_flags('training_rows')} FROM training_rows
 AMOUNT_CHANGES = f"WITH {_TIMELINE}, {_STEPS} FROM steps"
 
 _BY_WINDOW = [
-    f"max({figure}) FILTER (window_s = {width}) AS {figure}_{width}s" for width in WINDOWS_S for figure in ROLLING_FIGURES
+    f"max({figure}) FILTER (window_s = {width}) AS {figure}_{width}s"
+    for width in WINDOWS_S
+    for figure in ROLLING_FIGURES
 ]
 PATTERN_FEATURES = f"""
 WITH {_TIMELINE}, {_ROLLING}, {_STEPS},
@@ -89,7 +92,9 @@ SELECT coalesce(COLUMNS(*), 0) FROM (
 
 CARD_FEATURES = f"WITH {PAYMENTS}, {CARD_INPUTS} SELECT * EXCLUDE (amount, epoch_s, hour_of_day) FROM card_inputs"
 
-_STANDARDISED = [f"({c} - avg({c}) OVER ()) / coalesce(nullif(stddev_pop({c}) OVER (), 0), 1) AS {c}" for c in COMPONENTS]
+_STANDARDISED = [
+    f"({c} - avg({c}) OVER ()) / coalesce(nullif(stddev_pop({c}) OVER (), 0), 1) AS {c}" for c in COMPONENTS
+]
 SCALED_FEATURES = f"""
 SELECT row_id, {", ".join(_STANDARDISED)},
        (amount - median(amount) OVER ())
@@ -99,7 +104,8 @@ FROM (SELECT IF(isfinite(COLUMNS(*)::DOUBLE), COLUMNS(*), NULL) FROM training_ro
 """
 
 AMOUNT_SEGMENTS = f"""
-SELECT row_id, CASE WHEN amount <= low_edge THEN 'low' WHEN amount <= high_edge THEN 'medium' ELSE 'high' END AS segment,
+SELECT row_id,
+       CASE WHEN amount <= low_edge THEN 'low' WHEN amount <= high_edge THEN 'medium' ELSE 'high' END AS segment,
        low_edge, high_edge
 FROM training_rows,
      (SELECT {_interpolated(1, 3)} AS low_edge, {_interpolated(2, 3)} AS high_edge

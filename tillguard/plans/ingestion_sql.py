@@ -8,7 +8,8 @@ WITH split AS (
     SELECT file_name, [trim(regexp_replace(trim(field, ' '), '^"([^"]*)"$', '\1'), ' ')
                        FOR field IN string_split(regexp_replace(raw_line, '\r$', ''), ',')] AS written
     FROM training_lines),
-cleaned AS (SELECT file_name, [IF(field IN ('', 'NA', 'NaN', 'null'), NULL, field) FOR field IN written] AS f FROM split)
+cleaned AS (
+    SELECT file_name, [IF(field IN ('', 'NA', 'NaN', 'null'), NULL, field) FOR field IN written] AS f FROM split)
 SELECT file_name, {", ".join(f"try_cast(f[{n}] AS DOUBLE) AS {name}" for n, name in enumerate(NUMERIC_COLUMNS, 1))},
        try_cast(f[31] AS INT) AS label
 FROM cleaned

@@ -6,7 +6,8 @@ _IN_HISTORY = in_history(2_592_000)
 
 ASSESSED = f"""assessed AS (
     SELECT *, {HOUR_OF_EPOCH} <= 5 AS unusual_time,
-           (0.24 * unusual_amount::INT + 0.12 * unusual_time::INT + 0.175 * unusual_merchant::INT)::DOUBLE AS risk_score,
+           (0.24 * unusual_amount::INT + 0.12 * unusual_time::INT + 0.175 * unusual_merchant::INT)::DOUBLE
+               AS risk_score,
            risk_score * (0.7 + 0.03 * ln(1 + greatest(amount, 0))) AS priority
     FROM (SELECT p.txn_id, count(h.txn_id) AS history_count, favg(h.amount) AS history_mean,
                  coalesce(any_value(p.amount)::DECIMAL(18, 2) * count(h.txn_id)
@@ -50,7 +51,8 @@ UNION ALL SELECT case_id, h.txn_id, h.epoch_s, h.amount, h.merchant, false FROM
 CASE_CONTEXTS = f"""
 WITH {PAYMENTS},
 histories AS (
-    SELECT case_id, h.epoch_s, h.merchant FROM fraud_cases JOIN payments p USING (txn_id) JOIN payments h ON {_IN_HISTORY})
+    SELECT case_id, h.epoch_s, h.merchant
+    FROM fraud_cases JOIN payments p USING (txn_id) JOIN payments h ON {_IN_HISTORY})
 SELECT case_id, 'hour' AS dimension, printf('%02d', {HOUR_OF_EPOCH}) AS bucket, count(*) AS n_txns
 FROM histories GROUP BY ALL
 UNION ALL SELECT case_id, 'merchant', merchant, count(*) FROM histories GROUP BY ALL
@@ -59,7 +61,8 @@ UNION ALL SELECT case_id, 'merchant', merchant, count(*) FROM histories GROUP BY
 SIMILAR_CASES = f"""
 WITH {PAYMENTS}, {ASSESSED},
 cases AS (
-    SELECT case_id, merchant, greatest(amount, 0) AS amount, unusual_amount AS x, unusual_time AS y, unusual_merchant AS z
+    SELECT case_id, merchant, greatest(amount, 0) AS amount,
+           unusual_amount AS x, unusual_time AS y, unusual_merchant AS z
     FROM fraud_cases JOIN assessed USING (txn_id)),
 pairs AS (
     SELECT a.case_id, b.case_id AS similar_case_id,

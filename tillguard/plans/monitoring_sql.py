@@ -60,13 +60,15 @@ emitted AS (
     SELECT min(r.place), min(r.micros) FROM emitted e JOIN raised r ON r.micros > e.micros + 3600000000
     HAVING count(*) > 0),
 alerts AS (
-    SELECT log_id, logged_at, window_no, IF(on_performance, 'Performance Degradation', 'Data Drift Detected') AS alert_type,
+    SELECT log_id, logged_at, window_no,
+           IF(on_performance, 'Performance Degradation', 'Data Drift Detected') AS alert_type,
            IF(on_performance, auprc_drop, NULL) AS auprc_drop, on_performance AND auprc_drop > 0.2 AS retrain
     FROM raised SEMI JOIN emitted USING (place))"""
 
 BASELINE_DISTRIBUTIONS = f"""
 SELECT feature, value AS feature_value, count(*) AS n_rows,
-       sum(count(*)) OVER (PARTITION BY feature ORDER BY value) / sum(count(*)) OVER (PARTITION BY feature) AS cum_share,
+       sum(count(*)) OVER (PARTITION BY feature ORDER BY value) / sum(count(*)) OVER (PARTITION BY feature)
+           AS cum_share,
        {_BASELINE_AUPRC} AS baseline_auprc
 FROM {_values("baseline_rows")} GROUP BY feature, value
 """
@@ -109,6 +111,7 @@ SELECT window_no, bin_no, is_open, bin_low, bin_high, n_rows FROM ({histogram("r
 RECENT_LATENCY = """
 SELECT count(*) AS transactions_processed, avg(latency_ms) AS mean_latency_ms,
        quantile_cont(latency_ms, 0.95) AS p95_latency_ms, quantile_cont(latency_ms, 0.99) AS p99_latency_ms
-FROM (SELECT DISTINCT logged_at, log_id, latency_ms FROM prediction_log WHERE error_text IS NULL AND isfinite(latency_ms)
+FROM (SELECT DISTINCT logged_at, log_id, latency_ms FROM prediction_log
+      WHERE error_text IS NULL AND isfinite(latency_ms)
       ORDER BY logged_at DESC, log_id DESC LIMIT 1000)
 """

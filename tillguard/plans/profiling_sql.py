@@ -8,7 +8,8 @@ _VALUES = f"""class_values AS (
     WHERE label IN (0, 1) AND isfinite(value))"""
 
 _STRONGEST = """strongest AS (
-    SELECT feature, row_number() OVER (ORDER BY abs_correlation DESC, try_cast(feature[2:] AS INT))::INT AS feature_rank,
+    SELECT feature,
+           row_number() OVER (ORDER BY abs_correlation DESC, try_cast(feature[2:] AS INT))::INT AS feature_rank,
            abs_correlation
     FROM (SELECT feature, abs(corr(value, label)) AS abs_correlation FROM class_values WHERE feature LIKE 'v%'
           GROUP BY ALL HAVING min(value) < max(value) AND min(label) < max(label))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.clock import utc_date
 from tillguard.monitoring.baseline import Baseline
-from tillguard.plans.inputs import live_detector, output_store
+from tillguard.plans.inputs import output_store
+from tillguard.runtime import output_folder
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table
 from tillguard.streaming.counters import FeedbackTriggerStream, VolumeStream
@@ -17,15 +18,20 @@ from tillguard.streaming.monitor import MonitorStream
 from tillguard.streaming.scoring import CardFeatureStream, ScoringStream
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, monitor_dir: str | None = None
+) -> DataFrame:
     """Run live scoring: validate each request, recall its card, score, flag, fail safe and log."""
-    answers = _audit_log(spark, data_dir, output_dir)
+    job = ScoringStream.from_folders(spark, data_dir, output_folder(spark, output_dir, "scoring-stream"), monitor_dir)
+    answers = _replay(job, data_dir).log("audit_log")
     return answers.select("request_id", "card_id", "amount", "score", "is_fraud", "latency_ms", "error_reason")
 
 
 def stream_audit_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stop and restart live scoring, then reconcile the audit log by day: nothing lost or doubled."""
-    by_day = _audit_log(spark, data_dir, output_dir).groupBy(F.expr(f"{utc_date('received_at')} AS received_date"))
+    """Restart live scoring midway and again when done, then reconcile the audit log by day."""
+    job = ScoringStream.from_folders(spark, data_dir, output_folder(spark, output_dir, "scoring-stream"))
+    _replay(job, data_dir)
+    by_day = job.resume_replay().log("audit_log").groupBy(F.expr(f"{utc_date('received_at')} AS received_date"))
     return by_day.agg(
         F.expr("count(*) AS n_entries"),
         F.expr("count(DISTINCT request_id) AS n_requests"),
@@ -72,8 +78,3 @@ def stream_monitor(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _replay(job: StreamJob, data_dir: str) -> Store:
     return job.replay(read_table(job.spark, data_dir, job.table))
-
-
-def _audit_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = ScoringStream(output_store(spark, output_dir, "scoring-stream"), live_detector(spark, data_dir))
-    return _replay(job, data_dir).log("audit_log")

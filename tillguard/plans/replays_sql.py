@@ -16,7 +16,8 @@ def _recalled(source: str, id_column: str) -> str:
         SELECT *, {HOUR_OF_EPOCH} AS hour_of_day FROM (
             SELECT p.{id_column}, p.card_id, p.amount, p.epoch_s, {RECENT_FIGURES}
             FROM arrivals p LEFT JOIN arrivals h ON h.card_id = p.card_id
-                AND h.place BETWEEN p.place - 10000 AND p.place - 1 AND h.epoch_s BETWEEN p.epoch_s - 86400 AND p.epoch_s
+                AND h.place BETWEEN p.place - 10000 AND p.place - 1
+                AND h.epoch_s BETWEEN p.epoch_s - 86400 AND p.epoch_s
             GROUP BY ALL))"""
 
 
@@ -42,7 +43,8 @@ WITH {PAYMENTS}, {_recalled("payments", "txn_id")} SELECT * EXCLUDE (amount, epo
 """
 
 PAYMENT_VOLUMES = """
-SELECT window_s, epoch_s - (epoch_s % window_s + window_s) % window_s AS bucket_start_s, count(DISTINCT txn_id) AS n_txns
+SELECT window_s, epoch_s - (epoch_s % window_s + window_s) % window_s AS bucket_start_s,
+       count(DISTINCT txn_id) AS n_txns
 FROM card_txns, (VALUES (1800), (3600)) widths(window_s) WHERE epoch_s IS NOT NULL GROUP BY ALL
 """
 

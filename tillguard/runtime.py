@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -146,6 +146,11 @@ def spread(scan: DataFrame, many_passes: bool = False) -> DataFrame:
     return materialize(scan.repartition(cores)) if many_passes else scan.repartition(cores)
 
 
+def in_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for a kernel whose work far outweighs its bytes, so that small groups are not merged."""
+    return df.repartition(parallelism(df.sparkSession), *keys).groupBy(*keys)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Submit independent Spark work side by side, and return the results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

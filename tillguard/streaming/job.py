@@ -48,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
+        self._landing = f"{store.folder}/landing"
 
     @abstractmethod
     def select(self, deliveries: DataFrame) -> DataFrame:
@@ -70,11 +71,15 @@ class StreamJob(ABC):
 
     def replay(self, stored: DataFrame, stops: int = 1) -> Store:
         """Run a stored table through the stream in arrival order, stopping and resuming on the way."""
-        landing = f"{self.store.folder}/landing"
         for deliveries in time_slices(stored, self.arrival_column, stops + 1):
-            deliveries.write.mode("append").parquet(landing)
-            # A slice's files are not in order among themselves, so it has to stay one batch.
-            self.start(self.read_files(landing, max_bytes_per_batch=2**62)).awaitTermination()
+            deliveries.write.mode("append").parquet(self._landing)
+            self.resume_replay()
+        return self.store
+
+    def resume_replay(self) -> Store:
+        """Restart on whatever a replay has delivered. If nothing is new, nothing is written."""
+        # A slice's files are not in order among themselves, so it has to stay one batch.
+        self.start(self.read_files(self._landing, max_bytes_per_batch=2**62)).awaitTermination()
         return self.store
 
     def handle_batch(self, delivered: DataFrame, batch_id: int) -> None:

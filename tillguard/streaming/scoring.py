@@ -1,6 +1,6 @@
 """Streams that answer every payment as it arrives. No answer is revised and no late row is dropped."""
 
-import time
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,12 @@ class ScoringStream(StreamJob):
         self.monitor = monitor
         self.depth = depth
 
+    @classmethod
+    def from_folders(cls, spark: SparkSession, detector: str, output: str, monitor: str | None = None) -> Self:
+        """The job with the detector that is saved as 'live' in a folder."""
+        live = IsolationForest.load(spark, detector, "live", LIVE_INPUTS)
+        return cls(Store(spark, output), live, Store(spark, monitor) if monitor else None)
+
     def select(self, deliveries: DataFrame) -> DataFrame:
         return validate_requests(deliveries).select("request_id", *ENTRY_COLUMNS, "error_reason")
 
@@ -76,8 +82,7 @@ def start_live_scoring(
     every: str | None = "1 minute",
 ) -> StreamingQuery:
     """Load the detector saved as 'live' and score the request files that land in a folder."""
-    detector = IsolationForest.load(spark, detector_folder, "live", LIVE_INPUTS)
-    job = ScoringStream(Store(spark, output_folder), detector, Store(spark, monitor_folder) if monitor_folder else None)
+    job = ScoringStream.from_folders(spark, detector_folder, output_folder, monitor_folder)
     return job.start(job.read_files(requests_folder), every)
 
 
