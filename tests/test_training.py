@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import average_precision, frame, lift, write_tables
 from tillguard.features.cards import LIVE_INPUTS, card_features
-from tillguard.features.feature_table import FEATURES, FeatureModel
+from tillguard.features.feature_table import FeatureModel
 from tillguard.investigation.model_updates import DetectorUpdates
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.monitoring.baseline import Baseline
@@ -79,12 +79,20 @@ def test_later_rows_that_are_not_fitted_change_no_fitted_row(spark, awkward_dir)
     rows = training_rows(spark, awkward_dir).selectExpr("*", "true AS is_train")
     wild_values = [f"{name} * 1000 AS {name}" for name in MODEL_INPUTS]
     later = rows.selectExpr("row_id + 100000", "1e7D + row_id", *wild_values, "label", "false")
-    alone, together = (FeatureModel.fit_transform(given, "is_train")[1] for given in (rows, rows.union(later)))
-    alone, together = frame(alone, "row_id")[list(FEATURES)], frame(together, "row_id")[list(FEATURES)]
+    model, alone = FeatureModel.fit_transform(rows, "is_train")
+    _, together = FeatureModel.fit_transform(rows.union(later), "is_train")
+    alone, together = frame(alone, "row_id")[model.features], frame(together, "row_id")[model.features]
     assert together.shape == (1200, 82) and np.isfinite(together).all(axis=None)
     np.testing.assert_allclose(together.loc[alone.index], alone, rtol=1e-6, atol=1e-9)
 
 
+def test_features_follow_the_components_that_a_table_has(spark, awkward_dir):
+    rows = training_rows(spark, awkward_dir).selectExpr("row_id", "elapsed_s", "v1", "v2 AS v40", "amount", "'' AS via")
+    model, table = FeatureModel.fit_transform(rows)
+    assert table.columns == ["row_id", "amount", "via", *model.features]
+    assert model.features[:4] == ["elapsed_s", "v1", "v40", "amount_scaled"] and len(frame(table).dropna()) == 600
+
+
 def test_cleared_payments_renew_a_tenth_of_the_trees_and_then_look_less_unusual(spark, sample_dir):
     deployed = live_detector(spark, sample_dir)
     inputs = [f"IF(id % 5 = 0, 9000, 300) + 9 * sin(id * {n}) AS {name}" for n, name in enumerate(LIVE_INPUTS, 1)]

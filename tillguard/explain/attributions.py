@@ -49,9 +49,8 @@ def contributions(forest: IsolationForest) -> Column:
 def base_value(forest: IsolationForest) -> float:
     """Minus the mean path length when nothing is known. A row's contributions lead from here to its own."""
     trees = forest.trees
-    is_leaf = trees.left_child == np.arange(len(trees.left_child))
-    tree_rows = np.repeat(trees.n_rows[trees.roots], np.diff(trees.roots, append=len(is_leaf)))
-    return -(trees.path_length * trees.n_rows / tree_rows)[is_leaf].sum() / len(trees.roots)
+    tree_rows = np.repeat(trees.n_rows[trees.roots], np.diff(trees.roots, append=len(trees.n_rows)))
+    return -(trees.path_length * trees.n_rows / tree_rows)[trees.is_leaf].sum() / len(trees.roots)
 
 
 def feature_attributions(rows: DataFrame, forest: IsolationForest, id_column: str = "row_id") -> DataFrame:

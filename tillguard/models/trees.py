@@ -90,6 +90,10 @@ class Trees:
             depth=np.frexp(node_no)[1] - 1,
         )
 
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.left_child == np.arange(len(self.left_child))
+
     @property
     def path_length(self) -> np.ndarray:
         """For a leaf, its depth plus the cuts that would still be needed below it."""
@@ -97,15 +101,28 @@ class Trees:
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The entry of the leaf that each row reaches in each tree."""
-        values, row_start = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        nodes = np.repeat(self.roots[:, None], len(matrix), axis=1)
+        return self.descend(matrix, np.arange(len(matrix)), np.repeat(self.roots[:, None], len(matrix), axis=1)).T
+
+    def descend(self, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that the given rows of a matrix reach from the given nodes."""
+        values, row_start = matrix.ravel(), rows * matrix.shape[1]
         # The indexes are valid by construction, and "wrap" skips the bounds check, which costs half the time.
         take = partial(np.take, mode="wrap")
         for _ in range(self.depth.max(initial=0)):
             goes_right = take(values, take(self.feature, nodes) + row_start) > take(self.cut, nodes)
             nodes = take(self.left_child, nodes)
             nodes += goes_right
-        return nodes.T
+        return nodes
+
+    def tested_above(self, n_features: int) -> np.ndarray:
+        """For each feature and entry, whether the way from the root to that entry tests the feature."""
+        tested = np.zeros((n_features, len(self.depth)), bool)
+        for depth in range(self.depth.max(initial=0)):
+            parents = np.flatnonzero((self.depth == depth) & ~self.is_leaf)
+            for children in (self.left_child[parents], self.left_child[parents] + 1):
+                tested[:, children] = tested[:, parents]
+                tested[self.feature[parents], children] = True
+        return tested
 
     def mean_path(self, matrix: np.ndarray) -> np.ndarray:
         """Each row's path length, averaged over the trees; NaN if an input is not finite."""

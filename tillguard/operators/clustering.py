@@ -21,7 +21,7 @@ CORESET_ROWS = 2_048
 RESTARTS = 16
 MAX_PASSES = 100
 
-# The fit ends when no centre moves farther than this, in the units of the vectors.
+# The fit ends when every centre is this close to the mean of its rows, in the units of the vectors.
 TOLERANCE = 0.02
 
 
@@ -35,15 +35,16 @@ def fit_centres(rows: DataFrame, id_column: str, dimensions: int, k: int, seed:
     starts = [refine_on_sample(sample, weights, _spread_seeds(sample, weights, k, rng)) for _ in range(RESTARTS)]
     centres = min(starts, key=lambda start: weights @ squared_distances(sample, start).min(axis=1))
 
+    reseeded = False
     for _ in range(MAX_PASSES):
         totals = sum_over_rows(vectors, partial(_cluster_totals, centres), (len(centres), dimensions + 1))
         occupied = totals[:, 0] > 0
-        before, centres = centres[occupied], totals[occupied, 1:] / totals[occupied, :1]
-        newcomer = _farthest_row(rows, id_column, centres) if len(centres) < k else None
-        if newcomer is not None:
-            centres = np.vstack([centres, newcomer])
-        elif np.linalg.norm(centres - before, axis=1).max() <= TOLERANCE:
+        centres, means = centres[occupied], totals[occupied, 1:] / totals[occupied, :1]
+        newcomer = _farthest_row(rows, id_column, means) if len(means) < k else None
+        if newcomer is None and not reseeded and np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
             break
+        reseeded = newcomer is not None
+        centres = np.vstack([means, newcomer]) if reseeded else means
     return centres
 
 

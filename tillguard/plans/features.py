@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.features import cards, components, patterns, timing
-from tillguard.features.feature_table import FEATURES, SCALED_INPUTS, FeatureModel, fit_input_scaler, with_scaled_inputs
+from tillguard.features.feature_table import SCALED_INPUTS, FeatureModel, fit_input_scaler, with_scaled_inputs
 from tillguard.functions.numeric import double, is_finite
 from tillguard.models.local_outliers import LocalOutlierFactor
 from tillguard.models.pca import PrincipalAxes
@@ -132,7 +132,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     """Derive all 82 features of the batch detector for every row. Saves the table and the fitted state."""
     model, features = FeatureModel.fit_transform(spread(training_rows(spark, data_dir), many_passes=True))
     store = output_store(spark, output_dir, "feature-table")
-    return store.write(features=features.select("row_id", "label", *FEATURES), **model.tables(spark)).latest("features")
+    store.write(features=features.select("row_id", "label", *model.features), **model.tables(spark))
+    return store.latest("features")
 
 
 def _projection(spark: SparkSession, data_dir: str) -> tuple[PrincipalAxes, DataFrame]:

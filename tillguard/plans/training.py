@@ -1,6 +1,6 @@
 """The whole training job, from raw rows to a saved, tested and explained detector."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,7 +12,7 @@ from tillguard.evaluation.curves import score_curve
 from tillguard.evaluation.thresholds import recommend_thresholds, with_costs
 from tillguard.explain.prototypes import Prototypes
 from tillguard.explain.surrogate import surrogate_rules
-from tillguard.features.feature_table import FEATURES, FeatureModel
+from tillguard.features.feature_table import FeatureModel
 from tillguard.functions.numeric import double
 from tillguard.models.isolation_forest import IsolationForest, forest_tables, with_anomaly_factor
 from tillguard.models.scaling import Scaler
@@ -23,7 +23,7 @@ from tillguard.plans.inputs import output_store, training_rows
 from tillguard.plans.profiling import HISTOGRAM_COLUMNS
 from tillguard.runtime import concurrently, materialize, spread
 from tillguard.sources.store import Draft, Store
-from tillguard.sources.tables import COMPONENTS, NUMERIC_COLUMNS
+from tillguard.sources.tables import component_columns, numeric_columns
 from tillguard.sources.training_csv import load_training_lines, read_csv_lines, with_row_ids
 
 DETECTOR_NAME = "trained"
@@ -54,8 +54,8 @@ def train_detector(
 
 def score_with_trained_detector(rows: DataFrame, store: Store) -> DataFrame:
     """Score rows in the form of the training table with the features and forest that a store holds."""
-    forest = IsolationForest.from_tables(store.latest, DETECTOR_NAME, FEATURES)
-    return forest.transform(FeatureModel.load(store).transform(rows))
+    model = FeatureModel.load(store)
+    return IsolationForest.from_tables(store.latest, DETECTOR_NAME, model.features).transform(model.transform(rows))
 
 
 def _load_csv(path: str, store: Store) -> DataFrame:
@@ -70,9 +70,9 @@ def _profile(rows: DataFrame, draft: Draft) -> None:
         "missing_values": profiling.missing_profile,
         "class_distribution": profiling.class_distribution,
         "class_histograms": partial(profiling.class_histograms, columns=HISTOGRAM_COLUMNS),
-        "label_correlation": partial(profiling.label_correlation, columns=COMPONENTS),
-        "class_box_stats": partial(profiling.class_box_stats, columns=COMPONENTS),
-        "class_summary": partial(profiling.class_summary, columns=NUMERIC_COLUMNS),
+        "label_correlation": partial(profiling.label_correlation, columns=component_columns(rows)),
+        "class_box_stats": partial(profiling.class_box_stats, columns=component_columns(rows)),
+        "class_summary": partial(profiling.class_summary, columns=numeric_columns(rows)),
         "time_amount_density": profiling.time_amount_density,
     }
     for name, report in reports.items():
@@ -87,11 +87,11 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
     )
     feature_model, features = FeatureModel.fit_transform(timeline, "split = 'train'")
     features = materialize(features.where("split IS NOT NULL"))
-    train = features.where("split = 'train'")
+    train, names = features.where("split = 'train'"), feature_model.features
 
     def fit_and_assess() -> None:
         fraud_share = train.selectExpr("coalesce(avg(label), 0D)").first()[0]
-        forest = IsolationForest.fit(train, FEATURES, replace(config, contamination=fraud_share))
+        forest = IsolationForest.fit(train, names, replace(config, contamination=fraud_share))
         scored = materialize(features.withColumn("score", forest.score()))
         forest = replace(forest, threshold=_choose_threshold(scored.where("split = 'validation'"), draft, costs))
         flagged = forest.flag(scored)
@@ -102,21 +102,21 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
             spark,
             lambda: draft.write_all({"scores": scores, **forest_tables(spark, {DETECTOR_NAME: forest})}),
             lambda: draft.write("permutation_importance", validation.permutation_importance(test, forest)),
-            lambda: draft.write("surrogate_rules", surrogate_rules(flagged.where("split = 'train'"), FEATURES)),
-            lambda: _describe_flagged(flagged.where("split = 'train'"), draft),
-            lambda: _report_test(test, draft),
+            lambda: draft.write("surrogate_rules", surrogate_rules(flagged.where("split = 'train'"), names)),
+            lambda: _describe_flagged(flagged.where("split = 'train'"), names, draft),
+            lambda: _report_test(test, names, draft),
         )
 
     concurrently(
         spark,
         fit_and_assess,
-        lambda: _cross_validate(train, draft, config),
+        lambda: _cross_validate(train, names, draft, config),
         lambda: draft.write_all(feature_model.tables(spark)),
     )
 
 
-def _cross_validate(train: DataFrame, draft: Draft, config: ForestConfig) -> None:
-    scores = materialize(validation.out_of_fold_scores(stratified_folds(train, N_FOLDS), FEATURES, N_FOLDS, config))
+def _cross_validate(train: DataFrame, features: Sequence[str], draft: Draft, config: ForestConfig) -> None:
+    scores = materialize(validation.out_of_fold_scores(stratified_folds(train, N_FOLDS), features, N_FOLDS, config))
     metrics = draft.write("cross_validation", validation.fold_metrics(scores, N_FOLDS))
     draft.write("cross_validation_summary", validation.summarise_folds(metrics))
 
@@ -127,11 +127,11 @@ def _choose_threshold(scored: DataFrame, draft: Draft, costs: CostConfig) -> flo
     return recommended.where("strategy = 'cost_optimal'").first().threshold
 
 
-def _report_test(test: DataFrame, draft: Draft) -> None:
+def _report_test(test: DataFrame, features: Sequence[str], draft: Draft) -> None:
     predictions = test.withColumnRenamed("is_fraud", "prediction")
     confusion = draft.write("confusion_matrix", errors.confusion_matrix(predictions))
     curve = draft.write("test_curve", score_curve(test))
-    mistaken_values = long_form(errors.mistakes(predictions), FEATURES, ["error_kind"])
+    mistaken_values = long_form(errors.mistakes(predictions), features, ["error_kind"])
     reports = {
         "test_metrics": errors.evaluation_summary(curve, confusion),
         "classification_report": errors.classification_report(confusion),
@@ -141,9 +141,9 @@ def _report_test(test: DataFrame, draft: Draft) -> None:
     draft.write_all(reports)
 
 
-def _describe_flagged(train: DataFrame, draft: Draft) -> None:
+def _describe_flagged(train: DataFrame, features: Sequence[str], draft: Draft) -> None:
     """Write the prototypes, in standard units so that no feature dominates them by its scale alone."""
-    scaler = Scaler.standard(train, FEATURES)
-    flagged = train.where("is_fraud").selectExpr("row_id", *(f"{scaler.scaled(name)} AS {name}" for name in FEATURES))
+    scaler = Scaler.standard(train, features)
+    flagged = train.where("is_fraud").selectExpr("row_id", *(f"{scaler.scaled(name)} AS {name}" for name in features))
     units = {"prototype_scaling": scaler.tables(draft.spark)["scaling"]}
-    draft.write_all(Prototypes.fit(flagged, FEATURES).tables(draft.spark) | units)
+    draft.write_all(Prototypes.fit(flagged, features).tables(draft.spark) | units)

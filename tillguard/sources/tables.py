@@ -3,6 +3,8 @@
 Feeds deliver at least once: rows with the same id are copies and count once.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.functions.numeric import is_finite
@@ -52,6 +54,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def component_columns(rows: DataFrame) -> list[str]:
+    """The anonymous components of a training table, however many it has: the columns v1, v2 and so on."""
+    return [column for column in rows.columns if re.fullmatch(r"v\d+", column)]
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """A training table's time, components and amount. The id and the label are never features."""
+    return ["elapsed_s", *component_columns(rows), "amount"]
+
+
 def usable_deliveries(card_txns: DataFrame, *extra_columns: str) -> DataFrame:
     """The rows that have a card, a merchant, a time and a finite amount, copies included."""
     return card_txns.where(IS_USABLE_PAYMENT).select(*PAYMENT_COLUMNS, *extra_columns)
