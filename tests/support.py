@@ -25,6 +25,7 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     limits = {
         "runtime.BROADCAST_ROWS": 20,
         "operators.ordering.MIN_BLOCK_ROWS": 2,
+        "operators.ordering.parallelism": lambda spark: 8,
         "operators.quantiles.LARGE_GROUP": 200,
         "operators.neighbours.POINTS_PER_GROUP": 100,
         "operators.neighbours.QUERIES_PER_GROUP": 150,
@@ -81,7 +82,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def average_precision(labels: Iterable[int], scores: Iterable[float]) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+    frauds = np.sort(scores[labels == 1])
+    flagged_frauds, flagged = (len(group) - np.searchsorted(group, frauds) for group in (frauds, np.sort(scores)))
+    return float(np.mean(flagged_frauds / flagged))
 
 
 def lift(labels: Iterable[float], scores: Iterable[float]) -> float:

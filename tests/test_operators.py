@@ -71,7 +71,7 @@ def test_shift_reaches_over_blocks_of_one_row_and_empty_blocks(spark):
     np.testing.assert_array_equal(found.back, [np.nan, np.nan, 0, 3, 6, 9, 12])
 
 
-def test_a_hot_key_at_a_single_time_is_cut_into_even_blocks(spark):
+def test_a_hot_key_at_a_single_time_is_cut_into_even_blocks(spark, small_limits):
     rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key", "0 AS time")
     blocks = Blocks.plan(rows, ["key"], ["time", "id"])
     assert rows.where(blocks.is_hot).count() == 100_000

@@ -8,12 +8,12 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, table
 from tillguard import runtime
-from tillguard.investigation.feedback import merge_feedback
+from tillguard.investigation.feedback import merge_feedback, store_training_batches
 from tillguard.plans import card_scoring, evaluation, ingestion, investigation, monitoring
 from tillguard.sources.card_history import feed_entries, merge_card_history, request_entries
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
-from tillguard.sources.tables import read_table
+from tillguard.sources.tables import read_table, usable_deliveries
 from tillguard.sources.training_csv import load_training_lines, parse_lines, read_csv_lines
 
 
@@ -138,6 +138,15 @@ def test_cases_do_not_depend_on_how_feedback_is_batched(spark, awkward_dir, stor
     assert sorted(frame(store.log("feedback_log")).feedback_id) == list(range(350))
 
 
+def test_late_feedback_joins_a_later_batch_and_no_entry_is_used_twice(spark, awkward_dir, store):
+    cases, feedback = (read_table(spark, awkward_dir, name) for name in ("fraud_cases", "case_feedback"))
+    payments = usable_deliveries(read_table(spark, awkward_dir, "card_txns"))
+    first = store_training_batches(store, feedback.where("feedback_id >= 200"), cases, payments).toArrow()
+    batches = store_training_batches(store, feedback, cases, payments)
+    assert_same_rows(batches.where("batch_no = 0"), first)
+    assert frame(batches).drop_duplicates("feedback_id").groupby("batch_no").size().tolist() == [100, 100, 100]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -18,7 +18,8 @@ def ingest_training_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def ingest_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate raw JSON scoring requests, giving each its typed fields or the reason it was rejected."""
-    loaded = load_requests(read_table(spark, data_dir, "score_requests"), output_store(spark, output_dir, "requests"))
+    requests = spread(read_table(spark, data_dir, "score_requests"))
+    loaded = load_requests(requests, output_store(spark, output_dir, "requests"))
     return loaded.select("request_id", *REQUEST_COLUMNS, "error_reason")
 
 

@@ -85,14 +85,14 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
     timeline = stratified_split(rows, test_share=0.2, validation_share=0.2).unionByName(
         rows.where(f"({IS_LABELLED}) IS NOT TRUE"), allowMissingColumns=True
     )
-    feature_model, features = FeatureModel.fit_transform(timeline, "split = 'train'")
-    features = materialize(features.where("split IS NOT NULL"))
-    train, names = features.where("split = 'train'"), feature_model.features
+    feature_model, derived = FeatureModel.fit_transform(timeline, "split = 'train'")
+    labelled = materialize(derived.where("split IS NOT NULL"))
+    train, features = labelled.where("split = 'train'"), feature_model.features
 
     def fit_and_assess() -> None:
         fraud_share = train.selectExpr("coalesce(avg(label), 0D)").first()[0]
-        forest = IsolationForest.fit(train, names, replace(config, contamination=fraud_share))
-        scored = materialize(features.withColumn("score", forest.score()))
+        forest = IsolationForest.fit(train, features, replace(config, contamination=fraud_share))
+        scored = materialize(labelled.withColumn("score", forest.score()))
         forest = replace(forest, threshold=_choose_threshold(scored.where("split = 'validation'"), draft, costs))
         flagged = forest.flag(scored)
         threshold = f"{double(forest.threshold)} AS threshold"
@@ -102,15 +102,15 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
             spark,
             lambda: draft.write_all({"scores": scores, **forest_tables(spark, {DETECTOR_NAME: forest})}),
             lambda: draft.write("permutation_importance", validation.permutation_importance(test, forest)),
-            lambda: draft.write("surrogate_rules", surrogate_rules(flagged.where("split = 'train'"), names)),
-            lambda: _describe_flagged(flagged.where("split = 'train'"), names, draft),
-            lambda: _report_test(test, names, draft),
+            lambda: draft.write("surrogate_rules", surrogate_rules(flagged.where("split = 'train'"), features)),
+            lambda: _describe_flagged(flagged.where("split = 'train'"), features, draft),
+            lambda: _report_test(test, features, draft),
         )
 
     concurrently(
         spark,
         fit_and_assess,
-        lambda: _cross_validate(train, names, draft, config),
+        lambda: _cross_validate(train, features, draft, config),
         lambda: draft.write_all(feature_model.tables(spark)),
     )
 

@@ -47,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 

@@ -1,6 +1,7 @@
 """Validation of raw JSON scoring requests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillguard.functions.numeric import finite, text
 from tillguard.runtime import materialize
@@ -59,11 +60,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def load_requests(requests: DataFrame, store: Store) -> DataFrame:
     """Append new requests to the store's ``valid`` and ``quarantine`` tables, and return both together."""
-    new = requests.select("request_id", "received_at", "body").distinct()
+    typed = validate_requests(requests.select("request_id", "received_at", "body"))
+    new = typed.withColumn("body", F.expr("IF(error_reason IS NULL, NULL, body)")).distinct()
     for table in ("valid", "quarantine"):
         if store.versions(table):
             new = new.join(store.log(table), "request_id", "left_anti")
-    checked = materialize(validate_requests(new))
+    checked = materialize(new)
     store.write(
         valid=checked.where("error_reason IS NULL").drop("body", "error_reason"),
         quarantine=checked.where("error_reason IS NOT NULL").drop(*REQUEST_COLUMNS),

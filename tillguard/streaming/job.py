@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.operators.ordering import count_windows, time_slices
-from tillguard.runtime import materialize, scratch_scope
+from tillguard.runtime import materialize, scratch_scope, spread
 from tillguard.sources.store import Draft, Store
 from tillguard.sources.tables import SCHEMAS
 
@@ -72,7 +72,7 @@ class StreamJob(ABC):
     def replay(self, stored: DataFrame, stops: int = 1) -> Store:
         """Run a stored table through the stream in arrival order, stopping and resuming on the way."""
         for deliveries in time_slices(stored, self.arrival_column, stops + 1):
-            deliveries.write.mode("append").parquet(self._landing)
+            spread(deliveries).write.mode("append").parquet(self._landing)
             self.resume_replay()
         return self.store
 
