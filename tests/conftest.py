@@ -45,12 +45,12 @@ def detector_tables(sample_dir) -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory, detector_tables) -> str:
+def awkward_dir(spark, tmp_path_factory, detector_tables) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(), **detector_tables)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory, detector_tables) -> str:
+def empty_dir(spark, tmp_path_factory, detector_tables) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []), **detector_tables)
 
 

@@ -1,5 +1,6 @@
 """Per-column statistics: medians for filling, centres and scales, and amount tertiles."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -48,9 +49,9 @@ class Scaler(SavedModel):
     @classmethod
     def standard(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Centre on the mean and scale by the population deviation. A constant column becomes 0."""
-        by_feature = long_form(rows, columns).groupBy("feature")
-        found = by_feature.agg(*map(F.expr, ["min(value)", "avg(value)", "stddev_pop(value)"])).collect()
-        fitted = {name: (mean, deviation) if deviation else (least, 1.0) for name, least, mean, deviation in found}
+        fitted = _mean_and_deviation(rows, columns, unit=1.0)
+        if overflowed := [name for name, pair in fitted.items() if not all(map(math.isfinite, pair))]:
+            fitted |= _mean_and_deviation(rows, overflowed, unit=2.0**600)
         return cls({name: fitted.get(name, (None, 1.0)) for name in columns})
 
     @classmethod
@@ -105,3 +106,10 @@ class AmountSegments(SavedModel):
     @classmethod
     def from_tables(cls, read: TableReader) -> Self:
         return cls(*read("amount_segments").first())
+
+
+def _mean_and_deviation(rows: DataFrame, columns: Sequence[str], unit: float) -> dict[str, tuple[float, float]]:
+    """Worked out in multiples of ``unit``. A constant column gives its exact value, and 1."""
+    aggregates = ["min(value)", f"avg(value / {double(unit)})", f"stddev_pop(value / {double(unit)})"]
+    found = long_form(rows, columns).groupBy("feature").agg(*map(F.expr, aggregates)).collect()
+    return {name: (mean * unit, std * unit) if std else (least, 1.0) for name, least, mean, std in found}

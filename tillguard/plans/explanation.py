@@ -50,7 +50,7 @@ def prototype_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_rows(spark: SparkSession, data_dir: str) -> tuple[IsolationForest, DataFrame]:
     detector = batch_detector(spark, data_dir)
-    return detector, detector.transform(complete_rows(spark, data_dir, many_passes=False))
+    return detector, detector.transform(complete_rows(spark, data_dir))
 
 
 def _prototypes(spark: SparkSession, data_dir: str) -> tuple[Scaler, Prototypes, DataFrame]:
