@@ -49,17 +49,21 @@ class IsolationForest:
         return fit_forests(rows, features, {"forest": "true"}, config, id_column)["forest"]
 
     @classmethod
-    def from_tables(cls, read: TableReader, name: str, features: Sequence[str]) -> Self:
-        """The forest called ``name`` in the tables ``saved_detectors`` and ``forest_nodes``."""
+    def from_tables(cls, read: TableReader, name: str, features: Sequence[str] = ()) -> Self:
+        """The forest called ``name`` in the tables ``saved_detectors`` and ``forest_nodes``.
+
+        A row is scored only if all ``features`` are finite. By default they are those that the trees cut.
+        """
         is_named = f"detector = {text(name)}"
         saved = read("saved_detectors").where(is_named).first()
         if saved is None:
             raise LookupError(f"no detector is saved as {name!r}")
         nodes = collect_nodes(read("forest_nodes").where(is_named))
+        features = features or sorted(set(nodes["feature"].to_pylist()) - {""})
         return cls(features, nodes, saved.sample_size, saved.contamination, saved.score_offset, saved.threshold)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str, features: Sequence[str]) -> Self:
+    def load(cls, spark: SparkSession, folder: str, name: str, features: Sequence[str] = ()) -> Self:
         """Load from a folder that holds the two tables, or from the last version of a store."""
         store = Store(spark, folder)
         read = store.latest if store.versions("saved_detectors") else partial(read_table, spark, folder)
