@@ -6,6 +6,7 @@ of one summary row per block supplies what lies beyond it.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -72,6 +73,12 @@ class Blocks:
         hashes = ", ".join(f"{key}L" for key in sorted({cut[0] for cut in self.cuts}))
         return f"{self._key_hash} IN ({hashes})" if hashes else "false"
 
+    @property
+    def n_blocks(self) -> str:
+        """SQL for the number of blocks that a row's key is cut into."""
+        counts = ", ".join(f"{key}L, {n_cuts + 1}" for key, n_cuts in Counter(cut[0] for cut in self.cuts).items())
+        return f"IF({self.is_hot}, map({counts})[{self._key_hash}], 1)" if counts else "1"
+
     def scan(
         self,
         df: DataFrame,

@@ -103,21 +103,27 @@ def materialize(df: DataFrame) -> DataFrame:
     A Parquet table rather than a checkpoint, so that readers prune columns and the planner knows
     its true size.
     """
+    return _written(df, scratch_path(df.sparkSession))
+
+
+def measured_table(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The frame materialized, and whether it proved small enough to broadcast."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = _written(df, path)
+    files, located = hadoop_path(df.sparkSession, path)
+    n_bytes = files.getContentSummary(located).getLength()
+    return stored, n_bytes <= BROADCAST_BYTES and stored.coalesce(1).count() <= BROADCAST_ROWS
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
-    """Freeze the one-row-per-key side of a join whose other side may have a hot key.
+    """Freeze the one-row-per-key side of a join, and broadcast it if it proves small."""
+    stored, is_small = measured_table(df)
+    return F.broadcast(stored) if is_small else stored
 
-    A table that proves small is broadcast. A larger one is written out, which leaves a plain
-    shuffle join whose skewed partitions adaptive execution can split.
-    """
-    head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
