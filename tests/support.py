@@ -65,9 +65,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(folder, f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 
