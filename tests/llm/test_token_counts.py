@@ -10,12 +10,12 @@ from tests.support import frame
 from tillguard.llm.token_counts import count_tokens
 
 # Fragments whose tokens depend on what stands next to them.
-FRAGMENTS = (" ", "  ", "\n", "\u00a0", "'", "'ll", "l", "s", "the", "7", "é", "😀", "漢", "<|endoftext|>", "<|", "!")
+FRAGMENTS = (*" \n\u00a0'ls7é😀漢!,.", "  ", "'ll", "the", "<|endoftext|>", "<|")
 
 
 @pytest.mark.parametrize(
     ("name", "chunk_chars", "overlap"),
-    [("byte_bpe_50k.json", 61, 48), ("byte_bpe_50k.json", 10_000, 48), ("word_bpe_49k.json", 101, 64)],
+    [("byte_bpe_50k.json", 97, 48), ("byte_bpe_50k.json", 10_000, 48), ("word_bpe_49k.json", 101, 64)],
 )
 def test_counts_do_not_depend_on_where_chunks_end(spark, name, chunk_chars, overlap):
     draw, path = random.Random(1), brute_force.tokenizer_path(name)

@@ -10,9 +10,9 @@ right chunk starts the same piece at the same place, then the right chunk is in
 text with a seam that has no such place is encoded again with a wider overlap.
 """
 
-import json
+import os
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillguard.llm.corpus import ROW_KEYS, TEXT, TEXT_HASH, repeated
-from tillguard.llm.kernels import Kernel, as_texts, in_slices, of_text, text_bytes
+from tillguard.llm.kernels import as_texts, in_slices, of_text, text_bytes
 from tillguard.operators.joins import attach
 from tillguard.runtime import materialize
 
@@ -34,7 +35,8 @@ LONGEST_TEXT = 2**31 - 1
 UNSETTLED_PIECES = 2
 
 # An encoding takes about a hundred times the memory of its text.
-BYTES_PER_CALL = 2**17
+BYTES_PER_CALL = 2**15
+REMEMBERED_BYTES = 8 * 2**20
 
 SEAM_FIELDS = ("head_marks", "head_before", "tail_marks", "tail_before")
 ENCODED_CHUNK = pa.struct({"n_tokens": pa.int64()} | dict.fromkeys(SEAM_FIELDS, pa.list_(pa.int64())))
@@ -42,7 +44,11 @@ ENCODED_CHUNK_TYPE = "n_tokens long, " + ", ".join(f"{name} array<long>" for nam
 
 
 class Encoder:
-    """A tokenizer that adds no special tokens and neither truncates nor pads."""
+    """A tokenizer that adds no special tokens and neither truncates nor pads.
+
+    Under the usual byte-level split pattern, some places start a piece whatever surrounds them. The parts
+    between such places, mostly single words, are encoded once and their counts remembered.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -50,45 +56,81 @@ class Encoder:
         self.tokenizer.no_padding()
         specials = self.tokenizer.get_added_tokens_decoder().values()
         self.margin = max((len(special.content) for special in specials), default=0)
-        splitter = json.loads(definition)["pre_tokenizer"] or {}
-        self.splits_at_spaces = (
+        splitter = self.tokenizer.pre_tokenizer
+        self.has_sure_cuts = (
             self.tokenizer.normalizer is None
-            and {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-            and not any(special.rstrip or " " in special.content for special in specials)
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.rstrip or token.single_word or set(token.content) & set(" \n,.") for token in specials)
         )
+        self.known_parts, self.known_counts = pa.array([], pa.large_string()), np.empty(0, np.int64)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """The tokens of whole texts. If a space after a word always starts a piece, equal words are encoded once."""
+        """The tokens of whole texts."""
         data, bounds = text_bytes(texts)
-        starts = np.zeros(len(data) + 1, bool)
-        if self.splits_at_spaces:
-            starts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-        starts[bounds] = True
-        cuts = np.flatnonzero(starts)
+        is_cut = self._sure_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         parts = as_texts(data, cuts).dictionary_encode()
-        counts = [
-            len(encoding)
-            for some in in_slices(parts.dictionary, pc.binary_length(parts.dictionary).to_numpy(), BYTES_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-        ]
-        before = np.r_[0, np.cumsum(np.array(counts, np.int64)[parts.indices.to_numpy()])]
+        before = np.r_[0, np.cumsum(self._count_distinct(parts.dictionary)[parts.indices.to_numpy()])]
         return pa.array(np.diff(before[np.searchsorted(cuts, bounds)]))
 
-    def encode_chunk(self, chunk: str, stride: int, overlap: int) -> dict[str, object]:
-        """A chunk's token count and the settled piece starts in its two overlaps.
+    def encode_chunks(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
+        """Each chunk's token count and the settled piece starts in its two overlaps.
 
         A start is marked by its place in the overlap and its first token, and comes with the tokens before it.
+        Offsets are needed only there, so what lies between the overlaps and two sure cuts is just counted.
         """
-        encoding = self.tokenizer.encode(chunk, add_special_tokens=False)
-        before = np.flatnonzero(np.diff(np.array(encoding.word_ids, np.int64))) + 1
-        places = np.array([start for start, _ in encoding.offsets], np.int64)
-        before = before[(places[before] >= self.margin) & (places[before] <= len(chunk) - self.margin)]
-        before = before[:-UNSETTLED_PIECES]
-        tokens, found = np.array(encoding.ids, np.int64), {"n_tokens": len(encoding)}
-        for side, origin in (("head", 0), ("tail", stride)):
-            inside = before[(places[before] >= origin) & (places[before] < origin + overlap)]
-            found |= {f"{side}_marks": (places[inside] - origin) << 32 | tokens[inside], f"{side}_before": inside}
-        return found
+        ends, middles = zip(*(self._without_middle(chunk, stride, overlap) for chunk in chunks.to_pylist()))
+        encoded = []
+        for outer, middle, n_inner in zip(ends, middles, self.count(pa.array(middles)).to_pylist()):
+            encoding = self.tokenizer.encode(outer, add_special_tokens=False)
+            places = np.array([start for start, _ in encoding.offsets], np.int64)
+            firsts = np.flatnonzero(np.diff(np.array(encoding.word_ids, np.int64))) + 1
+            is_clear = (places[firsts] >= self.margin) & (places[firsts] <= len(outer) - self.margin)
+            settled, tokens = firsts[is_clear][:-UNSETTLED_PIECES], np.array(encoding.ids, np.int64)
+            fields = [len(encoding) + n_inner]
+            for origin, n_left_out in ((0, 0), (stride - len(middle), n_inner)):
+                inside = settled[(places[settled] >= origin) & (places[settled] < origin + overlap)]
+                fields += [(places[inside] - origin) << 32 | tokens[inside], inside + n_left_out]
+            encoded.append(tuple(fields))
+        return pa.array(encoded, ENCODED_CHUNK)
+
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """White space after a visible character of one or two bytes, and a comma or stop after a small letter."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.has_sure_cuts:
+            last, this = data[:-1], data[1:]
+            is_visible = (last >= ord("!")) & (last <= ord("~"))
+            is_visible[1:] |= (last[:-1] >= 0xC3) & (last[:-1] <= 0xDF)
+            is_cut[1:-1] = is_visible & ((this == ord(" ")) | (this == ord("\n")))
+            is_cut[1:-1] |= (last >= ord("a")) & (last <= ord("z")) & ((this == ord(",")) | (this == ord(".")))
+        return is_cut
+
+    def _without_middle(self, chunk: str, stride: int, overlap: int) -> tuple[str, str]:
+        inner = chunk[overlap:stride].encode()
+        data = np.frombuffer(inner, np.uint8)
+
+        # Only cuts at spaces are taken, so that the two ends meet at a sure cut again.
+        cuts = np.flatnonzero(self._sure_cuts(data)[:-1] & (data == ord(" ")))
+        first, last = cuts[[0, -1]] if len(cuts) else (0, 0)
+        return chunk[:overlap] + (inner[:first] + inner[last:]).decode() + chunk[stride:], inner[first:last].decode()
+
+    def _count_distinct(self, parts: pa.Array) -> np.ndarray:
+        places = pc.index_in(parts, self.known_parts)
+        is_new, new = places.is_null().to_numpy(zero_copy_only=False), parts.filter(places.is_null())
+        counts = np.empty(len(parts), np.int64)
+        counts[~is_new] = self.known_counts[places.drop_null().to_numpy()]
+        counts[is_new] = [
+            len(encoding)
+            for some in in_slices(new, pc.binary_length(new).to_numpy(), BYTES_PER_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+        ]
+        if self.known_parts.nbytes < REMEMBERED_BYTES:
+            self.known_parts = pa.concat_arrays([self.known_parts, new])
+            self.known_counts = np.r_[self.known_counts, counts[is_new]]
+        return counts
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
@@ -104,6 +146,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def load() -> Encoder:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Encoder(definition.value)
 
     texts = docs.selectExpr("doc_id", f"bigint(octet_length({TEXT})) AS n_bytes", "text")
@@ -124,13 +168,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384
 
 def _encoded_chunks(texts: DataFrame, load: Callable[[], Encoder], stride: int, overlap: int) -> DataFrame:
     """Chunk n holds the ``stride + overlap`` characters from ``n * stride`` on."""
-
-    def prepare() -> Kernel:
-        encoder = load()
-        return lambda chunks: pa.array(
-            [encoder.encode_chunk(chunk, stride, overlap) for chunk in chunks.to_pylist()], ENCODED_CHUNK
-        )
-
     cut = texts.selectExpr(
         *ROW_KEYS,
         "n_bytes",
@@ -141,7 +178,8 @@ def _encoded_chunks(texts: DataFrame, load: Callable[[], Encoder], stride: int,
     chunks = cut.selectExpr(
         "* EXCEPT (strides)", f"posexplode(transform(slice(strides, 1, n_chunks), {overlapping})) AS (chunk_no, text)"
     )
-    return chunks.hint("rebalance").withColumn("chunk", of_text(prepare, ENCODED_CHUNK_TYPE)).drop("text")
+    encoded = of_text(lambda: partial(load().encode_chunks, stride=stride, overlap=overlap), ENCODED_CHUNK_TYPE)
+    return chunks.hint("rebalance").withColumn("chunk", encoded).drop("text")
 
 
 def _spliced(chunks: DataFrame) -> DataFrame:
