@@ -49,7 +49,7 @@ SENTENCE_END = r"[.!?\n]+"
 INTERCEPT_VALUE = 100.0
 
 TRAINING_ROW = "present array<string>, absent array<string>, intercept double, label double, weight double"
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
         tol=1e-7,
         maxIter=500,
     )
-    ordered = rows.coalesce(1 + n_rows // ROWS_PER_TASK).sortWithinPartitions(*rows.columns)
-    intercept, *weights = regression.fit(materialize(_vectorised(ordered, vocabulary))).coefficients.toArray().tolist()
+    n_tasks = 1 + n_rows // ROWS_PER_TASK
+    dealt = rows.selectExpr("*", "xxhash64(to_json(struct(*))) AS row_key").repartition(n_tasks, "row_key")
+    vectors = materialize(_vectorised(dealt, vocabulary)).coalesce(n_tasks)
+    intercept, *weights = regression.fit(vectors).coefficients.toArray().tolist()
     return ToxicityModel(intercept * INTERCEPT_VALUE, {term: w for term, w in zip(vocabulary, weights) if w})
 
 
@@ -195,12 +197,18 @@ def _counterfactual_pairs(examples: DataFrame, vocabulary: Sequence[str], config
 
 def _vectorised(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Sparse ``features``: the intercept, then 1 for each term that is present and -1 for each that is absent."""
-    place = f"array_position({constant(list(vocabulary), 'array<string>')}, term)"
-    entries = f"""sort_array(concat(
-        array(named_struct('place', 0L, 'value', intercept)),
-        transform(present, term -> named_struct('place', {place}, 'value', 1D)),
-        transform(absent, term -> named_struct('place', {place}, 'value', -1D))))"""
+    places = local_table(rows.sparkSession, enumerate(vocabulary, 1), "place int, term string").coalesce(1)
+    entries = """concat(
+        array(named_struct('term', string(NULL), 'value', intercept)),
+        transform(present, term -> named_struct('term', term, 'value', 1D)),
+        transform(absent, term -> named_struct('term', term, 'value', -1D)))"""
+    placed = (
+        rows.selectExpr("row_key", "label", "weight", f"inline({entries})")
+        .join(F.broadcast(places), "term", "left")
+        .groupBy("row_key", "label", "weight")
+        .agg(F.expr("sort_array(collect_list(struct(coalesce(place, 0) AS place, value))) AS entries"))
+    )
     as_json = f"""to_json(named_struct('features', named_struct(
         'type', 0, 'size', {len(vocabulary) + 1}, 'indices', entries.place, 'values', entries.value)))"""
     features = F.from_json(F.expr(as_json), StructType().add("features", VectorUDT()))["features"]
-    return rows.selectExpr("*", f"{entries} AS entries").select(features.alias("features"), "label", "weight")
+    return placed.sortWithinPartitions("row_key").select(features.alias("features"), "label", "weight")
