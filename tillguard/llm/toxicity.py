@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillguard.config import SEED
 from tillguard.functions.numeric import double, random_share, text
-from tillguard.llm.corpus import TEXT, constant, words_of
+from tillguard.llm.corpus import TEXT, constant, looked_up, words_of
 from tillguard.runtime import local_table, materialize
 
 # Terms for groups of people. Those of one entry can stand in for each other in a sentence.
@@ -81,9 +81,8 @@ class ToxicityModel:
         A null or empty text scores as any other without known words does. Repeated rows and null ids each get
         their row, and an empty table gives no rows.
         """
-        weights = constant(dict(self.weights), "map<string, double>")
-        known = _known(_terms_of(TEXT), list(self.weights))
-        logit = f"aggregate({known}, {double(self.intercept)}, (total, term) -> total + {weights}[term])"
+        known, weight = _known(_terms_of(TEXT), list(self.weights)), looked_up("term", self.weights, "double")
+        logit = f"aggregate({known}, {double(self.intercept)}, (total, term) -> total + {weight})"
         return docs.selectExpr("doc_id", f"1 / (1 + exp(-{logit})) AS score")
 
 
@@ -124,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
         maxIter=500,
     )
     n_tasks = 1 + n_rows // ROWS_PER_TASK
-    dealt = rows.selectExpr("*", "xxhash64(to_json(struct(*))) AS row_key").repartition(n_tasks, "row_key")
+    dealt = rows.repartition(n_tasks, "present").sortWithinPartitions(*rows.columns)
     vectors = materialize(_vectorised(dealt, vocabulary)).coalesce(n_tasks)
     intercept, *weights = regression.fit(vectors).coefficients.toArray().tolist()
     return ToxicityModel(intercept * INTERCEPT_VALUE, {term: w for term, w in zip(vocabulary, weights) if w})
@@ -197,18 +196,12 @@ def _counterfactual_pairs(examples: DataFrame, vocabulary: Sequence[str], config
 
 def _vectorised(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Sparse ``features``: the intercept, then 1 for each term that is present and -1 for each that is absent."""
-    places = local_table(rows.sparkSession, enumerate(vocabulary, 1), "place int, term string").coalesce(1)
-    entries = """concat(
-        array(named_struct('term', string(NULL), 'value', intercept)),
-        transform(present, term -> named_struct('term', term, 'value', 1D)),
-        transform(absent, term -> named_struct('term', term, 'value', -1D)))"""
-    placed = (
-        rows.selectExpr("row_key", "label", "weight", f"inline({entries})")
-        .join(F.broadcast(places), "term", "left")
-        .groupBy("row_key", "label", "weight")
-        .agg(F.expr("sort_array(collect_list(struct(coalesce(place, 0) AS place, value))) AS entries"))
-    )
+    place = looked_up("term", {term: place for place, term in enumerate(vocabulary, 1)}, "int")
+    entries = f"""sort_array(concat(
+        array(named_struct('place', 0, 'value', intercept)),
+        transform(present, term -> named_struct('place', {place}, 'value', 1D)),
+        transform(absent, term -> named_struct('place', {place}, 'value', -1D))))"""
     as_json = f"""to_json(named_struct('features', named_struct(
         'type', 0, 'size', {len(vocabulary) + 1}, 'indices', entries.place, 'values', entries.value)))"""
     features = F.from_json(F.expr(as_json), StructType().add("features", VectorUDT()))["features"]
-    return placed.sortWithinPartitions("row_key").select(features.alias("features"), "label", "weight")
+    return rows.selectExpr("*", f"{entries} AS entries").select(features.alias("features"), "label", "weight")
