@@ -1,4 +1,8 @@
-"""Validation of raw JSON scoring requests."""
+"""Validation of raw JSON scoring requests.
+
+Spark's parser rounds numbers and hides whether a field was a string. So a body is tagged first: every
+string gains a leading ``s``, and every other scalar becomes a string of ``n`` and its own text.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +13,22 @@ from tillguard.sources.store import Store
 
 REQUEST_COLUMNS = ("card_id", "amount", "merchant", "epoch_s", "additional_features")
 
-# Variants keep the JSON type of a field, so that 5 and "5" stay apart.
-BODY_SCHEMA = (
-    "card_id variant, amount variant, merchant variant, timestamp variant, "
-    "additional_features string, _unparsed_body string"
-)
+FIELDS = ("card_id", "amount", "merchant", "timestamp", "additional_features")
+BODY_SCHEMA = "".join(f"s{field} string, " for field in FIELDS) + "_unparsed_body string"
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', '_unparsed_body')"
 )
 
-# A JSON number, or a JSON string that holds a plain decimal.
-NUMERIC_JSON = r'\A(?:-?[0-9].*|"-?[0-9]+(?:\.[0-9]+)?")\z'
+# Each match starts where the last one ended, so tagging takes linear time and stops at the first thing that is no JSON.
+REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+NEXT_STRING = rf'\G([^"]*+")({REST_OF_STRING})'
+NEXT_SCALAR = rf'\G((?:[\s{{}}\[\]:,]++|"{REST_OF_STRING})*+)({SCALAR})(?!\s*:)'
+TAGGED = rf'"n([^"]*+)"|(")s({REST_OF_STRING})'
+
+# A tagged number, or a tagged string that holds a plain decimal.
+NUMERIC = r"\A(?:n-?[0-9].*|s-?[0-9]++(?:\.[0-9]++)?)\z"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -29,20 +37,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The reason is 'malformed' unless the body is exactly one JSON object. Otherwise it is the first
     field that is absent or has the wrong type. Works on batches and on streams.
     """
-    parsed = requests.selectExpr(
-        "*",
-        f"from_json(body, '{BODY_SCHEMA}', {STRICT_JSON}) AS _json",
-        "to_json(from_json(body, 'additional_features variant').additional_features) AS _extras",
+    strings_tagged = f"regexp_replace(body, {text(NEXT_STRING)}, '$1s$2')"
+    tagged = f"""regexp_replace({strings_tagged}, {text(NEXT_SCALAR)}, '$1"n$2"') AS _tagged"""
+    parsed = requests.selectExpr("*", tagged).selectExpr(
+        "*", f"from_json(_tagged, '{BODY_SCHEMA}', {STRICT_JSON}) AS _json"
     )
+    extras = f"""CASE WHEN _json.sadditional_features IS NULL THEN '{{}}'
+        ELSE regexp_replace(_json.sadditional_features, {text(TAGGED)}, '$1$2$3') END"""
     typed = parsed.selectExpr(
         *requests.columns,
-        f"{_is_single_object('body')} AND _json IS NOT NULL AND _json._unparsed_body IS NULL AS _well_formed",
-        f"{_string('_json.card_id')} AS card_id",
-        f"try_cast({_number_text('_json.amount')} AS DOUBLE) AS amount",
-        f"{_string('_json.merchant')} AS merchant",
-        f"{_number_text('_json.timestamp')} AS _time",
-        # A variant cannot hold an object with a repeated key; such an object is kept as raw text.
-        "coalesce(IF(startswith(_extras, '{'), NULL, _extras), _json.additional_features, '{}') AS additional_features",
+        f"{_is_single_object('_tagged')} AND _json IS NOT NULL AND _json._unparsed_body IS NULL AS _well_formed",
+        f"{_string('_json.scard_id')} AS card_id",
+        f"try_cast({_number_text('_json.samount')} AS DOUBLE) AS amount",
+        f"{_string('_json.smerchant')} AS merchant",
+        f"{_number_text('_json.stimestamp')} AS _time",
+        f"{extras} AS additional_features",
     ).selectExpr("*", f"{_whole_number('_time')} AS epoch_s")
     reason = f"""CASE
         WHEN _well_formed IS NOT TRUE THEN 'malformed'
@@ -85,18 +94,20 @@ def _is_single_object(body: str) -> str:
 
 
 def _string(field: str) -> str:
-    return f"IF(schema_of_variant({field}) = 'STRING', string({field}), NULL)"
+    return f"IF(startswith({field}, 's'), substr({field}, 2), NULL)"
 
 
 def _number_text(field: str) -> str:
-    return f"""nullif(btrim(regexp_extract(to_json({field}), {text(NUMERIC_JSON)}, 0), '"'), '')"""
+    return f"IF({field} RLIKE {text(NUMERIC)}, substr({field}, 2), NULL)"
 
 
 def _whole_number(number: str) -> str:
-    """The long that a number's text stands for, or null. Plain digits never pass through a double."""
-    zero_fraction = text(r"\.0+\z")
-    scientific = f"try_cast({number} AS DOUBLE)"
-    return f"""CASE
-        WHEN NOT contains({number}, 'E') THEN try_cast(regexp_replace({number}, {zero_fraction}, '') AS BIGINT)
-        WHEN {scientific} = rint({scientific}) AND {scientific} < {2**63}D THEN try_cast({scientific} AS BIGINT)
-        END"""
+    """The long that a number's text stands for, or null. It is found by moving the point, never through a double."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({number}, '(-?)([0-9]+)[.]?([0-9]*)[eE]?(.*)', {group})" for group in range(1, 5)
+    )
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    zeros = f"(bigint(IF({exponent} = '', 0, try_cast({exponent} AS INT))) + length({whole}) - length({digits}))"
+    return f"""coalesce(try_cast({number} AS BIGINT), CASE
+        WHEN {digits} = '' THEN 0
+        WHEN {zeros} BETWEEN 0 AND 18 THEN try_cast({sign} || {digits} || repeat('0', int({zeros})) AS BIGINT) END)"""
