@@ -114,3 +114,17 @@ def greedy_tree_impurity(values: np.ndarray, flags: np.ndarray, depth: int) -> f
     place, feature = np.unravel_index(np.where(ordered[1:] > ordered[:-1], left_over, np.inf).argmin(), flagged.shape)
     goes_left = values[:, feature] <= ordered[place, feature]
     return sum(greedy_tree_impurity(values[side], flags[side], depth - 1) for side in (goes_left, ~goes_left))
+
+
+def svm_dual(kernel: np.ndarray, nu: float) -> np.ndarray:
+    """The weights, at most 1 / (nu n) each and 1 in total, whose kernel mean has the least norm."""
+    most = 1 / (nu * len(kernel))
+    alpha = np.clip(1 - most * np.arange(len(kernel)), 0, most)
+    depth = kernel @ alpha
+    while True:
+        taker, giver = np.where(alpha < most, depth, np.inf).argmin(), np.where(alpha > 0, depth, -np.inf).argmax()
+        if (gap := depth[giver] - depth[taker]) <= 1e-3 * depth[giver]:
+            return alpha
+        step = min(gap / (2 - 2 * kernel[taker, giver]), most - alpha[taker], alpha[giver])
+        alpha[[taker, giver]] += step, -step
+        depth += step * (kernel[taker] - kernel[giver])

@@ -17,7 +17,7 @@ from tillguard.functions.numeric import double, text
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.models.trees import Trees
 from tillguard.operators.vectors import in_chunks, to_lists, to_matrix, vector_of
-from tillguard.runtime import local_table
+from tillguard.runtime import local_table, lookup_table
 
 
 class _Leaves(NamedTuple):
@@ -92,7 +92,7 @@ def decision_paths(rows: DataFrame, forest: IsolationForest, id_column: str = "r
         for path in trees.paths(root)
     ]
     schema = "leaf bigint, tree_no int, node_path array<int>, split_features array<string>, leaf_rows int"
-    one_row_per_leaf = F.broadcast(local_table(rows.sparkSession, described, schema))
+    one_row_per_leaf = lookup_table(local_table(rows.sparkSession, described, schema))
     reached = rows.select(id_column, F.explode(reached_leaves(vector_of(forest.features))).alias("leaf"))
     return reached.join(one_row_per_leaf, "leaf").drop("leaf")
 

@@ -42,10 +42,10 @@ def fit_centres(rows: DataFrame, id_column: str, dimensions: int, k: int, seed:
         centres, means = centres[occupied], totals[occupied, 1:] / totals[occupied, :1]
         newcomer = _farthest_row(rows, id_column, means) if len(means) < k else None
         if newcomer is None and not reseeded and np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            break
+            return centres
         reseeded = newcomer is not None
         centres = np.vstack([means, newcomer]) if reseeded else means
-    return centres
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def distances_to(centres: np.ndarray, vector: str = "vector") -> Column:

@@ -1,5 +1,6 @@
 """Moving vector columns between Arrow batches and NumPy inside tasks."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillguard.runtime import collect_bounded
 
+SUMS_FETCHED = 32
+
 
 def vector_of(columns: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)")
@@ -49,20 +52,25 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def sum_over_rows(
     vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]
 ) -> np.ndarray:
-    """Add up a statistic of fixed ``shape`` over the batches of a frame with one vector column."""
-
-    def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += statistic(to_matrix(batch.column(0)))
-        slots = np.flatnonzero(total)
-        yield pa.record_batch({"slot": slots, "part": total.ravel()[slots]})
-
-    parts = vectors.toDF("vector").mapInArrow(partition_total, "slot long, part double")
-    sums = parts.groupBy("slot").agg(F.expr("sum(part) AS total")).toArrow()
-    result = np.zeros(shape)
-    result.flat[sums["slot"].to_numpy()] = sums["total"].to_numpy()
-    return result
+    """Add up a statistic of fixed ``shape`` over the batches of a frame with one vector column.
+
+    Each task gives one total. Those of many tasks are added up in ``SUMS_FETCHED`` tasks before they are fetched.
+    """
+
+    def totals(rows: DataFrame, of_matrix: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((1, math.prod(shape)))
+            for batch in batches:
+                total += np.ravel(of_matrix(to_matrix(batch.column(0))))
+            yield pa.record_batch({"total": to_lists(total)})
+
+        return rows.toDF("vector").mapInArrow(partition_total, "total array<double>")
+
+    parts = totals(vectors, statistic)
+    if vectors.rdd.getNumPartitions() > SUMS_FETCHED:
+        parts = totals(parts.repartition(SUMS_FETCHED, "total"), lambda matrix: matrix.sum(axis=0))
+    fetched = parts.toArrow()["total"]
+    return to_matrix(fetched).sum(axis=0).reshape(shape) if len(fetched) else np.zeros(shape)
 
 
 def sample_vectors(rows: DataFrame, draw: str, n_rows: int, size: int) -> np.ndarray:
