@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import frame, run_sql, table
 from tillguard.features.cards import LIVE_INPUTS, card_features
-from tillguard.investigation.risk import assess_risk
+from tillguard.investigation.risk import assess_risk, of_disputed_cards
 from tillguard.plans import investigation, investigation_sql, monitoring
 from tillguard.sources.tables import read_table
 
@@ -26,6 +26,14 @@ def test_hand_worked_risk_of_one_card(spark):
     assert found.priority[2] == pytest.approx(0.448573, abs=1e-6)
 
 
+def test_the_feed_is_pruned_to_the_disputed_cards_without_a_shuffle(spark, sample_dir):
+    cases, card_txns = (read_table(spark, sample_dir, name) for name in ("fraud_cases", "card_txns"))
+    pruned = of_disputed_cards(card_txns, cases)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "Exchange hashpartitioning" not in plan
+    assert 0 < pruned.count() < card_txns.count()
+
+
 def test_an_unusual_amount_is_described_with_its_ratio(spark, awkward_dir):
     factors = frame(investigation.risk_factors(spark, awkward_dir))
     with_ratio = factors.dropna(subset="amount_ratio")

@@ -14,6 +14,7 @@ from tillguard.functions.significance import chi_square_p_value
 from tillguard.operators import cooldown, quantiles
 from tillguard.operators.clustering import fit_centres
 from tillguard.operators.folds import Greatest, Least, Moments, Total
+from tillguard.operators.joins import attach, join_on
 from tillguard.operators.neighbours import NeighbourIndex
 from tillguard.operators.ordering import Blocks, per_key, with_range_number
 from tillguard.operators.sampling import stratified_folds, stratified_split
@@ -79,6 +80,15 @@ def test_a_hot_key_at_a_single_time_is_cut_into_even_blocks(spark, small_limits)
     assert placed.groupBy("key", "block").count().agg(F.max("count")).first()[0] < 20_000
 
 
+def test_a_large_lookup_is_joined_with_the_hot_key_spread_over_tasks(spark, small_limits):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 100) AS key")
+    lookup = spark.range(90).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    joined = attach(rows, lookup, ["key"], "id")
+    assert_same_rows(joined, join_on(rows, lookup, ["key"], "left"))
+    salts = rows.selectExpr("key IS NULL", Blocks.plan(rows, ["key"], []).n_blocks).distinct().collect()
+    assert len(salts) == 2 and dict(salts)[False] == 1 and dict(salts)[True] > 8
+
+
 def test_ordinary_keys_are_shuffled_once_for_a_whole_chain_of_scans(spark):
     def trailing_count(rows, plan):
         return TrailingWindow(["key"], "id", "id", 500, plan=plan).aggregate(rows, {"n": Total("1")}, distinct="tag")

@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from tillguard.features.cards import card_features
 from tillguard.investigation.context import card_context
-from tillguard.investigation.risk import assess_risk, disputed_cards, priority, with_model_factors, with_rule_factors
+from tillguard.investigation.risk import assess_risk, of_disputed_cards, priority, with_model_factors, with_rule_factors
 from tillguard.investigation.similarity import similar_cases
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.runtime import concurrently, materialize, spread
 from tillguard.sources.tables import PAYMENT_COLUMNS
 
 
+def disputed_feed(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
+    """The part of the feed that the cases need, stored. It serves as ``card_txns`` wherever cases are described."""
+    return materialize(of_disputed_cards(card_txns, cases))
+
+
 def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
     """The cases on usable payments, each with the rule-based assessment of its payment."""
-    return cases.select("case_id", "txn_id").join(assess_risk(card_txns, disputed_cards(card_txns, cases)), "txn_id")
+    return cases.select("case_id", "txn_id").join(assess_risk(card_txns), "txn_id")
 
 
 def disputed_inputs(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
     """Each disputed usable payment with the live detector's inputs, once however many cases it has."""
-    inputs = card_features(card_txns, cards=disputed_cards(card_txns, cases))
-    return inputs.join(cases.select("txn_id").distinct(), "txn_id", "left_semi")
+    return card_features(card_txns).join(cases.select("txn_id").distinct(), "txn_id", "left_semi")
 
 
 def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: IsolationForest) -> DataFrame:
@@ -31,6 +35,7 @@ def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: Iso
 
 def case_reports(cases: DataFrame, card_txns: DataFrame, feedback: DataFrame, detector: IsolationForest) -> DataFrame:
     """The report of every case whose payment is usable. Its lists are empty rather than null."""
+    card_txns = disputed_feed(cases, card_txns)
 
     def assessed_with_matches() -> DataFrame:
         assessed = materialize(assessed_cases(cases, card_txns))

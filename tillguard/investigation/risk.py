@@ -10,9 +10,9 @@ from tillguard.functions.clock import DAY_S, hour_of_day, is_night
 from tillguard.functions.numeric import cents, double, text
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.operators.folds import Total
+from tillguard.operators.joins import attach
 from tillguard.operators.ordering import Planner, per_key
 from tillguard.operators.trailing import TrailingWindow
-from tillguard.runtime import lookup_table
 from tillguard.sources.tables import usable_deliveries
 
 HISTORY_S = 30 * DAY_S
@@ -53,18 +53,20 @@ def priority(risk_score: str, amount: str) -> str:
     return f"{risk_score} * (0.7D + 0.03D * ln(1 + greatest({amount}, 0)))"
 
 
-def assess_risk(card_txns: DataFrame, cards: DataFrame | None = None, history_s: int = HISTORY_S) -> DataFrame:
+def assess_risk(card_txns: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
     """Each usable payment with its history's size and mean, each rule's column, ``risk_score`` and ``priority``.
 
     Amounts are compared in exact cents, so that one at exactly three times the mean never fires;
-    doubles decide only beyond the range of cents. With ``cards``, other cards may be left out.
+    doubles decide only beyond the range of cents.
     """
-    return per_key(usable_deliveries(card_txns), "card_id", partial(_with_risk, history_s), cards)
+    return per_key(usable_deliveries(card_txns), "card_id", partial(_with_risk, history_s))
 
 
-def disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
-    """The cards that have a case. No other card's history matters to an investigation."""
-    return card_txns.join(lookup_table(cases.select("txn_id").distinct()), "txn_id", "left_semi").select("card_id")
+def of_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
+    """The usable deliveries of the cards that have a case. No other card's history matters to an investigation."""
+    deliveries = usable_deliveries(card_txns)
+    disputed = attach(deliveries, cases.select("txn_id").distinct(), ["txn_id"], "epoch_s", "left_semi")
+    return attach(deliveries, disputed.select("card_id").distinct(), ["card_id"], "txn_id", "left_semi")
 
 
 def with_rule_factors(assessed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillguard.investigation.risk import RULES
 from tillguard.operators.folds import Total
+from tillguard.operators.joins import attach
 from tillguard.operators.ordering import Blocks
 from tillguard.runtime import materialize
 
@@ -35,8 +36,8 @@ def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIM
     order = ["level", "int(members IS NULL)", "xxhash64(case_id)"]
     placed = materialize(Blocks.plan(both, POOL, order).scan(both, before={"gap": Total("int(members IS NOT NULL)")}))
 
-    # With both sides stored, adaptive execution can split the gap of a very common amount.
-    met = placed.where("members IS NULL").drop("members").join(materialize(_neighbourhoods(placed, n)), [*POOL, "gap"])
+    asking = placed.where("members IS NULL").drop("members")
+    met = attach(asking, _neighbourhoods(placed, n), [*POOL, "gap"], "case_id", "inner")
 
     # Next to an extreme amount, different amounts can tie after rounding. Such a case sees its whole pool.
     blurred = " OR ".join(

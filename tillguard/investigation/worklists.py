@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillguard.config import CostConfig
 from tillguard.functions.clock import utc_date
-from tillguard.investigation.reports import assessed_cases
+from tillguard.investigation.reports import assessed_cases, disputed_feed
 from tillguard.investigation.risk import HISTORY_S
 from tillguard.runtime import lookup_table
 from tillguard.sources.tables import usable_deliveries
@@ -18,7 +18,8 @@ def investigation_queue(
 ) -> DataFrame:
     """The cases without feedback whose payments have the highest priority, with their ``queue_rank``."""
     pending = cases.select("case_id", "txn_id").join(feedback.select("case_id").distinct(), "case_id", "left_anti")
-    first = assessed_cases(pending, card_txns).orderBy(F.desc("priority"), "case_id").limit(length)
+    assessed = assessed_cases(pending, disputed_feed(pending, card_txns))
+    first = assessed.orderBy(F.desc("priority"), "case_id").limit(length)
     return first.selectExpr("row_number() OVER (ORDER BY priority DESC, case_id) AS queue_rank", "*")
 
 
