@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tillguard.config import MonitoringConfig
 from tillguard.monitoring.alerts import raise_alerts, review_windows
 from tillguard.monitoring.baseline import Baseline
+from tillguard.monitoring.drift import ks_tests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import scored_predictions
 from tillguard.streaming.job import Batch, StreamJob
 
+# Batch and stream add the same amounts in different orders. Rounding keeps that from looking like drift.
+ROUNDED_FEATURES = "transform_values(features, (name, value) -> round(value, 6)) AS features"
+
 
 class MonitorStream(StreamJob):
-    """Appends to ``window_reviews``, ``alerts`` and ``retraining_signals``.
+    """Appends to ``drift_tests``, ``window_reviews``, ``alerts`` and ``retraining_signals``.
 
     Its state is the open window, the ``recent_reviews``, and notes of the latest drift flag and of the
     time of the last alert.
@@ -31,7 +35,9 @@ class MonitorStream(StreamJob):
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         draft, earlier = batch.draft, batch.previous("recent_reviews")
         windows = self.continue_windows(arrivals, batch, self.config.window_size)
-        reviews = draft.write("window_reviews", review_windows(windows, self.baseline, self.config, earlier))
+        tests = draft.write("drift_tests", ks_tests(windows, self.baseline.counts))
+        reviewed = review_windows(windows, tests, self.baseline.auprc, self.config, earlier)
+        reviews = draft.write("window_reviews", reviewed)
         known = reviews if earlier is None else reviews.unionByName(earlier)
         recent = known.orderBy(F.desc("window_no")).limit(self.config.recent_windows)
 
@@ -46,6 +52,14 @@ class MonitorStream(StreamJob):
             draft.notes["last_alert_micros"] = last_alert
 
 
+class LiveScoringMonitor(MonitorStream):
+    """The monitor on the log that live scoring writes. Every valid request counts, with ``ROUNDED_FEATURES``."""
+
+    def select(self, deliveries: DataFrame) -> DataFrame:
+        valid = deliveries.where("error_text IS NULL")
+        return valid.selectExpr("log_id", "logged_at", ROUNDED_FEATURES, "score", "actual AS label")
+
+
 def latest_drift_flag(monitor: Store | None) -> bool:
     """The flag that a monitor last published; false if there is none."""
     versions = monitor.versions() if monitor else []
