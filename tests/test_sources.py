@@ -53,6 +53,14 @@ VALID_BODIES = {
     body(amount="1" + "0" * 50, timestamp="5e0"): {"amount": 1e50, "epoch_s": 5},
     body(timestamp="9223372036854775807.0"): {"epoch_s": 2**63 - 1},
     body(timestamp="-9223372036854775808"): {"epoch_s": -(2**63)},
+    body(timestamp="9007199254740993e0"): {"epoch_s": 9_007_199_254_740_993},
+    body(timestamp="9.223372036854775807e18"): {"epoch_s": 2**63 - 1},
+    body(timestamp="1200E-2"): {"epoch_s": 12},
+    body(timestamp="-0.0e99999999999"): {"epoch_s": 0},
+    body(amount='{"a": 1, "a": 2}, "amount": 3'): {"amount": 3.0},
+    body(additional_features='{"b": 1e999, "n": [0.10000000000000000000001, "n1", true]}'): {
+        "additional_features": '{"b":1e999,"n":[0.10000000000000000000001,"n1",true]}'
+    },
     body(amount='"x", "amount": 2', Amount="3", other='{"amount": 4, "amount": 5}'): {"amount": 2.0},
 }
 
@@ -61,11 +69,15 @@ INVALID_BODIES = {
         *(None, "", "null", "5", f"[{body()}]", body()[:-1], body() + "x", body() + body(), body() + "]"),
         *(body() + ",0]", body(amount="NaN"), body(amount="01"), body(other="'a'"), body(other='"a\nb"')),
         *(body(other="[1,]"), body(other='"\\x"'), body(additional_features='{"a": tru}'), body()[:-1] + ",}"),
+        *(body(other="{1: 2}"), body(other="1."), body(other='"' + '\\"' * 100_000)),
     ],
     "card_id": ["{}", body(card_id="5", amount=None), body(card_id="null"), body(card_id='"c", "card_id": []')],
     "amount": [body(amount=value) for value in (None, "true", '"1e3"', '" 1"', '"1\\n"', '".5"', "1e999", "[1]")],
     "merchant": [body(merchant=None, Merchant='"m"'), body(merchant='{"name": "m"}')],
-    "timestamp": [body(timestamp=value) for value in ("5.5", '"5.01"', "9223372036854775808", "1e30", '""', "1e-9")],
+    "timestamp": [
+        *(body(timestamp=value) for value in ("5.5", '"5.01"', "9223372036854775808", "1e30", '""', "1e-9")),
+        *(body(timestamp=value) for value in ("1e-400", "1.00000000000000000001e3", "1e99999999999")),
+    ],
     "additional_features": [body(additional_features=value) for value in ("null", "[]", '"{}"', "0", '""')],
 }
 
@@ -151,6 +163,7 @@ def test_late_feedback_joins_a_later_batch_and_no_entry_is_used_twice(spark, awk
     "job",
     [
         ingestion.ingest_requests,
+        evaluation.apply_adaptive_threshold,
         investigation.feedback_batches,
         monitoring.initialize_monitoring,
         card_scoring.backfill_card_scores,

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.evaluation import comparison, curves, errors, thresholds, trials, validation
+from tillguard.evaluation import comparison, curves, daily_thresholds, errors, thresholds, trials, validation
 from tillguard.functions.clock import utc_date
 from tillguard.models import voting
 from tillguard.operators.quantiles import describe
 from tillguard.operators.sampling import IS_LABELLED, stratified_folds, stratified_split
 from tillguard.plans.inputs import batch_detector, complete_rows, output_store
 from tillguard.runtime import concurrently, materialize
-from tillguard.sources.tables import MODEL_INPUTS, MODEL_NAMES, feature_values, labelled_predictions, read_table
+from tillguard.sources.tables import (
+    MODEL_INPUTS,
+    MODEL_NAMES,
+    feature_values,
+    labelled_predictions,
+    read_table,
+    scored_predictions,
+)
 
 N_FOLDS = 5
 CURVE_COLUMNS = ("threshold", "precision", "recall", "f1")
@@ -23,13 +30,16 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give AUPRC, the random baseline and the confusion matrix. Writes curve, report and error profile."""
-    predictions, store = _predictions(spark, data_dir), output_store(spark, output_dir, "evaluation")
+    store = output_store(spark, output_dir, "evaluation")
     with store.commit() as draft:
-        curve, confusion, _ = concurrently(
-            spark,
-            lambda: draft.write("curve", curves.score_curve(predictions)),
-            lambda: draft.write("confusion_matrix", errors.confusion_matrix(predictions)),
-            lambda: draft.write("error_profile", error_profile(spark, data_dir)),
+
+        def count_outcomes() -> tuple[DataFrame, DataFrame]:
+            outcomes = materialize(_predictions(spark, data_dir).select("score", "label", "prediction"))
+            confusion = draft.write("confusion_matrix", errors.confusion_matrix(outcomes))
+            return draft.write("curve", curves.score_curve(outcomes)), confusion
+
+        (curve, confusion), _ = concurrently(
+            spark, count_outcomes, lambda: draft.write("error_profile", error_profile(spark, data_dir))
         )
         reports = {
             "classification_report": errors.classification_report(confusion),
@@ -46,7 +56,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the inputs of the false positives and of the false negatives."""
-    values = materialize(feature_values(errors.mistakes(_predictions(spark, data_dir)), "error_kind"))
+    mistakes = errors.mistakes(scored_predictions(read_table(spark, data_dir, "prediction_log")))
+    values = materialize(feature_values(mistakes, "error_kind", "log_id").distinct().drop("log_id"))
     return describe(values, ["error_kind", "feature"])
 
 
@@ -85,6 +96,15 @@ def adaptive_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.adaptive_threshold(daily, "log_date")
 
 
+def apply_adaptive_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag each day at the threshold that the stored history gave it, and set the cost beside the served flags'.
+
+    Extends the history, writes every prediction's flag, and publishes the threshold for the next day.
+    """
+    log, store = read_table(spark, data_dir, "prediction_log"), output_store(spark, output_dir, "adaptive-threshold")
+    return daily_thresholds.daily_costs(daily_thresholds.flag_days(log, store))
+
+
 def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the isolation forest on five folds. Writes the scores and a summary over the folds."""
     folds = stratified_folds(complete_rows(spark, data_dir), N_FOLDS)

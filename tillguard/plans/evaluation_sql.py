@@ -120,6 +120,27 @@ FROM (SELECT log_date, threshold AS cost_threshold, 10e0 * fp + 100 * fn AS tota
       QUALIFY row_number() OVER (PARTITION BY log_date ORDER BY 10 * fp + 100 * fn, threshold) = 1)
 """
 
+DAILY_ADAPTIVE_COSTS = f"""
+WITH history AS MATERIALIZED ({DAILY_THRESHOLDS}),
+logged AS (SELECT DISTINCT log_id, {utc_date("logged_at")} AS log_date, score, prediction, actual FROM prediction_log),
+in_force AS (
+    SELECT log_date, count(cost_threshold) AS n_history, avg(cost_threshold) AS threshold
+    FROM (SELECT d.log_date, cost_threshold
+          FROM (SELECT DISTINCT log_date FROM logged) d LEFT JOIN history h ON h.log_date < d.log_date
+          QUALIFY row_number() OVER (PARTITION BY d.log_date ORDER BY h.log_date DESC) <= 5)
+    GROUP BY ALL),
+flags AS (
+    SELECT *, IF(threshold IS NULL, prediction, isfinite(score) IS NOT TRUE OR score >= threshold - 1e-9) AS flagged
+    FROM logged JOIN in_force USING (log_date))
+SELECT log_date, n_history, threshold, count(*) AS n_rows, count(*) FILTER (flagged) AS n_flagged,
+       count(*) FILTER (flagged AND actual = 0) AS false_positives,
+       count(*) FILTER (NOT flagged AND actual = 1) AS false_negatives,
+       10e0 * false_positives + 100 * false_negatives AS total_cost,
+       10e0 * count(*) FILTER (prediction AND actual = 0) + 100 * count(*) FILTER (NOT prediction AND actual = 1)
+           AS served_cost
+FROM flags GROUP BY 1, 2, 3
+"""
+
 FOLD_AUPRCS = f"""
 WITH {_MODEL_SCORES}
 SELECT *, avg(auprc) OVER (PARTITION BY model_name) AS cv_mean,

@@ -36,7 +36,7 @@ tests AS (
                  max(gap) * sqrt(n_window * n_baseline / (n_window + n_baseline)) AS l
           FROM gaps WHERE n_window > 0 AND n_baseline > 0 GROUP BY 1, 2, 3, 4))"""
 
-_STATUS = f"""{_TESTS},
+STATUS = f"""{_TESTS},
 status AS (
     SELECT window_no, closed_at, drift_score,
            window_no > 0 AND coalesce(min(drift_score) OVER (ORDER BY window_no ROWS 9 PRECEDING) < 0.05, false)
@@ -48,7 +48,7 @@ performance AS (
     FROM (SELECT *, {_BASELINE_AUPRC} AS baseline_auprc FROM closed)
     LEFT JOIN {auprc("windows", "window_no")} USING (window_no))"""
 
-ALERTS = f"""RECURSIVE {_STATUS},
+ALERTS = f"""RECURSIVE {STATUS},
 raised AS MATERIALIZED (
     SELECT place, log_id, logged_at, epoch_us(logged_at) AS micros, s.window_no, auprc_drop,
            place % 1000 = 0 AND degraded AS on_performance
@@ -75,9 +75,9 @@ FROM {_values("baseline_rows")} GROUP BY feature, value
 
 DRIFT_TESTS = f"WITH {_TESTS} FROM tests"
 
-DRIFT_STATUS = f"WITH {_STATUS} FROM status"
+DRIFT_STATUS = f"WITH {STATUS} FROM status"
 
-PERFORMANCE_DROPS = f"WITH {_STATUS} FROM performance"
+PERFORMANCE_DROPS = f"WITH {STATUS} FROM performance"
 
 # The alerts without their JSON details.
 ALERT_FIGURES = f"WITH {ALERTS} FROM alerts"

@@ -6,15 +6,18 @@ A replay rebuilds a stream's answers and state, for example before it goes live
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard.features.cards import LIVE_INPUT_MAP, card_features
 from tillguard.functions.clock import utc_date
-from tillguard.monitoring.baseline import Baseline
-from tillguard.plans.inputs import output_store
-from tillguard.runtime import output_folder
+from tillguard.functions.numeric import double
+from tillguard.monitoring.baseline import Baseline, overall_auprc
+from tillguard.plans.inputs import live_detector, output_store
+from tillguard.runtime import concurrently, materialize, output_folder
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table
 from tillguard.streaming.counters import FeedbackTriggerStream, VolumeStream
 from tillguard.streaming.job import StreamJob
-from tillguard.streaming.monitor import MonitorStream
+from tillguard.streaming.late_labels import SOURCES, LateLabelStream
+from tillguard.streaming.monitor import ROUNDED_FEATURES, LiveScoringMonitor, MonitorStream
 from tillguard.streaming.scoring import CardFeatureStream, ScoringStream
 
 
@@ -76,5 +79,45 @@ def stream_monitor(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def stream_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Join late labels to the logged predictions and rate their windows again, giving each window's final rating."""
+    baseline_auprc = overall_auprc(read_table(spark, data_dir, "baseline_rows"))
+    job = LateLabelStream(output_store(spark, output_dir, "late-label-stream"), baseline_auprc)
+    job.replay_both(*(read_table(spark, data_dir, source) for source in SOURCES))
+    counts = ("n_labelled", "n_frauds", "n_late", "n_corrected")
+    return job.current_ratings().select("window_no", *counts, "auprc", "auprc_drop", "degraded", "retrain_due")
+
+
+def monitor_live_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the feed under the deployed detector as the baseline, and test live scoring's own log for drift from it.
+
+    The output has the folders ``baseline``, ``scoring`` and ``monitor``; scoring takes its drift flag from the last.
+    """
+    folder, detector = output_folder(spark, output_dir, "live-monitor"), live_detector(spark, data_dir)
+    baselines, scoring, monitoring = (Store(spark, f"{folder}/{part}") for part in ("baseline", "scoring", "monitor"))
+
+    def store_baseline() -> int:
+        scored = detector.transform(card_features(read_table(spark, data_dir, "card_txns"), "label"))
+        mapped = scored.selectExpr(f"{LIVE_INPUT_MAP} AS features", "score", "label")
+        feed = materialize(mapped.selectExpr(ROUNDED_FEATURES, "round(score, 9) AS score", "label"))
+        Baseline.fit(feed).save(baselines)
+        return feed.count()
+
+    scorer = ScoringStream(scoring, detector, monitoring)
+    n_baseline, _ = concurrently(spark, store_baseline, lambda: _replay(scorer, data_dir))
+    monitor = LiveScoringMonitor(monitoring, Baseline.load(baselines))
+    monitor.start(monitor.read_files(scoring.log_pattern("prediction_log"))).awaitTermination()
+    return monitoring.log("drift_tests").join(monitoring.log("window_reviews"), "window_no").selectExpr(
+        "window_no",
+        "feature",
+        f"{n_baseline}L AS n_baseline",
+        f"{double(monitor.baseline.auprc)} AS baseline_auprc",
+        "ks_statistic",
+        "p_value",
+        "drift_score",
+        "drift_detected",
+    )
+
+
 def _replay(job: StreamJob, data_dir: str) -> Store:
     return job.replay(read_table(job.spark, data_dir, job.table))

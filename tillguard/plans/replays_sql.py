@@ -1,9 +1,17 @@
 """The final results of the streams, stated for DuckDB over whole tables."""
 
 from tillguard.plans.ingestion_sql import REQUESTS
-from tillguard.plans.inputs_sql import HOUR_OF_EPOCH, LIVE_INPUTS, PAYMENTS, RECENT_FIGURES, forest_scores, utc_date
+from tillguard.plans.inputs_sql import (
+    CARD_INPUTS,
+    HOUR_OF_EPOCH,
+    LIVE_INPUTS,
+    PAYMENTS,
+    RECENT_FIGURES,
+    forest_scores,
+    utc_date,
+)
 from tillguard.plans.investigation_sql import ENTRIES
-from tillguard.plans.monitoring_sql import ALERTS
+from tillguard.plans.monitoring_sql import ALERTS, STATUS
 
 
 def _recalled(source: str, id_column: str) -> str:
@@ -61,3 +69,32 @@ WITH {ALERTS}
 SELECT status.*, auprc, performance.auprc_drop, count(log_id) AS n_alerts, coalesce(bool_or(retrain), false) AS retrain
 FROM status JOIN performance USING (window_no) LEFT JOIN alerts USING (window_no) GROUP BY ALL
 """
+
+REVISED_RATINGS = f"""
+WITH prediction_log AS (
+    SELECT * REPLACE (coalesce(late, actual) AS actual), late + actual = 1 AS is_corrected
+    FROM main.prediction_log LEFT JOIN (
+        SELECT log_id, last(actual ORDER BY labelled_at, label_id) AS late
+        FROM late_labels WHERE actual IN (0, 1) GROUP BY ALL) USING (log_id)),
+{STATUS}
+SELECT window_no, n_labelled, n_frauds, count(late) AS n_late, count(*) FILTER (is_corrected) AS n_corrected,
+       auprc, auprc_drop, degraded, coalesce(auprc_drop > 0.2, false) AS retrain_due
+FROM performance JOIN windows USING (window_no) GROUP BY ALL
+"""
+
+_ROUNDED_INPUTS = "MAP {" + ", ".join(f"'{name}': round({name}::DOUBLE, 6)" for name in LIVE_INPUTS) + "} AS features"
+
+LIVE_DRIFT_TESTS = f"""
+WITH RECURSIVE {PAYMENTS}, {CARD_INPUTS}, {forest_scores("card_inputs", "txn_id", LIVE_INPUTS, "live")},
+baseline_rows AS MATERIALIZED (
+    SELECT {_ROUNDED_INPUTS}, round(score, 9) AS score, label
+    FROM card_inputs JOIN (SELECT txn_id, label FROM payments) USING (txn_id) JOIN scores USING (txn_id)),
+{REQUESTS}, {_recalled("requests", "request_id")},
+prediction_log AS MATERIALIZED (
+    SELECT request_id AS log_id, received_at AS logged_at, {_ROUNDED_INPUTS}, 0e0 AS score, NULL::INT AS actual
+    FROM recalled JOIN (SELECT request_id, received_at FROM requests) USING (request_id)),
+{STATUS}
+SELECT window_no, feature, (SELECT count(*) FROM baseline_rows) AS n_baseline, baseline_auprc, ks_statistic, p_value,
+       drift_score, drift_detected
+FROM tests JOIN status USING (window_no) JOIN performance USING (window_no)
+"""

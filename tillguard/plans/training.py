@@ -23,7 +23,7 @@ from tillguard.plans.inputs import output_store, training_rows
 from tillguard.plans.profiling import HISTOGRAM_COLUMNS
 from tillguard.runtime import concurrently, materialize, spread
 from tillguard.sources.store import Draft, Store
-from tillguard.sources.tables import component_columns, numeric_columns
+from tillguard.sources.tables import component_columns, numeric_columns, read_table
 from tillguard.sources.training_csv import load_training_lines, read_csv_lines, with_row_ids
 
 DETECTOR_NAME = "trained"
@@ -52,10 +52,28 @@ def train_detector(
     return store.latest("scores")
 
 
-def score_with_trained_detector(rows: DataFrame, store: Store) -> DataFrame:
+def score_with_trained_detector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, detector_dir: str | None = None
+) -> DataFrame:
+    """Score the next export with the features, forest and threshold that the training job saved.
+
+    Without a ``detector_dir`` the training job is run first. Nothing is fitted on the export.
+    """
+    store = output_store(spark, output_dir, "export-scores")
+    trained = Store(spark, detector_dir or f"{store.folder}/detector")
+    if not detector_dir and not trained.versions():
+        train_and_evaluate(spark, data_dir, trained.folder)
+    scored = score_export(spread(read_table(spark, data_dir, "next_export_rows")), trained)
+    ranked = with_anomaly_factor(materialize(scored.select("row_id", "label", "score", "threshold", "is_fraud")))
+    scores = ranked.select("row_id", "label", "score", "threshold", "anomaly_factor", "is_fraud")
+    return store.write(scores=scores).latest("scores")
+
+
+def score_export(rows: DataFrame, store: Store) -> DataFrame:
     """Score rows in the form of the training table with the features and forest that a store holds."""
     model = FeatureModel.load(store)
-    return IsolationForest.from_tables(store.latest, DETECTOR_NAME, model.features).transform(model.transform(rows))
+    forest = IsolationForest.from_tables(store.latest, DETECTOR_NAME, model.features)
+    return forest.transform(model.transform(rows)).selectExpr("*", f"{double(forest.threshold)} AS threshold")
 
 
 def _load_csv(path: str, store: Store) -> DataFrame:

@@ -20,6 +20,7 @@ TRAINING_FIELDS = ", ".join(f"{column} double" for column in NUMERIC_COLUMNS) +
 
 SCHEMAS = {
     "training_rows": f"row_id bigint, {TRAINING_FIELDS}",
+    "next_export_rows": f"row_id bigint, {TRAINING_FIELDS}",
     "training_lines": "line_id bigint, file_name string, line_no bigint, raw_line string",
     "card_txns": (
         "txn_id bigint, card_id string, merchant string, amount double, epoch_s bigint, "
@@ -30,6 +31,7 @@ SCHEMAS = {
         "log_id bigint, logged_at timestamp, features map<string, double>, score double, "
         "prediction boolean, actual int, latency_ms double, error_text string"
     ),
+    "late_labels": "label_id bigint, log_id bigint, labelled_at timestamp, actual int",
     "baseline_rows": "baseline_id bigint, features map<string, double>, score double, label int",
     "holdout_scores": "holdout_id bigint, txn_date date, fold int, label int, "
     + ", ".join(f"{model} double" for model in (*MODEL_NAMES, "segment_forest")),

@@ -20,7 +20,6 @@ from tillguard.runtime import materialize, scratch_scope, spread
 from tillguard.sources.store import Draft, Store
 from tillguard.sources.tables import SCHEMAS
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
 NEVER = -(2**63)
 
 
@@ -58,10 +57,12 @@ class StreamJob(ABC):
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         """Write the answers and new state for a stored table of rows that were never seen before."""
 
-    def read_files(self, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """The Parquet files that land in a folder, as a stream under the table's declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
+    def read_files(self, folder: str) -> DataFrame:
+        """The Parquet files that land in a folder, as a stream under the table's declared schema.
+
+        Files overlap in arrival time, so a batch takes all that have landed; a limit would change the answers.
+        """
+        return self.spark.readStream.schema(SCHEMAS[self.table]).parquet(folder)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on any stream. Without an interval such as '1 minute', stop when caught up."""
@@ -78,8 +79,7 @@ class StreamJob(ABC):
 
     def resume_replay(self) -> Store:
         """Restart on whatever a replay has delivered. If nothing is new, nothing is written."""
-        # A slice's files are not in order among themselves, so it has to stay one batch.
-        self.start(self.read_files(self._landing, max_bytes_per_batch=2**62)).awaitTermination()
+        self.start(self.read_files(self._landing)).awaitTermination()
         return self.store
 
     def handle_batch(self, delivered: DataFrame, batch_id: int) -> None:
@@ -95,11 +95,11 @@ class StreamJob(ABC):
                 delivered.unpersist()
             self.process(arrivals, batch)
 
-    def continue_windows(self, arrivals: DataFrame, batch: Batch, size: int) -> DataFrame:
+    def continue_windows(self, arrivals: DataFrame, batch: Batch, size: int, id_column: str = "") -> DataFrame:
         """``count_windows`` of the waiting rows and the new ones, numbered on from the earlier batches."""
         rows = arrivals.unionByName(batch.previous("open_window", arrivals.limit(0)))
         closed = batch.draft.notes.get("closed_windows", 0)
-        windows = count_windows(rows, self.arrival_column, self.id_column, size, has_copies=False)
+        windows = count_windows(rows, self.arrival_column, id_column or self.id_column, size, has_copies=False)
         windows = materialize(windows.withColumn("window_no", F.expr(f"window_no + {closed}")))
         batch.draft.write("open_window", windows.where("is_open").select(arrivals.columns))
         batch.draft.notes["closed_windows"] = closed + windows.count() // size

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillguard.features.cards import CARD_FEATURES, LIVE_INPUTS
+from tillguard.features.cards import CARD_FEATURES, LIVE_INPUT_MAP, LIVE_INPUTS
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
 from tillguard.sources.requests import validate_requests
@@ -87,11 +87,10 @@ def start_live_scoring(
 
 
 def _as_predictions(audit: DataFrame) -> DataFrame:
-    inputs = ", ".join(f"'{name}', double({name})" for name in LIVE_INPUTS)
     return audit.selectExpr(
         "request_id AS log_id",
         "received_at AS logged_at",
-        f"IF(error_reason IS NULL, map({inputs}), NULL) AS features",
+        f"IF(error_reason IS NULL, {LIVE_INPUT_MAP}, NULL) AS features",
         "score",
         "is_fraud AS prediction",
         "int(NULL) AS actual",
