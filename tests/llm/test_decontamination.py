@@ -60,6 +60,11 @@ def test_all_items_of_a_text_are_found_in_any_case_and_punctuation(spark, monkey
     assert found == [{0: (0, 20), 1: (0, 50), 2: (1, 20)}, {}, {4: (0, 9)}, {}, {}, {}]
 
 
+def test_an_item_is_found_in_spam_that_repeats_one_of_its_pairs(spark):
+    item = f"so so {' '.join(words('item', 20))}"
+    assert matches_in(spark, ["so " * 300_000 + item, "so " * 300_000], [item]) == [{0: (0, 300_022)}, {}]
+
+
 def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
     assert matches_in(spark, [prose(0), None], []) == [{}, {}]
     assert matches_in(spark, ["x a b c d e", "a b c d x"], ["a b c d e"], edit_share=0) == [{0: (0, 6)}, {}]

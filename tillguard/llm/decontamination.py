@@ -143,16 +143,24 @@ class _HashTable:
         starts = first[fits, None] - np.arange(2 * self.n_edits + 1)
         return np.unique(starts[starts >= last[fits, None] - reach - self.n_edits])
 
-    def candidates(self, symbols: np.ndarray, starts: np.ndarray, chosen: slice) -> Iterator[list[int]]:
-        """The distinct pairs of a text window's start and an item window's place that share a key."""
-        walks = self.walks[chosen]
-        for some in _steps(starts, walks):
-            keys = walks.keys(symbols, some).ravel()
+    def candidates(self, symbols: np.ndarray, starts: np.ndarray, chosen: slice) -> Iterator[tuple[int, int]]:
+        """The distinct pairs of a text window's start and an item window's place that share a key.
+
+        Equal windows are walked once, since spam that repeats a known pair has a dense window at every word.
+        """
+        walks, mixers = self.walks[chosen], self.walks.multipliers[: self.walks.size, 0]
+        contents = sum(symbols.take(starts + offset, mode="clip") * mixer for offset, mixer in enumerate(mixers))
+        _, examples, kinds = np.unique(contents, return_index=True, return_inverse=True)
+        met = {}
+        for some in _steps(examples, walks):
+            keys = walks.keys(symbols, starts[some]).ravel()
             first = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, side="right") - first
             asking = np.repeat(np.arange(len(keys)), counts)
-            entries = np.arange(len(asking)) + (first - np.cumsum(counts) + counts)[asking]
-            yield from np.unique(np.c_[some[asking // len(walks)], self.places[entries]], axis=0).tolist()
+            places = self.places[np.arange(len(asking)) + (first - np.cumsum(counts) + counts)[asking]]
+            for kind, place in np.unique(np.c_[kinds[some[asking // len(walks)]], places], axis=0).tolist():
+                met.setdefault(kind, []).append(place)
+        return ((starts[n], place) for n in np.flatnonzero(np.isin(kinds, list(met))) for place in met[kinds[n]])
 
 
 def _steps(starts: np.ndarray, walks: Walks) -> list[np.ndarray]:
