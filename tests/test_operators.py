@@ -15,7 +15,8 @@ from tillguard.operators import cooldown, quantiles
 from tillguard.operators.clustering import fit_centres
 from tillguard.operators.folds import Greatest, Least, Moments, Total
 from tillguard.operators.joins import attach, join_on
-from tillguard.operators.neighbours import NeighbourIndex
+from tillguard.operators.neighbour_descent import approximate_neighbours
+from tillguard.operators.neighbours import exact_neighbours, useful_points
 from tillguard.operators.ordering import Blocks, per_key, with_range_number
 from tillguard.operators.sampling import stratified_folds, stratified_split
 from tillguard.operators.trailing import TrailingWindow
@@ -158,10 +159,9 @@ def test_splits_and_folds_have_exact_sizes_however_the_rows_are_stored(spark, si
         assert np.abs(independent).max() < 0.03
 
 
-@pytest.mark.parametrize("head, slots", [(1000, 500), (4, 6)])
-def test_cooldown_equals_the_sequential_rule(spark, rng, monkeypatch, head, slots):
-    monkeypatch.setattr(cooldown, "EVENTS_PER_SLOT", head)
-    monkeypatch.setattr(cooldown, "SLOTS_PER_PASS", slots)
+@pytest.mark.parametrize("times_per_block", [1000, 90, 7])
+def test_cooldown_equals_the_sequential_rule(spark, rng, monkeypatch, times_per_block):
+    monkeypatch.setattr(cooldown, "TIMES_PER_BLOCK", times_per_block)
     times = np.concatenate([rng.integers(-300, 900, 60), rng.integers(400, 600, 200), [450] * 100, [10**15]])
     wanted, last = [], -250
     for time, event_id in sorted(zip(times.tolist(), range(len(times)))):
@@ -176,12 +176,38 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, rng, small_l
     points[::3], points[1] = 4.0, 1e7
     fitted = np.arange(len(points)) % 10 != 0
     rows = vectors(spark, points)
-    found = frame(NeighbourIndex.build(rows.where("id % 10 != 0"), k=5).search(rows), "id").neighbours
+    found = frame(exact_neighbours(useful_points(rows.where("id % 10 != 0"), 5), rows, 5), "id").neighbours
     places, distances = brute_force.neighbours(points, fitted, 5)
     assert [[entry["neighbour_id"] for entry in listed] for listed in found] == places.tolist()
     assert [[entry["distance"] for entry in listed] for listed in found] == distances.tolist()
 
 
+def test_approximate_neighbours_cope_with_copies_and_ignore_other_queries(spark, rng, small_limits):
+    points = rng.normal(size=(1200, 5))
+    points[::3], points[1] = 0.5, 1e7
+    rows = vectors(spark, points)
+    fitted = useful_points(rows.where("id % 10 != 0"), 10)
+    found = approximate_neighbours(fitted, rows, 10)
+    listed = frame(found.select("id", "neighbours.neighbour_id"), "id").neighbour_id
+    places, _ = brute_force.neighbours(points, np.arange(len(points)) % 10 != 0, 10)
+    assert np.mean([len(set(some) & set(true)) for some, true in zip(listed, places, strict=True)]) > 9.5
+    assert all(len(set(some) - {own}) == 10 for own, some in listed.items())
+    assert_same_rows(approximate_neighbours(fitted, rows.where("id < 100"), 10), found.where("id < 100"))
+
+
+def test_ten_times_the_rows_take_about_ten_times_the_comparisons(spark, rng):
+    costs = []
+    for n_rows in (4_100, 41_000):
+        points = rng.normal(size=(n_rows, 29)) @ rng.normal(size=(29, 29))
+        rows, comparisons = useful_points(vectors(spark, points), 20), spark.sparkContext.accumulator(0)
+        found = approximate_neighbours(rows, rows, 20, comparisons).where("id < 200")
+        listed = np.stack(frame(found.select("id", "neighbours.distance"), "id").distance)
+        radii = np.array([np.sort(np.linalg.norm(points - point, axis=1))[20] for point in points[:200]])
+        assert (listed <= radii[:, None] + 1e-9).mean() > 0.9
+        costs.append(comparisons.value)
+    assert costs[1] < 15 * costs[0]
+
+
 def test_kmeans_finds_rare_far_clusters_and_leaves_none_empty(spark, rng):
     points = np.vstack([rng.normal(size=(20_000, 2)), [[5000, 0], [5001, 0], [0, -9000]]])
     centres = fit_centres(vectors(spark, points), "id", 2, 3)
