@@ -4,8 +4,13 @@ Similarity is the mean of three terms: the overlap of the rules that fired, whet
 the same, and the smaller amount over the larger. Candidates fall into pools within which the first
 two terms are constant, one per set of rules and, besides, one per set of rules and merchant. In a
 pool only the nearest amounts can win, so each case looks at a few neighbours in 16 sorted pools.
+
+Next to an extreme amount, a long range of amounts can tie after rounding, and its lowest ids win. Such a
+case descends a tree over the sorted pool, in which every span knows its amounts' range and its first ids.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,11 @@ RESOLUTION = 1e-12
 # To an amount of zero all positive amounts are equally unlike, so such cases have pools of their own.
 POOL = ["pool_rules", "same_merchant", "pool_merchant", "for_zero"]
 
+# What a candidate's similarity takes from the case and the pool.
+ASKED = ("case_id", "rules", "level", "pool_rules", "same_merchant")
+
+SPANS_PER_PARENT = 128
+
 
 def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIMILAR) -> DataFrame:
     """Each case's ``n`` best matches among the other cases that have feedback; ties go to the lower id."""
@@ -39,15 +49,15 @@ def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIM
     asking = placed.where("members IS NULL").drop("members")
     met = attach(asking, _neighbourhoods(placed, n), [*POOL, "gap"], "case_id", "inner")
 
-    # Next to an extreme amount, different amounts can tie after rounding. Such a case sees its whole pool.
     blurred = " OR ".join(
         f"{_ratio('level', f'last_{side}')} - {_ratio('level', f'next_{side}')} < {4 * RESOLUTION}D"
         for side in ("below", "above")
     )
-    kept = ("case_id", "rules", "level", "pool_rules", "same_merchant")
-    near = met.where(f"({blurred}) IS NOT TRUE").selectExpr(*kept, "inline(rungs)")
-    whole_pools = met.where(blurred).join(rungs.withColumnRenamed("level", "rung_level"), POOL)
-    return _best_matches(near.union(whole_pools.select(*kept, "rung_level", "members")), n)
+    near = met.where(f"({blurred}) IS NOT TRUE").selectExpr(*ASKED, "inline(rungs)")
+    bar = f"greatest({_rounded(_similarity('last_below'))}, {_rounded(_similarity('last_above'))}) AS bar"
+    tying = materialize(met.where(blurred).selectExpr("case_id", "rules", "level", *POOL, bar))
+    ranges = [] if tying.isEmpty() else _tied_ranges(tying, placed.where("members IS NOT NULL"), n)
+    return _best_matches(reduce(DataFrame.unionByName, ranges, near), n)
 
 
 def _in_both_scopes(cases: DataFrame) -> DataFrame:
@@ -87,12 +97,48 @@ def _neighbourhoods(placed: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _span_tree(rungs: DataFrame, n: int) -> list[DataFrame]:
+    """From the root down, the ``children`` of each ``span`` of rungs, with their amounts and first n + 1 ids."""
+    firsts = "transform(members, member -> named_struct('members', array(member), 'rung_level', level)) AS firsts"
+    spans = rungs.selectExpr(*POOL, "gap AS span", "level AS low", "level AS high", firsts)
+    last_rung, tiers = rungs.agg(F.max("gap")).first()[0], []
+    while not tiers or SPANS_PER_PARENT ** len(tiers) <= last_rung:
+        parents = spans.groupBy(*POOL, F.expr(f"span div {SPANS_PER_PARENT} AS parent"))
+        tier = parents.agg(F.expr("collect_list(struct(span, low, high, firsts)) AS children"))
+        tiers.insert(0, tier.withColumnRenamed("parent", "span"))
+        spans = tiers[0].selectExpr(
+            *POOL,
+            "span",
+            "array_min(children.low) AS low",
+            "array_max(children.high) AS high",
+            f"slice(sort_array(flatten(children.firsts)), 1, {n + 1}) AS firsts",
+        )
+    return tiers
+
+
+def _tied_ranges(tying: DataFrame, rungs: DataFrame, n: int) -> list[DataFrame]:
+    """The first members of the widest spans that reach a case's ``bar`` and are equally similar throughout.
+
+    Only the few rungs next to a case lie above its bar, so only a few spans of each tier are opened.
+    """
+    best = _rounded(_similarity("greatest(low, least(high, level))"))
+    worst = f"least({_rounded(_similarity('low'))}, {_rounded(_similarity('high'))})"
+    place = f"row_number() OVER (PARTITION BY {', '.join(ASKED)} ORDER BY {best} DESC, members) AS place"
+    opened, found = tying.selectExpr("*", "0L AS span"), []
+    for tier in _span_tree(rungs, n):
+        spans = attach(opened, tier, [*POOL, "span"], "case_id", "inner").selectExpr(*tying.columns, "inline(children)")
+        spans = materialize(spans.where(f"{best} >= bar").selectExpr("*", f"{best} = {worst} AS is_even"))
+        firsts = spans.where("is_even").selectExpr("*", "inline(firsts)").selectExpr("*", place)
+        found.append(firsts.where(f"place <= {n + 1}").select(*ASKED, "rung_level", "members"))
+        opened = spans.where("NOT is_even").select(*tying.columns, "span")
+    return found
+
+
 def _best_matches(candidates: DataFrame, n: int) -> DataFrame:
     """Rank the candidates. One at the same merchant may come twice, and its better entry counts."""
-    overlap = "coalesce(try_divide(bit_count(rules & pool_rules), bit_count(rules | pool_rules)), 1D)"
-    similarity = f"({overlap} + int(same_merchant) + {_ratio('level', 'rung_level')}) / 3"
-    rounded = f"rint(similarity * {1 / RESOLUTION}D)"
-    rank = f"row_number() OVER (PARTITION BY case_id ORDER BY {rounded} DESC, similar_case_id) AS match_rank"
+    order = f"{_rounded('similarity')} DESC, similar_case_id"
+    rank = f"row_number() OVER (PARTITION BY case_id ORDER BY {order}) AS match_rank"
+    similarity = _similarity("rung_level")
     return (
         candidates.selectExpr("case_id", f"{similarity} AS similarity", "explode(members) AS similar_case_id")
         .where("similar_case_id != case_id")
@@ -105,6 +151,16 @@ def _best_matches(candidates: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _similarity(other_level: str) -> str:
+    """Between a case and a member of the pool with that amount."""
+    overlap = "coalesce(try_divide(bit_count(rules & pool_rules), bit_count(rules | pool_rules)), 1D)"
+    return f"({overlap} + int(same_merchant) + {_ratio('level', other_level)}) / 3"
+
+
+def _rounded(similarity: str) -> str:
+    return f"rint(({similarity}) * {1 / RESOLUTION}D)"
+
+
 def _ratio(left: str, right: str) -> str:
     """The smaller amount over the larger; 1 if they are equal, and null if either is."""
     return f"""CASE WHEN {left} = {right} THEN 1D
