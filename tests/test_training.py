@@ -49,6 +49,21 @@ ROWS_WITHOUT_VARIANCE = {
 }
 
 
+def test_feature_table_holds_the_values_of_the_single_jobs(spark, sample_rows, tmp_path):
+    rows = sample_rows[np.isfinite(sample_rows.drop(columns="label")).all(axis=1)][:900].assign(label=0)
+    folder = write_tables(tmp_path, training_rows=rows.reset_index().to_dict("records"))
+    table = frame(features.build_feature_table(spark, folder), "row_id").drop(columns="label")
+    jobs = (
+        *(features.scale_features, features.calendar_features, features.bucket_velocity),
+        *(features.hour_amount_deviation, features.pattern_features, features.pca_anomaly_features),
+        *(features.cluster_distances, features.composite_anomaly),
+    )
+    parts = pd.concat([rows.elapsed_s, *(frame(job(spark, folder), "row_id") for job in jobs)], axis=1)
+    wanted = parts.loc[:, ~parts.columns.duplicated()][table.columns].astype(float).fillna(0)
+    assert table.shape == (900, 82)
+    pd.testing.assert_frame_equal(table, wanted, rtol=1e-7)
+
+
 def test_training_job_chooses_the_cheapest_threshold_and_saves_a_working_model(spark, sample_dir, sample_rows, store):
     found = frame(train_and_evaluate(spark, sample_dir, store.folder), "row_id").join(sample_rows.amount)
     train, validation, test = (found[found.split == part] for part in ("train", "validation", "test"))
