@@ -5,6 +5,7 @@ import statistics
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from tillguard.monitoring.baseline import Baseline, overall_auprc
 from tillguard.operators.ordering import time_slices
 from tillguard.plans import monitoring_sql, replays_sql
 from tillguard.plans.inputs import live_detector
+from tillguard.sources.keyed_table import KeyedTable
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table
 from tillguard.streaming import card_memory
@@ -59,7 +61,8 @@ def test_card_memory_forgets_across_batches_snapshots_and_chunks(spark, awkward_
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     short_memory = replays_sql.CARD_FEATURES_ON_ARRIVAL.replace("- 10000", "- 7")
     assert_same_rows(store.log("card_features"), run_sql(short_memory, awkward_dir))
-    assert frame(store.latest("card_memory")).groupby("card_id").size().max() == 7
+    memory = KeyedTable.open(store, "card_memory", "card_id", StructType.fromDDL("card_id string"))
+    assert frame(memory.read()).groupby("card_id").size().max() == 7
 
 
 class CrashingScorer(ScoringStream):

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from tillguard.operators.joins import attach
 from tillguard.operators.ordering import keep_last
 from tillguard.runtime import materialize
+from tillguard.sources.keyed_table import N_BUCKETS, KeyedTable
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import usable_payments
@@ -25,15 +27,22 @@ def request_entries(requests: DataFrame) -> DataFrame:
     return valid.selectExpr("'request' AS source", "request_id AS source_id", *ENTRY_COLUMNS).distinct()
 
 
-def merge_card_history(store: Store, entries: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
+def merge_card_history(
+    store: Store, entries: DataFrame, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Merge entries into the store's ``card_history``, evict each card's oldest, and return the result.
 
     What is kept depends only on the set of entries ever merged, so batches may repeat or come in
-    any order. Idle cards stay.
+    any order. Idle cards stay. Only the entries' cards are ranked, and only their buckets are rewritten.
     """
-    if store.versions("card_history"):
-        stored = store.latest("card_history")
-        candidates = stored.unionByName(materialize(entries.join(stored, ["source", "source_id"], "left_anti")))
-    else:
-        candidates = materialize(entries)
-    return store.write(card_history=keep_last(candidates, ["card_id"], ARRIVAL_ORDER, depth)).latest("card_history")
+    entries = materialize(entries)
+    history = KeyedTable.open(store, "card_history", "card_id", entries.schema, n_buckets)
+    candidates, idle = entries, entries.limit(0)
+    if any(home is not None for home in history.homes):
+        cards = entries.selectExpr("card_id", "true AS is_active").distinct()
+        stored = attach(history.read(history.buckets_of(entries)), cards, ["card_id"], "source_id")
+        active, idle = (stored.where(f"is_active IS {state}").drop("is_active") for state in ("TRUE", "NULL"))
+        candidates = active.unionByName(materialize(entries.join(active, ["source", "source_id"], "left_anti")))
+    with store.commit() as draft:
+        merged = history.write(draft, keep_last(candidates, ["card_id"], ARRIVAL_ORDER, depth).unionByName(idle))
+    return merged.read()

@@ -1,0 +1,66 @@
+"""State that is kept in hash buckets of a key, so that an update reads and writes only the buckets it touches."""
+
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tillguard.runtime import parallelism
+from tillguard.sources.store import Draft, Store
+
+# The buckets of a new table, unless its first writer chooses another number. Aim at a few GB in each.
+N_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of a store. A version holds the buckets that it changed, and ``homes`` says which has each now."""
+
+    store: Store
+    name: str
+    key: str
+    schema: StructType
+    homes: tuple[int | None, ...]
+
+    @classmethod
+    def open(
+        cls,
+        store: Store,
+        name: str,
+        key: str,
+        schema: StructType,
+        n_buckets: int = N_BUCKETS,
+        notes: dict | None = None,
+    ) -> Self:
+        """The table as the ``notes`` of a version record it, by default those of the last one that changed it."""
+        if notes is None:
+            versions = store.versions(f"{name}_buckets")
+            notes = store.notes(versions[-1]) if versions else {}
+        return cls(store, name, key, schema, tuple(notes.get(f"{name}_buckets", [None] * n_buckets)))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.selectExpr(self._bucket).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of all."""
+        wanted = range(len(self.homes)) if buckets is None else buckets
+        paths = [
+            f"{self.store.version_folder(self.homes[bucket])}/{self.name}_buckets.parquet/bucket={bucket}"
+            for bucket in wanted
+            if self.homes[bucket] is not None
+        ]
+        return self.store.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, draft: Draft, rows: DataFrame) -> Self:
+        """Replace every bucket that ``rows`` fall into. The returned table can be read once the draft is committed."""
+        dealt = rows.selectExpr(*self.schema.names, self._bucket).hint("rebalance", parallelism(draft.spark), "bucket")
+        written = draft.write_parts(f"{self.name}_buckets", dealt.sortWithinPartitions("bucket", self.key), "bucket")
+        homes = [draft.version if str(bucket) in written else home for bucket, home in enumerate(self.homes)]
+        draft.notes[f"{self.name}_buckets"] = homes
+        return replace(self, homes=tuple(homes))
+
+    @property
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({self.key}), {len(self.homes)}) AS bucket"

@@ -24,9 +24,10 @@ NOTES_FILE = "_notes.json"
 class Draft:
     """A version that is being written. Its ``notes`` are a few JSON values that are committed with it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int):
         self.spark = spark
         self.folder = folder
+        self.version = version
         self.notes: dict[str, object] = {}
         self.schemas: dict[str, StructType] = {}
 
@@ -37,6 +38,13 @@ class Draft:
         self.schemas[name] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_parts(self, name: str, df: DataFrame, column: str) -> set[str]:
+        """Write a table with a folder for each value of a column, and return the values that occur."""
+        path = f"{self.folder}/{name}.parquet"
+        df.write.partitionBy(column).parquet(path)
+        files, pattern = hadoop_path(self.spark, f"{path}/{column}=*")
+        return {status.getPath().getName().removeprefix(f"{column}=") for status in files.globStatus(pattern)}
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.write, name, df) for name, df in tables.items()))
 
@@ -69,7 +77,7 @@ class Store:
         """Publish the tables written inside the block as ``version``, by default the next one."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        draft = Draft(self.spark, f"{self.folder}/_drafts/{uuid.uuid4().hex}")
+        draft = Draft(self.spark, f"{self.folder}/_drafts/{uuid.uuid4().hex}", version)
         files, source = hadoop_path(self.spark, draft.folder)
         files.mkdirs(source)
         yield draft

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from tillguard.features.cards import RECENT_S
 from tillguard.functions.clock import hour_of_day, seconds_between
 from tillguard.operators.folds import Total
+from tillguard.operators.joins import attach
 from tillguard.operators.ordering import Blocks, keep_last
-from tillguard.runtime import lookup_table
+from tillguard.runtime import materialize
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
+from tillguard.sources.keyed_table import N_BUCKETS, KeyedTable
 from tillguard.streaming.job import Batch
 
-# The memory is rewritten after this many batches. In between, the newer arrivals complete it.
+# After this many batches their arrivals are merged into the memory's buckets. Until then they are read beside it.
 BATCHES_PER_SNAPSHOT = 16
 
 # Boxes are halved until no more than this many pairs of row and entry are left to test.
@@ -30,20 +32,30 @@ TESTS_PER_STEP = 40_000
 FIGURES = "txn_count bigint, amount_mean double, amount_std double, merchant_count bigint, previous_s bigint"
 
 
-def recall(payments: DataFrame, batch: Batch, id_column: str, depth: int = HISTORY_DEPTH) -> DataFrame:
-    """Add the live detector's inputs to a batch's payments, from the memory in the stream's store."""
+def recall(
+    payments: DataFrame, batch: Batch, id_column: str, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS
+) -> DataFrame:
+    """Add the live detector's inputs to a batch's payments, from the memory in the stream's store.
+
+    Of that memory a batch reads only the buckets of its own cards, and reads them once.
+    """
     columns = [id_column, *ENTRY_COLUMNS, "batch_id"]
     order = ["batch_id", "unix_micros(received_at)", id_column]
     new, snapshot = payments.select(columns), batch.draft.notes.get("memory_snapshot", -1)
     since = batch.store.read("arrivals", range(snapshot + 1, batch.number), new.limit(0))
-    remembered = since.where("card_id IS NOT NULL").select(columns)
-    if snapshot >= 0:
-        remembered = remembered.unionByName(batch.store.read("card_memory", [snapshot]))
+    recent = since.where("card_id IS NOT NULL").select(columns)
+    memory = KeyedTable.open(batch.store, "card_memory", "card_id", new.schema, n_buckets, batch.draft.notes)
+
+    def remembered_around(rows: DataFrame) -> DataFrame:
+        return recent.union(memory.read(memory.buckets_of(rows))) if snapshot >= 0 else recent
+
     if batch.number - snapshot >= BATCHES_PER_SNAPSHOT:
-        batch.draft.write("card_memory", keep_last(remembered.union(new), ["card_id"], order, depth))
+        memory.write(batch.draft, keep_last(remembered_around(recent.union(new)).union(new), ["card_id"], order, depth))
         batch.draft.notes["memory_snapshot"] = batch.number
+    remembered = remembered_around(new)
     if batch.number:
-        remembered = remembered.join(lookup_table(new.select("card_id").distinct()), "card_id", "left_semi")
+        cards = new.select("card_id").distinct()
+        remembered = materialize(attach(remembered, cards, ["card_id"], id_column, "left_semi"))
     return arrival_features(new.unionByName(remembered), order, f"batch_id = {batch.number}", depth)
 
 

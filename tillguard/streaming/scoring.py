@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillguard.features.cards import CARD_FEATURES, LIVE_INPUT_MAP, LIVE_INPUTS
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
+from tillguard.sources.keyed_table import N_BUCKETS
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import IS_USABLE_PAYMENT
@@ -22,15 +23,16 @@ class CardFeatureStream(StreamJob):
 
     table, id_column, arrival_column = "card_txns", "txn_id", "received_at"
 
-    def __init__(self, store: Store, depth: int = HISTORY_DEPTH):
+    def __init__(self, store: Store, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS):
         super().__init__(store)
         self.depth = depth
+        self.n_buckets = n_buckets
 
     def select(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.where(IS_USABLE_PAYMENT).select("txn_id", *ENTRY_COLUMNS)
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
-        described = recall(arrivals, batch, "txn_id", self.depth)
+        described = recall(arrivals, batch, "txn_id", self.depth, self.n_buckets)
         batch.draft.write("card_features", described.select("txn_id", "card_id", *CARD_FEATURES))
 
 
@@ -44,12 +46,18 @@ class ScoringStream(StreamJob):
     table, id_column, arrival_column = "score_requests", "request_id", "received_at"
 
     def __init__(
-        self, store: Store, detector: IsolationForest, monitor: Store | None = None, depth: int = HISTORY_DEPTH
+        self,
+        store: Store,
+        detector: IsolationForest,
+        monitor: Store | None = None,
+        depth: int = HISTORY_DEPTH,
+        n_buckets: int = N_BUCKETS,
     ):
         super().__init__(store)
         self.detector = detector
         self.monitor = monitor
         self.depth = depth
+        self.n_buckets = n_buckets
 
     @classmethod
     def from_folders(cls, spark: SparkSession, detector: str, output: str, monitor: str | None = None) -> Self:
@@ -62,7 +70,7 @@ class ScoringStream(StreamJob):
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         valid = arrivals.where("error_reason IS NULL")
-        scored = self.detector.transform(recall(valid, batch, "request_id", self.depth))
+        scored = self.detector.transform(recall(valid, batch, "request_id", self.depth, self.n_buckets))
         # current_timestamp() is fixed for a whole query, so the executor's clock is read instead.
         elapsed = f"double(reflect('java.lang.System', 'currentTimeMillis')) - {batch.started_ms}L"
         answers = scored.withColumn("latency_ms", F.expr(f"greatest(0D, {elapsed})")).unionByName(
