@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import frame
-from tillguard.llm.decontamination import ContaminationConfig, find_contamination
-from tillguard.llm.edit_hashing import closest_passage
+from tillguard.llm.decontamination import ContaminationConfig, _ItemIndex, find_contamination
+from tillguard.llm.edit_hashing import Walks, closest_passage
 from tillguard.runtime import local_table
 
 
@@ -65,6 +66,18 @@ def test_an_item_is_found_in_spam_that_repeats_one_of_its_pairs(spark):
     assert matches_in(spark, ["so " * 300_000 + item, "so " * 300_000], [item]) == [{0: (0, 300_022)}, {}]
 
 
+def test_runs_of_known_pairs_are_not_walked_unless_an_item_has_such_runs(monkeypatch):
+    def index_of(item: str) -> _ItemIndex:
+        return _ItemIndex(pa.table({"item_id": [0], "text": [item]}), ContaminationConfig())
+
+    spam = pa.array(["so " * 80 + "la " * 80])
+    chant = index_of("so " * 24)
+    assert chant.search(spam).to_pylist() == [[{"item_id": 0, "n_edits": 0, "end_word": 24}]]
+    ordinary = index_of(f"so so la la {' '.join(words('item', 20))}")
+    monkeypatch.delattr(Walks, "keys")
+    assert ordinary.search(spam).to_pylist() == [[]]
+
+
 def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
     assert matches_in(spark, [prose(0), None], []) == [{}, {}]
     assert matches_in(spark, ["x a b c d e", "a b c d x"], ["a b c d e"], edit_share=0) == [{0: (0, 6)}, {}]

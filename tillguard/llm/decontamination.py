@@ -5,7 +5,8 @@ a key with an item is a candidate, and the exact edit distance decides. So nothi
 verbatim items are always found, and there are as many walks as the wanted recall of edited ones takes.
 
 Walks are costly, so windows that provably cannot match are not walked: each edit spoils at most two of
-a window's word pairs, and the others must be pairs of some item that is still sought.
+a window's word pairs, and the others must be pairs of some item that is still sought. A pair counts no more
+often than one item has it, which keeps out spam that repeats a few common words.
 
 The benchmark is the query set. It is indexed in blocks of bounded size, and every text meets each block.
 """
@@ -134,19 +135,24 @@ class _HashTable:
         order = np.argsort(keys, kind="stable")
         return cls(walks, n_edits, keys[order], starts[order // len(walks)].astype(np.int32))
 
-    def dense_windows(self, pairs: np.ndarray) -> np.ndarray:
-        """The starts of the windows that hold enough of the known word ``pairs``, which are given by their places."""
+    def dense_windows(self, pairs: np.ndarray, surplus_until: np.ndarray) -> np.ndarray:
+        """The starts of the windows that hold enough of the known word ``pairs``, which are given by their places.
+
+        A pair does not count in the windows that start at or before its place in ``surplus_until``.
+        """
         reach = self.walks.size - 2
         needed = max(1, reach + 1 - 2 * self.n_edits)
         first, last = pairs[: max(0, len(pairs) - needed + 1)], pairs[needed - 1 :]
         fits = last - first <= reach + self.n_edits
         starts = first[fits, None] - np.arange(2 * self.n_edits + 1)
-        return np.unique(starts[starts >= last[fits, None] - reach - self.n_edits])
+        starts = np.unique(starts[starts >= last[fits, None] - reach - self.n_edits])
+        counts_from = np.sort(np.maximum(pairs - reach - self.n_edits, surplus_until + 1))
+        return starts[np.searchsorted(counts_from, starts, side="right") - np.searchsorted(pairs, starts) >= needed]
 
     def candidates(self, symbols: np.ndarray, starts: np.ndarray, chosen: slice) -> Iterator[tuple[int, int]]:
         """The distinct pairs of a text window's start and an item window's place that share a key.
 
-        Equal windows are walked once, since spam that repeats a known pair has a dense window at every word.
+        Equal windows are walked once, since texts repeat lines and share passages.
         """
         walks, mixers = self.walks[chosen], self.walks.multipliers[: self.walks.size, 0]
         contents = sum(symbols.take(starts + offset, mode="clip") * mixer for offset, mixer in enumerate(mixers))
@@ -199,6 +205,11 @@ class _ItemIndex:
         self.owners[slots] = owners
         self.owners[slots[self.owners[slots] != owners]] = SEVERAL_ITEMS
 
+        # The most times that any item has the pair.
+        self.repeats = np.zeros(len(self.owners), np.uint8)
+        owned, counts = np.unique(owners.astype(np.int64) * len(self.owners) + slots, return_counts=True)
+        np.maximum.at(self.repeats, owned % len(self.owners), np.minimum(counts, LONGEST_PIECE).astype(np.uint8))
+
     def search(self, texts: pa.Array) -> pa.Array:
         # Texts are set so far apart that no window has enough known pairs from two of them.
         words, row_of_word = _plain_words(texts)
@@ -208,22 +219,33 @@ class _ItemIndex:
         symbols = np.zeros(len(words) + gap * (len(texts) + 1), np.uint64)
         symbols[np.arange(len(words)) + gap * (row_of_word + 1)] = self._symbols_of(words)
 
-        owners = self.owners[self._pair_slots(symbols)]
-        pairs = np.flatnonzero((owners != NO_ITEM) & (symbols[:-1] != 0) & (symbols[1:] != 0))
+        slots = self._pair_slots(symbols)
+        pairs = np.flatnonzero((self.repeats[slots] > 0) & (symbols[:-1] != 0) & (symbols[1:] != 0))
+        surplus_until = self._surplus_until(pairs, slots[pairs])
         row_of_pair = np.searchsorted(firsts, pairs, side="right") - 1
-        claims, sought = owners[pairs].astype(np.int64) * len(texts) + row_of_pair, pairs
+        claims, sought = self.owners[slots[pairs]].astype(np.int64) * len(texts) + row_of_pair, slice(None)
         found = [{} for _ in range(len(texts))]
         for chosen in WALK_SETS:
             for table in self.tables:
-                for start, place in table.candidates(symbols, table.dense_windows(sought), chosen):
+                starts = table.dense_windows(pairs[sought], surplus_until[sought])
+                for start, place in table.candidates(symbols, starts, chosen):
                     row = np.searchsorted(firsts, start + 2 * table.n_edits, side="right") - 1
                     if (item := self.item_of[place]) not in found[row]:
                         text = symbols[firsts[row] : firsts[row] + lengths[row]]
                         found[row] |= self._confirmed(item, text, start - firsts[row] - (place - self.bounds[item]))
             settled = [item * len(texts) + row for row, items in enumerate(found) for item in items]
-            sought = pairs[~np.isin(claims, settled)]
+            sought = ~np.isin(claims, settled)
         return pa.array([list(matches.values()) for matches in found], pa.list_(MATCH))
 
+    def _surplus_until(self, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """For each pair, the last place from which on it has already occurred as often as any item has it."""
+        order = np.argsort(slots, kind="stable")
+        back = np.arange(len(pairs)) - self.repeats[slots[order]]
+        earlier = order[np.maximum(back, 0)]
+        places = np.empty(len(pairs), np.int64)
+        places[order] = np.where((back >= 0) & (slots[earlier] == slots[order]), pairs[earlier], -LONGEST_PIECE)
+        return places
+
     def _confirmed(self, item: int, text: np.ndarray, expected_start: int) -> dict[int, tuple]:
         sought, slack = self.symbols[self.bounds[item] : self.bounds[item + 1]], 2 * self.max_edits[item]
         low, high = max(0, expected_start - slack), max(0, expected_start + len(sought) + slack)
