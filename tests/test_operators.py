@@ -16,7 +16,7 @@ from tillguard.operators.clustering import fit_centres
 from tillguard.operators.folds import Greatest, Least, Moments, Total
 from tillguard.operators.joins import attach, join_on
 from tillguard.operators.neighbour_descent import approximate_neighbours
-from tillguard.operators.neighbours import exact_neighbours, useful_points
+from tillguard.operators.neighbours import exact_neighbours, neighbour_lists, useful_points
 from tillguard.operators.ordering import Blocks, per_key, with_range_number
 from tillguard.operators.sampling import stratified_folds, stratified_split
 from tillguard.operators.trailing import TrailingWindow
@@ -182,6 +182,15 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, rng, small_l
     assert [[entry["distance"] for entry in listed] for listed in found] == distances.tolist()
 
 
+@pytest.mark.parametrize("n_offers", [0, 40, 2_000])
+def test_neighbour_lists_break_ties_by_id_and_count_an_offer_once(rng, n_offers):
+    row, neighbour = rng.integers(30, size=n_offers), rng.choice([-(2**63), *range(20), 2**63 - 1], n_offers)
+    distance = (row + neighbour % 7) % 4 / 2
+    found = neighbour_lists(5, 32, row, distance, neighbour).to_pylist()
+    wanted = [sorted(set(zip(distance[row == own], neighbour[row == own])))[:5] for own in range(32)]
+    assert [[tuple(entry.values()) for entry in listed] for listed in found] == wanted
+
+
 def test_approximate_neighbours_cope_with_copies_and_ignore_other_queries(spark, rng, small_limits):
     points = rng.normal(size=(1200, 5))
     points[::3], points[1] = 0.5, 1e7
