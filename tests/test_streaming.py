@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, at, frame, run_sql, table
 from tillguard.config import MonitoringConfig
 from tillguard.monitoring.baseline import Baseline, overall_auprc
 from tillguard.operators.ordering import time_slices
@@ -147,5 +147,16 @@ def test_counters_ignore_a_full_redelivery(spark, awkward_dir, tmp_path):
     for job in (volumes, triggers):
         job.replay(read_table(spark, awkward_dir, job.table), stops=4)
         job.replay(read_table(spark, awkward_dir, job.table), stops=0)
-    assert_same_rows(volumes.store.latest("volumes"), run_sql(replays_sql.PAYMENT_VOLUMES, awkward_dir))
+    assert_same_rows(volumes.volumes(), run_sql(replays_sql.PAYMENT_VOLUMES, awkward_dir))
     assert_same_rows(triggers.store.log("update_signals"), run_sql(replays_sql.UPDATE_SIGNALS, awkward_dir))
+
+
+def test_a_late_payment_rewrites_only_the_counts_near_it(spark, store):
+    job = VolumeStream(store)
+    hourly = [{"txn_id": hour, "received_at": at(hour), "epoch_s": 3600 * hour} for hour in range(100)]
+    late = [{"txn_id": 100, "received_at": at(100), "epoch_s": 3601}]
+    for number, payments in enumerate((hourly, late)):
+        job.handle_batch(job.select(table(spark, "card_txns", payments)), number)
+    assert store.latest("volumes_buckets").select("bucket").distinct().count() == 1
+    counts = frame(job.volumes(), "window_s", "bucket_start_s").n_txns
+    assert len(counts) == 200 and counts[counts != 1].to_dict() == {(1800, 3600): 2, (3600, 3600): 2}

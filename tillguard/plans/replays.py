@@ -53,7 +53,9 @@ def stream_card_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live counts per half hour and hour of payment time, late payments included."""
-    return _replay(VolumeStream(output_store(spark, output_dir, "volume-stream")), data_dir).latest("volumes")
+    job = VolumeStream(output_store(spark, output_dir, "volume-stream"))
+    _replay(job, data_dir)
+    return job.volumes()
 
 
 def stream_feedback_triggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
