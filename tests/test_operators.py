@@ -204,6 +204,14 @@ def test_approximate_neighbours_cope_with_copies_and_ignore_other_queries(spark,
     assert_same_rows(approximate_neighbours(fitted, rows.where("id < 100"), 10), found.where("id < 100"))
 
 
+@pytest.mark.parametrize("n_points", [1, 4])
+def test_fewer_points_than_neighbours_are_all_listed(spark, rng, n_points):
+    rows = vectors(spark, rng.normal(size=(8, 3)))
+    found = approximate_neighbours(rows.where(f"id < {n_points}"), rows, 10)
+    listed = frame(found.select("id", "neighbours.neighbour_id"), "id").neighbour_id
+    assert [sorted(some) for some in listed] == [sorted(set(range(n_points)) - {own}) for own in range(8)]
+
+
 def test_ten_times_the_rows_take_about_ten_times_the_comparisons(spark, rng):
     costs = []
     for n_rows in (4_100, 41_000):
