@@ -2,8 +2,6 @@
 
 import json
 import string
-import zlib
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -33,14 +31,6 @@ def constant(value: object, data_type: str) -> str:
     return f"from_json({text(json.dumps(value))}, '{data_type}')"
 
 
-def looked_up(key: str, values: Mapping[str, object], value_type: str) -> str:
-    """SQL for the value of a string in a constant mapping. Spark searches maps entry by entry, so keys are hashed."""
-    buckets = [{} for _ in range(1 + len(values) // 4)]
-    for name, value in values.items():
-        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
-    return f"{constant(buckets, f'array<map<string, {value_type}>>')}[int(crc32({key}) % {len(buckets)})][{key}]"
-
-
 def packed(docs: DataFrame, *columns: str) -> DataFrame:
     """Some expressions, beside the whole input row as a struct, where its column names cannot clash with them."""
     return docs.selectExpr("struct(*) AS whole_row", *columns)

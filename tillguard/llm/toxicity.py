@@ -7,12 +7,22 @@ swapped for another, and the change in the logit is penalised along with the log
 The model is linear in the words that a text contains. The penalty on a change z is 2 log cosh(z / 2), a
 smooth absolute value. That is the logistic loss of the pair's difference under both labels, so the pairs
 are simply more training rows for MLlib.
+
+The elastic net chooses the features. A feature's value is its log-count ratio between toxic and clean texts
+(Wang and Manning, 2012), so that ordinary words cost more to use than telling ones. The value is never below 0,
+since a text is not toxic for lacking friendly words.
+
+Most weights are 0, so MLlib fits only a working set. A pass over the texts then takes the slope of the loss for
+every feature, and those that would move from 0 join the set. The fit ends when there are none.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -21,7 +31,11 @@ from pyspark.sql.types import StructType
 
 from tillguard.config import SEED
 from tillguard.functions.numeric import double, random_share, text
-from tillguard.llm.corpus import TEXT, constant, looked_up, words_of
+from tillguard.llm.corpus import TEXT, TEXT_HASH, constant, words_of
+from tillguard.llm.kernels import SLICE_BYTES, in_slices, of_text
+from tillguard.llm.simhash import near_duplicates
+from tillguard.llm.word_features import WordFeatures
+from tillguard.operators.joins import attach
 from tillguard.runtime import local_table, materialize
 
 # Terms for groups of people. Those of one entry can stand in for each other in a sentence.
@@ -48,7 +62,13 @@ SENTENCE_END = r"[.!?\n]+"
 # The intercept is a feature, since pairs must not have it. Its large value all but exempts it from shrinkage.
 INTERCEPT_VALUE = 100.0
 
-TRAINING_ROW = "present array<string>, absent array<string>, intercept double, label double, weight double"
+# The share of the shrinkage that is on the weights' absolute values.
+LASSO_SHARE = 0.9
+
+# So many features may join the working set in one step, or as many as it has. The others wait for a later step.
+FEATURES_PER_STEP = 2_000
+
+TRAINING_ROW = "text string, absent string, intercept double, label double, weight double"
 ROWS_PER_TASK = 15_000
 
 
@@ -56,14 +76,11 @@ ROWS_PER_TASK = 15_000
 class ToxicityConfig:
     """How the classifier is fitted.
 
-    At most ``max_examples`` labels are used, drawn by a hash of their id. The features are the identity terms and
-    the ``max_terms`` words that lean most towards toxic texts, of those whose likelihood-ratio statistic reaches
-    ``min_evidence``. ``shrinkage`` and ``pairing`` weigh the elastic net and each swapped sentence against one text.
+    At most ``max_examples`` labels are used, drawn by a hash of their id. ``shrinkage`` and ``pairing`` weigh the
+    elastic net and each swapped sentence against one text.
     """
 
     max_examples: int = 500_000
-    max_terms: int = 4_096
-    min_evidence: float = 15.0
     shrinkage: float = 0.1
     pairing: float = 10.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -72,8 +89,10 @@ class ToxicityConfig:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``weights`` has every weight that is not 0, by the hash of its feature."""
+
     intercept: float
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and a ``score`` from 0 to 1, from its whole ``text`` and nothing else.
@@ -81,52 +100,58 @@ class ToxicityModel:
         A null or empty text scores as any other without known words does. Repeated rows and null ids each get
         their row, and an empty table gives no rows.
         """
-        known, weight = _known(_terms_of(TEXT), list(self.weights)), looked_up("term", self.weights, "double")
-        logit = f"aggregate({known}, {double(self.intercept)}, (total, term) -> total + {weight})"
-        return docs.selectExpr("doc_id", f"1 / (1 + exp(-{logit})) AS score")
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(WordFeatures.of(texts), len(texts)))
+
+        return docs.select("doc_id", of_text(lambda: scores, "double").alias("score"))
+
+    def probabilities(self, found: WordFeatures, n_texts: int) -> np.ndarray:
+        rows, places = found.among(pa.array(list(self.weights), pa.int64()))
+        logits = self.intercept + np.bincount(rows, np.array(list(self.weights.values()))[places], n_texts)
+        return np.exp(-np.logaddexp(0, -logits))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label ``toxic`` of 0 or 1; other labels are ignored.
 
-    Copies of a text with the same label count once. Without examples of both classes the model gives every text
-    the smoothed share of toxic examples, which is one half if there are none.
+    Copies and near duplicates with the same label together count as one text. Without examples of both classes
+    the model gives every text the smoothed share of toxic examples, which is one half if there are none.
     """
     labelled = docs.select("doc_id", "text").join(F.broadcast(_drawn_labels(labels, config)), "doc_id")
-    examples = materialize(labelled.selectExpr(f"{TEXT} AS text", "toxic").distinct())
-    n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    examples = _weighted_examples(labelled)
+    totals = (f"coalesce(sum(weight) FILTER (WHERE label = {label}), 0)" for label in (1, 0))
+    n_texts, n_toxic, n_clean = examples.selectExpr("count(*)", *totals).first()
     if not (n_toxic and n_clean):
         return ToxicityModel(math.log((n_toxic + 1) / (n_clean + 1)), {})
 
-    identities = {term for terms in config.identity_terms for term in terms}
-    vocabulary = sorted(identities | set(_telling_terms(examples, n_toxic, n_clean, config)))
-    observed = examples.selectExpr(
-        f"{_known(_terms_of('text'), vocabulary)} AS present",
-        "array() AS absent",
-        f"{double(INTERCEPT_VALUE)} AS intercept",
-        "double(toxic) AS label",
-        "1D AS weight",
-    )
+    identities = sorted({term for terms in config.identity_terms for term in terms})
+    observed = examples.selectExpr("text", "'' AS absent", f"{double(INTERCEPT_VALUE)} AS intercept", "label", "weight")
+    pairs = _counterfactual_pairs(examples, identities, config).groupBy("text", "absent", "intercept", "label")
 
     # An empty row does not move the optimum, but keeps MLlib from dropping the intercept as a constant column.
-    unchanged = local_table(docs.sparkSession, [([], [], 0.0, 0.0, float(n_toxic + n_clean))], TRAINING_ROW)
-    rows = observed.union(_counterfactual_pairs(examples, vocabulary, config)).union(unchanged)
-    rows = materialize(rows.groupBy("present", "absent", "intercept", "label").agg(F.expr("sum(weight) AS weight")))
-    n_rows, total_weight = rows.selectExpr("count(*)", "sum(weight)").first()
+    unchanged = local_table(docs.sparkSession, [("", "", 0.0, 0.0, n_toxic + n_clean)], TRAINING_ROW)
+    rows = observed.union(materialize(pairs.agg(F.expr("sum(weight) AS weight")).union(unchanged)))
     regression = LogisticRegression(
         weightCol="weight",
         fitIntercept=False,
         standardization=False,
-        regParam=config.shrinkage / total_weight,
-        elasticNetParam=0.9,
+        regParam=config.shrinkage / rows.selectExpr("round(sum(weight), 6)").first()[0],
+        elasticNetParam=LASSO_SHARE,
         tol=1e-7,
         maxIter=500,
     )
-    n_tasks = 1 + n_rows // ROWS_PER_TASK
-    dealt = rows.repartition(n_tasks, "present").sortWithinPartitions(*rows.columns)
-    vectors = materialize(_vectorised(dealt, vocabulary)).coalesce(n_tasks)
-    intercept, *weights = regression.fit(vectors).coefficients.toArray().tolist()
-    return ToxicityModel(intercept * INTERCEPT_VALUE, {term: w for term, w in zip(vocabulary, weights) if w})
+    n_tasks, odds = 1 + n_texts // ROWS_PER_TASK, n_toxic / n_clean
+    working = {}
+    joining = _joining_features(examples, ToxicityModel(math.log(odds), {}), working, odds, config)
+    while True:
+        working = dict(sorted((working | joining).items()))
+        vectors = materialize(_vectorised(rows, working, n_tasks)).coalesce(n_tasks)
+        intercept, *fitted = regression.fit(vectors).coefficients.toArray().tolist()
+        weights = {feature: weight * working[feature] for feature, weight in zip(working, fitted) if weight}
+        model = ToxicityModel(intercept * INTERCEPT_VALUE, weights)
+        if not (joining := _joining_features(examples, model, working, odds, config)):
+            return model
 
 
 def _terms_of(value: str) -> str:
@@ -146,27 +171,65 @@ def _drawn_labels(labels: DataFrame, config: ToxicityConfig) -> DataFrame:
     return offered.orderBy(draw, "toxic").limit(config.max_examples)
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, config: ToxicityConfig) -> list[str]:
-    """The words that toxic texts contain more often than chance explains, by the G-test."""
+def _weighted_examples(labelled: DataFrame) -> DataFrame:
+    """The distinct pairs of ``text`` and ``label``. Near duplicates with one label share a ``weight`` of 1."""
+    distinct = labelled.selectExpr(f"make_valid_utf8({TEXT}) AS text", "int(toxic) AS toxic").distinct()
+    texts = materialize(distinct.selectExpr("*", TEXT_HASH))
+
+    # A row is known by its id and its text together, so the label can stand in for the id.
+    classes = near_duplicates(texts.selectExpr("toxic AS doc_id", "text"))
+    members = materialize(classes.selectExpr("doc_id AS toxic", "text_hash", "label AS class"))
+    sizes = members.groupBy("class", "toxic").count().where("count > 1")
+    copies = attach(members, sizes, ["class", "toxic"], "text_hash", "inner")
+    sized = attach(texts, copies, ["text_hash", "toxic"], "text_hash")
+    return materialize(sized.selectExpr("text", "double(toxic) AS label", "1D / coalesce(count, 1) AS weight"))
+
 
-    def likelihood(toxic: str, clean: str) -> str:
-        return " + ".join(f"IF({n} > 0, {n} * ln({n} / ({toxic} + {clean})), 0)" for n in (toxic, clean))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from in_slices(batch, pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES)
 
-    apart = f"{likelihood('in_toxic', 'in_clean')} + {likelihood(f'({n_toxic} - in_toxic)', f'({n_clean} - in_clean)')}"
-    ranked = (
-        examples.selectExpr(f"explode(array_distinct({_terms_of('text')})) AS term", "toxic")
-        .groupBy("term")
-        .agg(F.expr("count_if(toxic = 1) AS in_toxic"), F.expr("count_if(toxic = 0) AS in_clean"))
-        .where(f"in_toxic / {n_toxic} > in_clean / {n_clean}")
-        .selectExpr("term", f"2 * ({apart} - ({likelihood(str(n_toxic), str(n_clean))})) AS evidence")
-        .where(f"evidence >= {double(config.min_evidence)}")
-        .orderBy(F.desc("evidence"), "term")
+
+def _joining_features(
+    examples: DataFrame, model: ToxicityModel, working: Mapping[int, float], odds: float, config: ToxicityConfig
+) -> dict[int, float]:
+    """The next features for the working set with their values, or none if the shrinkage holds all others at 0.
+
+    Identity terms come first, since the pairs pull on them too, and then the steepest. Some that are close to
+    moving come along, which saves steps.
+    """
+    fitted = pa.array(list(working), pa.int64())
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            found = WordFeatures.of(part["text"])
+            labels, weights = part["label"].to_numpy(), part["weight"].to_numpy()
+            features = pc.unique(found.hashes)
+            features = features.filter(pc.invert(pc.is_in(features, fitted)))
+            rows, places = found.among(features)
+            by_row = {"error": model.probabilities(found, len(part)) - labels, "toxic": labels, "clean": 1 - labels}
+            sums = (np.bincount(places, (weights * values)[rows], len(features)) for values in by_row.values())
+            yield pa.record_batch([features, *(pa.array(each, pa.float64()) for each in sums)], ["feature", *by_row])
+
+    terms = [term for peers in config.identity_terms for term in peers]
+    paired = ", ".join(map(str, WordFeatures.of(pa.array([" ".join(terms)])).hashes)) or "NULL"
+    slope = f"float(IF(value > 0 AND feature IN ({paired}), double('inf'), abs(error) * value)) AS slope"
+    lasso = config.shrinkage * LASSO_SHARE
+    value = f"round(greatest(0, ln((sum(toxic) + 1) / (sum(clean) * {double(odds)} + 1))), 6) AS value"
+    steepest = (
+        examples.mapInArrow(tallies, "feature long, error double, toxic double, clean double")
+        .groupBy("feature")
+        .agg(F.expr("sum(error) AS error"), F.expr(value))
+        .selectExpr("feature", "value", slope)
+        .where(f"slope > {double(lasso / 2)}")
+        .orderBy(F.desc("slope"), "feature")
+        .take(max(FEATURES_PER_STEP, len(working)))
     )
-    return [row.term for row in ranked.limit(config.max_terms).collect()]
+    return {row.feature: row.value for row in steepest} if steepest and steepest[0].slope > lasso else {}
 
 
-def _counterfactual_pairs(examples: DataFrame, vocabulary: Sequence[str], config: ToxicityConfig) -> DataFrame:
-    """The features that a sentence gains and loses when one identity term is swapped, under both labels.
+def _counterfactual_pairs(examples: DataFrame, identities: Sequence[str], config: ToxicityConfig) -> DataFrame:
+    """The words that a sentence gains and loses when one identity term is swapped, under both labels.
 
     Half of a mention's weight goes to the swap with no group, and the rest to the swaps with its peers.
     """
@@ -177,31 +240,43 @@ def _counterfactual_pairs(examples: DataFrame, vocabulary: Sequence[str], config
         for term in peers
     }
     swaps_of = constant(swaps, "map<string, array<struct<other string, share double>>>")
-    swapped = _known("transform(original, word -> IF(word = mention, other, word))", vocabulary)
-    sentences = f"transform(split(text, {text(SENTENCE_END)}), part -> {_known(_terms_of('part'), vocabulary)})"
+    swapped = _known("transform(original, word -> IF(word = mention, other, word))", identities)
+    sentences = f"transform(split(text, {text(SENTENCE_END)}), part -> {_known(_terms_of('part'), identities)})"
     return (
-        examples.selectExpr(f"explode({sentences}) AS original")
-        .selectExpr("original", f"explode({_known('original', list(swaps))}) AS mention")
-        .selectExpr("original", "mention", f"inline({swaps_of}[mention])")
-        .selectExpr("original", f"{swapped} AS swapped", "share")
+        examples.selectExpr("weight", f"explode({sentences}) AS original")
+        .selectExpr("*", "explode(original) AS mention")
+        .selectExpr("*", f"inline({swaps_of}[mention])")
+        .selectExpr("weight", "original", f"{swapped} AS swapped", "share")
         .selectExpr(
-            "array_except(swapped, original) AS present",
-            "array_except(original, swapped) AS absent",
+            "array_join(array_except(swapped, original), ' ') AS text",
+            "array_join(array_except(original, swapped), ' ') AS absent",
             "0D AS intercept",
             "explode(array(0D, 1D)) AS label",
-            f"share * {double(config.pairing)} AS weight",
+            f"weight * share * {double(config.pairing)} AS weight",
         )
     )
 
 
-def _vectorised(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Sparse ``features``: the intercept, then 1 for each term that is present and -1 for each that is absent."""
-    place = looked_up("term", {term: place for place, term in enumerate(vocabulary, 1)}, "int")
-    entries = f"""sort_array(concat(
-        array(named_struct('place', 0, 'value', intercept)),
-        transform(present, term -> named_struct('place', {place}, 'value', 1D)),
-        transform(absent, term -> named_struct('place', {place}, 'value', -1D))))"""
+def _vectorised(rows: DataFrame, working: Mapping[int, float], n_tasks: int) -> DataFrame:
+    """Sparse ``features``: the intercept, then the values of those of ``text``, and negated of ``absent``."""
+    fitted, scales = pa.array(list(working), pa.int64()), np.array(list(working.values()))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            cells = [(np.arange(len(part)), np.zeros(len(part), np.int64), part["intercept"].to_numpy())]
+            for name, sign in (("text", 1), ("absent", -1)):
+                owners, places = WordFeatures.of(part[name]).among(fitted)
+                cells.append((owners, places + 1, sign * scales[places]))
+            owners, places, values = map(np.concatenate, zip(*cells))
+            order = np.lexsort([places, owners])
+            bounds = np.searchsorted(owners[order], np.arange(len(part) + 1)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(bounds, column[order]) for column in (places, values))
+            yield pa.record_batch([*lists, part["label"], part["weight"]], ["places", "entries", "label", "weight"])
+
+    listed = rows.mapInArrow(entries, "places array<long>, entries array<double>, label double, weight double")
+    merged = listed.groupBy("places", "entries", "label").agg(F.expr("round(sum(weight), 9) AS weight"))
+    dealt = merged.repartition(n_tasks, "places").sortWithinPartitions(*merged.columns)
     as_json = f"""to_json(named_struct('features', named_struct(
-        'type', 0, 'size', {len(vocabulary) + 1}, 'indices', entries.place, 'values', entries.value)))"""
+        'type', 0, 'size', {len(working) + 1}, 'indices', places, 'values', entries)))"""
     features = F.from_json(F.expr(as_json), StructType().add("features", VectorUDT()))["features"]
-    return rows.selectExpr("*", f"{entries} AS entries").select(features.alias("features"), "label", "weight")
+    return dealt.select(features.alias("features"), "label", "weight")
