@@ -57,3 +57,11 @@ def test_near_copies_count_as_one_text(spark):
     docs = documents(spark, [*(f"{prose('long', 6_000)} ending{n}" for n in range(20)), prose("other")])
     scores = frame(fit_toxicity(docs, labels_of(spark, [1] * 21)).score(docs)).score
     assert scores.tolist() == pytest.approx([3 / 4] * 21)
+
+
+def test_an_insult_is_learned_from_two_texts_and_a_stem_from_forms_that_occur_once(spark):
+    insults = [*INSULTS * 10, "zörquax", "zörquax", *(f"écrazzy{ending}" for ending in ("ou", "ez", "ant", "ier"))]
+    texts = [f"{prose(n, 9)} {insult}" for n, insult in enumerate(insults)] + [prose(n, 10) for n in range(100, 300)]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, [1] * len(insults) + [0] * 200))
+    scores = frame(model.score(documents(spark, ["Du ZÖRQUAX!", "«Écrazzyment»", "Quel jour!"])), "doc_id").score
+    assert min(scores[:2]) > 0.7 and scores[2] < 0.2

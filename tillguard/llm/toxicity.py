@@ -4,9 +4,10 @@ Abuse often names a group, so a plain classifier learns that the name itself is
 mentions. Here every labelled sentence with an identity term is paired with copies in which the term is
 swapped for another, and the change in the logit is penalised along with the logistic loss.
 
-The model is linear in the words that a text contains. The penalty on a change z is 2 log cosh(z / 2), a
-smooth absolute value. That is the logistic loss of the pair's difference under both labels, so the pairs
-are simply more training rows for MLlib.
+The model is linear in the words that a text contains and in their character n-grams, through which the forms
+of an insult share their evidence. Identity terms have no n-grams, which would carry a bias past the pairs.
+The penalty on a change z is 2 log cosh(z / 2), a smooth absolute value. That is the logistic loss of the pair's
+difference under both labels, so the pairs are simply more training rows for MLlib.
 
 The elastic net chooses the features. A feature's value is its log-count ratio between toxic and clean texts
 (Wang and Manning, 2012), so that ordinary words cost more to use than telling ones. The value is never below 0,
@@ -93,6 +94,7 @@ class ToxicityModel:
 
     intercept: float
     weights: Mapping[int, float]
+    identities: Sequence[str] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and a ``score`` from 0 to 1, from its whole ``text`` and nothing else.
@@ -102,7 +104,7 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(WordFeatures.of(texts), len(texts)))
+            return pa.array(self.probabilities(WordFeatures.of(texts, self.identities), len(texts)))
 
         return docs.select("doc_id", of_text(lambda: scores, "double").alias("score"))
 
@@ -143,13 +145,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     )
     n_tasks, odds = 1 + n_texts // ROWS_PER_TASK, n_toxic / n_clean
     working = {}
-    joining = _joining_features(examples, ToxicityModel(math.log(odds), {}), working, odds, config)
+    joining = _joining_features(examples, ToxicityModel(math.log(odds), {}, identities), working, odds, config)
     while True:
         working = dict(sorted((working | joining).items()))
-        vectors = materialize(_vectorised(rows, working, n_tasks)).coalesce(n_tasks)
+        vectors = materialize(_vectorised(rows, working, identities, n_tasks)).coalesce(n_tasks)
         intercept, *fitted = regression.fit(vectors).coefficients.toArray().tolist()
         weights = {feature: weight * working[feature] for feature, weight in zip(working, fitted) if weight}
-        model = ToxicityModel(intercept * INTERCEPT_VALUE, weights)
+        model = ToxicityModel(intercept * INTERCEPT_VALUE, weights, identities)
         if not (joining := _joining_features(examples, model, working, odds, config)):
             return model
 
@@ -202,7 +204,7 @@ def _joining_features(
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            found = WordFeatures.of(part["text"])
+            found = WordFeatures.of(part["text"], model.identities)
             labels, weights = part["label"].to_numpy(), part["weight"].to_numpy()
             features = pc.unique(found.hashes)
             features = features.filter(pc.invert(pc.is_in(features, fitted)))
@@ -212,7 +214,7 @@ def _joining_features(
             yield pa.record_batch([features, *(pa.array(each, pa.float64()) for each in sums)], ["feature", *by_row])
 
     terms = [term for peers in config.identity_terms for term in peers]
-    paired = ", ".join(map(str, WordFeatures.of(pa.array([" ".join(terms)])).hashes)) or "NULL"
+    paired = ", ".join(map(str, WordFeatures.of(pa.array([" ".join(terms)]), terms).hashes)) or "NULL"
     slope = f"float(IF(value > 0 AND feature IN ({paired}), double('inf'), abs(error) * value)) AS slope"
     lasso = config.shrinkage * LASSO_SHARE
     value = f"round(greatest(0, ln((sum(toxic) + 1) / (sum(clean) * {double(odds)} + 1))), 6) AS value"
@@ -257,7 +259,7 @@ def _counterfactual_pairs(examples: DataFrame, identities: Sequence[str], config
     )
 
 
-def _vectorised(rows: DataFrame, working: Mapping[int, float], n_tasks: int) -> DataFrame:
+def _vectorised(rows: DataFrame, working: Mapping[int, float], identities: Sequence[str], n_tasks: int) -> DataFrame:
     """Sparse ``features``: the intercept, then the values of those of ``text``, and negated of ``absent``."""
     fitted, scales = pa.array(list(working), pa.int64()), np.array(list(working.values()))
 
@@ -265,7 +267,7 @@ def _vectorised(rows: DataFrame, working: Mapping[int, float], n_tasks: int) ->
         for part in _slices(batches):
             cells = [(np.arange(len(part)), np.zeros(len(part), np.int64), part["intercept"].to_numpy())]
             for name, sign in (("text", 1), ("absent", -1)):
-                owners, places = WordFeatures.of(part[name]).among(fitted)
+                owners, places = WordFeatures.of(part[name], identities).among(fitted)
                 cells.append((owners, places + 1, sign * scales[places]))
             owners, places, values = map(np.concatenate, zip(*cells))
             order = np.lexsort([places, owners])

@@ -1,5 +1,6 @@
 """The features of texts as 64-bit hashes, so that no vocabulary has to be chosen or kept."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,6 +10,9 @@ import pyarrow.compute as pc
 
 from tillguard.llm.kernels import as_texts, split_words, text_bytes
 
+# The lengths of character n-grams. The two ends of a word count as characters.
+GRAM_SIZES = (4, 5)
+
 HASH_BASE = 0x9E3779B97F4A7C15
 
 BLANKED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
@@ -27,13 +31,14 @@ class WordFeatures:
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Self:
-        """Every word is a feature."""
+    def of(cls, texts: pa.Array, unsplit: Sequence[str]) -> Self:
+        """Every word is a feature, and so are its character n-grams unless it is one of ``unsplit``."""
         data, bounds = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
         words, rows = split_words(as_texts(BLANKED[data], bounds))
         encoded = pc.dictionary_encode(words)
         data, bounds = text_bytes(pc.binary_join_element_wise("<", encoded.dictionary.cast(pa.string()), ">", ""))
-        owners, starts, ends = np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]
+        is_split = pc.index_in(encoded.dictionary, pa.array(unsplit, pa.large_string())).fill_null(-1).to_numpy() < 0
+        owners, starts, ends = _spans(data, bounds, is_split)
         return cls(*_distinct_pairs(rows, encoded.indices.to_numpy()), owners, _span_hashes(data, starts, ends))
 
     def among(self, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +57,18 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _spans(data: np.ndarray, bounds: np.ndarray, is_split: np.ndarray) -> list[np.ndarray]:
+    """The word, first byte and end of each whole word, and of each n-gram of the words that are split."""
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    words = np.arange(len(is_split))
+    word_of = np.repeat(words, np.diff(bounds))[characters[:-1]]
+    spans = [(words, bounds[:-1], bounds[1:])]
+    for size in GRAM_SIZES:
+        firsts = np.flatnonzero((word_of[: 1 - size] == word_of[size - 1 :]) & is_split[word_of[size - 1 :]])
+        spans.append((word_of[firsts], characters[firsts], characters[firsts + size]))
+    return [np.concatenate(column) for column in zip(*spans)]
+
+
 def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes from prefix sums. The inverse powers make them independent of where a span lies."""
     powers, inverses = (np.full(len(data), pow(HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
