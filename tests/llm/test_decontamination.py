@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import frame
-from tillguard.llm.decontamination import ContaminationConfig, _ItemIndex, find_contamination
+from tillguard.llm.decontamination import ContaminationConfig, _ItemIndex, drop_contaminated, find_contamination
 from tillguard.llm.edit_hashing import Walks, closest_passage
 from tillguard.runtime import local_table
 
@@ -81,3 +81,15 @@ def test_runs_of_known_pairs_are_not_walked_unless_an_item_has_such_runs(monkeyp
 def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
     assert matches_in(spark, [prose(0), None], []) == [{}, {}]
     assert matches_in(spark, ["x a b c d e", "a b c d x"], ["a b c d e"], edit_share=0) == [{0: (0, 6)}, {}]
+
+
+@pytest.mark.parametrize("block_bytes", [30, 2**20])
+def test_short_items_are_reported_apart_and_drop_nothing(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("tillguard.llm.decontamination.BLOCK_BYTES", block_bytes)
+    items = ["Paris", "too short", "Too, short!", "a b c d", "a b c d e", "?"]
+    benchmark = local_table(spark, enumerate(items), "item_id long, text string")
+    docs = documents(spark, ["too short", "In PARIS, paris too", "short Parisian", "a b c d e", None]).coalesce(1)
+    found = frame(find_contamination(docs, benchmark), "doc_id")
+    ends = [[(match["item_id"], match["end_word"]) for match in row] for row in found.short_matches]
+    assert ends == [[(1, 2), (2, 2)], [(0, 2)], [], [(3, 4)], []]
+    assert frame(drop_contaminated(docs, benchmark), "doc_id").index.tolist() == [0, 1, 2, 4]

@@ -48,7 +48,8 @@ KEYS_PER_STEP = 2**15
 NO_ITEM, SEVERAL_ITEMS = -2, -1
 
 MATCH = pa.struct({"item_id": pa.int64(), "n_edits": pa.int32(), "end_word": pa.int64()})
-MATCHES_TYPE = "array<struct<item_id long, n_edits int, end_word long>>"
+FIND = pa.struct({"match": MATCH, "is_short": pa.bool_()})
+FINDS_TYPE = "array<struct<match struct<item_id long, n_edits int, end_word long>, is_short boolean>>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class ContaminationConfig:
     """A passage matches an item of n words if at most ``edit_share * n`` word edits turn one into the other.
 
     ``recall`` is the share that is found of passages with that many edits, at random places. Items of fewer than
-    ``min_words`` words are not sought, since innocent texts contain them too.
+    ``min_words`` words are sought verbatim and reported apart, since innocent texts contain them too.
     """
 
     edit_share: float = 0.2
@@ -74,18 +75,20 @@ def find_contamination(
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``matches`` with the ``item_id`` and ``text`` of a benchmark, in order of item.
 
+    Items of fewer than ``min_words`` words are listed in ``short_matches`` instead, in the same form.
     An item is listed once, with the ``n_edits`` and the exclusive ``end_word`` of the first passage confirmed.
     Words are runs of letters and digits, or single ideographs, in any case; punctuation is ignored. Items with
     equal texts count once, under their smallest id. Null and empty texts and items match nothing. Repeated rows
     and null ids each get their row, other columns are ignored, and an empty table gives no rows.
     """
-    return _with_matches(docs.selectExpr("doc_id", "text", TEXT_HASH), benchmark, config).select("doc_id", "matches")
+    matched = _with_matches(docs.selectExpr("doc_id", "text", TEXT_HASH), benchmark, config)
+    return matched.select("doc_id", "matches", "short_matches")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, config: ContaminationConfig = ContaminationConfig()
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing."""
+    """The rows in which ``find_contamination`` finds no ``matches``. Short items drop nothing."""
     matched = _with_matches(packed(docs, "doc_id", "text", TEXT_HASH), benchmark, config)
     return unpacked(matched.where("size(matches) = 0"))
 
@@ -93,13 +96,17 @@ def drop_contaminated(
 def _with_matches(rows: DataFrame, benchmark: DataFrame, config: ContaminationConfig) -> DataFrame:
     """The first block is searched as the rows pass. Each further one takes a scan, whose few finds are joined."""
     searches = _searches(benchmark, config)
-    matched = rows.withColumn("matches", next(searches))
+    matched = rows.withColumn("finds", next(searches))
     finds = [materialize(rows.select(*ROW_KEYS, search.alias("more")).where("size(more) > 0")) for search in searches]
-    if not finds:
-        return matched
-    more = reduce(DataFrame.union, finds).groupBy(*ROW_KEYS).agg(F.expr("flatten(collect_set(more)) AS more"))
-    merged = F.expr("sort_array(concat(matches, coalesce(more, array())))")
-    return attach(matched, more, ROW_KEYS, "text_hash").withColumn("matches", merged)
+    if finds:
+        more = reduce(DataFrame.union, finds).groupBy(*ROW_KEYS).agg(F.expr("flatten(collect_set(more)) AS more"))
+        merged = F.expr("sort_array(concat(finds, coalesce(more, array())))")
+        matched = attach(matched, more, ROW_KEYS, "text_hash").withColumn("finds", merged)
+    return matched.selectExpr(
+        "*",
+        "filter(finds, find -> NOT find.is_short).match AS matches",
+        "filter(finds, find -> find.is_short).match AS short_matches",
+    )
 
 
 def _searches(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Column]:
@@ -110,7 +117,7 @@ def _searches(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Col
     for block in range(blocks.selectExpr("coalesce(max(block), 0)").first()[0] + 1):
         index = _ItemIndex(blocks.where(f"block = {block}").toArrow().sort_by("text"), config)
         shipped = benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-        yield F.sort_array(of_text(lambda shipped=shipped: cloudpickle.loads(shipped.value).search, MATCHES_TYPE))
+        yield F.sort_array(of_text(lambda shipped=shipped: cloudpickle.loads(shipped.value).search_all, FINDS_TYPE))
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -187,6 +194,12 @@ class _ItemIndex:
         lengths = np.diff(self.bounds)
         self.max_edits = np.floor(lengths * config.edit_share + 1e-9).astype(int)
 
+        # The ids of short items, by their length and their symbols.
+        self.short_items = {}
+        for item in np.flatnonzero((lengths > 0) & (lengths < config.min_words)):
+            phrase = tuple(self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist())
+            self.short_items.setdefault(len(phrase), {}).setdefault(phrase, []).append(self.item_ids[item])
+
         windows = []
         for item in np.flatnonzero(lengths >= config.min_words):
             n_pieces = -(-lengths[item] // LONGEST_PIECE)
@@ -210,6 +223,12 @@ class _ItemIndex:
         owned, counts = np.unique(owners.astype(np.int64) * len(self.owners) + slots, return_counts=True)
         np.maximum.at(self.repeats, owned % len(self.owners), np.minimum(counts, LONGEST_PIECE).astype(np.uint8))
 
+    def search_all(self, texts: pa.Array) -> pa.Array:
+        finds = [[{"match": match, "is_short": False} for match in row] for row in self.search(texts).to_pylist()]
+        for row, match in self._short_matches(texts):
+            finds[row].append({"match": match, "is_short": True})
+        return pa.array(finds, pa.list_(FIND))
+
     def search(self, texts: pa.Array) -> pa.Array:
         # Texts are set so far apart that no window has enough known pairs from two of them.
         words, row_of_word = _plain_words(texts)
@@ -237,6 +256,25 @@ class _ItemIndex:
             sought = ~np.isin(claims, settled)
         return pa.array([list(matches.values()) for matches in found], pa.list_(MATCH))
 
+    def _short_matches(self, texts: pa.Array) -> Iterator[tuple[int, dict[str, int]]]:
+        """The row and the first match of each short item in each text. Windows are hashed, and then compared."""
+        if not self.short_items:
+            return
+        words, rows = _plain_words(texts)
+        symbols = self._symbols_of(words)
+        for size, phrases in self.short_items.items():
+            mixers = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64) | 1
+            last_rows = rows[size - 1 :]
+            starts = np.flatnonzero(rows[: len(last_rows)] == last_rows)
+            keys = sum(symbols[starts + offset] * mixer for offset, mixer in enumerate(mixers))
+            starts = starts[np.isin(keys, np.array(list(phrases), np.uint64) @ mixers)]
+            windows = np.c_[rows[starts].astype(np.uint64), symbols[starts[:, None] + np.arange(size)]]
+            distinct, firsts = np.unique(windows, axis=0, return_index=True)
+            ends = starts[firsts] + size - np.searchsorted(rows, rows[starts[firsts]])
+            for (row, *phrase), end in zip(distinct.tolist(), ends.tolist()):
+                for item_id in phrases.get(tuple(phrase), ()):
+                    yield row, {"item_id": item_id, "n_edits": 0, "end_word": end}
+
     def _surplus_until(self, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """For each pair, the last place from which on it has already occurred as often as any item has it."""
         order = np.argsort(slots, kind="stable")

@@ -141,7 +141,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the documents that hold a benchmark item, verbatim or with up to a fifth of its words edited."""
+    """Mark the documents that hold a benchmark item, verbatim or with up to a fifth of its words edited.
+
+    Items of under five words do not make a document contaminated. Those that it holds are its ``short_item_ids``.
+    """
     found = find_contamination(spread(read_corpus(spark, data_dir)), read_corpus(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -149,4 +152,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(matches)) AS n_items",
         "array_join(transform(matches, hit -> string(hit.item_id)), ',') AS item_ids",
         "array_min(matches.n_edits) AS fewest_edits",
+        "array_join(transform(short_matches, hit -> string(hit.item_id)), ',') AS short_item_ids",
     )
