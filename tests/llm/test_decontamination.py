@@ -1,5 +1,6 @@
 """Random-walk hashing against the exact edit distance. The items and their corrupted copies are made up."""
 
+import os
 import random
 import re
 
@@ -93,3 +94,15 @@ def test_short_items_are_reported_apart_and_drop_nothing(spark, monkeypatch, blo
     ends = [[(match["item_id"], match["end_word"]) for match in row] for row in found.short_matches]
     assert ends == [[(1, 2), (2, 2)], [(0, 2)], [], [(3, 4)], []]
     assert frame(drop_contaminated(docs, benchmark), "doc_id").index.tolist() == [0, 1, 2, 4]
+
+
+def test_items_are_indexed_by_tasks(spark, monkeypatch):
+    caller, keys = os.getpid(), Walks.keys
+
+    def keys_in_a_task(*arguments):
+        if os.getpid() == caller:
+            raise RuntimeError("walked outside a task")
+        return keys(*arguments)
+
+    monkeypatch.setattr(Walks, "keys", keys_in_a_task)
+    assert matches_in(spark, ["x a b c d e", "x y z"], ["a b c d e"]) == [{0: (0, 6)}, {}]

@@ -8,7 +8,8 @@ Walks are costly, so windows that provably cannot match are not walked: each edi
 a window's word pairs, and the others must be pairs of some item that is still sought. A pair counts no more
 often than one item has it, which keeps out spam that repeats a few common words.
 
-The benchmark is the query set. It is indexed in blocks of bounded size, and every text meets each block.
+The benchmark is the query set. Tasks index it in blocks of bounded size, side by side. Each finished index is
+broadcast, and every text meets each block.
 """
 
 from collections.abc import Iterator
@@ -31,11 +32,14 @@ from tillguard.llm.kernels import as_texts, of_text, split_words, text_bytes
 from tillguard.operators.folds import Total
 from tillguard.operators.joins import attach
 from tillguard.operators.ordering import running
-from tillguard.runtime import materialize
+from tillguard.runtime import in_groups, materialize
 
 # A block holds this much benchmark text and one more item. Its index takes about twenty times as much.
 BLOCK_BYTES = 4 * 2**20
 
+# An index is stored in rows of this size.
+PART_BYTES = 2**16
+
 # An item's size is rounded down to one of these, so that items of about one size share their walks. A longer
 # item is cut into several pieces, one of which has at most its share of the edits.
 WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 25, 30, 35, 40, 50, 60)
@@ -96,7 +100,7 @@ def drop_contaminated(
 def _with_matches(rows: DataFrame, benchmark: DataFrame, config: ContaminationConfig) -> DataFrame:
     """The first block is searched as the rows pass. Each further one takes a scan, whose few finds are joined."""
     searches = _searches(benchmark, config)
-    matched = rows.withColumn("finds", next(searches))
+    matched = rows.withColumn("finds", next(searches, F.array().cast(FINDS_TYPE)))
     finds = [materialize(rows.select(*ROW_KEYS, search.alias("more")).where("size(more) > 0")) for search in searches]
     if finds:
         more = reduce(DataFrame.union, finds).groupBy(*ROW_KEYS).agg(F.expr("flatten(collect_set(more)) AS more"))
@@ -113,10 +117,17 @@ def _searches(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Col
     items = benchmark.where("text != ''").groupBy(F.expr("make_valid_utf8(text) AS text"))
     items = items.agg(F.expr("bigint(min(item_id)) AS item_id"))
     laid_out = running(items, [], ["xxhash64(text)"], before={"start": Total("octet_length(text)")})
-    blocks = materialize(laid_out.selectExpr("item_id", "text", f"start div {BLOCK_BYTES} AS block"))
-    for block in range(blocks.selectExpr("coalesce(max(block), 0)").first()[0] + 1):
-        index = _ItemIndex(blocks.where(f"block = {block}").toArrow().sort_by("text"), config)
-        shipped = benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+    blocks = laid_out.selectExpr("item_id", "text", f"start div {BLOCK_BYTES} AS block")
+
+    def index_block(block: pa.Table) -> pa.Table:
+        data = cloudpickle.dumps(_ItemIndex(block.sort_by("text"), config))
+        parts = [data[start : start + PART_BYTES] for start in range(0, len(data), PART_BYTES)]
+        return pa.table({"block": pa.repeat(block["block"][0], len(parts)), "place": range(len(parts)), "part": parts})
+
+    indexes = materialize(in_groups(blocks, "block").applyInArrow(index_block, "block long, place long, part binary"))
+    for (block,) in sorted(indexes.select("block").distinct().collect()):
+        parts = indexes.where(f"block = {block}").toArrow().sort_by("place")["part"]
+        shipped = benchmark.sparkSession.sparkContext.broadcast(b"".join(parts.to_pylist()))
         yield F.sort_array(of_text(lambda shipped=shipped: cloudpickle.loads(shipped.value).search_all, FINDS_TYPE))
 
 
