@@ -134,6 +134,21 @@ def test_the_first_batch_of_verdicts_still_shapes_the_last_detector(spark, sampl
         assert frame(live.transform(feed.where("txn_id < 100"))).is_fraud.mean() == pytest.approx(verdict, abs=0.1)
 
 
+def test_an_update_is_the_same_when_more_feedback_follows(spark, store):
+    # The deployed trees have seen only noise vary, so they cannot tell the frauds by their amount.
+    inputs = ["IF(id % 20 = 0, 900, 10) + cos(id) AS amount", "sin(id * 7) AS noise"]
+    feed = spark.range(600).selectExpr("id AS txn_id", "int(id % 20 = 0) AS label", *inputs)
+    blind = feed.selectExpr("txn_id", "10D AS amount", "noise")
+    deployed = IsolationForest.fit(blind, ["amount", "noise"], id_column="txn_id")
+    batches = feed.selectExpr("txn_id", "txn_id div 100 AS batch_no", "txn_id % 100 AS place", "label")
+    alone, followed = (DetectorUpdates.fit(deployed, feed, batches.where(f"batch_no < {n}")) for n in (1, 3))
+    followed.save(store)
+    first, saved = alone.summary.first(), DetectorUpdates.load(store)
+    assert first.new_trees and saved.summary.where("batch_no = 0").first() == first
+    assert followed.detector(0) == alone.live
+    assert_same_rows(saved.detector(0).transform(feed), alone.live.transform(feed))
+
+
 def test_no_update_lowers_f1_on_the_labelled_feed_and_each_one_loads(spark, sample_dir, store, tmp_path):
     updates = frame(investigation.feedback_retrain(spark, sample_dir, store.folder), "batch_no")
     batches = frame(investigation.feedback_batches(spark, sample_dir))
