@@ -48,7 +48,8 @@ def jobs() -> dict[str, Callable]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     known = jobs()
-    listing = "\n".join(f"  {name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
+    width = max(map(len, known))
+    listing = "\n".join(f"  {name:{width}}  {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
         prog="python -m tillguard", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
