@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.operators.ordering import Blocks
-from tillguard.runtime import measured_table
+from tillguard.runtime import are_few, measured_table
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -16,13 +16,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    n_keys: int | None = None,
+) -> DataFrame:
     """Add the columns of a ``lookup`` with one row per key to ``rows``, whose keys should be cheap to read.
 
     A lookup that proves small is broadcast. Otherwise the rows of each hot key are dealt to several
     tasks by the expression ``spread_by``, and the key's lookup row is sent to each of them.
+    For a stored lookup of a few numbers per row, its counted ``n_keys`` saves writing it again to measure it.
     """
-    stored, is_small = measured_table(lookup)
+    stored, is_small = measured_table(lookup) if n_keys is None else (lookup, are_few(n_keys))
     if is_small:
         return join_on(rows, F.broadcast(stored), keys, how)
     n_salts = Blocks.plan(rows, keys, []).n_blocks

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillguard.runtime import collect_bounded
 
 SUMS_FETCHED = 32
+PAIRS_PER_STEP = 1_024
 
 
 def vector_of(columns: Sequence[str]) -> Column:
@@ -30,6 +31,22 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def ragged(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def places_in_runs(labels: np.ndarray) -> np.ndarray:
+    """For ascending labels from 0, each one's place among its equals."""
+    counts = np.bincount(labels)
+    return np.arange(len(labels)) - (np.cumsum(counts) - counts)[labels]
+
+
+def in_single_precision(matrix: np.ndarray) -> np.ndarray:
+    """Coordinates whose squares cannot overflow. Clipping them never moves two rows further apart."""
+    return np.clip(matrix, -1e15, 1e15).astype(np.float32)
+
+
 def in_chunks(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, rows: int) -> np.ndarray:
     """Apply a row-wise function a few rows at a time, so that its temporaries stay in cache."""
     starts = range(0, max(1, len(matrix)), rows)
@@ -49,6 +66,17 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
+def pair_squares(left: np.ndarray, right: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The squared distances of some pairs of rows, free of cancellation and the same wherever a pair stands."""
+    squares = np.empty(len(row), left.dtype)
+    for start in range(0, len(row), PAIRS_PER_STEP):
+        step = slice(start, start + PAIRS_PER_STEP)
+        gaps = left.take(row[step], axis=0)
+        gaps -= right.take(column[step], axis=0)
+        np.einsum("ij,ij->i", gaps, gaps, out=squares[step])
+    return squares
+
+
 def sum_over_rows(
     vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]
 ) -> np.ndarray:

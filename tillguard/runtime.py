@@ -4,12 +4,14 @@ import contextvars
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Accumulator, inheritable_thread_target
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +23,7 @@ BROADCAST_BYTES = 16 * 2**20
 
 _RUN_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _scoped_scratch = contextvars.ContextVar("scoped_scratch", default=None)
+_work_counts = contextvars.ContextVar("work_counts", default=None)
 _folder_lock = threading.Lock()
 
 
@@ -106,13 +109,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return _written(df, scratch_path(df.sparkSession))
 
 
+class GrowingTable:
+    """An intermediate table to which the passes of a loop each add a few rows, so that none pile up in memory."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark, self.schema, self.path = spark, schema, scratch_path(spark)
+        files, located = hadoop_path(spark, self.path)
+        files.mkdirs(located)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 def measured_table(df: DataFrame) -> tuple[DataFrame, bool]:
     """The frame materialized, and whether it proved small enough to broadcast."""
     path = scratch_path(df.sparkSession)
     stored = _written(df, path)
     files, located = hadoop_path(df.sparkSession, path)
     n_bytes = files.getContentSummary(located).getLength()
-    return stored, n_bytes <= BROADCAST_BYTES and stored.coalesce(1).count() <= BROADCAST_ROWS
+    return stored, n_bytes <= BROADCAST_BYTES and are_few(stored.coalesce(1).count())
+
+
+def are_few(n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -160,6 +182,35 @@ def in_groups(df: DataFrame, *keys: str) -> GroupedData:
     return df.repartition(parallelism(df.sparkSession), *keys).groupBy(*keys)
 
 
+def in_lanes(df: DataFrame, *keys: str) -> GroupedData:
+    """``in_groups`` by the keys and the whole number ``lane``. The lanes of one key go to different tasks."""
+    n_tasks = parallelism(df.sparkSession)
+    dealt = df.selectExpr("*", f"int(pmod(bigint(hash({', '.join(keys)})) + lane, {n_tasks})) AS task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *keys, "lane")
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Accumulator]:
+    """Count by kind what the kernels that are planned inside the block do. Work that is retried counts again."""
+    counts = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    token = _work_counts.set(counts)
+    try:
+        yield counts
+    finally:
+        _work_counts.reset(token)
+
+
+def work_reporter() -> Callable[..., None]:
+    """What a kernel calls as ``report(kind=n)``. Outside ``counting_work`` it does nothing."""
+    counts = _work_counts.get()
+
+    def report(**work: int) -> None:
+        if counts is not None:
+            counts.add(Counter(work))
+
+    return report
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Submit independent Spark work side by side, and return the results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
