@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillguard.operators.vectors import to_lists
 from tillguard.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -30,12 +31,17 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
         "operators.neighbours.POINTS_PER_GROUP": 100,
         "operators.neighbours.QUERIES_PER_GROUP": 150,
         "operators.neighbour_descent.LEAF_POINTS": 64,
-        "operators.neighbour_descent.HUBS_PER_GROUP": 200,
-        "operators.neighbour_descent.QUERIES_PER_LANE": 150,
+        "operators.neighbours.VISITORS_PER_PIVOT": 8,
+        "operators.beam_search.MAX_LANE_VISITS": 300,
+        "operators.beam_search.CENSUS_BLOCKS": 3,
+        "models.neighbour_graph.BLOCK_POINTS": 200,
+        "operators.bloom.MAX_WORDS": 4,
+        "sources.key_ranges.N_PARTS": 3,
+        "streaming.late_labels.IDS_PER_PART": 700,
+        "streaming.late_labels.WINDOWS_PER_PART": 1,
         "investigation.context.DISPUTES_PER_STEP": 3,
         "monitoring.drift.SMALL_BASELINE_VALUES": 10,
         "streaming.card_memory.TESTS_PER_STEP": 50,
-        "streaming.card_memory.BATCHES_PER_SNAPSHOT": 2,
     }
     for name, value in limits.items():
         patch.setattr(f"tillguard.{name}", value)
@@ -46,6 +52,16 @@ def frame(df: DataFrame, *index: str) -> pd.DataFrame:
     return rows.set_index(list(index)).sort_index() if index else rows
 
 
+def vectors(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "vector": to_lists(matrix)}))
+
+
+def rows_read(scan: DataFrame) -> int:
+    """How many rows a filtered scan takes out of its files."""
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def at(seconds: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=float(seconds))
 
