@@ -12,7 +12,8 @@ from tillguard.features.cards import LIVE_INPUTS, card_features
 from tillguard.investigation import similarity
 from tillguard.investigation.risk import RULES, assess_risk, of_disputed_cards
 from tillguard.plans import investigation, investigation_sql, monitoring
-from tillguard.sources.tables import read_table
+from tillguard.runtime import BROADCAST_ROWS, materialize
+from tillguard.sources.tables import read_table, usable_deliveries
 
 
 def test_hand_worked_risk_of_one_card(spark):
@@ -28,11 +29,14 @@ def test_hand_worked_risk_of_one_card(spark):
 
 
 def test_the_feed_is_pruned_to_the_disputed_cards_without_a_shuffle(spark, sample_dir):
-    cases, card_txns = (read_table(spark, sample_dir, name) for name in ("fraud_cases", "card_txns"))
-    pruned = of_disputed_cards(card_txns, cases)
+    card_txns, few = read_table(spark, sample_dir, "card_txns"), read_table(spark, sample_dir, "fraud_cases").limit(20)
+    # More cases than may be broadcast. The added ones dispute payments that do not exist.
+    cases = materialize(few.select("txn_id").union(spark.range(-2 * BROADCAST_ROWS, 0)))
+    pruned, feed = of_disputed_cards(card_txns, cases), frame(usable_deliveries(card_txns))
+    kept, wanted = frame(pruned).card_id, feed.card_id[feed.card_id.isin(feed.merge(frame(cases)).card_id)]
+    assert kept.value_counts().to_dict() == wanted.value_counts().to_dict() and 0 < len(kept) < len(feed) / 2
     plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "LeftSemi" in plan and "Exchange hashpartitioning" not in plan
-    assert 0 < pruned.count() < card_txns.count()
+    assert "Exchange" not in plan and "Join" not in plan
 
 
 def test_many_extreme_amounts_leave_similar_cases_exact_and_their_candidates_few(spark, monkeypatch):

@@ -8,15 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, vectors
 from tillguard.functions.significance import chi_square_p_value
 from tillguard.operators import cooldown, quantiles
+from tillguard.operators.bloom import BloomFilter
 from tillguard.operators.clustering import fit_centres
 from tillguard.operators.folds import Greatest, Least, Moments, Total
 from tillguard.operators.joins import attach, join_on
-from tillguard.operators.neighbour_descent import approximate_neighbours
-from tillguard.operators.neighbours import exact_neighbours, neighbour_lists, useful_points
 from tillguard.operators.ordering import Blocks, per_key, with_range_number
 from tillguard.operators.sampling import stratified_folds, stratified_split
 from tillguard.operators.trailing import TrailingWindow
@@ -42,10 +40,6 @@ def events(rng) -> pd.DataFrame:
     return pd.DataFrame(rows).sort_values(["key", "time", "id"], ignore_index=True)
 
 
-def vectors(spark, matrix: np.ndarray):
-    return local_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
-
-
 def test_scans_and_shifts_cross_block_borders(spark, events, small_limits):
     rows = spark.createDataFrame(events)
     blocks = Blocks.plan(rows, ["key"], ["time", "id"])
@@ -171,58 +165,17 @@ def test_cooldown_equals_the_sequential_rule(spark, rng, monkeypatch, times_per_
     assert frame(cooldown.apply_cooldown(events, "time", "id", 100, last_passed=-250), "time").id.tolist() == wanted
 
 
-def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, rng, small_limits):
-    points = rng.integers(0, 9, size=(1200, 3)).astype(float)
-    points[::3], points[1] = 4.0, 1e7
-    fitted = np.arange(len(points)) % 10 != 0
-    rows = vectors(spark, points)
-    found = frame(exact_neighbours(useful_points(rows.where("id % 10 != 0"), 5), rows, 5), "id").neighbours
-    places, distances = brute_force.neighbours(points, fitted, 5)
-    assert [[entry["neighbour_id"] for entry in listed] for listed in found] == places.tolist()
-    assert [[entry["distance"] for entry in listed] for listed in found] == distances.tolist()
-
-
-@pytest.mark.parametrize("n_offers", [0, 40, 2_000])
-def test_neighbour_lists_break_ties_by_id_and_count_an_offer_once(rng, n_offers):
-    row, neighbour = rng.integers(30, size=n_offers), rng.choice([-(2**63), *range(20), 2**63 - 1], n_offers)
-    distance = (row + neighbour % 7) % 4 / 2
-    found = neighbour_lists(5, 32, row, distance, neighbour).to_pylist()
-    wanted = [sorted(set(zip(distance[row == own], neighbour[row == own])))[:5] for own in range(32)]
-    assert [[tuple(entry.values()) for entry in listed] for listed in found] == wanted
-
-
-def test_approximate_neighbours_cope_with_copies_and_ignore_other_queries(spark, rng, small_limits):
-    points = rng.normal(size=(1200, 5))
-    points[::3], points[1] = 0.5, 1e7
-    rows = vectors(spark, points)
-    fitted = useful_points(rows.where("id % 10 != 0"), 10)
-    found = approximate_neighbours(fitted, rows, 10)
-    listed = frame(found.select("id", "neighbours.neighbour_id"), "id").neighbour_id
-    places, _ = brute_force.neighbours(points, np.arange(len(points)) % 10 != 0, 10)
-    assert np.mean([len(set(some) & set(true)) for some, true in zip(listed, places, strict=True)]) > 9.5
-    assert all(len(set(some) - {own}) == 10 for own, some in listed.items())
-    assert_same_rows(approximate_neighbours(fitted, rows.where("id < 100"), 10), found.where("id < 100"))
-
-
-@pytest.mark.parametrize("n_points", [1, 4])
-def test_fewer_points_than_neighbours_are_all_listed(spark, rng, n_points):
-    rows = vectors(spark, rng.normal(size=(8, 3)))
-    found = approximate_neighbours(rows.where(f"id < {n_points}"), rows, 10)
-    listed = frame(found.select("id", "neighbours.neighbour_id"), "id").neighbour_id
-    assert [sorted(some) for some in listed] == [sorted(set(range(n_points)) - {own}) for own in range(8)]
-
-
-def test_ten_times_the_rows_take_about_ten_times_the_comparisons(spark, rng):
-    costs = []
-    for n_rows in (4_100, 41_000):
-        points = rng.normal(size=(n_rows, 29)) @ rng.normal(size=(29, 29))
-        rows, comparisons = useful_points(vectors(spark, points), 20), spark.sparkContext.accumulator(0)
-        found = approximate_neighbours(rows, rows, 20, comparisons).where("id < 200")
-        listed = np.stack(frame(found.select("id", "neighbours.distance"), "id").distance)
-        radii = np.array([np.sort(np.linalg.norm(points - point, axis=1))[20] for point in points[:200]])
-        assert (listed <= radii[:, None] + 1e-9).mean() > 0.9
-        costs.append(comparisons.value)
-    assert costs[1] < 15 * costs[0]
+@pytest.mark.parametrize("key", ["id * 1024", "concat('card ', id)"])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, key):
+    rows = spark.range(120_000).selectExpr("id", f"{key} AS key")
+    passed = frame(rows.where(BloomFilter.of(rows.where("id < 60000"), "key", 60_000).might_contain("key"))).id
+    assert (passed < 60_000).sum() == 60_000 and (passed >= 60_000).sum() < 60
+
+
+def test_a_bloom_filter_of_nothing_passes_nothing_and_keys_may_differ_in_width(spark):
+    rows = spark.range(50).selectExpr("id", "int(id) AS narrow")
+    assert rows.where(BloomFilter.of(rows.limit(0), "id", 0).might_contain("id")).isEmpty()
+    assert rows.where(BloomFilter.of(rows, "id", 50).might_contain("narrow")).count() == 50
 
 
 def test_kmeans_finds_rare_far_clusters_and_leaves_none_empty(spark, rng):

@@ -12,9 +12,9 @@ from tillguard.runtime import concurrently, materialize, spread
 from tillguard.sources.tables import PAYMENT_COLUMNS
 
 
-def disputed_feed(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
+def disputed_feed(cases: DataFrame, card_txns: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The part of the feed that the cases need, stored. It serves as ``card_txns`` wherever cases are described."""
-    return materialize(of_disputed_cards(card_txns, cases))
+    return materialize(of_disputed_cards(card_txns, cases, wanted))
 
 
 def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tillguard.explain.attributions import contributions
 from tillguard.functions.clock import DAY_S, hour_of_day, is_night
 from tillguard.functions.numeric import cents, double, text
 from tillguard.models.isolation_forest import IsolationForest
+from tillguard.operators.bloom import BloomFilter
 from tillguard.operators.folds import Total
-from tillguard.operators.joins import attach
 from tillguard.operators.ordering import Planner, per_key
 from tillguard.operators.trailing import TrailingWindow
 from tillguard.sources.tables import usable_deliveries
@@ -62,11 +62,17 @@ def assess_risk(card_txns: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
     return per_key(usable_deliveries(card_txns), "card_id", partial(_with_risk, history_s))
 
 
-def of_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
-    """The usable deliveries of the cards that have a case. No other card's history matters to an investigation."""
-    deliveries = usable_deliveries(card_txns)
-    disputed = attach(deliveries, cases.select("txn_id").distinct(), ["txn_id"], "epoch_s", "left_semi")
-    return attach(deliveries, disputed.select("card_id").distinct(), ["card_id"], "txn_id", "left_semi")
+def of_disputed_cards(card_txns: DataFrame, cases: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The usable deliveries of the cards that have a case, and of a few others. A card is there whole or not at all.
+
+    No other card's history matters to an investigation. Two Bloom filters work at the scan, so the feed is not
+    shuffled however many cases there are: one finds the disputed payments, and one passes their cards.
+    If only some of the stored ``cases`` are ``wanted``, the exact join between the two filters picks them.
+    """
+    deliveries, n_cases = usable_deliveries(card_txns), cases.count()
+    suspected = deliveries.where(BloomFilter.of(cases, "txn_id", n_cases).might_contain("txn_id"))
+    disputed = suspected.join(cases if wanted is None else wanted, "txn_id", "left_semi")
+    return deliveries.where(BloomFilter.of(disputed, "card_id", n_cases).might_contain("card_id"))
 
 
 def with_rule_factors(assessed: DataFrame) -> DataFrame:

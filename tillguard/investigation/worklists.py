@@ -18,7 +18,7 @@ def investigation_queue(
 ) -> DataFrame:
     """The cases without feedback whose payments have the highest priority, with their ``queue_rank``."""
     pending = cases.select("case_id", "txn_id").join(feedback.select("case_id").distinct(), "case_id", "left_anti")
-    assessed = assessed_cases(pending, disputed_feed(pending, card_txns))
+    assessed = assessed_cases(pending, disputed_feed(cases, card_txns, pending))
     first = assessed.orderBy(F.desc("priority"), "case_id").limit(length)
     return first.selectExpr("row_number() OVER (ORDER BY priority DESC, case_id) AS queue_rank", "*")
 
