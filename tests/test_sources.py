@@ -6,12 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, table
+from tests.support import assert_same_rows, at, frame, rows_read, table
 from tillguard import runtime
 from tillguard.investigation.feedback import merge_feedback, store_training_batches
 from tillguard.plans import card_scoring, evaluation, ingestion, investigation, monitoring
-from tillguard.sources.card_history import feed_entries, merge_card_history, request_entries
-from tillguard.sources.keyed_table import KeyedTable
+from tillguard.sources.card_history import feed_entries, merge_card_history, read_card_history, request_entries
+from tillguard.sources.key_ranges import KeyRanges
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table, usable_deliveries
@@ -137,39 +137,42 @@ def test_card_history_does_not_depend_on_how_merges_are_batched(spark, awkward_d
     requests = request_entries(read_table(spark, awkward_dir, "score_requests"))
     store = Store(spark, str(tmp_path))
     for entries in (requests.where("source_id % 2 = 0"), feed, requests, feed):
-        merged = merge_card_history(store, entries, depth=12)
+        merge_card_history(store, entries, depth=12)
     in_arrival_order = frame(feed.union(requests)).sort_values(["received_at", "source", "source_id"])
     wanted = in_arrival_order.groupby("card_id").tail(12).set_index(["source", "source_id"]).sort_index()
-    assert frame(merged, "source", "source_id").equals(wanted)
+    assert frame(read_card_history(store), "source", "source_id").equals(wanted)
+    assert store.latest("card_entries").isEmpty() and store.latest("card_evictions").isEmpty()
 
 
-def test_a_merge_for_one_card_needs_and_rewrites_only_its_bucket(spark, sample_dir, store):
-    feed = feed_entries(read_table(spark, sample_dir, "card_txns"))
-    entry = runtime.materialize(feed.orderBy("source_id").limit(1))
-    merge_card_history(store, feed.exceptAll(entry))
-    (own,) = KeyedTable.open(store, "card_history", "card_id", feed.schema).buckets_of(entry)
-    others = [path for path in Path(store.folder).rglob("part-*.parquet") if path.parent.name != f"bucket={own}"]
-    contents = {path: path.read_bytes() for path in others}
+def test_a_merge_for_a_hundred_cards_writes_only_their_new_rows(spark, sample_dir, store):
+    feed = runtime.materialize(feed_entries(read_table(spark, sample_dir, "card_txns")))
+    late = runtime.materialize(feed.dropDuplicates(["card_id"]).limit(100))
+    for entries in (feed.exceptAll(late), late):
+        merge_card_history(store, entries)
+    assert_same_rows(store.latest("card_entries"), late)
+    assert_same_rows(read_card_history(store), feed)
 
-    # The other buckets are made unreadable on purpose for the time of the merge.
-    for path in others:
-        path.write_bytes(b"not a table")
-    merge_card_history(store, entry)
-    for path, content in contents.items():
-        path.write_bytes(content)
-    assert len(others) >= 15 and len(list(Path(store.version_folder(1)).rglob("bucket=*"))) == 1
-    assert_same_rows(KeyedTable.open(store, "card_history", "card_id", feed.schema).read(), feed)
 
-
-def test_feedback_rewrites_only_its_cases_bucket_and_a_replay_none(spark, sample_dir, store):
+def test_feedback_revises_only_its_case_and_a_replay_none(spark, sample_dir, store):
     cases, feedback = (read_table(spark, sample_dir, name) for name in ("fraud_cases", "case_feedback"))
     entry = runtime.materialize(feedback.join(cases, "case_id", "left_semi").select(feedback.columns).limit(1))
     for entries in (entry.limit(0), entry, entry):
-        merged = merge_feedback(store, cases, entries, n_buckets=8)
-    assert [len(list(Path(store.version_folder(n)).rglob("bucket=*"))) for n in store.versions()] == [8, 1, 0]
+        merged = merge_feedback(store, cases, entries)
+    assert [store.read("case_revisions", [version]).count() for version in store.versions()] == [cases.count(), 1, 0]
     assert frame(merged).status.value_counts().to_dict() == {"pending": cases.count() - 1, "reviewed": 1}
 
 
+def test_a_lookup_by_key_ranges_reads_a_page_for_one_key_and_misses_none_of_many(spark, tmp_path):
+    ranges = KeyRanges(str(tmp_path / "table"), "id", width=20_000, page_rows=500)
+    rows = spark.range(-30_000, 70_000).union(spark.range(2**63 - 2, 2**63 - 1))
+    assert ranges.around(rows, rows.schema).isEmpty()
+    ranges.append(rows)
+    one = ranges.around(spark.range(45_678, 45_679), rows.schema)
+    assert frame(one).id.tolist() == [45_678] and len(one.inputFiles()) == 1 and rows_read(one) <= 500
+    many = rows.where("id % 97 = 0 OR id > 70000")
+    assert many.exceptAll(ranges.around(many, rows.schema)).isEmpty()
+
+
 def test_cases_do_not_depend_on_how_feedback_is_batched(spark, awkward_dir, store):
     cases, feedback = (read_table(spark, awkward_dir, name) for name in ("fraud_cases", "case_feedback"))
     merge_feedback(store, cases.where("length(case_id) = 8"), feedback.where(feedback.submitted_at > at(3000)))

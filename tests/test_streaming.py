@@ -1,28 +1,32 @@
 """Streams give the same answers however they are cut, stopped, crashed or fed with copies."""
 
 import statistics
+from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql.types import StructType
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, frame, run_sql, table
+from tests.support import assert_same_rows, at, frame, rows_read, run_sql, table
 from tillguard.config import MonitoringConfig
+from tillguard.models.isolation_forest import forest_tables
 from tillguard.monitoring.baseline import Baseline, overall_auprc
 from tillguard.operators.ordering import time_slices
-from tillguard.plans import monitoring_sql, replays_sql
+from tillguard.plans import monitoring_sql, replays, replays_sql
 from tillguard.plans.inputs import live_detector
-from tillguard.sources.keyed_table import KeyedTable
+from tillguard.sources.key_ranges import KeyRanges
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table
 from tillguard.streaming import card_memory
 from tillguard.streaming.counters import FeedbackTriggerStream, VolumeStream
 from tillguard.streaming.late_labels import SOURCES, LateLabelStream
 from tillguard.streaming.monitor import MonitorStream, latest_drift_flag
+from tillguard.streaming.releases import Release
 from tillguard.streaming.scoring import CardFeatureStream, ScoringStream, start_live_scoring
 
 PAYMENTS = st.tuples(
@@ -53,7 +57,7 @@ def test_recent_figures_equal_a_scan_of_the_memory(payments, depth, tests_per_st
         memory.append((epoch_s, amount, merchant))
 
 
-def test_card_memory_forgets_across_batches_snapshots_and_chunks(spark, awkward_dir, store, small_limits):
+def test_card_memory_forgets_across_batches_and_chunks(spark, awkward_dir, store, small_limits):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
     try:
         CardFeatureStream(store, depth=7).replay(read_table(spark, awkward_dir, "card_txns"), stops=3)
@@ -61,8 +65,22 @@ def test_card_memory_forgets_across_batches_snapshots_and_chunks(spark, awkward_
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     short_memory = replays_sql.CARD_FEATURES_ON_ARRIVAL.replace("- 10000", "- 7")
     assert_same_rows(store.log("card_features"), run_sql(short_memory, awkward_dir))
-    memory = KeyedTable.open(store, "card_memory", "card_id", StructType.fromDDL("card_id string"))
-    assert frame(memory.read()).groupby("card_id").size().max() == 7
+
+
+def test_a_busy_cards_old_batches_are_not_recalled(spark, store, monkeypatch):
+    n_recalled = []
+
+    def counted(payments, *arguments, describe=card_memory.arrival_features):
+        n_recalled.append(payments.count())
+        return describe(payments, *arguments)
+
+    monkeypatch.setattr(card_memory, "arrival_features", counted)
+    job, payment = CardFeatureStream(store, depth=7), {"merchant": "shop", "amount": 1.0, "epoch_s": 0}
+    for number, card_id in enumerate(["busy", "idle", "busy", "busy"]):
+        ids = range(10 * number, 10 * number + 10)
+        payments = [payment | {"txn_id": n, "card_id": card_id, "received_at": at(n)} for n in ids]
+        job.handle_batch(job.select(table(spark, "card_txns", payments)), number)
+    assert n_recalled == [10, 10, 20, 20] and set(frame(store.latest("card_features")).txn_count) == {7}
 
 
 class CrashingScorer(ScoringStream):
@@ -96,6 +114,38 @@ def test_scoring_survives_crashes_and_redeliveries(spark, awkward_dir, store, tm
     assert audit.where("coalesce(latency_ms > 0, false) != (error_reason IS NULL) OR drift_detected").isEmpty()
 
 
+def test_a_running_stream_takes_up_a_retrained_detector_and_keeps_its_memory(spark, awkward_dir, store, monkeypatch):
+    starts = Counter()
+
+    def counted_start(job, *arguments, start=ScoringStream.start, **options):
+        starts.update([type(job)])
+        return start(job, *arguments, **options)
+
+    monkeypatch.setattr(ScoringStream, "start", counted_start)
+    found = replays.stream_detector_update(spark, awkward_dir, store.folder)
+    wanted = run_sql(replays_sql.ANSWERS_AROUND_AN_UPDATE, awkward_dir)
+    unchanged = wanted.drop_columns(["score", "is_fraud"])
+    assert_same_rows(found.select(unchanged.column_names), unchanged)
+    early = wanted.filter(np.array(wanted["detector"]) == "live")
+    assert_same_rows(found.where("detector = 'live'").select(wanted.column_names), early)
+
+    retrained = live_detector(spark, f"{store.folder}/training")
+    late = Store(spark, f"{store.folder}/scoring").log("audit_log").where("detector = 'retrained'")
+    assert_same_rows(*(rows.select("request_id", "score", "is_fraud") for rows in (late, retrained.transform(late))))
+    assert set(frame(late).threshold) == {retrained.threshold} and starts == {ScoringStream: 1}
+
+
+def test_a_restart_uses_the_last_whole_release_and_never_a_partial_one(spark, awkward_dir, store, tmp_path):
+    releases, deployed = Store(spark, str(tmp_path / "releases")), live_detector(spark, awkward_dir)
+    Release(replace(deployed, threshold=0.25), "strict").publish(releases)
+    with pytest.raises(OSError), releases.commit() as draft:
+        draft.write("saved_detectors", forest_tables(spark, {"live": deployed})["saved_detectors"])
+        raise OSError("lost before the trees were written")
+    job = ScoringStream(store, deployed, releases=releases)
+    audit = job.replay(read_table(spark, awkward_dir, "score_requests"), stops=0).log("audit_log")
+    assert audit.select("detector", "detector_version", "threshold").distinct().collect() == [("strict", 0, 0.25)]
+
+
 def test_monitor_keeps_its_open_window_and_cooldown_over_restarts(spark, awkward_dir, store):
     baseline = Baseline.fit(read_table(spark, awkward_dir, "baseline_rows"))
     MonitorStream(store, baseline).replay(read_table(spark, awkward_dir, "prediction_log"), stops=5)
@@ -141,6 +191,49 @@ def test_labels_wait_for_their_predictions_and_revised_windows_raise_alerts(spar
     assert (gaps.dt.total_seconds() > 3600).all() and not store.log("retraining_signals").isEmpty()
 
 
+def test_one_late_label_reads_one_window_whatever_the_history(spark, store, monkeypatch):
+    job = LateLabelStream(store, 0.9)
+    columns = ("'prediction ' || id AS event_id", "timestamp_seconds(id) AS arrived_at", "id AS log_id")
+    figures = ("int(id % 10 = 0) AS label", "double(id % 10 = 0) AS score", "bigint(NULL) AS label_id")
+    for number in range(2):
+        job.handle_batch(spark.range(70_000 * number, 70_000 * (number + 1)).selectExpr(*columns, *figures), number)
+    n_read = Counter()
+
+    def counted(ranges, *arguments, around=KeyRanges.around):
+        found = around(ranges, *arguments)
+        n_read[Path(ranges.path).name] += rows_read(found)
+        return found
+
+    # Whatever the first batch committed is made unreadable on purpose.
+    for path in Path(store.version_folder(0)).rglob("part-*.parquet"):
+        path.write_bytes(b"not a table")
+    monkeypatch.setattr(KeyRanges, "around", counted)
+    label = spark.range(12_345, 12_346).selectExpr("'label 1' AS event_id", *columns[1:], "1 AS label", "double(NULL) AS score")
+    job.handle_batch(label.selectExpr("*", "1L AS label_id"), 2)
+
+    assert n_read["window_rows"] == 1_000 and n_read.total() < 10_000
+    rating = store.latest("window_ratings").select("window_no", "n_frauds", "n_corrected")
+    assert rating.collect() == [(12, 101, 1)]
+    assert job.current_labels().selectExpr("count(*)", "sum(label)").first() == (140_000, 14_001)
+    assert spark.read.parquet(job.window_rows.path).where("batch_id = 2").count() == 1
+
+
+def test_a_batch_of_labels_that_is_repeated_after_a_crash_counts_once(spark, awkward_dir, store, monkeypatch):
+    log, labels = (read_table(spark, awkward_dir, source) for source in SOURCES)
+    job = LateLabelStream(store, overall_auprc(read_table(spark, awkward_dir, "baseline_rows")))
+
+    def crashing(arrivals, batch, process=job.process):
+        process(arrivals, batch)
+        raise OSError("lost before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(job, "process", crashing)
+        job.replay_both(log, labels.where("label_id % 2 = 0"), stops=0)
+    job.replay_both(log.limit(0), labels, stops=0)
+    wanted = run_sql(replays_sql.REVISED_RATINGS, awkward_dir)
+    assert_same_rows(job.current_ratings().select(wanted.column_names), wanted)
+
+
 def test_counters_ignore_a_full_redelivery(spark, awkward_dir, tmp_path):
     volumes = VolumeStream(Store(spark, str(tmp_path / "volumes")))
     triggers = FeedbackTriggerStream(Store(spark, str(tmp_path / "triggers")))
@@ -151,12 +244,12 @@ def test_counters_ignore_a_full_redelivery(spark, awkward_dir, tmp_path):
     assert_same_rows(triggers.store.log("update_signals"), run_sql(replays_sql.UPDATE_SIGNALS, awkward_dir))
 
 
-def test_a_late_payment_rewrites_only_the_counts_near_it(spark, store):
+def test_a_late_payment_writes_only_what_it_adds_to_its_own_counts(spark, store):
     job = VolumeStream(store)
     hourly = [{"txn_id": hour, "received_at": at(hour), "epoch_s": 3600 * hour} for hour in range(100)]
     late = [{"txn_id": 100, "received_at": at(100), "epoch_s": 3601}]
     for number, payments in enumerate((hourly, late)):
         job.handle_batch(job.select(table(spark, "card_txns", payments)), number)
-    assert store.latest("volumes_buckets").select("bucket").distinct().count() == 1
+    assert store.latest("added_volumes").count() == 2
     counts = frame(job.volumes(), "window_s", "bucket_start_s").n_txns
     assert len(counts) == 200 and counts[counts != 1].to_dict() == {(1800, 3600): 2, (3600, 3600): 2}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.plans.inputs import output_store
 from tillguard.runtime import spread
-from tillguard.sources.card_history import feed_entries, merge_card_history, request_entries
+from tillguard.sources.card_history import feed_entries, merge_card_history, read_card_history, request_entries
 from tillguard.sources.requests import REQUEST_COLUMNS, load_requests
 from tillguard.sources.tables import read_table
 from tillguard.sources.training_csv import load_training_lines
@@ -27,4 +27,5 @@ def card_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     """Build the card history from the feed and merge valid requests in, keeping each card's last 10,000."""
     store = output_store(spark, output_dir, "card-history")
     merge_card_history(store, feed_entries(read_table(spark, data_dir, "card_txns")))
-    return merge_card_history(store, request_entries(spread(read_table(spark, data_dir, "score_requests"))))
+    merge_card_history(store, request_entries(spread(read_table(spark, data_dir, "score_requests"))))
+    return read_card_history(store)

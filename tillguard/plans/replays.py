@@ -6,18 +6,22 @@ A replay rebuilds a stream's answers and state, for example before it goes live
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.features.cards import LIVE_INPUT_MAP, card_features
+from tillguard.features.cards import CARD_FEATURES, LIVE_INPUT_MAP, card_features
 from tillguard.functions.clock import utc_date
 from tillguard.functions.numeric import double
+from tillguard.models.isolation_forest import IsolationForest
 from tillguard.monitoring.baseline import Baseline, overall_auprc
+from tillguard.operators.ordering import halves
+from tillguard.plans.card_scoring import train_card_detector
 from tillguard.plans.inputs import live_detector, output_store
-from tillguard.runtime import concurrently, materialize, output_folder
+from tillguard.runtime import concurrently, materialize, output_folder, spread
 from tillguard.sources.store import Store
 from tillguard.sources.tables import read_table
 from tillguard.streaming.counters import FeedbackTriggerStream, VolumeStream
 from tillguard.streaming.job import StreamJob
 from tillguard.streaming.late_labels import SOURCES, LateLabelStream
 from tillguard.streaming.monitor import ROUNDED_FEATURES, LiveScoringMonitor, MonitorStream
+from tillguard.streaming.releases import Release
 from tillguard.streaming.scoring import CardFeatureStream, ScoringStream
 
 
@@ -45,6 +49,43 @@ def stream_audit_restart(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def stream_detector_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, detector_dir: str | None = None
+) -> DataFrame:
+    """Put a retrained detector into service halfway through the requests, while live scoring keeps running.
+
+    The detector is the one saved in ``detector_dir``, or else one that is trained on the feed meanwhile. One that
+    had fewer than two payments to learn from is not published.
+    """
+    folder = output_folder(spark, output_dir, "detector-update")
+    landing, releases, scoring = (Store(spark, f"{folder}/{part}") for part in ("landing", "releases", "scoring"))
+    job = ScoringStream(scoring, live_detector(spark, data_dir), releases=releases)
+    earlier, later = halves(read_table(spark, data_dir, job.table), job.arrival_column, job.id_column)
+
+    def retrain() -> IsolationForest:
+        trained = Store(spark, detector_dir or f"{folder}/training")
+        if not detector_dir and not trained.holds("saved_detectors"):
+            train_card_detector(spark, data_dir, trained.folder)
+        return live_detector(spark, trained.folder)
+
+    def deliver(requests: DataFrame) -> None:
+        landing.write(requests=spread(requests))
+        # The first wait may be ended by a look at the folder that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+
+    query = job.start(job.read_files(landing.log_pattern("requests")), every="200 milliseconds")
+    try:
+        retrained, _ = concurrently(spark, retrain, lambda: deliver(earlier))
+        if retrained.sample_size >= 2:
+            Release(retrained, "retrained").publish(releases)
+        deliver(later)
+    finally:
+        query.stop()
+    verdict = ("score", "threshold", "is_fraud", "error_reason")
+    return scoring.log("audit_log").select("request_id", "detector", *CARD_FEATURES, *verdict)
+
+
 def stream_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each card's last 24 hours as its payments arrive, from its last 10,000 arrivals."""
     job = CardFeatureStream(output_store(spark, output_dir, "card-feature-stream"))

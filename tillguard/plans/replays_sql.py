@@ -38,6 +38,15 @@ answers AS (
 # The answers without their measured latency.
 REQUEST_ANSWERS = f"WITH {_ANSWERS} SELECT * EXCLUDE (received_at) FROM answers"
 
+# The answers as they would be without a new detector, and which detector is due to give each.
+ANSWERS_AROUND_AN_UPDATE = f"""
+WITH {_ANSWERS}
+SELECT request_id,
+       IF(2 * row_number() OVER (ORDER BY received_at, request_id) <= count(*) OVER (), 'live', 'retrained') AS detector,
+       txn_count, amount_mean, amount_std, since_last_s, merchant_count, score, is_fraud, error_reason
+FROM answers LEFT JOIN recalled USING (request_id)
+"""
+
 DAILY_AUDIT = f"""
 WITH {_ANSWERS}
 SELECT {utc_date("received_at")} AS received_date, count(*) AS n_entries, count(*) AS n_requests,

@@ -1,11 +1,17 @@
-"""The stored history of every card: its last entries in order of arrival."""
+"""The stored history of every card: its last entries in order of arrival.
+
+A merge only appends: its new entries to ``card_entries``, and for each card that overflows one row to
+``card_evictions``, which says up to which arrival that card's entries are gone.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillguard.operators.bloom import BloomFilter
+from tillguard.operators.folds import Total
 from tillguard.operators.joins import attach
-from tillguard.operators.ordering import keep_last
+from tillguard.operators.ordering import Blocks
 from tillguard.runtime import materialize
-from tillguard.sources.keyed_table import N_BUCKETS, KeyedTable
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import usable_payments
@@ -15,6 +21,7 @@ ENTRY_COLUMNS = ("card_id", "epoch_s", "amount", "merchant", "received_at")
 
 # At the same instant, the feed comes before requests.
 ARRIVAL_ORDER = ("unix_micros(received_at)", "int(source != 'feed')", "source_id")
+ARRIVAL = "struct({} AS micros, {} AS source_no, {} AS source_id)".format(*ARRIVAL_ORDER)
 
 
 def feed_entries(card_txns: DataFrame) -> DataFrame:
@@ -27,22 +34,33 @@ def request_entries(requests: DataFrame) -> DataFrame:
     return valid.selectExpr("'request' AS source", "request_id AS source_id", *ENTRY_COLUMNS).distinct()
 
 
-def merge_card_history(
-    store: Store, entries: DataFrame, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS
-) -> DataFrame:
-    """Merge entries into the store's ``card_history``, evict each card's oldest, and return the result.
+def merge_card_history(store: Store, entries: DataFrame, depth: int = HISTORY_DEPTH) -> None:
+    """Merge entries into the store's history and evict each card's oldest.
 
-    What is kept depends only on the set of entries ever merged, so batches may repeat or come in
-    any order. Idle cards stay. Only the entries' cards are ranked, and only their buckets are rewritten.
+    What is kept depends only on the set of entries ever merged, so batches may repeat or come in any order.
+    Idle cards stay. Only the entries' own cards are ranked, and only what changes is written.
     """
     entries = materialize(entries)
-    history = KeyedTable.open(store, "card_history", "card_id", entries.schema, n_buckets)
-    candidates, idle = entries, entries.limit(0)
-    if any(home is not None for home in history.homes):
-        cards = entries.selectExpr("card_id", "true AS is_active").distinct()
-        stored = attach(history.read(history.buckets_of(entries)), cards, ["card_id"], "source_id")
-        active, idle = (stored.where(f"is_active IS {state}").drop("is_active") for state in ("TRUE", "NULL"))
-        candidates = active.unionByName(materialize(entries.join(active, ["source", "source_id"], "left_anti")))
-    with store.commit() as draft:
-        merged = history.write(draft, keep_last(candidates, ["card_id"], ARRIVAL_ORDER, depth).unionByName(idle))
-    return merged.read()
+    known, new = entries.limit(0), entries
+    if store.holds("card_entries"):
+        is_active = BloomFilter.of(entries, "card_id", entries.count()).might_contain("card_id")
+        known = materialize(read_card_history(store).where(is_active))
+        new = materialize(_not_evicted(entries, store).join(known, ["source", "source_id"], "left_anti"))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    ranked = Blocks.plan(both, ["card_id"], ARRIVAL_ORDER).scan(both, after={"n_later": Total("1")})
+    changes = materialize(ranked.where(f"IF(is_new, n_later <= {depth}, n_later = {depth})"))
+    store.write(
+        card_entries=changes.where(f"n_later < {depth}").select(entries.columns),
+        card_evictions=changes.where(f"n_later = {depth}").selectExpr("card_id", f"{ARRIVAL} AS evicted_through"),
+    )
+
+
+def read_card_history(store: Store) -> DataFrame:
+    """Every card's current entries."""
+    return _not_evicted(store.log("card_entries"), store)
+
+
+def _not_evicted(entries: DataFrame, store: Store) -> DataFrame:
+    evictions = store.log("card_evictions").groupBy("card_id").agg(F.max("evicted_through").alias("evicted_through"))
+    marked = attach(entries, evictions, ["card_id"], "source_id")
+    return marked.where(f"({ARRIVAL} <= evicted_through) IS NOT TRUE").drop("evicted_through")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillguard.runtime import concurrently, hadoop_path
 
 NOTES_FILE = "_notes.json"
+VERSIONS = "v" + "[0-9]" * 8
 
 
 class Draft:
@@ -38,13 +39,6 @@ class Draft:
         self.schemas[name] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_parts(self, name: str, df: DataFrame, column: str) -> set[str]:
-        """Write a table with a folder for each value of a column, and return the values that occur."""
-        path = f"{self.folder}/{name}.parquet"
-        df.write.partitionBy(column).parquet(path)
-        files, pattern = hadoop_path(self.spark, f"{path}/{column}=*")
-        return {status.getPath().getName().removeprefix(f"{column}=") for status in files.globStatus(pattern)}
-
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.write, name, df) for name, df in tables.items()))
 
@@ -59,11 +53,14 @@ class Store:
 
     def versions(self, table: str | None = None) -> list[int]:
         """The committed versions in ascending order; with ``table``, those that hold it."""
-        suffix = f"/{table}.parquet" if table else ""
-        files, pattern = hadoop_path(self.spark, f"{self.folder}/v[0-9]*{suffix}")
-        paths = [status.getPath().toString() for status in files.globStatus(pattern) or []]
-        matches = (re.search(rf"/v(\d+){re.escape(suffix)}$", path) for path in paths)
-        return sorted(int(match[1]) for match in matches if match)
+        return sorted(map(_version_of, self._entries(table)))
+
+    def last_version(self, table: str | None = None) -> int | None:
+        entries = self._entries(table)
+        return _version_of(entries[len(entries) - 1]) if len(entries) else None
+
+    def holds(self, table: str) -> bool:
+        return self.last_version(table) is not None
 
     def has_version(self, version: int) -> bool:
         files, located = hadoop_path(self.spark, self.version_folder(version))
@@ -97,26 +94,41 @@ class Store:
 
     def latest(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table as it was last written, or ``default`` if it never was."""
-        return self.read(table, self.versions(table)[-1:], default)
+        version = self.last_version(table)
+        return self.read(table, [] if version is None else [version], default)
 
     def log(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table's rows from all versions, or ``default`` if there are none."""
-        return self.read(table, self.versions(table), default)
+        return self._scan(table, self.log_pattern(table)) if self.holds(table) else self.read(table, [], default)
 
     def log_pattern(self, table: str) -> str:
-        """The path under which another job can follow a table as a file stream."""
-        return f"{self.folder}/v[0-9]*/{table}.parquet"
+        """The path under which any Parquet reader or file stream finds a table's rows from all versions."""
+        return f"{self.folder}/{VERSIONS}/{table}.parquet"
 
     def read(self, table: str, versions: Sequence[int], default: DataFrame | None = None) -> DataFrame:
         """The table's rows from the given versions, or ``default`` if none are given."""
-        if not versions:
-            if default is None:
-                raise FileNotFoundError(f"{self.folder} holds no table {table}")
-            return default
-        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        return reader.parquet(*(f"{self.version_folder(version)}/{table}.parquet" for version in versions))
+        if versions:
+            return self._scan(table, *(f"{self.version_folder(version)}/{table}.parquet" for version in versions))
+        if default is None:
+            raise FileNotFoundError(f"{self.folder} holds no table {table}")
+        return default
 
     def notes(self, version: int) -> dict[str, object]:
         files, located = hadoop_path(self.spark, f"{self.version_folder(version)}/{NOTES_FILE}")
+        if not files.exists(located):
+            return {}
         with closing(files.open(located)) as stream:
             return json.loads(stream.readAllBytes())
+
+    def _scan(self, table: str, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
+        return reader.parquet(*paths)
+
+    def _entries(self, table: str | None) -> Sequence:
+        """The file system's entries for the versions, in order of their names."""
+        files, pattern = hadoop_path(self.spark, self.log_pattern(table) if table else f"{self.folder}/{VERSIONS}")
+        return files.globStatus(pattern) or []
+
+
+def _version_of(entry) -> int:
+    return int(re.findall(r"/v(\d{8})(?=/|$)", entry.getPath().toString())[-1])

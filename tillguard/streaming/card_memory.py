@@ -12,51 +12,46 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillguard.features.cards import RECENT_S
 from tillguard.functions.clock import hour_of_day, seconds_between
+from tillguard.operators.bloom import BloomFilter
 from tillguard.operators.folds import Total
 from tillguard.operators.joins import attach
-from tillguard.operators.ordering import Blocks, keep_last
+from tillguard.operators.ordering import Blocks
 from tillguard.runtime import materialize
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
-from tillguard.sources.keyed_table import N_BUCKETS, KeyedTable
 from tillguard.streaming.job import Batch
 
-# After this many batches their arrivals are merged into the memory's buckets. Until then they are read beside it.
-BATCHES_PER_SNAPSHOT = 16
-
 # Boxes are halved until no more than this many pairs of row and entry are left to test.
 TESTS_PER_STEP = 40_000
 
 FIGURES = "txn_count bigint, amount_mean double, amount_std double, merchant_count bigint, previous_s bigint"
 
 
-def recall(
-    payments: DataFrame, batch: Batch, id_column: str, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS
-) -> DataFrame:
-    """Add the live detector's inputs to a batch's payments, from the memory in the stream's store.
+def recall(payments: DataFrame, batch: Batch, id_column: str, depth: int = HISTORY_DEPTH) -> DataFrame:
+    """Add the live detector's inputs to a batch's payments. The memory is the stream's own log of ``arrivals``.
 
-    Of that memory a batch reads only the buckets of its own cards, and reads them once.
+    A Bloom filter drops the other cards at the scan. Of a busy card, only the batches within its depth are shuffled.
     """
     columns = [id_column, *ENTRY_COLUMNS, "batch_id"]
-    order = ["batch_id", "unix_micros(received_at)", id_column]
-    new, snapshot = payments.select(columns), batch.draft.notes.get("memory_snapshot", -1)
-    since = batch.store.read("arrivals", range(snapshot + 1, batch.number), new.limit(0))
-    recent = since.where("card_id IS NOT NULL").select(columns)
-    memory = KeyedTable.open(batch.store, "card_memory", "card_id", new.schema, n_buckets, batch.draft.notes)
-
-    def remembered_around(rows: DataFrame) -> DataFrame:
-        return recent.union(memory.read(memory.buckets_of(rows))) if snapshot >= 0 else recent
-
-    if batch.number - snapshot >= BATCHES_PER_SNAPSHOT:
-        memory.write(batch.draft, keep_last(remembered_around(recent.union(new)).union(new), ["card_id"], order, depth))
-        batch.draft.notes["memory_snapshot"] = batch.number
-    remembered = remembered_around(new)
+    rows, order = payments.select(columns), ["batch_id", "unix_micros(received_at)", id_column]
     if batch.number:
-        cards = new.select("card_id").distinct()
-        remembered = materialize(attach(remembered, cards, ["card_id"], id_column, "left_semi"))
-    return arrival_features(new.unionByName(remembered), order, f"batch_id = {batch.number}", depth)
+        is_active = BloomFilter.of(rows, "card_id", rows.count()).might_contain("card_id")
+        remembered = batch.store.log("arrivals").where("card_id IS NOT NULL").where(is_active).select(columns)
+        if batch.number > 1:
+            remembered = _within_depth(remembered, id_column, depth)
+        rows = rows.union(materialize(remembered))
+    return arrival_features(rows, order, f"batch_id = {batch.number}", depth)
+
+
+def _within_depth(remembered: DataFrame, id_column: str, depth: int) -> DataFrame:
+    """Drop each card's rows from the batches that its later batches alone have pushed out of its memory."""
+    since = "sum(count) OVER (PARTITION BY card_id ORDER BY batch_id DESC) AS n_since"
+    filling = remembered.groupBy("card_id", "batch_id").count().selectExpr("*", since).where(f"n_since >= {depth}")
+    horizons = filling.groupBy("card_id").agg(F.max("batch_id").alias("horizon"))
+    return attach(remembered, horizons, ["card_id"], id_column).where("batch_id >= coalesce(horizon, 0)").drop("horizon")
 
 
 def arrival_features(

@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillguard.features.timing import BUCKET_WIDTHS_S
 from tillguard.functions.clock import seconds_between
 from tillguard.investigation.feedback import FEEDBACK_BATCH
-from tillguard.sources.keyed_table import KeyedTable
 from tillguard.sources.store import Store
 from tillguard.streaming.job import Batch, StreamJob
 
-VOLUME = "window_s int, bucket_start_s bigint, n_txns bigint"
-
 
 class VolumeStream(StreamJob):
     """Keeps ``volumes`` up to date. A bucket never closes, so a payment counts however late it is."""
@@ -25,19 +21,13 @@ class VolumeStream(StreamJob):
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         widths = f"explode(array({', '.join(map(str, BUCKET_WIDTHS_S))})) AS window_s"
         bucket_start = seconds_between("pmod(epoch_s, window_s)", "epoch_s")
-        new = arrivals.selectExpr("epoch_s", widths).selectExpr(
-            "window_s", f"{bucket_start} AS bucket_start_s", "1L AS n_txns"
-        )
-        stored = self._stored(batch.draft.notes)
-        counts = new.union(stored.read(stored.buckets_of(new))).groupBy("window_s", "bucket_start_s")
-        stored.write(batch.draft, counts.agg(F.expr("sum(n_txns) AS n_txns")))
+        buckets = arrivals.selectExpr("epoch_s", widths).groupBy("window_s", F.expr(f"{bucket_start} AS bucket_start_s"))
+        batch.draft.write("added_volumes", buckets.agg(F.expr("count(*) AS n_txns")))
 
     def volumes(self) -> DataFrame:
-        """The current counts. A batch reads and rewrites only the parts of this table that it adds to."""
-        return self._stored().read()
-
-    def _stored(self, notes: dict | None = None) -> KeyedTable:
-        return KeyedTable.open(self.store, "volumes", "bucket_start_s", StructType.fromDDL(VOLUME), notes=notes)
+        """The current counts. A batch appends what it adds to each, and reads none of them."""
+        buckets = self.store.log("added_volumes").groupBy("window_s", "bucket_start_s")
+        return buckets.agg(F.expr("sum(n_txns) AS n_txns"))
 
 
 class FeedbackTriggerStream(StreamJob):

@@ -3,11 +3,14 @@
 Every micro-batch commits its answers and its state together, as one version of a store. If the job
 dies before that commit, the batch runs again from the old state; if it dies after, the batch is
 skipped. State is kept in tables rather than per key, so the work of a hot key can be split.
+
+State that is looked up by key is appended to partitioned tables beside the versions. Its rows carry their batch, so
+those of a batch that never committed are not read, and the copies that its next attempt adds do no harm.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import partial
 from time import time_ns
 from typing import ClassVar
 
@@ -15,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillguard.functions.clock import DAY_S, MICROS
 from tillguard.operators.ordering import count_windows, time_slices
-from tillguard.runtime import materialize, scratch_scope, spread
+from tillguard.runtime import concurrently, materialize, scratch_scope, spread
+from tillguard.sources.key_ranges import KeyRanges
 from tillguard.sources.store import Draft, Store
 from tillguard.sources.tables import SCHEMAS
 
@@ -36,6 +41,16 @@ class Batch:
         """A state table as the batch before left it."""
         return self.store.read(table, [self.number - 1]) if self.number else at_first
 
+    def remember(self, table: KeyRanges, rows: DataFrame) -> None:
+        table.append(rows.withColumn("batch_id", F.lit(self.number)))
+
+    def look_up(self, table: KeyRanges, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """What earlier batches remembered under or near some keys, in the columns of ``like``, perhaps with copies."""
+        if not self.number:
+            return like.limit(0)
+        found = table.around(keys, like.withColumn("batch_id", F.lit(self.number)).schema)
+        return found.where(f"batch_id < {self.number}").select(like.columns)
+
 
 class StreamJob(ABC):
     """A job on the deliveries of one input ``table``. Copies of a row share its id and arrival time."""
@@ -48,6 +63,7 @@ class StreamJob(ABC):
         self.store = store
         self.spark = store.spark
         self._landing = f"{store.folder}/landing"
+        self._seen = KeyRanges(f"{store.folder}/seen_ids", "arrival_micros", DAY_S * MICROS)
 
     @abstractmethod
     def select(self, deliveries: DataFrame) -> DataFrame:
@@ -93,7 +109,8 @@ class StreamJob(ABC):
                 arrivals = draft.write("arrivals", self._unseen(delivered, batch))
             finally:
                 delivered.unpersist()
-            self.process(arrivals, batch)
+            steps = (partial(self.process, arrivals, batch), partial(batch.remember, self._seen, self._stamps(arrivals)))
+            concurrently(self.spark, *steps)
 
     def continue_windows(self, arrivals: DataFrame, batch: Batch, size: int, id_column: str = "") -> DataFrame:
         """``count_windows`` of the waiting rows and the new ones, numbered on from the earlier batches."""
@@ -108,18 +125,19 @@ class StreamJob(ABC):
     def _unseen(self, delivered: DataFrame, batch: Batch) -> DataFrame:
         """Drop copies, however late they come.
 
-        Only the batches that reach into this one's span of arrival times can hold a match, and
-        mostly there are none. So no watermark has to discard rows, and no state has to hold every id.
+        Only a row that is no newer than all before it can be one, and mostly there are none. Such a row is sought
+        among the ids of its own day of arrival, so no watermark has to discard rows.
         """
         rows = delivered.dropDuplicates([self.id_column]).withColumn("batch_id", F.lit(batch.number))
-        micros = f"unix_micros({self.arrival_column})"
-        first, last = delivered.selectExpr(f"min({micros})", f"max({micros})").first()
+        stamps, latest = self._stamps(delivered), batch.draft.notes["latest_arrival"]
+        first, last = stamps.selectExpr("min(arrival_micros)", "max(arrival_micros)").first()
         if first is None:
             return rows
-        batch.draft.notes["latest_arrival"] = max(last, batch.draft.notes["latest_arrival"])
-        newest_first = reversed(range(batch.number))
-        overlapping = list(takewhile(lambda number: self.store.notes(number)["latest_arrival"] >= first, newest_first))
-        if not overlapping:
+        batch.draft.notes["latest_arrival"] = max(last, latest)
+        if first > latest:
             return rows
-        span = f"{self.arrival_column} BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
-        return rows.join(self.store.read("arrivals", overlapping).where(span), self.id_column, "left_anti")
+        seen = batch.look_up(self._seen, stamps.where(f"arrival_micros <= {latest}L"), stamps)
+        return rows.join(seen, self.id_column, "left_anti")
+
+    def _stamps(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(self.id_column, f"unix_micros({self.arrival_column}) AS arrival_micros")

@@ -1,7 +1,11 @@
 """Rating the monitor's windows again as outcomes become known, days or weeks after the predictions.
 
-Predictions and labels are read as one stream of events. Both are kept in tables, so it does not matter
-which of the two comes first, and no watermark has to give up on a label.
+Predictions and labels are read as one stream of events. It does not matter which of the two comes first, and no
+watermark has to give up on a label. Three partitioned tables keep a batch's work apart from the stream's history:
+
+- ``window_index`` leads from a prediction's id to its closed window.
+- ``window_rows`` holds the closed windows, and one more row for each prediction whose label was revised since.
+- ``waiting_labels`` holds the labels that found no closed window when they came.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +17,8 @@ from tillguard.functions.numeric import double
 from tillguard.monitoring.performance import performance_drop
 from tillguard.operators.cooldown import apply_cooldown
 from tillguard.operators.ordering import time_slices
-from tillguard.runtime import lookup_table, materialize
+from tillguard.runtime import concurrently, materialize
+from tillguard.sources.key_ranges import KeyRanges
 from tillguard.sources.store import Store
 from tillguard.sources.tables import SCHEMAS, scored_predictions
 from tillguard.streaming.job import Batch, StreamJob
@@ -21,9 +26,15 @@ from tillguard.streaming.job import Batch, StreamJob
 SOURCES = ("prediction_log", "late_labels")
 IS_VALID_LABEL = "log_id IS NOT NULL AND label IN (0, 1)"
 
+IDS_PER_PART = 65_536
+WINDOWS_PER_PART = 64
+
+# What never changes about a prediction in a closed window. Beside it stands ``late``, its latest entry.
+PREDICTION = ("window_no", "log_id", "arrived_at", "score", "label")
+
 
 class LateLabelStream(StreamJob):
-    """Appends revisions to ``prediction_labels`` and ``window_ratings``, of which the last ``batch_id`` is current.
+    """Appends a revision to ``window_ratings`` whenever a window closes or one of its labels is superseded.
 
     A prediction's label is that of its latest valid entry, or else the logged one. Invalid entries go to
     ``rejected_labels``. Degraded revisions raise ``alerts`` under the cooldown, and large drops ``retraining_signals``.
@@ -35,6 +46,9 @@ class LateLabelStream(StreamJob):
         super().__init__(store)
         self.baseline_auprc = baseline_auprc
         self.config = config
+        self.window_index = KeyRanges(f"{store.folder}/window_index", "log_id", IDS_PER_PART)
+        self.window_rows = KeyRanges(f"{store.folder}/window_rows", "window_no", WINDOWS_PER_PART, config.window_size)
+        self.waiting_labels = KeyRanges(f"{store.folder}/waiting_labels", "log_id", IDS_PER_PART)
 
     def read_files(self, folder: str, labels_folder: str | None = None) -> DataFrame:
         """The events of a log and a folder of labels, or of one folder that has a subfolder for each of the two."""
@@ -61,38 +75,59 @@ class LateLabelStream(StreamJob):
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         draft, entries = batch.draft, arrivals.where("label_id IS NOT NULL")
-        draft.write("rejected_labels", entries.where(f"({IS_VALID_LABEL}) IS NOT TRUE").drop("event_id", "score"))
         valid = entries.where(IS_VALID_LABEL).selectExpr("log_id", "struct(arrived_at, label_id, label) AS late")
-        new_labels = draft.write("late_entries", _latest(valid))
-
+        labels = materialize(_latest(valid, "log_id"))
         predictions = arrivals.where("label_id IS NULL").select("log_id", "arrived_at", "score", "label")
         recent = self.continue_windows(predictions, batch, self.config.window_size, "log_id")
-        earlier = self._before(batch, "closed_windows", draft.write("closed_windows", recent.where("NOT is_open")))
-        touched = earlier.join(lookup_table(new_labels.select("log_id")), "log_id").select("window_no").distinct()
-        rows = materialize(recent.unionByName(earlier.join(lookup_table(touched), "window_no")))
-
-        known = new_labels.union(self._before(batch, "late_entries", new_labels))
-        labelled = rows.join(_latest(known.join(lookup_table(rows.select("log_id")), "log_id")), "log_id", "left")
-        current = labelled.selectExpr(
-            "log_id",
-            "window_no",
-            "is_open",
-            "score",
-            "coalesce(late.label, label) AS label",
-            "late IS NOT NULL AS is_late",
-            "(label IN (0, 1) AND late.label != label) IS TRUE AS is_corrected",
-            "greatest(arrived_at, late.arrived_at) AS known_at",
-            f"{batch.number} AS batch_id",
+
+        def label_recent() -> DataFrame:
+            known = labels.union(batch.look_up(self.waiting_labels, recent, labels))
+            return materialize(recent.join(_latest(known, "log_id"), "log_id", "left"))
+
+        placed = recent.select("log_id", "window_no")
+        labelled, addressed = concurrently(
+            self.spark,
+            label_recent,
+            lambda: materialize(labels.join(batch.look_up(self.window_index, labels, placed), "log_id", "left")),
+        )
+        closing = labelled.where("NOT is_open").select(*PREDICTION, "late")
+        revised = self._revised_windows(addressed.where("window_no IS NOT NULL").distinct(), closing, batch)
+
+        def rate() -> None:
+            rows = _current(closing.union(revised.select(closing.columns))).withColumn("batch_id", F.lit(batch.number))
+            self._raise_alerts(draft.write("window_ratings", self._rated(rows)), batch)
+
+        rejected = entries.where(f"({IS_VALID_LABEL}) IS NOT TRUE").drop("event_id", "score")
+        still_open = labelled.where("is_open").select(closing.columns)
+        concurrently(
+            self.spark,
+            rate,
+            lambda: batch.remember(self.window_index, closing.select(placed.columns)),
+            lambda: batch.remember(self.window_rows, closing.union(revised.where("is_revised").select(closing.columns))),
+            lambda: batch.remember(self.waiting_labels, addressed.where("window_no IS NULL").select(labels.columns)),
+            lambda: draft.write_all({"rejected_labels": rejected, "open_labels": still_open}),
         )
-        ratings = self._rated(draft.write("prediction_labels", current))
-        self._raise_alerts(draft.write("window_ratings", ratings), batch)
+
+    def current_labels(self) -> DataFrame:
+        """Every prediction with its current ``label``."""
+        last_batch = self.store.last_version()
+        rows = self.store.read("open_labels", [last_batch])
+        stored = self.spark.read.schema(f"{rows.schema.toDDL()}, batch_id int").parquet(self.window_rows.path)
+        return _current(_latest(stored.where(f"batch_id <= {last_batch}"), *PREDICTION).unionByName(rows))
 
     def current_ratings(self) -> DataFrame:
         revisions = self.store.log("window_ratings").groupBy("window_no")
         return revisions.agg(F.expr("max_by(struct(*), batch_id) AS rating")).select("rating.*")
 
-    def _before(self, batch: Batch, table: str, like: DataFrame) -> DataFrame:
-        return self.store.read(table, range(batch.number), like.limit(0))
+    def _revised_windows(self, labels: DataFrame, like: DataFrame, batch: Batch) -> DataFrame:
+        """All rows of the closed windows in which one of the labels supersedes what is stored."""
+        nearby = batch.look_up(self.window_rows, labels, like)
+        stored = _latest(nearby.join(labels, "window_no", "left_semi"), *PREDICTION)
+        offered = stored.join(labels.selectExpr("log_id", "late AS offer"), "log_id", "left")
+        newest = "greatest(late, offer)"
+        rows = offered.selectExpr(*PREDICTION, f"{newest} AS late", f"{newest} IS DISTINCT FROM late AS is_revised")
+        marked = rows.selectExpr("*", "any(is_revised) OVER (PARTITION BY window_no) AS is_due")
+        return materialize(marked.where("is_due"))
 
     def _rated(self, rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("window_no", "batch_id").agg(
@@ -100,7 +135,8 @@ class LateLabelStream(StreamJob):
             F.expr("count_if(is_corrected) AS n_corrected"),
             F.expr("max(known_at) AS rated_at"),
         )
-        rated = performance_drop(rows, self.baseline_auprc, self.config).join(counts, "window_no")
+        closed = rows.withColumn("is_open", F.lit(False))
+        rated = performance_drop(closed, self.baseline_auprc, self.config).join(counts, "window_no")
         return rated.selectExpr("*", f"(auprc_drop > {double(self.config.retraining_drop)}) IS TRUE AS retrain_due")
 
     def _raise_alerts(self, ratings: DataFrame, batch: Batch) -> None:
@@ -113,5 +149,17 @@ class LateLabelStream(StreamJob):
             draft.notes["last_alert_micros"] = last_alert
 
 
-def _latest(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("log_id").agg(F.expr("max(late) AS late"))
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("max(late) AS late"))
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "log_id",
+        "window_no",
+        "score",
+        "coalesce(late.label, label) AS label",
+        "late IS NOT NULL AS is_late",
+        "(label IN (0, 1) AND late.label != label) IS TRUE AS is_corrected",
+        "greatest(arrived_at, late.arrived_at) AS known_at",
+    )

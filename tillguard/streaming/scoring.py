@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillguard.features.cards import CARD_FEATURES, LIVE_INPUT_MAP, LIVE_INPUTS
 from tillguard.models.isolation_forest import IsolationForest
 from tillguard.sources.card_history import ENTRY_COLUMNS, HISTORY_DEPTH
-from tillguard.sources.keyed_table import N_BUCKETS
 from tillguard.sources.requests import validate_requests
 from tillguard.sources.store import Store
 from tillguard.sources.tables import IS_USABLE_PAYMENT
 from tillguard.streaming.card_memory import recall
 from tillguard.streaming.job import Batch, StreamJob
 from tillguard.streaming.monitor import latest_drift_flag
+from tillguard.streaming.releases import IN_SERVICE, Release
 
 
 class CardFeatureStream(StreamJob):
@@ -23,16 +23,15 @@ class CardFeatureStream(StreamJob):
 
     table, id_column, arrival_column = "card_txns", "txn_id", "received_at"
 
-    def __init__(self, store: Store, depth: int = HISTORY_DEPTH, n_buckets: int = N_BUCKETS):
+    def __init__(self, store: Store, depth: int = HISTORY_DEPTH):
         super().__init__(store)
         self.depth = depth
-        self.n_buckets = n_buckets
 
     def select(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.where(IS_USABLE_PAYMENT).select("txn_id", *ENTRY_COLUMNS)
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
-        described = recall(arrivals, batch, "txn_id", self.depth, self.n_buckets)
+        described = recall(arrivals, batch, "txn_id", self.depth)
         batch.draft.write("card_features", described.select("txn_id", "card_id", *CARD_FEATURES))
 
 
@@ -41,6 +40,7 @@ class ScoringStream(StreamJob):
 
     It fails safe: a request that is invalid or cannot be scored is flagged, and an invalid one
     leaves its card's memory untouched. Latency runs from the start of the batch to the answer.
+    Before each batch it takes up the last detector published in ``releases``, and every answer names its detector.
     """
 
     table, id_column, arrival_column = "score_requests", "request_id", "received_at"
@@ -51,33 +51,44 @@ class ScoringStream(StreamJob):
         detector: IsolationForest,
         monitor: Store | None = None,
         depth: int = HISTORY_DEPTH,
-        n_buckets: int = N_BUCKETS,
+        releases: Store | None = None,
     ):
         super().__init__(store)
-        self.detector = detector
+        self.release = Release(detector)
         self.monitor = monitor
         self.depth = depth
-        self.n_buckets = n_buckets
+        self.releases = releases
 
     @classmethod
     def from_folders(cls, spark: SparkSession, detector: str, output: str, monitor: str | None = None) -> Self:
-        """The job with the detector that is saved as 'live' in a folder."""
-        live = IsolationForest.load(spark, detector, "live", LIVE_INPUTS)
-        return cls(Store(spark, output), live, Store(spark, monitor) if monitor else None)
+        """The job with the detector that is saved as 'live' in a folder, and with any that is saved there later."""
+        live = IsolationForest.load(spark, detector, IN_SERVICE, LIVE_INPUTS)
+        monitoring = Store(spark, monitor) if monitor else None
+        return cls(Store(spark, output), live, monitoring, releases=Store(spark, detector))
+
+    @property
+    def detector(self) -> IsolationForest:
+        return self.release.detector
 
     def select(self, deliveries: DataFrame) -> DataFrame:
         return validate_requests(deliveries).select("request_id", *ENTRY_COLUMNS, "error_reason")
 
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
+        self.release = self.release.or_newer(self.releases)
         valid = arrivals.where("error_reason IS NULL")
-        scored = self.detector.transform(recall(valid, batch, "request_id", self.depth, self.n_buckets))
+        scored = self.detector.transform(recall(valid, batch, "request_id", self.depth))
         # current_timestamp() is fixed for a whole query, so the executor's clock is read instead.
         elapsed = f"double(reflect('java.lang.System', 'currentTimeMillis')) - {batch.started_ms}L"
         answers = scored.withColumn("latency_ms", F.expr(f"greatest(0D, {elapsed})")).unionByName(
             arrivals.where("error_reason IS NOT NULL").withColumn("is_fraud", F.lit(True)), allowMissingColumns=True
         )
-        answers = answers.withColumn("drift_detected", F.lit(latest_drift_flag(self.monitor)))
-        audit = batch.draft.write("audit_log", answers)
+        circumstances = {
+            "detector": F.lit(self.release.name),
+            "detector_version": F.lit(self.release.version).cast("int"),
+            "threshold": F.lit(self.detector.threshold).cast("double"),
+            "drift_detected": F.lit(latest_drift_flag(self.monitor)),
+        }
+        audit = batch.draft.write("audit_log", answers.withColumns(circumstances))
         batch.draft.write("prediction_log", _as_predictions(audit))
 
 
@@ -89,7 +100,7 @@ def start_live_scoring(
     monitor_folder: str | None = None,
     every: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Load the detector saved as 'live' and score the request files that land in a folder."""
+    """Score the request files that land in a folder, always with the detector last saved as 'live' in another."""
     job = ScoringStream.from_folders(spark, detector_folder, output_folder, monitor_folder)
     return job.start(job.read_files(requests_folder), every)
 
