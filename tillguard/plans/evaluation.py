@@ -1,15 +1,31 @@
 """Jobs that evaluate logged scores, choose thresholds and compare models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.evaluation import comparison, curves, daily_thresholds, errors, thresholds, trials, validation
+from tillguard.config import TRAINING_FOREST
+from tillguard.evaluation import (
+    comparison,
+    curves,
+    daily_thresholds,
+    errors,
+    permutation,
+    saved_models,
+    thresholds,
+    trials,
+    validation,
+)
 from tillguard.functions.clock import utc_date
+from tillguard.ml.detectors import IsolationForestDetector, IsolationForestModel
+from tillguard.ml.stages import is_saved
 from tillguard.models import voting
+from tillguard.models.local_outliers import N_NEIGHBOURS
 from tillguard.operators.quantiles import describe
 from tillguard.operators.sampling import IS_LABELLED, stratified_folds, stratified_split
 from tillguard.plans.inputs import batch_detector, complete_rows, output_store
-from tillguard.runtime import concurrently, materialize
+from tillguard.runtime import concurrently, local_table, materialize
 from tillguard.sources.tables import (
     MODEL_INPUTS,
     MODEL_NAMES,
@@ -109,8 +125,9 @@ def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Cross-validate the isolation forest on five folds. Writes the scores and a summary over the folds."""
     folds = stratified_folds(complete_rows(spark, data_dir), N_FOLDS)
     store = output_store(spark, output_dir, "cross-validation")
+    forest = IsolationForestDetector.of(MODEL_INPUTS, TRAINING_FOREST)
     with store.commit() as draft:
-        scores = draft.write("out_of_fold_scores", validation.out_of_fold_scores(folds, MODEL_INPUTS, N_FOLDS))
+        scores = draft.write("out_of_fold_scores", validation.out_of_fold_scores(folds, forest, N_FOLDS))
         metrics = draft.write("fold_metrics", validation.fold_metrics(scores, N_FOLDS))
         draft.write("summary", validation.summarise_folds(metrics))
     return store.latest("fold_metrics")
@@ -119,13 +136,38 @@ def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the saved detector's AUPRC falls when each feature is shuffled."""
     rows = complete_rows(spark, data_dir, many_passes=False).where(IS_LABELLED)
-    return validation.permutation_importance(rows, batch_detector(spark, data_dir))
+    return permutation.permutation_importance(rows, IsolationForestModel.of(batch_detector(spark, data_dir)))
+
+
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Evaluate six saved models on the next export: AUPRC, the point nearest 95% precision, and feature importance.
+
+    They are the five candidates and the deployed 'batch' detector, each in a subfolder of ``models_dir``. Any that
+    is missing there is trained and saved first. No rows are returned if either table is too poor to learn or judge by.
+    """
+    store, candidates = output_store(spark, output_dir, "model-evaluation"), trials.standard_candidates(MODEL_INPUTS)
+    tables = ("training_rows", "next_export_rows")
+    train, export = (complete_rows(spark, data_dir, table=table).where(IS_LABELLED) for table in tables)
+    is_enough = f"count(*) > {N_NEIGHBOURS} AND count_if(label = 0) > 0 AND count_if(label = 1) > 0"
+    if not all(rows.selectExpr(is_enough).first()[0] for rows in (train, export)):
+        return local_table(spark, [], saved_models.SUMMARY)
+
+    def save(name: str) -> None:
+        deployed = name not in candidates
+        model = IsolationForestModel.of(batch_detector(spark, data_dir)) if deployed else candidates[name].fit(train)
+        model.save(paths[name])
+
+    paths = {name: f"{models_dir or f'{store.folder}/models'}/{name}" for name in (*candidates, "batch")}
+    concurrently(spark, *(partial(save, name) for name, path in paths.items() if not is_saved(spark, path)))
+    return saved_models.evaluate_saved(paths, export, MODEL_INPUTS, store)
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train five detectors on one split and compare AUPRC and time. Writes scores, curves and timings."""
     rows = stratified_split(complete_rows(spark, data_dir))
-    scores, runs = trials.run_trial(rows, MODEL_INPUTS, "split = 'test'")
+    scores, runs = trials.run_trial(rows, trials.standard_candidates(MODEL_INPUTS), "split = 'test'")
     store = output_store(spark, output_dir, "model-comparison").write(
         test_scores=scores,
         curves=curves.score_curve(scores, ["model_name"]),
@@ -144,7 +186,7 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 def compare_models_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit five detectors on the same five folds. Writes scores, Friedman test and recommendation."""
     folds = stratified_folds(complete_rows(spark, data_dir), N_FOLDS)
-    scores, runs = trials.run_fold_trials(folds, MODEL_INPUTS, N_FOLDS)
+    scores, runs = trials.run_fold_trials(folds, trials.standard_candidates(MODEL_INPUTS), N_FOLDS)
     store = output_store(spark, output_dir, "model-cross-validation")
     with store.commit() as draft:
         scores, runs = draft.write("out_of_fold_scores", scores), draft.write("runs", runs)

@@ -21,10 +21,14 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_rows(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = MODEL_INPUTS, many_passes: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = MODEL_INPUTS,
+    many_passes: bool = True,
+    table: str = "training_rows",
 ) -> DataFrame:
-    """The id, label and given columns of the training rows in which those columns are all finite."""
-    rows = training_rows(spark, data_dir).where(all_finite(columns)).select("row_id", "label", *columns)
+    """The id, label and given columns of an export's rows in which those columns are all finite."""
+    rows = read_table(spark, data_dir, table).where(all_finite(columns)).select("row_id", "label", *columns)
     return spread(rows, many_passes)
 
 

@@ -4,16 +4,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.config import TRAINING_FOREST, CostConfig, ForestConfig
 from tillguard.evaluation import errors, validation
 from tillguard.evaluation.curves import score_curve
+from tillguard.evaluation.permutation import permutation_importance
 from tillguard.evaluation.thresholds import recommend_thresholds, with_costs
 from tillguard.explain.prototypes import Prototypes
 from tillguard.explain.surrogate import surrogate_rules
-from tillguard.features.feature_table import FeatureModel
+from tillguard.features.feature_table import FeatureModel, feature_names
 from tillguard.functions.numeric import double
+from tillguard.ml.detectors import IsolationForestDetector, IsolationForestModel
+from tillguard.ml.features import FeatureBuilder
+from tillguard.ml.stages import load_model
 from tillguard.models.isolation_forest import IsolationForest, forest_tables, with_anomaly_factor
 from tillguard.models.scaling import Scaler
 from tillguard.operators import profiling
@@ -69,6 +74,26 @@ def score_with_trained_detector(
     return store.write(scores=scores).latest("scores")
 
 
+def score_with_saved_pipeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pipeline_dir: str | None = None
+) -> DataFrame:
+    """Score the next export with a fitted Spark ML pipeline, whatever its stages. Nothing is fitted on the export.
+
+    Without a ``pipeline_dir``, one of the 82 features and the training job's forest is fitted and saved first.
+    """
+    store = output_store(spark, output_dir, "pipeline-scores")
+    if not pipeline_dir:
+        own = Store(spark, f"{store.folder}/pipeline")
+        if own.last_version() is None:
+            rows = spread(training_rows(spark, data_dir), many_passes=True)
+            forest = IsolationForestDetector.of(feature_names(component_columns(rows)), TRAINING_FOREST)
+            with own.commit() as draft:
+                Pipeline(stages=[FeatureBuilder(), forest]).fit(rows).save(f"{draft.folder}/model")
+        pipeline_dir = f"{own.version_folder(own.last_version())}/model"
+    scored = load_model(spark, pipeline_dir).transform(spread(read_table(spark, data_dir, "next_export_rows")))
+    return store.write(scores=scored.select("row_id", "label", "score", "is_fraud")).latest("scores")
+
+
 def score_export(rows: DataFrame, store: Store) -> DataFrame:
     """Score rows in the form of the training table with the features and forest that a store holds."""
     model = FeatureModel.load(store)
@@ -115,11 +140,11 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
         flagged = forest.flag(scored)
         threshold = f"{double(forest.threshold)} AS threshold"
         scores = flagged.selectExpr("row_id", "label", "split", "score", threshold, "is_fraud")
-        test = flagged.where("split = 'test'")
+        test, stage = flagged.where("split = 'test'"), IsolationForestModel.of(forest)
         concurrently(
             spark,
             lambda: draft.write_all({"scores": scores, **forest_tables(spark, {DETECTOR_NAME: forest})}),
-            lambda: draft.write("permutation_importance", validation.permutation_importance(test, forest)),
+            lambda: draft.write("permutation_importance", permutation_importance(test, stage)),
             lambda: draft.write("surrogate_rules", surrogate_rules(flagged.where("split = 'train'"), features)),
             lambda: _describe_flagged(flagged.where("split = 'train'"), features, draft),
             lambda: _report_test(test, features, draft),
@@ -134,7 +159,8 @@ def _train(rows: DataFrame, draft: Draft, config: ForestConfig, costs: CostConfi
 
 
 def _cross_validate(train: DataFrame, features: Sequence[str], draft: Draft, config: ForestConfig) -> None:
-    scores = materialize(validation.out_of_fold_scores(stratified_folds(train, N_FOLDS), features, N_FOLDS, config))
+    forest = IsolationForestDetector.of(features, config)
+    scores = materialize(validation.out_of_fold_scores(stratified_folds(train, N_FOLDS), forest, N_FOLDS))
     metrics = draft.write("cross_validation", validation.fold_metrics(scores, N_FOLDS))
     draft.write("cross_validation_summary", validation.summarise_folds(metrics))
 
