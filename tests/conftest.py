@@ -17,7 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "4",
         # A zone far from UTC, because no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,4 +1,4 @@
-"""The feature table, the whole training job, and the jobs that retrain a detector in service."""
+"""The feature table and the whole training job."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,19 +6,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, at, frame, lift, write_tables
-from tillguard.features.cards import LIVE_INPUTS, card_features
+from tests.support import frame, lift, write_tables
 from tillguard.features.feature_table import FeatureModel
-from tillguard.investigation.model_updates import DetectorUpdates
-from tillguard.models.isolation_forest import IsolationForest
-from tillguard.monitoring.baseline import Baseline
-from tillguard.monitoring.retraining import LOGGED_INPUTS
-from tillguard.plans import card_scoring, detectors, evaluation, explanation, features, investigation, monitoring
-from tillguard.plans.inputs import live_detector, training_rows
+from tillguard.models.neighbour_graph import SEARCHED_PAIRS
+from tillguard.plans import (
+    card_scoring,
+    detectors,
+    evaluation,
+    explanation,
+    features,
+    investigation,
+    monitoring,
+    replays,
+)
+from tillguard.plans.inputs import training_rows
 from tillguard.plans.training import score_export, score_with_trained_detector, train_and_evaluate
-from tillguard.runtime import materialize
+from tillguard.runtime import counting_work
 from tillguard.sources.tables import MODEL_INPUTS, SCHEMAS, read_table
-from tillguard.streaming.scoring import ScoringStream
 
 REPORTS = (
     *("missing_values", "class_distribution", "class_histograms", "label_correlation", "class_box_stats"),
@@ -38,6 +42,9 @@ ROWS_WITHOUT_VARIANCE = {
     detectors.lof_score: 3,
     detectors.train_ensemble: 3,
     detectors.score_with_saved_ensemble: 0,
+    detectors.score_with_saved_neighbours: 0,
+    evaluation.evaluate_saved_models: 0,
+    replays.stream_detector_update: 0,
     evaluation.cross_validate: 5,
     evaluation.permutation_importance: 29,
     explanation.feature_attributions: 0,
@@ -81,7 +88,9 @@ def test_training_job_chooses_the_cheapest_threshold_and_saves_a_working_model(s
     again = frame(score_export(training_rows(spark, sample_dir), store), "row_id").loc[found.index]
     pd.testing.assert_frame_equal(again[["score", "is_fraud"]], found[["score", "is_fraud"]])
 
-    export = frame(score_with_trained_detector(spark, sample_dir, detector_dir=store.folder))
+    with counting_work(spark) as work:
+        export = frame(score_with_trained_detector(spark, sample_dir, detector_dir=store.folder))
+    assert set(work.value) == {SEARCHED_PAIRS} and work.value[SEARCHED_PAIRS] < 600 * len(export)
     assert len(export) == read_table(spark, sample_dir, "next_export_rows").count() and store.versions() == [0]
     assert set(export.threshold) == set(found.threshold) and export.is_fraud.equals(export.score >= export.threshold)
     np.testing.assert_allclose(export.anomaly_factor, (export.score - export.score.min()) / np.ptp(export.score))
@@ -117,88 +126,6 @@ def test_features_follow_the_components_that_a_table_has(spark, awkward_dir):
     assert model.features[:4] == ["elapsed_s", "v1", "v40", "amount_scaled"] and len(frame(table).dropna()) == 600
 
 
-def f1_of(flags: pd.Series, labels: pd.Series) -> float:
-    return 2 * labels[flags].sum() / (flags[labels.notna()].sum() + labels.sum())
-
-
-def test_the_first_batch_of_verdicts_still_shapes_the_last_detector(spark, sample_dir):
-    # Two kinds of unusual payment: every 20th is a known fraud, and the first 100 are left to the investigators.
-    level = "CASE WHEN id < 100 THEN 60 WHEN id % 20 = 0 THEN 9000 ELSE 10 END"
-    inputs = [f"{level} + sin(id * {n}) AS {name}" for n, name in enumerate(LIVE_INPUTS, 1)]
-    feed = spark.range(3000).selectExpr("id AS txn_id", "IF(id < 100, NULL, int(id % 20 = 0)) AS label", *inputs)
-    for verdict in (0, 1):
-        batches = feed.selectExpr(
-            "txn_id", "txn_id div 100 AS batch_no", "txn_id % 100 AS place", f"coalesce(label, {verdict}) AS label"
-        )
-        live = DetectorUpdates.fit(live_detector(spark, sample_dir), feed, batches).live
-        assert frame(live.transform(feed.where("txn_id < 100"))).is_fraud.mean() == pytest.approx(verdict, abs=0.1)
-
-
-def test_an_update_is_the_same_when_more_feedback_follows(spark, store):
-    # The deployed trees have seen only noise vary, so they cannot tell the frauds by their amount.
-    inputs = ["IF(id % 20 = 0, 900, 10) + cos(id) AS amount", "sin(id * 7) AS noise"]
-    feed = spark.range(600).selectExpr("id AS txn_id", "int(id % 20 = 0) AS label", *inputs)
-    blind = feed.selectExpr("txn_id", "10D AS amount", "noise")
-    deployed = IsolationForest.fit(blind, ["amount", "noise"], id_column="txn_id")
-    batches = feed.selectExpr("txn_id", "txn_id div 100 AS batch_no", "txn_id % 100 AS place", "label")
-    alone, followed = (DetectorUpdates.fit(deployed, feed, batches.where(f"batch_no < {n}")) for n in (1, 3))
-    followed.save(store)
-    first, saved = alone.summary.first(), DetectorUpdates.load(store)
-    assert first.new_trees and saved.summary.where("batch_no = 0").first() == first
-    assert followed.detector(0) == alone.live
-    assert_same_rows(saved.detector(0).transform(feed), alone.live.transform(feed))
-
-
-def test_no_update_lowers_f1_on_the_labelled_feed_and_each_one_loads(spark, sample_dir, store, tmp_path):
-    updates = frame(investigation.feedback_retrain(spark, sample_dir, store.folder), "batch_no")
-    batches = frame(investigation.feedback_batches(spark, sample_dir))
-    assert len(updates) * 100 == len(batches) and (updates.f1_after >= updates.f1_before).all()
-
-    saved, last = DetectorUpdates.load(store), len(updates) - 1
-    served = ScoringStream.from_folders(spark, store.folder, str(tmp_path / "scoring")).detector
-    feed = materialize(card_features(read_table(spark, sample_dir, "card_txns"), "label"))
-    entries = frame(read_table(spark, sample_dir, "case_feedback").select("feedback_id", "submitted_at").distinct())
-    in_order = batches.dropna().merge(entries).sort_values(["submitted_at", "feedback_id"])
-    checked = ((0, saved.detector(0), "f1_after"), (last, served, "f1_after"), (last, saved.deployed, "f1_before"))
-    for batch_no, detector, figure in checked:
-        scored = frame(detector.transform(feed), "txn_id").dropna(subset="score")
-        verdicts = in_order[in_order.batch_no <= batch_no].groupby("txn_id").label.last().reindex(scored.index)
-        assert updates[figure][batch_no] == pytest.approx(f1_of(scored.is_fraud, verdicts.fillna(scored.label)))
-
-
-def test_candidates_that_are_worse_leave_detector_and_baseline_in_place(spark, sample_dir, store):
-    found = frame(monitoring.alert_retrain(spark, sample_dir, store.folder), "window_no")
-    signals = frame(monitoring.monitor_alerts(spark, sample_dir).where("retrain"), "window_no")
-    assert len(signals) > 0 and found.log_id.equals(signals.log_id)
-    assert (found.retrained_auprc < found.served_auprc).all() and not found.accepted.any()
-    assert IsolationForest.load(spark, store.folder, "live", LIVE_INPUTS) == live_detector(spark, sample_dir)
-    assert Baseline.load(store).auprc == pytest.approx((found.served_auprc + found.auprc_drop).mean(), abs=0.05)
-
-
-def test_an_alert_leads_to_a_better_detector_that_live_scoring_takes_up(spark, awkward_dir, store, tmp_path):
-    random = np.random.default_rng(8)
-
-    def logged(log_id: int) -> dict:
-        label = int(log_id % 50 == 0)
-        inputs = dict(zip(LOGGED_INPUTS.values(), random.normal(20 + 30 * label, 1 + 9 * label, 6).tolist()))
-        served = random.random() + label * (log_id < 2000)
-        return {"log_id": log_id, "logged_at": at(log_id), "features": inputs, "score": served, "actual": label}
-
-    log = list(map(logged, range(3000)))
-    baseline = [row | {"label": row["actual"]} for row in log[:2000]]
-    folder = write_tables(tmp_path / "tables", prediction_log=log, baseline_rows=baseline)
-    [retraining] = monitoring.alert_retrain(spark, folder, store.folder).collect()
-    assert retraining.accepted and retraining.served_auprc < 0.2 and retraining.retrained_auprc > 0.9
-
-    renewed = Baseline.load(store)
-    assert renewed.auprc == retraining.retrained_auprc
-    assert dict(renewed.counts.groupBy("feature").sum("n_rows").collect()) == dict.fromkeys(LOGGED_INPUTS, 3000)
-    scorer = ScoringStream.from_folders(spark, store.folder, str(tmp_path / "scoring"))
-    answers = scorer.replay(read_table(spark, awkward_dir, "score_requests"), stops=0).log("audit_log")
-    again = IsolationForest.load(spark, store.folder, "live").transform(answers)
-    assert_same_rows(*(rows.select("request_id", "score", "is_fraud") for rows in (answers, again)))
-
-
 def test_jobs_cope_with_too_little_to_learn_from(spark, tmp_path, detector_tables):
     rows = [{"row_id": n, "elapsed_s": 0.0, "label": 0, **dict.fromkeys(MODEL_INPUTS, 0.1)} for n in range(3)]
     folder = write_tables(tmp_path, **(dict.fromkeys(SCHEMAS, []) | detector_tables | {"training_rows": rows}))

@@ -27,7 +27,6 @@ from tillguard.sources.tables import SCHEMAS, read_table
 MAX_NODES = 2_000_000
 
 TREES_PER_GROVE = 10
-ROWS_PER_SCORING_GROUP = 50_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class IsolationForest:
         saved = read("saved_detectors").where(is_named).first()
         if saved is None:
             raise LookupError(f"no detector is saved as {name!r}")
-        nodes = collect_nodes(read("forest_nodes").where(is_named))
+        nodes = sorted_nodes(collect_bounded(read("forest_nodes").where(is_named), MAX_NODES, "tree nodes"))
         features = features or sorted(set(nodes["feature"].to_pylist()) - {""})
         return cls(features, nodes, saved.sample_size, saved.contamination, saved.score_offset, saved.threshold)
 
@@ -66,7 +65,7 @@ class IsolationForest:
     def load(cls, spark: SparkSession, folder: str, name: str, features: Sequence[str] = ()) -> Self:
         """Load from a folder that holds the two tables, or from the last version of a store."""
         store = Store(spark, folder)
-        read = store.latest if store.versions("saved_detectors") else partial(read_table, spark, folder)
+        read = store.latest if store.holds("saved_detectors") else partial(read_table, spark, folder)
         return cls.from_tables(read, name, features)
 
     def save(self, store: Store, name: str) -> None:
@@ -119,7 +118,7 @@ def fit_forests(
     grown = collect_bounded(grow_forests(members, features, config, id_column), MAX_NODES, "tree nodes")
     forests = {}
     for name in subsets:
-        nodes = _sorted(grown.filter(pc.equal(grown["detector"], name)))
+        nodes = sorted_nodes(grown.filter(pc.equal(grown["detector"], name)))
         forests[name] = IsolationForest(features, nodes, _sample_size(nodes), config.contamination)
     if not calibrate:
         return forests
@@ -162,27 +161,9 @@ def grow_forests(rows: DataFrame, features: Sequence[str], config: ForestConfig,
     return in_groups(offers, "detector", "grove").applyInArrow(grow_grove, SCHEMAS["forest_nodes"])
 
 
-def score_by_detector(rows: DataFrame, nodes: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:
-    """Add each row's ``raw_score`` under its own ``detector``, for forests too many to send to every task."""
-    lanes = lookup_table(rows.groupBy("detector").agg(F.expr(f"ceil(count(*) / {ROWS_PER_SCORING_GROUP}) AS lanes")))
-    dealt = rows.join(lanes, "detector").withColumns(
-        {"lane": F.expr(f"pmod(xxhash64({id_column}), lanes)"), "_vector": vector_of(features)}
-    )
-    copies = nodes.join(lanes, "detector").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    columns = rows.columns
-
-    def score_group(group: pa.Table, forest: pa.Table) -> pa.Table:
-        paths = Trees.from_nodes(_sorted(forest), features).mean_path(to_matrix(group["_vector"]))
-        scores = anomaly_score(paths, _sample_size(forest))
-        return group.select(columns).append_column("raw_score", pa.array(scores, from_pandas=True))
-
-    grouped = in_groups(dealt, "detector", "lane").cogroup(in_groups(copies.drop("lanes"), "detector", "lane"))
-    return grouped.applyInArrow(score_group, f"{rows.schema.toDDL()}, raw_score double")
-
-
-def collect_nodes(nodes: DataFrame) -> pa.Table:
+def sorted_nodes(nodes: pa.Table) -> pa.Table:
     """The node table of one forest, in the order that ``IsolationForest`` expects."""
-    return _sorted(collect_bounded(nodes, MAX_NODES, "tree nodes"))
+    return nodes.select(NODE_COLUMNS).sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
 
 
 def forest_tables(spark: SparkSession, forests: Mapping[str, IsolationForest]) -> dict[str, DataFrame]:
@@ -204,9 +185,5 @@ def with_anomaly_factor(scored: DataFrame) -> DataFrame:
     return scored.withColumn("anomaly_factor", F.expr(f"try_divide(score - {low}, {high} - {low})"))
 
 
-def _sorted(nodes: pa.Table) -> pa.Table:
-    return nodes.select(NODE_COLUMNS).sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-
-
 def _sample_size(nodes: pa.Table) -> int:
     return pc.max(nodes["n_rows"]).as_py() or 0

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -94,7 +94,7 @@ class Trees:
     def is_leaf(self) -> np.ndarray:
         return self.left_child == np.arange(len(self.left_child))
 
-    @property
+    @cached_property
     def path_length(self) -> np.ndarray:
         """For a leaf, its depth plus the cuts that would still be needed below it."""
         return self.depth + expected_depth(self.n_rows)
