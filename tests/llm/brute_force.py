@@ -1,10 +1,14 @@
 """The plainest way to compute what the corpus operators do."""
 
+import hashlib
+import math
 import os
 import re
-from collections.abc import Sequence
+import string
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import xxhash
@@ -72,3 +76,95 @@ def smallest_capacity(sizes: Sequence[int], n_shards: int) -> int:
         return min(max(ends[cut] - ends[start], best(cut, left - 1)) for cut in range(start, len(ends)))
 
     return best(0, n_shards)
+
+
+def all_repairs(turns: str, rerole: int, delete: int, insert: int, truncated: int) -> Iterator[tuple[int, str]]:
+    """The cost and audit of every way to legal roles that inserts at most two turns in a row."""
+
+    def go_on(rest: str, roles: str, cost: int, audit: str) -> Iterator[tuple[int, str]]:
+        if not re.fullmatch("s?(ua)*u?", roles) or audit.endswith("III"):
+            return
+        if not rest and re.fullmatch("(s?(ua)+)?", roles):
+            yield cost, audit
+        for role in "ua":
+            yield from go_on(rest, roles + role, cost + insert, audit + "I")
+        if rest:
+            yield from go_on(rest[1:], roles, cost + delete, audit + "D")
+        if rest and rest[0] != "-":
+            for letter, role, price in (("K", rest[0].lower(), 0), ("R", "u", rerole), ("R", "a", rerole)):
+                yield from go_on(rest[1:], roles + role, cost + price + truncated * rest[0].isupper(), audit + letter)
+
+    return go_on(turns, "", 0, "")
+
+
+def cheapest_repair(turns: str, rerole=3, delete=4, insert=3, truncated=3) -> tuple[int, str]:
+    """The least of ``all_repairs``, from a full table of the best endings by place and last role."""
+
+    @cache
+    def ending(place: int, last: str, n_inserted: int) -> tuple[float, str]:
+        turn, steps = turns[place : place + 1], [("I", role, insert) for role in "ua" if n_inserted < 2]
+        if turn not in ("", "-"):
+            uses = (("K", turn.lower(), 0), ("R", "u", rerole), ("R", "a", rerole))
+            steps += [(letter, role, price + truncated * turn.isupper()) for letter, role, price in uses]
+        legal = [step for step in steps if last + step[1] in ("s", "u", "su", "ua", "au")]
+        options = [(0 if not turn and last in ("", "a") else math.inf, "")]
+        for letter, role, price in legal + [("D", last, delete)] * bool(turn):
+            cost, audit = ending(place, role, n_inserted + 1) if letter == "I" else ending(place + 1, role, 0)
+            options.append((price + cost, letter + audit))
+        return min(options)
+
+    return ending(0, "", 0)
+
+
+def repaired(rows: Sequence[tuple]) -> tuple[list, list[tuple[str, str]]]:
+    """The summary figures and the repaired turns of one conversation's rows of turn, role and text."""
+    filled = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    said, numbers, faults = [row[2:] for row in filled], {turn for turn, *_ in rows} - {None}, []
+    for place, (role, text) in enumerate(said):
+        last = text.rstrip(string.whitespace)[-1:]
+        faults.append("b" if not last else "d" if (role, text) in said[:place] else "" if last in ".!?" else "t")
+    initials = [role[0] if role[:1] in ("s", "u", "a") else "x" for role, _ in said]
+    letters = ({"": own, "t": own.upper()}.get(fault, "-") for own, fault in zip(initials, faults))
+    cost, audit = cheapest_repair("".join(letters))
+    turns, waiting = [], iter(said)
+    for letter in audit:
+        role, text = (None, "") if letter == "I" else next(waiting)
+        if letter != "D":
+            turns.append((role if letter == "K" else "assistant" if turns and turns[-1][0][0] == "u" else "user", text))
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one + other not in ("su", "ua", "au") for one, other in pairwise(initials))
+    return [gaps, *map(faults.count, "bdt"), illegal, cost, audit, sha256("\n".join(map(":".join, turns)))], turns
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(row: Mapping) -> str:
+    values = (row[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(digests: list[str], fan_out: int) -> tuple[str, list[tuple]]:
+    """The root over some digests, and for each the siblings before and after it on every level."""
+    if len(digests) == 1:
+        return digests[0], [()]
+    runs = [digests[start : start + fan_out] for start in range(0, len(digests), fan_out)]
+    root, above = merkle_tree([sha256("".join(run)) for run in runs], fan_out)
+    steps = ([("".join(run[:seat]), "".join(run[seat + 1 :])) for seat in range(len(run))] for run in runs)
+    return root, [(step, *rest) for own, rest in zip(steps, above) for step in own]
+
+
+def merkle_entries(rows: Sequence[Mapping], fan_out: int) -> list[tuple]:
+    """Each row's id, leaf, subroot, root and proof."""
+    by_source = defaultdict(list)
+    for row in rows:
+        by_source[row["source"] is not None, (row["source"] or "").encode()].append((row["doc_id"], merkle_leaf(row)))
+    leaves = [sorted(own, key=lambda leaf: (leaf[0] is not None, *leaf)) for _, own in sorted(by_source.items())]
+    trees = [merkle_tree([digest for _, digest in own], fan_out) for own in leaves]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fan_out) if rows else (None, [])
+    return [
+        (*leaf, subroot, root, proof + rest)
+        for own, (subroot, proofs), rest in zip(leaves, trees, above)
+        for leaf, proof in zip(own, proofs)
+    ]
