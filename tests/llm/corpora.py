@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts, credentials and addresses in them are made up."""
 
+import html
 import random
 from collections.abc import Iterable, Mapping
 
@@ -36,7 +37,7 @@ def prose(seed: object, n_words: int = 120) -> str:
 
 
 def with_clashes(rows: pa.Table) -> pa.Table:
-    for name in CLASHING:
+    for name in (name for name in CLASHING if name not in rows.column_names):
         rows = rows.append_column(name, pa.array([name] * len(rows), pa.string()))
     return rows
 
@@ -67,10 +68,11 @@ def odd_tables() -> dict[str, pa.Table]:
         "http://a.com?/de/", "http://a.com:80/de/", "x://a.com/de/://b.org/", "http://a.com/fr/\n", "http://.com/de/é",
         "http://" + "a." * 5_000 + "com/de/" + "b" * 50_000,
     ]
+    markups = [text and f"<nav>Home</nav><article>{html.escape(text)}</article>" for text in texts[: len(urls)]]
     labels = {"doc_id": [*range(60), 5_000], "toxic": [None, 2, *(int(n % 5 == 0) for n in range(59))]}
     return {
         "documents": with_clashes(pa.Table.from_pylist(rows, DOCUMENT)),
-        "pages": with_clashes(pa.table({"page_id": range(len(urls)), "url": urls})),
-        "labels": pa.table(labels),
+        "pages": with_clashes(pa.table({"page_id": range(len(urls)), "url": urls, "html": markups})),
+        "labels": with_clashes(pa.table(labels)),
         "benchmark": with_clashes(pa.table({"item_id": [1, 2, None, 4, 5], "text": [leaked, leaked, "?", None, ""]})),
     }

@@ -1,6 +1,7 @@
 """Every corpus job and the pipeline, against DuckDB and brute force: on sample, odd, repeated and empty tables."""
 
 import hashlib
+import html
 import re
 import zlib
 from collections import Counter
@@ -30,6 +31,7 @@ REPORTS = (
     jobs.secret_findings,
     jobs.benchmark_contamination,
 )
+PAGE_REPORTS = (jobs.url_verdicts, jobs.page_texts)
 STATEMENTS = {
     jobs.license_scan: jobs_sql.KEY_PHRASE_PLACES,
     jobs.quality_verdicts: jobs_sql.BASE_QUALITY,
@@ -56,7 +58,7 @@ class Run:
     def on(cls, spark, folder) -> "Run":
         with ThreadPoolExecutor(5) as pool:
             results = {stage_results: pool.submit(stage_results, spark, str(folder))}
-            for job in (*REPORTS, jobs.url_verdicts):
+            for job in (*REPORTS, *PAGE_REPORTS):
                 results[job] = pool.submit(lambda job=job: job(spark, str(folder)).toArrow())
         return cls(str(folder), results)
 
@@ -173,6 +175,13 @@ def test_exactly_the_documents_with_an_item_are_contaminated(run):
     assert rows.contaminated.any() and rows.contaminated.tolist() == holds_an_item(run, rows.text)
 
 
+def test_the_main_text_of_a_page_is_that_of_its_article(run):
+    rows = run.table("pages").select(["page_id", "html"]).to_pandas().merge(run.result(jobs.page_texts).to_pandas())
+    articles = ("".join(re.findall("(?s)<article>(.*)</article>", markup or "")) for markup in rows.html)
+    assert rows.text.tolist() == [" ".join(html.unescape(re.sub("<.*?>", " ", text)).split()) for text in articles]
+    assert rows.n_chars.equals(rows.text.str.len()) and len(rows) == len(run.table("pages"))
+
+
 def test_outliers_are_the_documents_labelled_as_poor(sample):
     rows = sample.beside_texts(jobs.quality_verdicts).merge(sample.table("labels").to_pandas())
     assert not rows.kept[rows.base_failed].any()
@@ -205,9 +214,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert Counter(manifest["doc_id"].to_pylist()) == copies
 
 
-@pytest.mark.parametrize("job", [*REPORTS, jobs.url_verdicts], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*REPORTS, *PAGE_REPORTS], ids=lambda job: job.__name__)
 def test_repeated_rows_and_null_ids_each_get_their_row(repeated, odd, job):
-    rows, given = repeated.result(job), repeated.table("pages" if job is jobs.url_verdicts else "documents")
+    rows, given = repeated.result(job), repeated.table("pages" if job in PAGE_REPORTS else "documents")
     assert Counter(rows.column(0).to_pylist()) == Counter(given.column(0).to_pylist())
     if job not in (jobs.source_mix, jobs.shard_manifest):
         assert_same_rows(rows.filter(rows.column(0).is_valid()), pa.concat_tables([odd.result(job)] * 2))
@@ -221,5 +230,5 @@ def test_the_pipeline_gives_the_same_shards_for_repeated_rows(repeated, odd):
 def test_empty_tables_give_no_rows(spark, tmp_path_factory):
     folder = written(tmp_path_factory, lambda rows: rows.slice(0, 0))
     with ThreadPoolExecutor(5) as pool:
-        results = pool.map(lambda job: job(spark, folder).collect(), (corpus_pipeline.run, *REPORTS, jobs.url_verdicts))
+        results = pool.map(lambda job: job(spark, folder).collect(), (corpus_pipeline.run, *REPORTS, *PAGE_REPORTS))
         assert not any(results)

@@ -1,6 +1,6 @@
 """Ready-made corpus jobs: each applies one operator, with the production settings, to a folder of tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url)
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html)
 and ``benchmark`` (item_id, text).
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.functions.numeric import text
 from tillguard.llm.decontamination import find_contamination
+from tillguard.llm.html_extraction import extract_main_text
 from tillguard.llm.license_rules import KEY_PHRASES
 from tillguard.llm.licenses import scan_licenses
 from tillguard.llm.mixing import MixConfig, plan_mix
@@ -154,3 +155,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_min(matches.n_edits) AS fewest_edits",
         "array_join(transform(short_matches, hit -> string(hit.item_id)), ',') AS short_item_ids",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a block classifier that is fitted on the pages' own markup."""
+    extracted = extract_main_text(spread(read_corpus(spark, data_dir, "pages")))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
