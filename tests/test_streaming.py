@@ -208,7 +208,8 @@ def test_one_late_label_reads_one_window_whatever_the_history(spark, store, monk
     for path in Path(store.version_folder(0)).rglob("part-*.parquet"):
         path.write_bytes(b"not a table")
     monkeypatch.setattr(KeyRanges, "around", counted)
-    label = spark.range(12_345, 12_346).selectExpr("'label 1' AS event_id", *columns[1:], "1 AS label", "double(NULL) AS score")
+    entry = ("'label 1' AS event_id", *columns[1:], "1 AS label", "double(NULL) AS score")
+    label = spark.range(12_345, 12_346).selectExpr(*entry)
     job.handle_batch(label.selectExpr("*", "1L AS label_id"), 2)
 
     assert n_read["window_rows"] == 1_000 and n_read.total() < 10_000

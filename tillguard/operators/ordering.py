@@ -196,7 +196,8 @@ def count_windows(deliveries: DataFrame, time: str, id_column: str, size: int, h
 def halves(deliveries: DataFrame, time: str, id_column: str) -> tuple[DataFrame, DataFrame]:
     """The deliveries of the first half of the distinct ids in order of timestamp and id, rounded down, and the rest."""
     order, stamps = [f"unix_micros({time})", id_column], deliveries.select(time, id_column)
-    counted = Blocks.plan(stamps, [], order).scan(stamps.distinct(), {"_earlier": Total("1")}, overall={"_all": Total("1")})
+    counts = {"before": {"_earlier": Total("1")}, "overall": {"_all": Total("1")}}
+    counted = Blocks.plan(stamps, [], order).scan(stamps.distinct(), **counts)
     middle = counted.where("_earlier = _all div 2").selectExpr(*order).collect()
     is_early = "{0} < {2}L OR {0} = {2}L AND {1} < {3}L".format(*order, *middle[0]) if middle else "false"
     return deliveries.where(is_early), deliveries.where(f"NOT ({is_early})")

@@ -42,7 +42,8 @@ REQUEST_ANSWERS = f"WITH {_ANSWERS} SELECT * EXCLUDE (received_at) FROM answers"
 ANSWERS_AROUND_AN_UPDATE = f"""
 WITH {_ANSWERS}
 SELECT request_id,
-       IF(2 * row_number() OVER (ORDER BY received_at, request_id) <= count(*) OVER (), 'live', 'retrained') AS detector,
+       IF(2 * row_number() OVER (ORDER BY received_at, request_id) <= count(*) OVER (), 'live', 'retrained')
+           AS detector,
        txn_count, amount_mean, amount_std, since_last_s, merchant_count, score, is_fraud, error_reason
 FROM answers LEFT JOIN recalled USING (request_id)
 """

@@ -51,7 +51,8 @@ def _within_depth(remembered: DataFrame, id_column: str, depth: int) -> DataFram
     since = "sum(count) OVER (PARTITION BY card_id ORDER BY batch_id DESC) AS n_since"
     filling = remembered.groupBy("card_id", "batch_id").count().selectExpr("*", since).where(f"n_since >= {depth}")
     horizons = filling.groupBy("card_id").agg(F.max("batch_id").alias("horizon"))
-    return attach(remembered, horizons, ["card_id"], id_column).where("batch_id >= coalesce(horizon, 0)").drop("horizon")
+    marked = attach(remembered, horizons, ["card_id"], id_column)
+    return marked.where("batch_id >= coalesce(horizon, 0)").drop("horizon")
 
 
 def arrival_features(

@@ -21,7 +21,8 @@ class VolumeStream(StreamJob):
     def process(self, arrivals: DataFrame, batch: Batch) -> None:
         widths = f"explode(array({', '.join(map(str, BUCKET_WIDTHS_S))})) AS window_s"
         bucket_start = seconds_between("pmod(epoch_s, window_s)", "epoch_s")
-        buckets = arrivals.selectExpr("epoch_s", widths).groupBy("window_s", F.expr(f"{bucket_start} AS bucket_start_s"))
+        placed = arrivals.selectExpr("epoch_s", widths).selectExpr("window_s", f"{bucket_start} AS bucket_start_s")
+        buckets = placed.groupBy("window_s", "bucket_start_s")
         batch.draft.write("added_volumes", buckets.agg(F.expr("count(*) AS n_txns")))
 
     def volumes(self) -> DataFrame:

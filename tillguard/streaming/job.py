@@ -109,7 +109,8 @@ class StreamJob(ABC):
                 arrivals = draft.write("arrivals", self._unseen(delivered, batch))
             finally:
                 delivered.unpersist()
-            steps = (partial(self.process, arrivals, batch), partial(batch.remember, self._seen, self._stamps(arrivals)))
+            stamps = self._stamps(arrivals)
+            steps = (partial(self.process, arrivals, batch), partial(batch.remember, self._seen, stamps))
             concurrently(self.spark, *steps)
 
     def continue_windows(self, arrivals: DataFrame, batch: Batch, size: int, id_column: str = "") -> DataFrame:

@@ -98,12 +98,13 @@ class LateLabelStream(StreamJob):
             self._raise_alerts(draft.write("window_ratings", self._rated(rows)), batch)
 
         rejected = entries.where(f"({IS_VALID_LABEL}) IS NOT TRUE").drop("event_id", "score")
+        superseded = revised.where("is_revised").select(closing.columns)
         still_open = labelled.where("is_open").select(closing.columns)
         concurrently(
             self.spark,
             rate,
             lambda: batch.remember(self.window_index, closing.select(placed.columns)),
-            lambda: batch.remember(self.window_rows, closing.union(revised.where("is_revised").select(closing.columns))),
+            lambda: batch.remember(self.window_rows, closing.union(superseded)),
             lambda: batch.remember(self.waiting_labels, addressed.where("window_no IS NULL").select(labels.columns)),
             lambda: draft.write_all({"rejected_labels": rejected, "open_labels": still_open}),
         )
