@@ -182,11 +182,11 @@ def in_groups(df: DataFrame, *keys: str) -> GroupedData:
     return df.repartition(parallelism(df.sparkSession), *keys).groupBy(*keys)
 
 
-def in_lanes(df: DataFrame, *keys: str) -> GroupedData:
-    """``in_groups`` by the keys and the whole number ``lane``. The lanes of one key go to different tasks."""
+def in_lanes(df: DataFrame, key: str) -> GroupedData:
+    """``in_groups`` by two columns that count from 0, ``key`` and ``lane``. Groups go to the tasks in turn."""
     n_tasks = parallelism(df.sparkSession)
-    dealt = df.selectExpr("*", f"int(pmod(bigint(hash({', '.join(keys)})) + lane, {n_tasks})) AS task")
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", *keys, "lane")
+    dealt = df.selectExpr("*", f"int(({key} + lane) % {n_tasks}) AS task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", key, "lane")
 
 
 @contextmanager
