@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, frame
-from tillguard.llm.mixing import MixConfig, capped_targets, plan_mix
+from tillguard.llm.mixing import SOFTNESS, MixConfig, capped_targets, plan_mix
 
 
 def corpus(spark, counts: dict[tuple[str, str], int]):
@@ -47,3 +47,20 @@ def test_targets_win_over_languages_that_contradict_them_also_next_to_the_cap(sp
     by_source = rows.groupby("source")
     assert by_source.expected.sum().tolist() == pytest.approx(by_source.target.first().tolist(), rel=1e-6)
     assert by_source.copies.agg(set).to_dict() == {"a": {0, 1}, "b": {2, 3}, "c": {0}, "d": {3}}
+
+
+def test_rates_solve_the_primal_problem_and_long_documents_do_not_spoil_the_rounding(spark):
+    cells = [("a", "en"), ("a", "en"), ("a", "de"), ("b", "en"), ("b", "de"), ("b", "de"), ("b", "de")]
+    sizes = [100_000 if n == 0 else 30_000 if n % 20 == 0 else 300 + 7 * n for n in range(280)]
+    texts = ({"text": "word " * size, **dict(zip(("source", "lang"), cells[n % 7]))} for n, size in enumerate(sizes))
+    rows = planned(documents(spark, texts), MixConfig(lambda sources: [1, 2]))
+    targets = rows.groupby("source").target.first().values
+    assert (rows.copies * rows["size"]).groupby(rows.source).sum().values == pytest.approx(targets, rel=0.001)
+
+    # Each source's target leaves one free number: how much of it is German. All pairs on a grid are tried.
+    words = rows.pivot_table("size", "source", "lang", "sum").values
+    german = np.stack(np.meshgrid(*[np.linspace(0.001, 0.999, 999)] * 2), axis=-1).reshape(-1, 2)
+    taken = np.stack([german, 1 - german], axis=-1) * targets[:, None]
+    strain = np.square(taken.sum(axis=1) - words.sum(axis=0)) / (2 * SOFTNESS * words.sum(axis=0))
+    best = taken[np.argmin((taken * np.log(taken / words)).sum(axis=(1, 2)) + strain.sum(axis=1))]
+    assert rows.pivot_table("rate", "source", "lang").values == pytest.approx(best / words, rel=0.01)

@@ -9,7 +9,8 @@ Reweighting sources would also shift whatever goes with them, such as languages.
 values of some ``held`` columns are constraints too. They are soft, as they may contradict the targets.
 
 A rate's whole part is taken as it is. For the rest, a source's documents are lined up by a weighted draw
-(Rosen, 1997) and get one more copy each until the target is met, which it is to within half a document.
+(Rosen, 1997) and get one more copy each for as long as they fit the target. One that would overshoot is passed
+over, and what is missing is filled from smaller ones behind it. The error is never above half a document.
 """
 
 import math
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,9 @@ SOFTNESS = 0.1
 # Stands for the infinite multiplier of a source that is left out or taken as often as allowed.
 SATURATED = 1e6
 
+# What is missing of a target, less than one document, is filled from the next so many in line that could help.
+FILLERS = 1_000
+
 
 @dataclass(frozen=True)
 class MixConfig:
@@ -68,7 +73,7 @@ def plan_mix(docs: DataFrame, config: MixConfig) -> DataFrame:
 
     Null is a source like any other, a null text has size 0, and a source without words has target 0. Draws are
     hashes of id and text, so reruns agree, and rows that are equal in both are rounded together. Other columns
-    are ignored, and an empty table gives no rows.
+    are ignored, texts of any length are counted whole, and an empty table gives no rows.
     """
     sized = _sized(docs, config)
     mixed = _with_copies(sized, _rounded_rates(sized, config), config)
@@ -107,23 +112,54 @@ def _priority(config: MixConfig) -> str:
 
 def _with_copies(rows: DataFrame, rates: DataFrame, config: MixConfig) -> DataFrame:
     rated = attach(rows, rates, list(config.margins), ", ".join(ROW_KEYS))
-    return rated.selectExpr("*", f"int(rate) + IF({_priority(config)} <= last_priority, 1, 0) AS copies")
+    is_served = "priority <= last_priority OR array_contains(fillers, priority)"
+    return rated.selectExpr("*", f"{_priority(config)} AS priority", f"int(rate) + IF({is_served}, 1, 0) AS copies")
 
 
 def _rounded_rates(sized: DataFrame, config: MixConfig) -> DataFrame:
-    """The tilted rates, with the ``last_priority`` that gets one more copy in each source."""
+    """The tilted rates, with who gets one more copy in each source: all up to ``last_priority``, and ``fillers``."""
     rates = _tilted_rates(sized, config)
     waiting = (
         attach(sized, rates, list(config.margins), ", ".join(ROW_KEYS))
         .selectExpr("constraint_0", "size", "size * (rate % 1) AS owed", f"{_priority(config)} AS priority")
         .where("priority IS NOT NULL")
     )
-    lined_up = running(
-        waiting, ["constraint_0"], ["priority"], before={"ahead": Total("size")}, overall={"budget": Total("owed")}
+    line = waiting.groupBy("constraint_0", "priority").agg(F.sum("size").alias("size"), F.sum("owed").alias("owed"))
+    sums = {"through": {"reached": Total("size")}, "overall": {"budget": Total("owed")}}
+    summed = running(line, ["constraint_0"], ["priority"], **sums)
+    lined_up = materialize(summed.withColumn("budget", F.round("budget", 2)))
+    fronts = lined_up.groupBy("constraint_0").agg(
+        F.expr("max(priority) FILTER (WHERE reached <= budget) AS last_priority"),
+        F.expr("max(budget) - coalesce(max(reached) FILTER (WHERE reached <= budget), 0) AS missing"),
+    )
+    fillers = (
+        attach(lined_up.where("reached > budget"), fronts, ["constraint_0"], "priority")
+        .where("size > 0 AND size < 2 * missing")
+        .selectExpr("*", "row_number() OVER (PARTITION BY constraint_0 ORDER BY priority) AS place")
+        .where(f"place <= {FILLERS}")
+        .groupBy("constraint_0")
+        .applyInArrow(_fillers, "constraint_0 int, fillers array<double>")
     )
-    served = lined_up.where("ahead + size / 2 < round(budget, 2)")
-    last = served.groupBy("constraint_0").agg(F.expr("max(priority) AS last_priority"))
-    return attach(rates, last, ["constraint_0"], ", ".join(config.margins))
+    return attach(rates, fronts.join(fillers, "constraint_0", "left"), ["constraint_0"], ", ".join(config.margins))
+
+
+def _fillers(line: pa.Table) -> pa.Table:
+    """All that still fit, in turn. One that was passed over joins or replaces them if that comes closer."""
+    line = line.sort_by("priority")
+    sizes, missing = line["size"].to_pylist(), line["missing"][0].as_py()
+    fitting, passed, left = [], [], missing
+    for place, size in enumerate(sizes):
+        if size <= left:
+            fitting.append(place)
+            left -= size
+        else:
+            passed.append(place)
+    choices = [(left, fitting)]
+    for start, gap in ((fitting, left), ([], missing)) if passed else ():
+        closest = min(passed, key=lambda place: abs(sizes[place] - gap))
+        choices.append((abs(sizes[closest] - gap), [*start, closest]))
+    chosen = line["priority"].take(pa.array(min(choices)[1], pa.int64())).to_pylist()
+    return pa.table({"constraint_0": line["constraint_0"][:1], "fillers": pa.array([chosen], pa.list_(pa.float64()))})
 
 
 def _tilted_rates(sized: DataFrame, config: MixConfig) -> DataFrame:
