@@ -35,6 +35,7 @@ def token(header: object, signature_bytes: int) -> str:
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
+IN_LITERALS = '\\n" +\n    "'
 P, Q, FILLER = 3**200, 5**140, bytes(range(100, 132))
 KEYS = {
     "rsa_key": der(0x30, integers(0, P * Q, 65537, 7**200, P, Q, 11**90, 13**80, 17**70)),
@@ -61,6 +62,7 @@ def test_damaged_keys_never_raise(key, place, damage):
 
 def test_every_wrapping_is_found_at_its_code_points_and_look_alikes_are_not(spark):
     rsa = KEYS["rsa_key"]
+    wrapped = base64.encodebytes(rsa).decode().strip()
     secrets = {
         **{armoured(key): kind for kind, key in KEYS.items()},
         armoured(KEYS["pgp_key"], "PGP PRIVATE KEY BLOCK", "Version: made-up\n\n", "=AAAA\n"): "pgp_key",
@@ -68,6 +70,10 @@ def test_every_wrapping_is_found_at_its_code_points_and_look_alikes_are_not(spar
         base64.b64encode(armoured(rsa).encode()).decode(): "rsa_key",
         base64.urlsafe_b64encode(KEYS["pkcs8_key"]).decode(): "pkcs8_key",
         KEYS["ec_key"].hex().upper(): "ec_key",
+        **{armoured(rsa).replace("\n", gap): "rsa_key" for gap in ("\n// ", "\n//", "\n * ", IN_LITERALS)},
+        **{wrapped.replace("\n", line_break): "rsa_key" for line_break in ("\n", "\r\n  # ", "\n// ", IN_LITERALS)},
+        f"0x{rsa.hex().upper()}": "rsa_key",
+        base64.b64encode(der(0x30, integers(1), der(4, FILLER[:20]))).decode(): "ec_key",
         token({"alg": "HS256"}, 32): "signed_token",
         armoured(der(0x30, integers(P * Q, 65537)), "RSA PUBLIC KEY"): None,
         armoured(rsa.replace(integers(P), integers(P + 2))): None,
@@ -86,3 +92,11 @@ def test_redaction_masks_overlapping_secrets_once_and_keeps_the_rest(spark):
     texts = [f"😀 token = '{'0f' * 20}' and {armoured(KEYS['ec_key'])}.", "nothing", "", None]
     redacted = frame(redact_secrets(documents(spark, texts), "#"), "doc_id")
     assert redacted.text.tolist() == ["😀 token = '#' and #.", *texts[1:]]
+    assert redact_secrets(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\\n"])
+def test_a_key_is_masked_also_when_its_end_line_was_cut_off(spark, line_break):
+    cut_off = armoured(KEYS["rsa_key"]).replace("-----END PRIVATE KEY-----", "and so on").replace("\n", line_break)
+    wanted = line_break.join(["-----BEGIN PRIVATE KEY-----", "#", "and so on"])
+    assert redact_secrets(documents(spark, [cut_off]), "#").first().text == wanted

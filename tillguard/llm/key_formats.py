@@ -10,6 +10,10 @@ PKCS = bytes.fromhex("2a864886f70d01")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 PGP_SECRET_KEY = 5
 
+# The lengths in bytes of an elliptic curve's secret number. No key is shorter than the least with its 7 of framing.
+EC_SCALAR_LENGTHS = range(20, 67)
+SHORTEST_KEY = EC_SCALAR_LENGTHS.start + 7
+
 # The signature lengths in bytes that each signing algorithm of RFC 7518 and RFC 8037 can give.
 RSA_LENGTHS = (128, 256, 384, 512, 1024)
 SIGNATURE_LENGTHS = {
@@ -47,6 +51,8 @@ def from_base64(encoded: str) -> bytes:
 
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that the bytes are, if any. Public keys and certificates are none."""
+    if len(data) < SHORTEST_KEY:
+        return None
     try:
         if data.startswith(OPENSSH_MAGIC):
             return _openssh_key(_Reader(data.removeprefix(OPENSSH_MAGIC)))
@@ -82,7 +88,7 @@ def _der_key(data: bytes) -> str | None:
         return "rsa_key"
     if tags == (INTEGER,) * 6 and numbers[0] == 0 and numbers[2] and numbers[1] % numbers[2] == 1:
         return "dsa_key"
-    if tags[:2] == (INTEGER, OCTET_STRING) and numbers[0] == 1 and 20 <= len(values[1]) <= 66:
+    if tags[:2] == (INTEGER, OCTET_STRING) and numbers[0] == 1 and len(values[1]) in EC_SCALAR_LENGTHS:
         return "ec_key"
     if tags[:3] == (INTEGER, SEQUENCE, OCTET_STRING) and numbers[0] <= 1:
         (tag, _), *_ = _der_fields(values[1])

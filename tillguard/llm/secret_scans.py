@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.llm.kernels import of_text
-from tillguard.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from tillguard.llm.key_formats import SHORTEST_KEY, from_base64, is_signed_token, private_key_kind
 
 # Each kind's pattern, and the shortest ``value`` of a match that is reported.
 PLAIN_KINDS = {
@@ -23,9 +23,15 @@ PLAIN_KINDS = {
 }
 
 ARMOURED = r"-----BEGIN ([A-Z0-9 ]+)-----(?P<body>(?:[^-]++|-(?!----))*+)-----END \1-----"
-ENCODED_RUN = r"(?a)(?<![\w+/-])[\w+/-]{60,}+={0,2}"
+ENCODED_RUN = re.compile(rf"(?a)(?<![\w+/-])(?:(?<=\\)n)?+(?P<line>[\w+/-]{{{SHORTEST_KEY * 4 // 3},}}+={{0,2}})")
 DOTTED_TOKEN = r"(?a)(?<![\w-])(?=(?P<token>e[wy][\w-]++\.[\w-]++\.[\w-]{43,}))"
 
+# A line break, real or escaped, with the quotes, operators and comment markers that source code puts round it.
+NEXT_LINE = re.compile(
+    r"""(?a)(?:[ \t"',+.]*+(?:[\r\n]|\\[rn]|\\(?=[\r\n])))++[ \t"'*#>;]*+(?:(?://+|--|\+)[ \t"']++)?"""
+    r"(?P<line>[\w+/-]++={0,2})"
+)
+
 # Every secret matches this, so a text that does not is passed over at the speed of an automaton.
 SUSPECT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|-----BEGIN |[\w+/-]{32}"""
 
@@ -41,6 +47,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     overlap within their kind. The confirmed kinds are ``signed_token`` and those ending in ``_key``. Spans are in
     order of start, then plain kinds as listed, then confirmed ones, and those of different kinds may overlap.
     Repeated rows and null ids each get their row, other columns are ignored, and an empty table gives no rows.
+    Texts of any length are scanned whole.
     """
     return docs.select("doc_id", of_text(lambda: _spans, SPANS_TYPE).alias("spans"))
 
@@ -72,23 +79,44 @@ def _plain(text: str) -> Iterator[tuple]:
 
 def _confirmed(text: str) -> Iterator[tuple]:
     confirmed_until = 0
-    candidates = [*re.finditer(ARMOURED, text), *re.finditer(ENCODED_RUN, text)]
-    for match in sorted(candidates, key=lambda match: match.start()):
-        if match.start() >= confirmed_until and (kind := _key_kind(match[0])):
-            confirmed_until = match.end()
-            yield kind, *match.span(), match.start()
+    armours = ((*match.span(), match[0]) for match in re.finditer(ARMOURED, text))
+    for start, end, encoded in sorted([*armours, *_encoded_runs(text)], key=lambda found: (found[0], -found[1])):
+        if start >= confirmed_until and (kind := _key_kind(encoded)):
+            confirmed_until = end
+            yield kind, start, end, start
     for match in re.finditer(DOTTED_TOKEN, text):
         if is_signed_token(match["token"]):
             yield "signed_token", *match.span("token"), match.start()
 
 
+def _encoded_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """The start, end and content of each long run, and of each block of equally long lines with or without a last."""
+    position = 0
+    while first := ENCODED_RUN.search(text, position):
+        lines = [first]
+        while (last := NEXT_LINE.match(text, lines[-1].end())) and len(last["line"]) == len(first["line"]):
+            lines.append(last)
+        position = lines[-1].end()
+        for block in ([*lines, last] if last else [], lines if len(lines) > 1 else [], *zip(lines)):
+            if block:
+                yield block[0].start("line"), block[-1].end(), _joined([line["line"] for line in block])
+
+
+def _joined(lines: list[str]) -> str:
+    """Slashes are base64 too, but two at the start of every line are a comment marker."""
+    is_comment = all(line.startswith("//") for line in lines)
+    return "".join(line[2 * is_comment :] for line in lines)
+
+
 def _key_kind(encoded: str) -> str | None:
     """Unwraps armour, hex or base64. Configuration files wrap armour in base64 once more, or escape its lines."""
     if armoured := re.fullmatch(ARMOURED, encoded):
-        lines = (line.strip(" \t\"',>#") for line in re.split(r"[\r\n]|\\[rn]", armoured["body"]))
-        body = "".join(line for line in lines if ":" not in line and not re.fullmatch(r"=[^=]{4}", line))
-        return private_key_kind(from_base64(body.replace(" ", "")))
-    data = bytes.fromhex(encoded) if re.fullmatch(r"(?:[0-9a-fA-F]{2})++", encoded) else from_base64(encoded)
+        lines = (line for line in re.split(r"[\r\n]|\\[rn]", armoured["body"]) if ":" not in line)
+        runs = re.findall(r"[A-Za-z0-9+/=]+", " ".join(lines))
+        body = _joined([run for run in runs if not re.fullmatch(r"=[^=]{4}|[+/]{1,3}", run)])
+        return private_key_kind(from_base64(body))
+    in_hex = re.fullmatch(r"(?:0[xX])?((?:[0-9a-fA-F]{2})++)", encoded)
+    data = bytes.fromhex(in_hex[1]) if in_hex else from_base64(encoded)
     if inner := re.search(ARMOURED, data.decode("latin-1")):
         return _key_kind(inner[0])
     return private_key_kind(data)
