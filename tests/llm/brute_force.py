@@ -5,7 +5,7 @@ import math
 import os
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from itertools import accumulate, pairwise
@@ -168,3 +168,33 @@ def merkle_entries(rows: Sequence[Mapping], fan_out: int) -> list[tuple]:
         for own, (subroot, proofs), rest in zip(leaves, trees, above)
         for leaf, proof in zip(own, proofs)
     ]
+
+
+def base_statistics(text: str | None) -> list[int]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if line.strip(string.whitespace)]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    repeated = {start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    return [len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)]
+
+
+def licence_detections(text: str | None, signatures: Sequence) -> list[tuple[int, int, int]]:
+    """The first word, last word and rule of every match that stronger ones do not cover. No rule is gated."""
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").encode().lower().decode())
+    spaced, hits = "".join(f" {word}" for word in words), {}
+    for rule_no, rule in enumerate(signatures):
+        for match in _over_words(rule.pattern).finditer(spaced):
+            first, end = spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end())
+            hits[first, end - 1, rule_no] = rule.priority, end - first, -rule_no
+
+    def is_covered(word: int, hit: tuple) -> bool:
+        return any(other[0] <= word <= other[1] and hits[other] > hits[hit] for other in hits)
+
+    return sorted(hit for hit in hits if not all(is_covered(word, hit) for word in range(hit[0], hit[1] + 1)))
+
+
+@cache
+def _over_words(pattern: str) -> re.Pattern:
+    return re.compile(f" (?:{pattern.replace('_', '[^ ]++')})(?![^ ])")

@@ -186,8 +186,15 @@ def _as_words(label: str) -> str:
     return label.replace("-", " ").replace(".", " ")
 
 
-def _tag(label: str) -> Signature:
-    return Signature(label, IDENTIFIER, "spdx", f"spdx license identifier {_as_words(label)}")
+def _tags(label: str) -> Iterator[Signature]:
+    """An identifier as the first, second or third operand of an expression.
+
+    A later operand's match contains the earlier ones, so it has to be the weaker if they are to stay.
+    """
+    operand = "((?!or |and )_ |or later ){1,8}(or|and) "
+    for place in range(3):
+        pattern = f"spdx license identifier {operand * place}{_as_words(label)}"
+        yield Signature(label, IDENTIFIER - place, "spdx", pattern)
 
 
 def _versioned() -> Iterator[Signature]:
@@ -196,13 +203,18 @@ def _versioned() -> Iterator[Signature]:
         yield Signature(family, NAME, keyword, name)
         for version in versions:
             label, number = f"{family}-{version}", _as_words(version.replace(".0", "( 0)?"))
-            yield Signature(label, VERSION, keyword, f"{name} {publisher}((_ )?version |v ?)?{number}")
+            # A lone digit after the name is more often the number of a clause.
+            numbered = f"{name} {publisher}(((_ )?version |v ?){number}|{_as_words(version)})"
+            yield Signature(label, VERSION, keyword, numbered)
             yield Signature(label, VERSION, keyword, f"version {number} of the {name}")
             if short:
                 yield Signature(label, VERSION, short, f"(gnu |under the )?{short} (version |v ?)?{number}")
             if family.endswith("gpl"):
                 yield Signature(label, VERSION, f"{family}v{version[0]}", f"{family}v{number}")
-            yield _tag(label)
+                or_later = f"{numbered} (of the licen[cs]e )?or (at your option )?(any )?later"
+                yield Signature(f"{label}-or-later", VERSION, keyword, or_later)
+                yield from _tags(f"{label}-or-later")
+            yield from _tags(label)
 
 
 def _creative_commons() -> Iterator[Signature]:
@@ -221,7 +233,7 @@ def _creative_commons() -> Iterator[Signature]:
 
 SIGNATURES = (
     *KEY_PHRASES,
-    *map(_tag, TAGGED),
+    *(signature for label in TAGGED for signature in _tags(label)),
     *(Signature(label, WORDING, keyword, pattern) for label, keyword, pattern in WORDINGS),
     *_versioned(),
     *_creative_commons(),
