@@ -85,14 +85,16 @@ def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [30, 2**20])
-def test_short_items_are_reported_apart_and_drop_nothing(spark, monkeypatch, block_bytes):
+def test_a_short_item_drops_only_a_text_that_it_makes_up_most_of(spark, monkeypatch, block_bytes):
     monkeypatch.setattr("tillguard.llm.decontamination.BLOCK_BYTES", block_bytes)
-    items = ["Paris", "too short", "Too, short!", "a b c d", "a b c d e", "?"]
+    items = ["Paris", "too short", "Too, short!", "a b c d", "a b c d e", "?", "a b c d e"]
     benchmark = local_table(spark, enumerate(items), "item_id long, text string")
-    docs = documents(spark, ["too short", "In PARIS, paris too", "short Parisian", "a b c d e", None]).coalesce(1)
+    texts = ["far too short here", "In PARIS, paris too", "short Parisian", "a b c d e f g h", None, "A b c d!"]
+    docs = documents(spark, texts).coalesce(1)
     found = frame(find_contamination(docs, benchmark), "doc_id")
     ends = [[(match["item_id"], match["end_word"]) for match in row] for row in found.short_matches]
-    assert ends == [[(1, 2), (2, 2)], [(0, 2)], [], [(3, 4)], []]
+    assert ends == [[(1, 3), (2, 3)], [(0, 2)], [], [(3, 4)], [], []]
+    assert [[match["item_id"] for match in row] for row in found.matches] == [[], [], [], [4, 6], [], [3, 4, 6]]
     assert frame(drop_contaminated(docs, benchmark), "doc_id").index.tolist() == [0, 1, 2, 4]
 
 

@@ -21,7 +21,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +61,8 @@ class ContaminationConfig:
     """A passage matches an item of n words if at most ``edit_share * n`` word edits turn one into the other.
 
     ``recall`` is the share that is found of passages with that many edits, at random places. Items of fewer than
-    ``min_words`` words are sought verbatim and reported apart, since innocent texts contain them too.
+    ``min_words`` words are sought verbatim. Since innocent texts contain them too, they match only a text of which
+    they make up more than half.
     """
 
     edit_share: float = 0.2
@@ -79,11 +80,12 @@ def find_contamination(
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``matches`` with the ``item_id`` and ``text`` of a benchmark, in order of item.
 
-    Items of fewer than ``min_words`` words are listed in ``short_matches`` instead, in the same form.
+    Short items that a text holds without matching them are listed in ``short_matches``, in the same form.
     An item is listed once, with the ``n_edits`` and the exclusive ``end_word`` of the first passage confirmed.
-    Words are runs of letters and digits, or single ideographs, in any case; punctuation is ignored. Items with
-    equal texts count once, under their smallest id. Null and empty texts and items match nothing. Repeated rows
-    and null ids each get their row, other columns are ignored, and an empty table gives no rows.
+    Words are runs of letters and digits, or single ideographs, in any case; punctuation is ignored. Items with equal
+    texts are each listed, but one without an id only if no other has its text. Null and empty texts and items match
+    nothing, and long ones are searched whole. Repeated rows and null ids each get their row, other columns are
+    ignored, and an empty table gives no rows.
     """
     matched = _with_matches(docs.selectExpr("doc_id", "text", TEXT_HASH), benchmark, config)
     return matched.select("doc_id", "matches", "short_matches")
@@ -92,16 +94,19 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, config: ContaminationConfig = ContaminationConfig()
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no ``matches``. Short items drop nothing."""
+    """The rows in which ``find_contamination`` finds no ``matches``."""
     matched = _with_matches(packed(docs, "doc_id", "text", TEXT_HASH), benchmark, config)
     return unpacked(matched.where("size(matches) = 0"))
 
 
 def _with_matches(rows: DataFrame, benchmark: DataFrame, config: ContaminationConfig) -> DataFrame:
     """The first block is searched as the rows pass. Each further one takes a scan, whose few finds are joined."""
-    searches = _searches(benchmark, config)
-    matched = rows.withColumn("finds", next(searches, F.array().cast(FINDS_TYPE)))
-    finds = [materialize(rows.select(*ROW_KEYS, search.alias("more")).where("size(more) > 0")) for search in searches]
+    indexes, finds = _shipped_indexes(benchmark, config), []
+    first = next(indexes, None)
+    matched = rows.withColumn("finds", _search(first) if first else F.array().cast(FINDS_TYPE))
+    for index in indexes:
+        finds.append(materialize(rows.select(*ROW_KEYS, _search(index).alias("more")).where("size(more) > 0")))
+        index.destroy()
     if finds:
         more = reduce(DataFrame.union, finds).groupBy(*ROW_KEYS).agg(F.expr("flatten(collect_set(more)) AS more"))
         merged = F.expr("sort_array(concat(finds, coalesce(more, array())))")
@@ -113,10 +118,15 @@ def _with_matches(rows: DataFrame, benchmark: DataFrame, config: ContaminationCo
     )
 
 
-def _searches(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Column]:
-    items = benchmark.where("text != ''").groupBy(F.expr("make_valid_utf8(text) AS text"))
-    items = items.agg(F.expr("bigint(min(item_id)) AS item_id"))
-    laid_out = running(items, [], ["xxhash64(text)"], before={"start": Total("octet_length(text)")})
+def _search(index: Broadcast) -> Column:
+    return F.sort_array(of_text(lambda: cloudpickle.loads(index.value).search_all, FINDS_TYPE))
+
+
+def _shipped_indexes(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Broadcast]:
+    given = benchmark.where("text != ''").selectExpr("make_valid_utf8(text) AS text", "bigint(item_id) AS item_id")
+    nameless = given.groupBy("text").agg(F.max("item_id").alias("item_id")).where("item_id IS NULL")
+    items = given.where("item_id IS NOT NULL").distinct().union(nameless)
+    laid_out = running(items, [], ["xxhash64(text, item_id)"], before={"start": Total("octet_length(text)")})
     blocks = laid_out.selectExpr("item_id", "text", f"start div {BLOCK_BYTES} AS block")
 
     def index_block(block: pa.Table) -> pa.Table:
@@ -127,8 +137,7 @@ def _searches(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Col
     indexes = materialize(in_groups(blocks, "block").applyInArrow(index_block, "block long, place long, part binary"))
     for (block,) in sorted(indexes.select("block").distinct().collect()):
         parts = indexes.where(f"block = {block}").toArrow().sort_by("place")["part"]
-        shipped = benchmark.sparkSession.sparkContext.broadcast(b"".join(parts.to_pylist()))
-        yield F.sort_array(of_text(lambda shipped=shipped: cloudpickle.loads(shipped.value).search_all, FINDS_TYPE))
+        yield benchmark.sparkSession.sparkContext.broadcast(b"".join(parts.to_pylist()))
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -236,8 +245,8 @@ class _ItemIndex:
 
     def search_all(self, texts: pa.Array) -> pa.Array:
         finds = [[{"match": match, "is_short": False} for match in row] for row in self.search(texts).to_pylist()]
-        for row, match in self._short_matches(texts):
-            finds[row].append({"match": match, "is_short": True})
+        for row, find in self._short_finds(texts):
+            finds[row].append(find)
         return pa.array(finds, pa.list_(FIND))
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -267,12 +276,12 @@ class _ItemIndex:
             sought = ~np.isin(claims, settled)
         return pa.array([list(matches.values()) for matches in found], pa.list_(MATCH))
 
-    def _short_matches(self, texts: pa.Array) -> Iterator[tuple[int, dict[str, int]]]:
+    def _short_finds(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """The row and the first match of each short item in each text. Windows are hashed, and then compared."""
         if not self.short_items:
             return
         words, rows = _plain_words(texts)
-        symbols = self._symbols_of(words)
+        symbols, lengths = self._symbols_of(words), np.bincount(rows).tolist()
         for size, phrases in self.short_items.items():
             mixers = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64) | 1
             last_rows = rows[size - 1 :]
@@ -284,7 +293,8 @@ class _ItemIndex:
             ends = starts[firsts] + size - np.searchsorted(rows, rows[starts[firsts]])
             for (row, *phrase), end in zip(distinct.tolist(), ends.tolist()):
                 for item_id in phrases.get(tuple(phrase), ()):
-                    yield row, {"item_id": item_id, "n_edits": 0, "end_word": end}
+                    match = {"item_id": item_id, "n_edits": 0, "end_word": end}
+                    yield row, {"match": match, "is_short": 2 * size <= lengths[row]}
 
     def _surplus_until(self, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """For each pair, the last place from which on it has already occurred as often as any item has it."""

@@ -144,7 +144,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the documents that hold a benchmark item, verbatim or with up to a fifth of its words edited.
 
-    Items of under five words do not make a document contaminated. Those that it holds are its ``short_item_ids``.
+    An item of under five words does so only if it is most of the document. Else it is among the ``short_item_ids``.
     """
     found = find_contamination(spread(read_corpus(spark, data_dir)), read_corpus(spark, data_dir, "benchmark"))
     return found.selectExpr(
