@@ -18,6 +18,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import odd_tables
 from tests.support import assert_same_rows, run_sql
 from tillguard.llm import jobs, jobs_sql
+from tillguard.llm.toxicity import ToxicityModel
 from tillguard.runtime import materialize
 
 REPORTS = (
@@ -150,6 +151,11 @@ def test_the_mix_meets_every_target_to_half_a_document(run):
         assert abs(source.taken.sum() - source.target.iloc[0]) <= source["size"].max() / 2 + 0.1
 
 
+def test_every_source_of_the_sample_is_within_two_percent_of_its_target(sample):
+    by_source = sample.beside_texts(jobs.source_mix).groupby("source")
+    assert by_source.taken.sum().values == pytest.approx(by_source.target.first().values, rel=0.02)
+
+
 def test_shards_are_whole_gapless_and_keep_equal_texts_together(run):
     rows = run.beside_texts(jobs.shard_manifest)
     encoded = [(text or "").encode() for text in rows.text]
@@ -197,6 +203,18 @@ def test_toxicity_carries_over_to_held_out_documents(sample):
     assert flagged_shares[0] <= 0.02 and flagged_shares[1] >= 0.4
 
 
+def test_no_held_out_label_reaches_the_toxicity_fit(spark, sample_dir, monkeypatch):
+    offered = []
+
+    def recording_fit(docs, labels) -> ToxicityModel:
+        offered.extend(row.doc_id for row in labels.collect())
+        return ToxicityModel(0.0, {})
+
+    monkeypatch.setattr(jobs, "fit_toxicity", recording_fit)
+    jobs.toxicity_scores(spark, sample_dir)
+    assert {zlib.crc32(str(doc_id).encode()) % 3 for doc_id in offered} == {0, 2}
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(run):
     raw, good, distinct, clean, mixed, manifest = run.result(stage_results)
     assert {tuple(rows.column_names) for rows in (good, distinct, clean, mixed)} == {tuple(raw.column_names)}

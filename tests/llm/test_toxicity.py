@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose
 from tests.support import frame
+from tillguard.llm import toxicity
 from tillguard.llm.toxicity import ToxicityConfig, fit_toxicity
+from tillguard.llm.word_features import WordFeatures
 from tillguard.runtime import local_table
 
 INSULTS = ("grimblet", "snarfwit", "dolgwump")
@@ -65,3 +69,33 @@ def test_an_insult_is_learned_from_two_texts_and_a_stem_from_forms_that_occur_on
     model = fit_toxicity(documents(spark, texts), labels_of(spark, [1] * len(insults) + [0] * 200))
     scores = frame(model.score(documents(spark, ["Du ZÖRQUAX!", "«Écrazzyment»", "Quel jour!"])), "doc_id").score
     assert min(scores[:2]) > 0.7 and scores[2] < 0.2
+
+
+def test_the_working_set_reaches_the_optimum_of_a_dense_solve_over_all_features(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES_PER_STEP", 16)
+    labels = np.array([n % 4 == 0 for n in range(60)], float)
+    texts = [f"{prose(n, 3)} {INSULTS[n % 3] * (n % 4 == 0 and n % 5 > 0)}" for n in range(60)]
+    docs, config = documents(spark, texts), ToxicityConfig(shrinkage=0.5)
+    model = fit_toxicity(docs, labels_of(spark, labels.astype(int).tolist()), config)
+
+    found = WordFeatures.of(pa.array(texts), ())
+    features = pa.array(np.unique(found.hashes))
+    held = np.zeros((len(texts), len(features)))
+    held[found.among(features)] = 1
+    odds = labels.sum() / (1 - labels).sum()
+    inputs = np.c_[np.ones(len(texts)), held * np.log((labels @ held + 1) / ((1 - labels) @ held * odds + 1)).clip(0)]
+    scale = np.r_[1 / toxicity.INTERCEPT_VALUE, np.ones(len(features))]
+    lasso = config.shrinkage * toxicity.LASSO_SHARE * scale
+    ridge = config.shrinkage * (1 - toxicity.LASSO_SHARE) * scale**2
+    weights, step = np.zeros(len(scale)), 4 / np.linalg.norm(inputs, 2) ** 2
+    for _ in range(20_000):
+        moved = weights - step * ((1 / (1 + np.exp(-(inputs @ weights))) - labels) @ inputs + ridge * weights)
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * lasso, 0)
+    wanted = 1 / (1 + np.exp(-(inputs @ weights)))
+    assert model.probabilities(found, len(texts)) == pytest.approx(wanted, abs=0.01)
+
+
+def test_a_fit_that_does_not_settle_is_refused(spark, biased, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_toxicity(*biased)

@@ -37,7 +37,7 @@ from tillguard.llm.kernels import SLICE_BYTES, in_slices, of_text
 from tillguard.llm.simhash import near_duplicates
 from tillguard.llm.word_features import WordFeatures
 from tillguard.operators.joins import attach
-from tillguard.runtime import local_table, materialize
+from tillguard.runtime import local_table, lookup_table, materialize
 
 # Terms for groups of people. Those of one entry can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -69,6 +69,8 @@ LASSO_SHARE = 0.9
 # So many features may join the working set in one step, or as many as it has. The others wait for a later step.
 FEATURES_PER_STEP = 2_000
 
+MAX_ITERATIONS = 10_000
+
 TRAINING_ROW = "text string, absent string, intercept double, label double, weight double"
 ROWS_PER_TASK = 15_000
 
@@ -100,7 +102,7 @@ class ToxicityModel:
         """Per row: ``doc_id`` and a ``score`` from 0 to 1, from its whole ``text`` and nothing else.
 
         A null or empty text scores as any other without known words does. Repeated rows and null ids each get
-        their row, and an empty table gives no rows.
+        their row, other columns are ignored, and an empty table gives no rows. Texts may have any length.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -120,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     Copies and near duplicates with the same label together count as one text. Without examples of both classes
     the model gives every text the smoothed share of toxic examples, which is one half if there are none.
     """
-    labelled = docs.select("doc_id", "text").join(F.broadcast(_drawn_labels(labels, config)), "doc_id")
+    labelled = docs.select("doc_id", "text").join(lookup_table(_drawn_labels(labels, config)), "doc_id")
     examples = _weighted_examples(labelled)
     totals = (f"coalesce(sum(weight) FILTER (WHERE label = {label}), 0)" for label in (1, 0))
     n_texts, n_toxic, n_clean = examples.selectExpr("count(*)", *totals).first()
@@ -141,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
         regParam=config.shrinkage / rows.selectExpr("round(sum(weight), 6)").first()[0],
         elasticNetParam=LASSO_SHARE,
         tol=1e-7,
-        maxIter=500,
+        maxIter=MAX_ITERATIONS,
     )
     n_tasks, odds = 1 + n_texts // ROWS_PER_TASK, n_toxic / n_clean
     working = {}
@@ -149,7 +151,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     while True:
         working = dict(sorted((working | joining).items()))
         vectors = materialize(_vectorised(rows, working, identities, n_tasks)).coalesce(n_tasks)
-        intercept, *fitted = regression.fit(vectors).coefficients.toArray().tolist()
+        solved = regression.fit(vectors)
+        if solved.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the classifier did not settle in {MAX_ITERATIONS} iterations")
+        intercept, *fitted = solved.coefficients.toArray().tolist()
         weights = {feature: weight * working[feature] for feature, weight in zip(working, fitted) if weight}
         model = ToxicityModel(intercept * INTERCEPT_VALUE, weights, identities)
         if not (joining := _joining_features(examples, model, working, odds, config)):
