@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import frame
 from tillguard.llm.components import connected_components, smallest_reachable
-from tillguard.llm.simhash import close_fingerprints, fingerprints
+from tillguard.llm.simhash import _link_buckets, close_fingerprints, fingerprints
 from tillguard.runtime import local_table
 
 
@@ -46,3 +47,9 @@ def test_contraction_joins_a_long_chain_and_a_hub(spark, monkeypatch):
     links = [*zip(range(300), range(1, 301)), *((-1, -n) for n in range(2, 200)), (900, 901), (901, 900), (950, 950)]
     labels = dict(connected_components(local_table(spark, links, "node long, other long")).collect())
     assert classes(labels) == {frozenset(range(301)), frozenset(range(-199, 0)), frozenset({900, 901})}
+
+
+@pytest.mark.parametrize("other, n_links", [(0x0101, 1), (0x0003, 0)])
+def test_a_close_pair_that_overspends_a_prefix_is_left_to_another_chain(other, n_links):
+    bucket = pa.record_batch({"members": [[0, other]], "prefixes": [[0xFF]]})
+    assert sum(map(len, _link_buckets([bucket], budgets=[1], max_distance=2))) == n_links

@@ -41,7 +41,8 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
 
     Equal texts share a shard and have consecutive slots in order of id, null last. Null texts are one group, with
     the size and checksum of an empty text. Repeated rows each get a slot, and other columns are ignored. Shards
-    stay empty only if there are fewer groups than shards.
+    stay empty only if there are fewer groups than shards. A text larger than an even share is never split, and an
+    empty table gives no rows.
     """
     rows = materialize(docs.selectExpr("doc_id", TEXT_HASH, SIZE, f"crc32({TEXT}) AS text_crc32"))
     placed = _with_shard(rows, rows, n_shards)

@@ -52,7 +52,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Fingerprints at most ``max_distance`` bits apart are linked, and a class is all that links connect.
     ``component_id`` is the smallest id in the class, and null only if all its ids are. Null texts and others
     without words are linked through fingerprint 0. Repeated rows each get their row, other columns are ignored,
-    and an empty table gives no rows.
+    texts of any length are hashed whole, and an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     equal_prints = prints.groupBy("fingerprint")
