@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. All but
 the last return documents again. The last returns the manifest that places each of them in a shard.
+
+In every stage a text of any length is read whole, and an empty table gives no rows. Further columns, whatever their
+names, pass unchanged through the first four stages and are ignored by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,39 @@ from tillguard.runtime import materialize, spread
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the short, the repetitive and the outliers of their language and source; null and empty texts too."""
+    """Drop the short, the repetitive and the outliers of their language and source.
+
+    Null and empty texts are short. Null is a language or source like any other, and repeated rows share a verdict.
+    """
     return drop_low_quality(spread(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates, that of the smallest id."""
+    """Keep one row of each class of near duplicates, that of the smallest id.
+
+    Null and empty texts form one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(spread(docs), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of the table ``benchmark``."""
+    """Drop the rows that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows share a verdict.
+    """
     return drop_contaminated(spread(docs), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows so that the sources have their target weights. Copies keep their id."""
+    """Drop and repeat rows so that the sources have their target weights. Copies keep their id.
+
+    Null is a source like any other, null and empty texts have no words, and repeated rows are rounded together.
+    """
     return mix_documents(docs, SOURCE_MIX)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each copy too, its shard and slot."""
+    """Give every row, each copy too, its shard and slot. Equal texts share a shard, and a null text has no bytes."""
     return manifest_of(docs)
 
 
