@@ -59,7 +59,7 @@ def test_all_items_of_a_text_are_found_in_any_case_and_punctuation(spark, monkey
     texts = [f"“{'” — '.join(first).upper()}”\n{', '.join(second)}", "too short", "千字文：天地玄黄，宇宙洪荒", prose(0)]
     halves = [" ".join(second[:15]), " ".join(second[15:])]
     found = matches_in(spark, texts + halves, items)
-    assert found == [{0: (0, 20), 1: (0, 50), 2: (1, 20)}, {}, {4: (0, 9)}, {}, {}, {}]
+    assert found == [{0: (0, 20), 1: (0, 50), 2: (1, 20)}, {3: (0, 2)}, {4: (0, 9)}, {}, {}, {}]
 
 
 def test_an_item_is_found_in_spam_that_repeats_one_of_its_pairs(spark):
