@@ -1,15 +1,25 @@
 """Robust estimates, and outliers within their own language and source."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from tests.llm.corpora import documents, prose
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import frame
 from tillguard.llm.covariance import chi_square_quantile, robust_estimates
-from tillguard.llm.quality import judge_quality
+from tillguard.llm.quality import BASE_STATISTICS, judge_quality
 from tillguard.runtime import local_table, materialize
 
 
+def estimates_of(spark, cohorts: dict[str, np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    rows = [(name, point) for name, points in cohorts.items() for point in points.tolist()]
+    found = robust_estimates(materialize(local_table(spark, rows, "cohort string, point array<double>")), [0, 0])
+    whitened = ((name, estimate.center, np.reshape(estimate.whitener, (2, 2))) for name, _, estimate in found.collect())
+    return {name: (np.array(center), np.linalg.inv(whitener.T @ whitener)) for name, center, whitener in whitened}
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)
@@ -19,17 +29,36 @@ def test_a_third_of_outliers_does_not_bend_the_estimate(spark):
     random, shape = np.random.default_rng(3), np.array([[400.0, 300.0], [300.0, 400.0]])
     inliers = random.multivariate_normal([10, -20], shape, 4_000)
     cohorts = {"pure": inliers, "mixed": np.r_[inliers, random.normal([80, -90], 3, (2_000, 2))], "few": inliers[:5]}
-    rows = [(name, point) for name, points in cohorts.items() for point in points.tolist()]
-    stored = materialize(local_table(spark, rows, "cohort string, point array<double>"))
-    found = dict(robust_estimates(stored, n_axes=2, min_points=9).collect())
-    assert set(found) == {"pure", "mixed"}
-    covariances = {}
-    for name, estimate in found.items():
-        whitener = np.reshape(estimate.whitener, (2, 2))
-        covariances[name] = np.linalg.inv(whitener.T @ whitener)
-        assert estimate.center == pytest.approx([10, -20], abs=4)
-        assert covariances[name] / np.trace(covariances[name]) == pytest.approx(shape / 800, abs=0.06)
-    assert covariances["pure"] == pytest.approx(shape, rel=0.2)
+    found = estimates_of(spark, cohorts)
+    assert set(found) == set(cohorts)
+    for center, covariance in (found["pure"], found["mixed"]):
+        assert center == pytest.approx([10, -20], abs=4)
+        assert covariance / np.trace(covariance) == pytest.approx(shape / 800, abs=0.06)
+    assert found["pure"][1] == pytest.approx(shape, rel=0.2)
+
+
+def test_small_groups_get_the_half_that_an_exhaustive_search_finds(spark):
+    random, cohorts = np.random.default_rng(4), {}
+    for name in map(str, range(20)):
+        angles = random.uniform(0, 2 * np.pi, 6)
+        scattered = np.c_[np.cos(angles), np.sin(angles)] * random.uniform(40, 80, (6, 1))
+        cohorts[name] = np.r_[random.normal(size=(6, 2)), scattered] @ [[2, 1], [0, 1]]
+    for name, (center, covariance) in estimates_of(spark, cohorts).items():
+        best = min(map(np.array, combinations(cohorts[name], 6)), key=lambda half: np.linalg.det(np.cov(half.T)))
+        assert center == pytest.approx(best.mean(axis=0))
+        assert covariance / np.trace(covariance) == pytest.approx(np.cov(best.T) / np.trace(np.cov(best.T)), abs=1e-3)
+
+
+def test_a_text_that_is_ordinary_on_each_axis_but_breaks_their_correlation_is_rejected(spark):
+    def made_up(seed: int, long_share: float, capital_share: float) -> str:
+        words = prose(seed, 600).split(" ")
+        longer = (word + "xyzxyz" * (n % 100 < 100 * long_share) for n, word in enumerate(words))
+        return " ".join(word.upper() if n * 7 % 100 < 100 * capital_share else word for n, word in enumerate(longer))
+
+    # In this corpus, the longer a text's words are, the more of them are in capitals.
+    corpus = [made_up(seed, share, share) for seed, share in enumerate(np.linspace(0.1, 0.9, 160).tolist())]
+    judged = frame(judge_quality(documents(spark, [made_up(-1, 0.2, 0.8), *corpus])), "doc_id")
+    assert judged.kept.tolist() == [False, *[True] * 160]
 
 
 def test_a_text_is_judged_by_its_own_source_and_copies_do_not_count(spark):
@@ -49,6 +78,8 @@ def test_a_text_is_judged_by_its_own_source_and_copies_do_not_count(spark):
     assert kept == [True, False, False, True, *[True] * 210, *[False] * 400]
 
 
-def test_the_base_rules_decide_alone_in_a_tiny_corpus(spark):
-    judged = frame(judge_quality(documents(spark, [prose(0, 50), prose(1, 49), prose(2).upper()])), "doc_id")
-    assert judged.kept.tolist() == [True, False, True] and judged.distance.isna().all()
+def test_a_tiny_corpus_is_judged_by_the_same_rule_and_its_base_columns_equal_plain_counts(spark):
+    texts = [prose(0, 50), prose(1, 49), prose(2), prose("huge", 400_000), *ODD_TEXTS]
+    judged = frame(judge_quality(documents(spark, texts)), "doc_id")
+    assert judged.kept.tolist()[:3] == [True, False, True] and judged.distance.isna().equals(judged.base_failed)
+    assert judged[list(BASE_STATISTICS)].values.tolist() == list(map(brute_force.base_statistics, texts))

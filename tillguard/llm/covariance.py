@@ -8,16 +8,18 @@ the coordinate-wise median and from the classical estimate, and the smaller dete
 A step is one aggregation. It sums the points' moments in thin shells of distance, and the closest half
 is the inner shells and a fraction of the next. No group is sorted or gathered, however large it is.
 
-Coordinates are expected in units of their noise. The identity is added to every covariance (Boudt et
-al., 2020), which keeps it invertible where most of a group agrees on a coordinate.
+Coordinates are expected in units of their robust spread. A covariance is left as the points give it, but for a trace
+of the identity that keeps it invertible, and a floor for each axis on which most of a group agrees.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.operators.joins import attach
@@ -31,8 +33,16 @@ MEDIAN_STEPS_PER_UNIT = 8
 # The steps end when no determinant shrinks by more than this share.
 TOLERANCE = 0.01
 
+# The share of the identity in every covariance.
+RIDGE = 1e-3
+
+# A group of this many points weighs as much as the wider one that it is shrunk towards.
+BALANCE_POINTS = 24
+
 GROUPS_PER_TASK = 2_000
 
+ESTIMATE = "log_det double, center array<double>, whitener array<double>"
+
 
 def squared_distance(point: str, estimate: str, n_axes: int) -> str:
     """SQL for the squared Mahalanobis distance of an array from an estimate."""
@@ -44,11 +54,13 @@ def squared_distance(point: str, estimate: str, n_axes: int) -> str:
     return " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
 
 
-def robust_estimates(points: DataFrame, n_axes: int, min_points: int) -> DataFrame:
-    """The ``estimate`` of each ``cohort`` that has ``min_points`` rows of ``point``, a frame that is cheap to read.
+def robust_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """The ``n_points`` and the ``estimate`` of each ``cohort`` in a frame of ``point`` that is cheap to read.
 
+    ``floors`` are the least deviations along the axes. One of 1 marks an axis that does not vary in most points.
     An estimate has its ``log_det``, ``center``, and ``whitener``: the inverse Cholesky factor, row by row.
     """
+    n_axes = len(floors)
     on_grid = (f"rint(point[{axis}] * {MEDIAN_STEPS_PER_UNIT}) / {MEDIAN_STEPS_PER_UNIT}" for axis in range(n_axes))
     medians = f"array({', '.join(f'median({value})' for value in on_grid)}) AS center"
 
@@ -56,14 +68,43 @@ def robust_estimates(points: DataFrame, n_axes: int, min_points: int) -> DataFra
     whiteners = (", ".join(f"{value}D" for value in (scale * np.eye(n_axes)).flat) for scale in (1, 0))
     starts = (f"struct(double('inf') AS log_det, center, array({values}) AS whitener)" for values in whiteners)
     sized = points.groupBy("cohort").agg(F.expr("count(*) AS n_points"), F.expr(medians))
-    current = materialize(
-        sized.where(f"n_points >= {min_points}").selectExpr("cohort", f"array({', '.join(starts)}) AS estimates")
-    )
+    current = materialize(sized.selectExpr("cohort", "n_points", f"array({', '.join(starts)}) AS estimates"))
     n_tasks = 1 + current.count() // GROUPS_PER_TASK
     while True:
-        current = materialize(_concentrated(points, current.select("cohort", "estimates"), n_axes, n_tasks))
+        current = materialize(_concentrated(points, current.drop("gain"), np.array(floors), n_tasks))
         if current.where(f"gain > {TOLERANCE}").isEmpty():
-            return current.selectExpr("cohort", "array_min(estimates) AS estimate")
+            return current.selectExpr("cohort", "n_points", "array_min(estimates) AS estimate")
+
+
+def shrunk_estimate(nested: str) -> Column:
+    """The estimate of the last in an array of ever narrower cohorts, each shrunk towards the one before it.
+
+    The first is shrunk towards the unit ball. The odds of a cohort against the wider one are its ``n_points`` over
+    ``BALANCE_POINTS``, raised to a power that grows with the distance between the two. For a cohort that lies far off
+    is either truly different or mostly outliers, and no compromise would fit; its size has to decide which.
+    """
+
+    def moments(estimates: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        center = to_matrix(pc.struct_field(estimates, "center"))
+        whitener = to_matrix(pc.struct_field(estimates, "whitener")).reshape(*center.shape, -1)
+        return center, np.linalg.inv(whitener.mT @ whitener)
+
+    @F.arrow_udf(ESTIMATE)
+    def shrunk(chains: pa.Array) -> pa.Array:
+        cohorts = [pc.list_element(chains, place) for place in range(len(chains[0]))]
+        own_moments = [moments(pc.struct_field(cohort, "estimate")) for cohort in cohorts]
+        center, covariance = 0, np.eye(own_moments[0][0].shape[1])
+        for cohort, (own_center, own_covariance) in zip(cohorts, own_moments):
+            offset, n_points = (own_center - center)[:, :, None], pc.struct_field(cohort, "n_points").to_numpy()
+            power = 1 + np.log1p(offset.mT @ np.linalg.solve(covariance, offset))
+            share = 1 / (1 + (BALANCE_POINTS / n_points[:, None, None]) ** power)
+            center = center + (share * offset)[:, :, 0]
+            # A covariance takes more points to learn than a center does.
+            within = share**2 * own_covariance + (1 - share**2) * covariance
+            covariance = within + share * (1 - share) * offset * offset.mT
+        return _as_estimates(center, covariance)
+
+    return shrunk(nested)
 
 
 def chi_square_share(value: float, degrees: int) -> float:
@@ -80,8 +121,15 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _concentrated(points: DataFrame, current: DataFrame, n_axes: int, n_tasks: int) -> DataFrame:
+def _as_estimates(center: np.ndarray, covariance: np.ndarray) -> pa.Array:
+    whitener = np.linalg.inv(np.linalg.cholesky(covariance)).reshape(len(center), -1)
+    fields = [pa.array(np.linalg.slogdet(covariance).logabsdet), to_lists(center), to_lists(whitener)]
+    return pa.StructArray.from_arrays(fields, ["log_det", "center", "whitener"])
+
+
+def _concentrated(points: DataFrame, current: DataFrame, floors: np.ndarray, n_tasks: int) -> DataFrame:
     """One concentration step from every estimate, and by how much it lowered a cohort's log-determinants."""
+    n_axes, n_varying = len(floors), max(1, np.count_nonzero(floors < 1))
     factors = ["1D", *(f"point[{axis}]" for axis in range(n_axes))]
     products = [f"{left} * {right}" for left, right in combinations_with_replacement(factors, 2)]
     distance = squared_distance("point", "estimate", n_axes)
@@ -91,7 +139,7 @@ def _concentrated(points: DataFrame, current: DataFrame, n_axes: int, n_tasks: i
         .groupBy("cohort", "start", F.expr(f"floor(log2({distance} + 1e-3D) * {SHELLS_PER_DOUBLING}) AS shell"))
         .agg(F.expr("count(*) AS size"), F.expr(f"array({', '.join(f'sum({term})' for term in products)}) AS moments"))
     )
-    half = f"(sum(size) OVER (PARTITION BY cohort, start) + {n_axes + 1}) div 2"
+    half = "(sum(size) OVER (PARTITION BY cohort, start) + 1) div 2"
     further_in = "sum(size) OVER (PARTITION BY cohort, start ORDER BY shell) - size"
     totals = ", ".join(f"sum(taken * moments[{n}])" for n in range(len(products)))
     halves = (
@@ -101,19 +149,18 @@ def _concentrated(points: DataFrame, current: DataFrame, n_axes: int, n_tasks: i
     )
 
     # The closest half of a normal sample is narrower than the whole by this factor.
-    narrowing = 2 * chi_square_share(chi_square_quantile(0.5, n_axes), n_axes + 2)
+    narrowing = 2 * chi_square_share(chi_square_quantile(0.5, n_varying), n_varying + 2)
 
     def estimate(moments: pa.Array) -> pa.Array:
         sums, means = to_matrix(moments), np.zeros((len(moments), n_axes + 1, n_axes + 1))
         rows, columns = np.triu_indices(n_axes + 1)
         means[:, rows, columns] = means[:, columns, rows] = sums / sums[:, :1]
         center = means[:, 0, 1:]
-        covariance = (means[:, 1:, 1:] - center[:, :, None] * center[:, None, :]) / narrowing + np.eye(n_axes)
-        whitener = np.linalg.inv(np.linalg.cholesky(covariance)).reshape(len(moments), -1)
-        fields = [pa.array(np.linalg.slogdet(covariance).logabsdet), to_lists(center), to_lists(whitener)]
-        return pa.StructArray.from_arrays(fields, ["log_det", "center", "whitener"])
+        scatter = (means[:, 1:, 1:] - center[:, :, None] * center[:, None, :]) / narrowing
+        lift = np.maximum(RIDGE, np.square(floors) - scatter.diagonal(axis1=1, axis2=2))
+        return _as_estimates(center, scatter + lift[:, :, None] * np.eye(n_axes))
 
-    estimated = F.arrow_udf(estimate, "log_det double, center array<double>, whitener array<double>")("moments")
+    estimated = F.arrow_udf(estimate, ESTIMATE)("moments")
     proposed = (
         halves.coalesce(n_tasks)
         .withColumn("estimate", estimated)
@@ -122,6 +169,7 @@ def _concentrated(points: DataFrame, current: DataFrame, n_axes: int, n_tasks: i
     )
     return proposed.join(current.coalesce(n_tasks), "cohort").selectExpr(
         "cohort",
+        "n_points",
         "zip_with(estimates, proposals, (old, new) -> least(old, new)) AS estimates",
         "array_max(zip_with(estimates, proposals, (old, new) -> old.log_det - new.log_det)) AS gain",
     )

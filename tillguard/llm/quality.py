@@ -1,6 +1,7 @@
 """Quality rules: two fixed limits, then robust multivariate outliers within each language and source."""
 
 import string
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,55 +11,59 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.numeric import double
 from tillguard.llm.corpus import packed, unpacked
-from tillguard.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
+from tillguard.llm.covariance import robust_estimates, shrunk_estimate, squared_distance
 from tillguard.llm.kernels import codes, of_text, split_words, text_bytes
 from tillguard.operators.joins import attach
+from tillguard.operators.quantiles import column_quantiles
 from tillguard.runtime import materialize
 
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals")
+STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals", "n_digits")
 SYMBOLS = "#*$%&|<>"
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-# Shares go through the arcsine of their root, under which the noise of a share of n things is 1 / (2 * sqrt(n))
-# whatever its size. Each axis is in units of its noise in the shortest text that passes: 50 words in 4 lines.
-AXES = (
-    "ln(word_chars / n_words) / 0.1D",
-    "asin(sqrt(least(1, n_symbols / n_words))) / 0.07D",
-    "asin(sqrt(n_repeat_words / n_words)) / 0.12D",
-    "asin(sqrt(n_dup_lines / n_lines)) / 0.25D",
-    "asin(sqrt(n_capitals / greatest(1, n_letters))) / 0.07D",
-    "asin(sqrt(1 - n_letters / word_chars)) / 0.07D",
-)
-POINT = f"array({', '.join(AXES)})"
+# Each axis with the least deviation that it is given. Shares go through the arcsine of their root, under which the
+# noise of a share of n things is 1 / (2 * sqrt(n)) whatever its size. The first three vary in every text, so their
+# spread is learned and their floor is nominal. The others are 0 in most texts, which no half can learn a spread
+# from. Their floor is that noise in the shortest text that passes: 50 words in 4 lines.
+AXES = {
+    "ln(word_chars / n_words)": 0.005,
+    "asin(sqrt(1 - (n_letters + n_digits) / word_chars))": 0.005,
+    "asin(sqrt(n_capitals / greatest(1, n_letters)))": 0.005,
+    "asin(sqrt(n_digits / word_chars))": 0.07,
+    "asin(sqrt(n_repeat_words / n_words))": 0.07,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
+}
 
-# The sets of texts that a text can be compared with, the narrowest first, and how many distinct ones it takes.
-COHORTS = "array(to_json(array(lang, source)), to_json(array(lang)), '[]')"
-MIN_COHORT = 50
+# The sets of texts that a text is compared with, the widest first.
+COHORTS = "array('[]', to_json(array(lang)), to_json(array(lang, source)))"
 
+# Short texts scatter more than long ones, so distances have a heavier tail than those of normal points.
+MAX_DISTANCE = 10.0
 
-def judge_quality(docs: DataFrame, false_alarm_rate: float = 1e-6) -> DataFrame:
+# The distance between the quartiles of a standard normal distribution.
+NORMAL_IQR = 1.349
+
+
+def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Per row: ``doc_id``, the ``STATISTICS`` of its ``text``, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules with fewer than 50 words, as null and empty ones do, or with more than half its
-    words in three-word windows that it repeats. The others are kept unless their Mahalanobis ``distance`` from
-    the typical text of their ``lang`` and ``source`` is one that only ``false_alarm_rate`` of normal points reach.
+    words in three-word windows that it repeats. The others, of any length, are kept unless their Mahalanobis
+    ``distance`` from the typical text of their ``lang`` and ``source`` is above ``max_distance``.
 
-    Null is a language or source like any other. Texts with equal statistics count once in an estimate, so a mass
-    of copies cannot make itself typical. A source with too few texts is judged by its whole language, and that by
-    the corpus. Where even the corpus has too few, ``distance`` is null and the base rules decide alone.
-    Repeated rows and null ids each get their row, other columns are ignored, and an empty table gives no rows.
+    Every language and source has its own estimate, null ones too. It is shrunk towards that of its language, and that
+    towards the corpus, the more the fewer texts it has. Texts with equal statistics count once, so a mass of copies
+    cannot make itself typical. Repeated rows and null ids each get their row, other columns are ignored, and an
+    empty table gives no rows.
     """
-    measured = materialize(_measured(docs.select("doc_id", "lang", "source", "text")))
-    judged = _judged(measured, _typical_texts(measured), false_alarm_rate)
+    judged = _judged(docs.select("doc_id", "lang", "source", "text"), max_distance)
     return judged.select("doc_id", *STATISTICS, "base_failed", "distance", "kept")
 
 
-def drop_low_quality(docs: DataFrame, false_alarm_rate: float = 1e-6) -> DataFrame:
-    """The rows that ``judge_quality`` keeps. Texts are measured a second time, which spares them a shuffle."""
-    estimates = _typical_texts(_measured(docs.select("lang", "source", "text")))
-    rows = _measured(packed(docs, "doc_id", "lang", "source", "text"))
-    return unpacked(_judged(rows, estimates, false_alarm_rate).where("kept"))
+def drop_low_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """The rows that ``judge_quality`` keeps. They are stored beside their statistics, and never shuffled."""
+    return unpacked(_judged(packed(docs, "doc_id", "lang", "source", "text"), max_distance).where("kept"))
 
 
 def _measured(rows: DataFrame) -> DataFrame:
@@ -67,25 +72,40 @@ def _measured(rows: DataFrame) -> DataFrame:
     return counted.selectExpr("*", f"{BASE_FAILED} AS base_failed")
 
 
-def _typical_texts(measured: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source``: the ``estimate`` of the narrowest cohort that has one."""
-    points = materialize(measured.where("NOT base_failed").selectExpr("lang", "source", f"{POINT} AS point").distinct())
-    estimates = robust_estimates(points.selectExpr(f"explode({COHORTS}) AS cohort", "point"), len(AXES), MIN_COHORT)
-    choices = points.select("lang", "source").distinct().selectExpr("*", f"posexplode({COHORTS}) AS (width, cohort)")
-    offered = attach(choices, estimates, ["cohort"], "lang, source", "inner")
-    return offered.groupBy("lang", "source").agg(F.expr("min_by(estimate, width) AS estimate"))
-
-
-def _judged(measured: DataFrame, estimates: DataFrame, false_alarm_rate: float) -> DataFrame:
-    limit = chi_square_quantile(1 - false_alarm_rate, len(AXES)) ** 0.5
+def _judged(rows: DataFrame, max_distance: float) -> DataFrame:
+    axes = {f"axis_{place}": F.expr(f"IF(base_failed, NULL, {axis})") for place, axis in enumerate(AXES)}
+    measured = materialize(_measured(rows).withColumns(axes))
+    distinct = materialize(measured.where("NOT base_failed").select("lang", "source", *axes).distinct())
+    point, floors = _in_robust_units(column_quantiles(distinct, list(axes), [0.25, 0.5, 0.75]))
+    estimates = _typical_texts(distinct.selectExpr("lang", "source", f"{point} AS point"), floors)
     return (
         attach(measured, estimates, ["lang", "source"], "doc_id")
-        .selectExpr("*", f"explode_outer(IF(base_failed, NULL, array({POINT}))) AS point")
+        .selectExpr("*", f"explode_outer(IF(base_failed, NULL, array({point}))) AS point")
         .selectExpr("*", f"sqrt({squared_distance('point', 'estimate', len(AXES))}) AS distance")
-        .selectExpr("*", f"coalesce(distance <= {double(limit)}, NOT base_failed) AS kept")
+        .selectExpr("*", f"(distance <= {double(max_distance)}) IS TRUE AS kept")
     )
 
 
+def _in_robust_units(quartiles: Mapping[str, Sequence[float | None]]) -> tuple[str, list[float]]:
+    """SQL for a text's point, with each axis centred on its median and scaled by its spread, and the floors there."""
+    coordinates, floors = [], []
+    for (name, values), floor in zip(quartiles.items(), AXES.values()):
+        low, median, high = (value or 0 for value in values)
+        spread = max(floor, (high - low) / NORMAL_IQR)
+        coordinates.append(f"({name} - {double(median)}) / {double(spread)}")
+        floors.append(floor / spread)
+    return f"array({', '.join(coordinates)})", floors
+
+
+def _typical_texts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """The ``estimate`` of each ``lang`` and ``source``."""
+    estimates = robust_estimates(materialize(points.selectExpr(f"explode({COHORTS}) AS cohort", "point")), floors)
+    chains = points.select("lang", "source").distinct().selectExpr("*", f"posexplode({COHORTS}) AS (depth, cohort)")
+    nested = F.expr("sort_array(collect_list(struct(depth, n_points, estimate))) AS nested")
+    by_group = attach(chains, estimates, ["cohort"], "lang, source", "inner").groupBy("lang", "source").agg(nested)
+    return by_group.select("lang", "source", shrunk_estimate("nested").alias("estimate"))
+
+
 def _statistics(texts: pa.Array) -> pa.Array:
     words, row_of_word = split_words(texts)
     lines = pc.split_pattern(texts, "\n")
@@ -117,18 +137,20 @@ def _in_repeated_window(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _characters(texts: pa.Array) -> dict[str, np.ndarray]:
     """Counts characters by their first byte. All beyond ASCII pass for small letters."""
-    other, uncounted, symbol, capital, small = range(5)
+    other, uncounted, symbol, digit, capital, small = every_kind = range(6)
     kinds = np.full(256, other, np.int32)
     kinds[[*string.whitespace.encode(), *range(0x80, 0xC0)]] = uncounted
     kinds[[*SYMBOLS.encode()]] = symbol
+    kinds[[*string.digits.encode()]] = digit
     kinds[[*string.ascii_uppercase.encode()]] = capital
     kinds[[*string.ascii_lowercase.encode(), *range(0xC0, 0x100)]] = small
     data, bounds = text_bytes(texts)
-    slots = np.repeat(np.arange(len(texts), dtype=np.int32) * 5, np.diff(bounds)) + kinds[data]
-    tally = np.bincount(slots, minlength=5 * len(texts)).reshape(-1, 5).T.copy()
+    slots = np.repeat(np.arange(len(texts), dtype=np.int32) * len(every_kind), np.diff(bounds)) + kinds[data]
+    tally = np.bincount(slots, minlength=len(every_kind) * len(texts)).reshape(-1, len(every_kind)).T.copy()
     return {
         "word_chars": tally.sum(axis=0) - tally[uncounted],
         "n_symbols": tally[symbol],
         "n_letters": tally[capital] + tally[small],
         "n_capitals": tally[capital],
+        "n_digits": tally[digit],
     }
