@@ -39,7 +39,9 @@ RIDGE = 1e-3
 # A group of this many points weighs as much as the wider one that it is shrunk towards.
 BALANCE_POINTS = 24
 
+# The sums of a step are few, so one task finishes those of so many groups and points.
 GROUPS_PER_TASK = 2_000
+POINTS_PER_TASK = 20_000_000
 
 ESTIMATE = "log_det double, center array<double>, whitener array<double>"
 
@@ -69,7 +71,8 @@ def robust_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     starts = (f"struct(double('inf') AS log_det, center, array({values}) AS whitener)" for values in whiteners)
     sized = points.groupBy("cohort").agg(F.expr("count(*) AS n_points"), F.expr(medians))
     current = materialize(sized.selectExpr("cohort", "n_points", f"array({', '.join(starts)}) AS estimates"))
-    n_tasks = 1 + current.count() // GROUPS_PER_TASK
+    n_groups, n_points = current.selectExpr("count(*)", "coalesce(sum(n_points), 0)").first()
+    n_tasks = 1 + n_groups // GROUPS_PER_TASK + n_points // POINTS_PER_TASK
     while True:
         current = materialize(_concentrated(points, current.drop("gain"), np.array(floors), n_tasks))
         if current.where(f"gain > {TOLERANCE}").isEmpty():
@@ -138,6 +141,7 @@ def _concentrated(points: DataFrame, current: DataFrame, floors: np.ndarray, n_t
         .selectExpr("cohort", "point", "posexplode(estimates) AS (start, estimate)")
         .groupBy("cohort", "start", F.expr(f"floor(log2({distance} + 1e-3D) * {SHELLS_PER_DOUBLING}) AS shell"))
         .agg(F.expr("count(*) AS size"), F.expr(f"array({', '.join(f'sum({term})' for term in products)}) AS moments"))
+        .coalesce(n_tasks)
     )
     half = "(sum(size) OVER (PARTITION BY cohort, start) + 1) div 2"
     further_in = "sum(size) OVER (PARTITION BY cohort, start ORDER BY shell) - size"
