@@ -24,9 +24,18 @@ def test_counts_do_not_depend_on_where_chunks_end(spark, name, chunk_chars, over
     assert counted.n_tokens.tolist() == brute_force.token_counts(texts, path)
 
 
-def test_only_texts_whose_seams_fail_get_wider_overlaps(spark):
-    texts = [prose(0, 900), f"{prose(1, 400)} {'ab' * 300} {prose(2, 400)}", " " * 900]
+def test_only_the_seams_that_fail_get_wider_overlaps(spark):
+    texts = [prose(0, 900), *(f"{prose(1, 400)} {'ab' * n} {prose(2, 400)}" for n in (50, 300)), " " * 900]
     path = brute_force.tokenizer_path()
     counted = frame(count_tokens(documents(spark, texts), path, chunk_chars=200, overlap=100), "doc_id")
     assert counted.n_tokens.tolist() == brute_force.token_counts(texts, path)
-    assert counted.n_chunks[0] > 3 * counted.n_chunks[1] > 3 * counted.n_chunks[2] == 3
+    n_swallowed = [-(-(len(text) - 100) // 200) - n_chunks for text, n_chunks in zip(texts, counted.n_chunks)]
+    assert n_swallowed[:2] == [0, 0] and 2 <= n_swallowed[2] <= 3 and counted.n_chunks[3] == 1
+
+
+def test_a_long_run_in_a_huge_repeated_text_merges_only_the_chunks_that_it_covers(spark):
+    text, path = f"{prose(1, 150_000)} {'ab' * 100_000} {prose(2, 150_000)}", brute_force.tokenizer_path()
+    docs = documents(spark, [text])
+    counted = frame(count_tokens(docs.union(docs), path))
+    assert counted.n_tokens.tolist() == brute_force.token_counts([text], path) * 2
+    assert (len(text) // 16_384 - counted.n_chunks).between(10, 13).all()

@@ -32,6 +32,17 @@ def of_text(prepare: Callable[[], Kernel], data_type: str) -> Column:
     return evaluated_once(F.expr("coalesce(make_valid_utf8(text), '')"))
 
 
+def of_columns(prepare: Callable[[], Callable[..., pa.Array]], data_type: str, *columns: str | Column) -> Column:
+    """What a kernel makes of several columns, an Arrow batch at a time. ``prepare`` is as in ``of_text``."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kernel = cache(prepare)
+        for rows in batches:
+            yield kernel()(*rows.flatten())
+
+    return F.arrow_udf(apply, data_type).asNondeterministic()(F.struct(*columns))
+
+
 def in_slices(rows: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
     """Consecutive slices whose ``sizes``, without that of their last row, add up to less than ``limit``."""
     part = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -6,13 +6,15 @@ both are right.
 
 A tokenizer first splits its input into pieces, scanning forwards, and never merges across them. So if
 the left chunk, which is in step with the whole text, starts a piece well before its cut end, and the
-right chunk starts the same piece at the same place, then the right chunk is in step from there on. A
-text with a seam that has no such place is encoded again with a wider overlap.
+right chunk starts the same piece at the same place, then the right chunk is in step from there on.
+
+A seam that has no such place gets a wider overlap, and only its two chunks are encoded again. An overlap
+that outgrows the chunk to its right swallows it, so a piece of any length ends up inside one chunk.
 """
 
 import os
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +26,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillguard.llm.corpus import ROW_KEYS, TEXT, TEXT_HASH, repeated
-from tillguard.llm.kernels import as_texts, in_slices, of_text, text_bytes
+from tillguard.llm.kernels import SLICE_BYTES, as_texts, in_slices, of_columns, of_text, text_bytes
 from tillguard.operators.joins import attach
 from tillguard.runtime import materialize
 
 WIDENING = 8
-LONGEST_TEXT = 2**31 - 1
 
 # The pieces next to a cut end, which may be split differently in the whole text.
 UNSETTLED_PIECES = 2
@@ -42,6 +43,13 @@ SEAM_FIELDS = ("head_marks", "head_before", "tail_marks", "tail_before")
 ENCODED_CHUNK = pa.struct({"n_tokens": pa.int64()} | dict.fromkeys(SEAM_FIELDS, pa.list_(pa.int64())))
 ENCODED_CHUNK_TYPE = "n_tokens long, " + ", ".join(f"{name} array<long>" for name in SEAM_FIELDS)
 
+# A chunk spans the strides from ``first`` to before ``until``, and ``tail`` more characters. Its first ``head``
+# characters are the tail of the chunk before it.
+SPAN = ("first", "until", "head", "tail")
+TEXT_COLUMNS = (*ROW_KEYS, "n_bytes", "n_rows")
+OF_TEXT = f"OVER (PARTITION BY {', '.join(ROW_KEYS)})"
+IN_ORDER = f"OVER (PARTITION BY {', '.join(ROW_KEYS)} ORDER BY first)"
+
 
 class Encoder:
     """A tokenizer that adds no special tokens and neither truncates nor pads.
@@ -76,22 +84,27 @@ class Encoder:
         before = np.r_[0, np.cumsum(self._count_distinct(parts.dictionary)[parts.indices.to_numpy()])]
         return pa.array(np.diff(before[np.searchsorted(cuts, bounds)]))
 
-    def encode_chunks(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
-        """Each chunk's token count and the settled piece starts in its two overlaps.
+    def encode_chunks(self, chunks: pa.Array, heads: pa.Array, strides: pa.Array, tails: pa.Array) -> pa.Array:
+        """Each chunk's token count and the settled piece starts in its two overlaps. A tail begins at its stride.
 
         A start is marked by its place in the overlap and its first token, and comes with the tokens before it.
         Offsets are needed only there, so what lies between the overlaps and two sure cuts is just counted.
         """
-        ends, middles = zip(*(self._without_middle(chunk, stride, overlap) for chunk in chunks.to_pylist()))
-        encoded = []
-        for outer, middle, n_inner in zip(ends, middles, self.count(pa.array(middles)).to_pylist()):
+        rows = pa.record_batch({"chunks": chunks, "heads": heads, "strides": strides, "tails": tails})
+        slices = in_slices(rows, pc.binary_length(chunks).to_numpy(), SLICE_BYTES)
+        return pa.concat_arrays([self._encode_slice(**some.to_pydict()) for some in slices])
+
+    def _encode_slice(self, chunks: list[str], heads: list[int], strides: list[int], tails: list[int]) -> pa.Array:
+        ends, middles = zip(*map(self._without_middle, chunks, strides, heads))
+        inner_counts, encoded = self.count(pa.array(middles)).to_pylist(), []
+        for outer, middle, n_inner, head, stride, tail in zip(ends, middles, inner_counts, heads, strides, tails):
             encoding = self.tokenizer.encode(outer, add_special_tokens=False)
             places = np.array([start for start, _ in encoding.offsets], np.int64)
             firsts = np.flatnonzero(np.diff(np.array(encoding.word_ids, np.int64))) + 1
             is_clear = (places[firsts] >= self.margin) & (places[firsts] <= len(outer) - self.margin)
             settled, tokens = firsts[is_clear][:-UNSETTLED_PIECES], np.array(encoding.ids, np.int64)
             fields = [len(encoding) + n_inner]
-            for origin, n_left_out in ((0, 0), (stride - len(middle), n_inner)):
+            for origin, overlap, n_left_out in ((0, head, 0), (stride - len(middle), tail, n_inner)):
                 inside = settled[(places[settled] >= origin) & (places[settled] < origin + overlap)]
                 fields += [(places[inside] - origin) << 32 | tokens[inside], inside + n_left_out]
             encoded.append(tuple(fields))
@@ -155,44 +168,74 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384
     at_once = of_text(lambda: load().count, "long").alias("n_tokens")
     counted = [texts.where(is_short).select("doc_id", "n_bytes", at_once, F.lit(1).alias("n_chunks"))]
 
-    pending = texts.where(f"NOT {is_short}").selectExpr("*", TEXT_HASH)
+    pending, stride = texts.where(f"NOT {is_short}").selectExpr("*", TEXT_HASH), max(chunk_chars, overlap)
+    last = f"int(greatest(1, ceil((length(text) - {overlap}) / {stride}))) - 1"
+    span = f"struct(n AS first, n + 1 AS until, {overlap} AS head, {overlap} AS tail)"
+    evenly = f"transform(sequence(0, {last}), n -> {span}) AS spans"
+    copies = _encoded_chunks(pending.selectExpr("*", evenly), load, stride)
+    chunks = copies.groupBy(*copies.columns).agg(F.expr("count(*) AS n_rows"))
     while True:
-        spliced = materialize(_spliced(_encoded_chunks(pending, load, max(chunk_chars, overlap), overlap)))
-        counted.append(repeated(spliced.where("n_tokens IS NOT NULL").drop("text_hash"), "n_rows"))
-        unaligned = spliced.where("n_tokens IS NULL").select("text_hash")
+        spliced = materialize(_spliced(chunks))
+        totals = (F.expr("sum(advance) AS n_tokens"), F.expr("int(count(*)) AS n_chunks"))
+        aligned = spliced.where("is_aligned").groupBy(*TEXT_COLUMNS).agg(*totals)
+        counted.append(repeated(aligned.drop("text_hash"), "n_rows"))
+        unaligned = spliced.where("NOT is_aligned")
         if unaligned.isEmpty():
             return reduce(DataFrame.unionByName, counted)
-        pending = materialize(attach(pending, unaligned.distinct(), ["text_hash"], "doc_id", "left_semi"))
-        overlap = min(overlap * WIDENING, LONGEST_TEXT)
-
 
-def _encoded_chunks(texts: DataFrame, load: Callable[[], Encoder], stride: int, overlap: int) -> DataFrame:
-    """Chunk n holds the ``stride + overlap`` characters from ``n * stride`` on."""
-    cut = texts.selectExpr(
-        *ROW_KEYS,
-        "n_bytes",
-        f"int(greatest(1, ceil((length(text) - {overlap}) / {stride}))) AS n_chunks",
-        f"regexp_extract_all(text, '(?s).{{1,{stride}}}+', 0) AS strides",
-    )
-    overlapping = f"(part, n) -> part || coalesce(left(get(strides, n + 1), {overlap}), '')"
-    chunks = cut.selectExpr(
-        "* EXCEPT (strides)", f"posexplode(transform(slice(strides, 1, n_chunks), {overlapping})) AS (chunk_no, text)"
-    )
-    encoded = of_text(lambda: partial(load().encode_chunks, stride=stride, overlap=overlap), ENCODED_CHUNK_TYPE)
+        wider = min(overlap * WIDENING, stride) if overlap < stride else overlap * WIDENING
+        chunks = materialize(_widened(unaligned, stride, overlap, wider))
+        changed = chunks.where("chunk IS NULL").groupBy(*ROW_KEYS, "n_rows")
+        spans = changed.agg(F.collect_list(F.struct(*SPAN)).alias("spans"))
+        again = attach(pending.select(*ROW_KEYS, "n_bytes", "text"), spans, ROW_KEYS, "doc_id", "inner")
+        pending, overlap = materialize(again.dropDuplicates(list(ROW_KEYS))), wider
+        chunks = chunks.where("chunk IS NOT NULL").unionByName(_encoded_chunks(pending, load, stride))
+
+
+def _encoded_chunks(texts: DataFrame, load: Callable[[], Encoder], stride: int) -> DataFrame:
+    """A row for each of a text's ``spans``, with its encoded ``chunk``."""
+    cut = texts.selectExpr("* EXCEPT (text)", f"regexp_extract_all(text, '(?s).{{1,{stride}}}+', 0) AS strides")
+    with_text = f"""span -> struct({", ".join(f"span.{name} AS {name}" for name in SPAN)},
+        array_join(slice(strides, span.first + 1, span.until - span.first), '')
+        || coalesce(left(get(strides, span.until), span.tail), '') AS text)"""
+    chunks = cut.selectExpr("* EXCEPT (strides, spans)", f"inline(transform(spans, {with_text}))")
+    arguments = ("make_valid_utf8(text) AS text", "head", f"(until - first) * {stride}L AS stride", "tail")
+    encoded = of_columns(lambda: load().encode_chunks, ENCODED_CHUNK_TYPE, *map(F.expr, arguments))
     return chunks.hint("rebalance").withColumn("chunk", encoded).drop("text")
 
 
 def _spliced(chunks: DataFrame) -> DataFrame:
-    """Per distinct row: how often it occurs, and its token count, which is null if a seam did not align."""
-    distinct = chunks.groupBy(*chunks.columns).agg(F.expr("count(*) AS n_rows"))
-    in_order = f"OVER (PARTITION BY {', '.join(ROW_KEYS)} ORDER BY chunk_no)"
-    seams = distinct.selectExpr("*", f"lead(chunk) {in_order} AS next")
+    """Add each chunk's ``advance`` of the count, null if the seam after it fails, and if its text ``is_aligned``."""
+    seams = chunks.selectExpr("*", f"lead(chunk) {IN_ORDER} AS next")
     marked = seams.selectExpr("*", "array_min(array_intersect(chunk.tail_marks, next.head_marks)) AS mark")
     advance = """IF(next IS NULL, chunk.n_tokens,
         chunk.tail_before[int(array_position(chunk.tail_marks, mark)) - 1]
         - next.head_before[int(array_position(next.head_marks, mark)) - 1])"""
-    return (
-        marked.selectExpr("*", f"{advance} AS advance")
-        .groupBy(*ROW_KEYS, "n_bytes", "n_chunks", "n_rows")
-        .agg(F.expr("IF(count(advance) = count(*), sum(advance), NULL) AS n_tokens"))
+    advanced = marked.selectExpr(*chunks.columns, f"{advance} AS advance")
+    return advanced.selectExpr("*", f"every(advance IS NOT NULL) {OF_TEXT} AS is_aligned")
+
+
+def _widened(spliced: DataFrame, stride: int, overlap: int, wider: int) -> DataFrame:
+    """The spans after the failed seams are made ``wider``. ``chunk`` is null where a span has changed.
+
+    Beyond a stride, a failed seam goes instead, and with it the seams inside the ``overlap`` that failed.
+    """
+    marked = spliced.selectExpr(
+        "*",
+        f"lag(advance IS NULL, 1, false) {IN_ORDER} AS has_failed",
+        f"max(struct(until, tail)) {OF_TEXT} AS text_end",
+    )
+    if wider <= stride:
+        kept = marked.selectExpr("*", f"IF(has_failed, {wider}, head) AS new_head")
+    else:
+        behind = marked.selectExpr("*", f"first - max(IF(has_failed, first, NULL)) {IN_ORDER} AS n_behind")
+        is_beyond = f"n_behind IS NULL OR n_behind * {stride}L >= {overlap}"
+        kept = behind.where(is_beyond).selectExpr("*", "head AS new_head")
+    end = f"coalesce(lead(struct(first AS until, new_head AS tail)) {IN_ORDER}, text_end) AS new_end"
+    return kept.selectExpr("*", end).selectExpr(
+        *TEXT_COLUMNS,
+        "first",
+        "new_head AS head",
+        "new_end.*",
+        "IF(new_head = head AND new_end = struct(until, tail), chunk, NULL) AS chunk",
     )
