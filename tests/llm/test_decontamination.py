@@ -3,20 +3,33 @@
 import os
 import random
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
-from tests.support import frame
-from tillguard.llm.decontamination import ContaminationConfig, _ItemIndex, drop_contaminated, find_contamination
+from tests.support import frame, shrink_limits
+from tillguard.llm.decontamination import ContaminationConfig, drop_contaminated, find_contamination
 from tillguard.llm.edit_hashing import Walks, closest_passage
+from tillguard.llm.item_index import ItemIndex
 from tillguard.runtime import local_table
 
 
+@pytest.fixture(params=["roomy", "outgrown"])
+def any_limits(request, monkeypatch) -> None:
+    """The usual limits, and then sketches that pass everything beside tables too large to broadcast."""
+    if request.param == "outgrown":
+        shrink_limits(monkeypatch)
+        monkeypatch.setattr("tillguard.runtime.BROADCAST_ROWS", 0)
+        monkeypatch.setattr("tillguard.llm.item_index.MAX_PAIR_SLOTS", 2)
+        monkeypatch.setattr("tillguard.llm.item_index.MAX_KEY_WORDS", 1)
+
+
 def words(seed: object, n_words: int) -> list[str]:
     return re.findall(r"\w+", prose(seed, n_words))
 
@@ -51,9 +64,7 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(spark):
     assert len(reported) >= 0.98 * len(wanted)
 
 
-@pytest.mark.parametrize("block_bytes", [300, 2**20])
-def test_all_items_of_a_text_are_found_in_any_case_and_punctuation(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr("tillguard.llm.decontamination.BLOCK_BYTES", block_bytes)
+def test_all_items_of_a_text_are_found_in_any_case_and_punctuation(spark, any_limits):
     first, second = words("first", 20), words("second", 30)
     items = [" ".join(first), " ".join(second), " ".join([*first[:9], "other", *first[10:]]), "too short", "天地玄黄宇宙"]
     texts = [f"“{'” — '.join(first).upper()}”\n{', '.join(second)}", "too short", "千字文：天地玄黄，宇宙洪荒", prose(0)]
@@ -67,16 +78,29 @@ def test_an_item_is_found_in_spam_that_repeats_one_of_its_pairs(spark):
     assert matches_in(spark, ["so " * 300_000 + item, "so " * 300_000], [item]) == [{0: (0, 300_022)}, {}]
 
 
-def test_runs_of_known_pairs_are_not_walked_unless_an_item_has_such_runs(monkeypatch):
-    def index_of(item: str) -> _ItemIndex:
-        return _ItemIndex(pa.table({"item_id": [0], "text": [item]}), ContaminationConfig())
+def test_runs_of_known_pairs_are_not_walked_unless_an_item_has_such_runs(spark):
+    spam = "so " * 80 + "la " * 80
+    assert matches_in(spark, [spam], ["so " * 24]) == [{0: (0, 24)}]
+    ordinary = local_table(spark, [(0, f"so so la la {' '.join(words('item', 20))}")], "item_id long, text string")
+    screen = cloudpickle.loads(ItemIndex.of(ordinary, ContaminationConfig()).screen.value)
+    assert screen.stretches(pa.array([spam])).to_pylist() == [[]]
+
+
+def test_one_scan_finds_every_item_of_a_dumped_benchmark_at_its_place(spark):
+    items = [words(f"item {n}", 12 + n % 3) for n in range(600)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
 
-    spam = pa.array(["so " * 80 + "la " * 80])
-    chant = index_of("so " * 24)
-    assert chant.search(spam).to_pylist() == [[{"item_id": 0, "n_edits": 0, "end_word": 24}]]
-    ordinary = index_of(f"so so la la {' '.join(words('item', 20))}")
-    monkeypatch.delattr(Walks, "keys")
-    assert ordinary.search(spam).to_pylist() == [[]]
+    docs = documents(spark, ["\n".join(map(" ".join, items)), prose(0), None])
+    benchmark = local_table(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    found = frame(find_contamination(docs.mapInArrow(counting, docs.schema), benchmark), "doc_id").matches
+    ends = accumulate(map(len, items))
+    assert list(found[0]) == [{"item_id": n, "n_edits": 0, "end_word": end} for n, end in enumerate(ends)]
+    assert found.map(len).tolist() == [600, 0, 0] and n_read.value == 3
 
 
 def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
@@ -84,9 +108,7 @@ def test_an_empty_benchmark_matches_nothing_and_no_edits_means_verbatim(spark):
     assert matches_in(spark, ["x a b c d e", "a b c d x"], ["a b c d e"], edit_share=0) == [{0: (0, 6)}, {}]
 
 
-@pytest.mark.parametrize("block_bytes", [30, 2**20])
-def test_a_short_item_drops_only_a_text_that_it_makes_up_most_of(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr("tillguard.llm.decontamination.BLOCK_BYTES", block_bytes)
+def test_a_short_item_drops_only_a_text_that_it_makes_up_most_of(spark, any_limits):
     items = ["Paris", "too short", "Too, short!", "a b c d", "a b c d e", "?", "a b c d e"]
     benchmark = local_table(spark, enumerate(items), "item_id long, text string")
     texts = ["far too short here", "In PARIS, paris too", "short Parisian", "a b c d e f g h", None, "A b c d!"]

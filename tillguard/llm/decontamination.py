@@ -4,75 +4,33 @@ Windows of an item's size, at every word of a text, are hashed by CGK random wal
 a key with an item is a candidate, and the exact edit distance decides. So nothing is reported falsely,
 verbatim items are always found, and there are as many walks as the wanted recall of edited ones takes.
 
-Walks are costly, so windows that provably cannot match are not walked: each edit spoils at most two of
-a window's word pairs, and the others must be pairs of some item that is still sought. A pair counts no more
-often than one item has it, which keeps out spam that repeats a few common words.
-
-The benchmark is the query set. Tasks index it in blocks of bounded size, side by side. Each finished index is
-broadcast, and every text meets each block.
+The corpus is searched in one scan, however large the benchmark is. That scan keeps only the stretches of
+words whose windows may match, and copies of a stretch count once. The keys of their windows are then
+equi-joined with the table of item keys, a set of walks at a time, so that what is found is not sought again.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from typing import Self
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.config import SEED
 from tillguard.llm.corpus import ROW_KEYS, TEXT_HASH, packed, unpacked
-from tillguard.llm.edit_hashing import Walks, closest_passage
-from tillguard.llm.kernels import as_texts, of_text, split_words, text_bytes
-from tillguard.operators.folds import Total
-from tillguard.operators.joins import attach
-from tillguard.operators.ordering import running
-from tillguard.runtime import in_groups, materialize
-
-# A block holds this much benchmark text and one more item. Its index takes about twenty times as much.
-BLOCK_BYTES = 4 * 2**20
-
-# An index is stored in rows of this size.
-PART_BYTES = 2**16
-
-# An item's size is rounded down to one of these, so that items of about one size share their walks. A longer
-# item is cut into several pieces, one of which has at most its share of the edits.
-WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 25, 30, 35, 40, 50, 60)
-LONGEST_PIECE = 70
-
-# The first walk finds all verbatim items. Each later set of walks skips what has been found.
-WALK_SETS = (slice(0, 1), slice(1, 16), slice(16, 64), slice(64, None))
-KEYS_PER_STEP = 2**15
-
-NO_ITEM, SEVERAL_ITEMS = -2, -1
+from tillguard.llm.edit_hashing import closest_passage
+from tillguard.llm.item_index import WALK_SETS, ContaminationConfig, ItemIndex
+from tillguard.llm.kernels import in_slices, of_columns, of_text
+from tillguard.llm.passage_screen import STRETCH_TYPE
+from tillguard.operators.bloom import BloomFilter
+from tillguard.operators.joins import attach, join_on
+from tillguard.runtime import local_table, lookup_table, materialize, measured_table, parallelism
 
-MATCH = pa.struct({"item_id": pa.int64(), "n_edits": pa.int32(), "end_word": pa.int64()})
-FIND = pa.struct({"match": MATCH, "is_short": pa.bool_()})
-FINDS_TYPE = "array<struct<match struct<item_id long, n_edits int, end_word long>, is_short boolean>>"
+SYMBOLS_PER_SLICE = 2**18
 
-
-@dataclass(frozen=True)
-class ContaminationConfig:
-    """A passage matches an item of n words if at most ``edit_share * n`` word edits turn one into the other.
-
-    ``recall`` is the share that is found of passages with that many edits, at random places. Items of fewer than
-    ``min_words`` words are sought verbatim. Since innocent texts contain them too, they match only a text of which
-    they make up more than half.
-    """
-
-    edit_share: float = 0.2
-    recall: float = 0.99
-    min_words: int = 5
-    seed: int = SEED
-
-    def __post_init__(self):
-        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1 and self.min_words >= 2):
-            raise ValueError("edit_share is from 0 to 0.3, recall between 0 and 1, and min_words at least 2")
+PASSAGE = pa.struct({"n_edits": pa.int32(), "end_word": pa.int64()})
+PASSAGE_TYPE = "n_edits int, end_word long"
+CONFIRMED_TYPE = f"stretch long, item long, tag smallint, item_ids array<long>, short_length int, {PASSAGE_TYPE}"
 
 
 def find_contamination(
@@ -80,239 +38,109 @@ def find_contamination(
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``matches`` with the ``item_id`` and ``text`` of a benchmark, in order of item.
 
-    Short items that a text holds without matching them are listed in ``short_matches``, in the same form.
-    An item is listed once, with the ``n_edits`` and the exclusive ``end_word`` of the first passage confirmed.
-    Words are runs of letters and digits, or single ideographs, in any case; punctuation is ignored. Items with equal
-    texts are each listed, but one without an id only if no other has its text. Null and empty texts and items match
-    nothing, and long ones are searched whole. Repeated rows and null ids each get their row, other columns are
+    Short items that a text holds without matching them are listed in ``short_matches``, in the same form. An item is
+    listed once, with the ``n_edits`` and the exclusive ``end_word`` of the closest passage confirmed, the first on a
+    tie. Words are runs of letters and digits, or single ideographs, in any case; punctuation is ignored. Items with
+    equal words are each listed, but one without an id only if no other has its words. Null and empty texts and items
+    match nothing, and long ones are searched whole. Repeated rows and null ids each get their row, other columns are
     ignored, and an empty table gives no rows.
     """
-    matched = _with_matches(docs.selectExpr("doc_id", "text", TEXT_HASH), benchmark, config)
-    return matched.select("doc_id", "matches", "short_matches")
+    rows, matched = _searched(docs, benchmark, config)
+    return join_on(rows, lookup_table(matched), ROW_KEYS, "left").selectExpr(
+        "doc_id", *(f"coalesce({name}, array()) AS {name}" for name in ("matches", "short_matches"))
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, config: ContaminationConfig = ContaminationConfig()
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no ``matches``."""
-    matched = _with_matches(packed(docs, "doc_id", "text", TEXT_HASH), benchmark, config)
-    return unpacked(matched.where("size(matches) = 0"))
+    """The rows in which ``find_contamination`` finds no ``matches``. They are read again, but not searched again.
 
-
-def _with_matches(rows: DataFrame, benchmark: DataFrame, config: ContaminationConfig) -> DataFrame:
-    """The first block is searched as the rows pass. Each further one takes a scan, whose few finds are joined."""
-    indexes, finds = _shipped_indexes(benchmark, config), []
-    first = next(indexes, None)
-    matched = rows.withColumn("finds", _search(first) if first else F.array().cast(FINDS_TYPE))
-    for index in indexes:
-        finds.append(materialize(rows.select(*ROW_KEYS, _search(index).alias("more")).where("size(more) > 0")))
-        index.destroy()
-    if finds:
-        more = reduce(DataFrame.union, finds).groupBy(*ROW_KEYS).agg(F.expr("flatten(collect_set(more)) AS more"))
-        merged = F.expr("sort_array(concat(finds, coalesce(more, array())))")
-        matched = attach(matched, more, ROW_KEYS, "text_hash").withColumn("finds", merged)
-    return matched.selectExpr(
-        "*",
-        "filter(finds, find -> NOT find.is_short).match AS matches",
-        "filter(finds, find -> find.is_short).match AS short_matches",
+    If too many rows go for a broadcast, a Bloom filter of them lets the bulk of the corpus bypass the shuffle.
+    """
+    _, matched = _searched(docs, benchmark, config)
+    dropped, is_small = measured_table(matched.where("size(matches) > 0").select(*ROW_KEYS))
+    rows = packed(docs, "doc_id", TEXT_HASH)
+    if is_small:
+        return unpacked(join_on(rows, F.broadcast(dropped), ROW_KEYS, "left_anti"))
+    is_suspect = BloomFilter.of(dropped, "text_hash", dropped.count()).might_contain("text_hash")
+    return unpacked(rows.where(~is_suspect).union(join_on(rows.where(is_suspect), dropped, ROW_KEYS, "left_anti")))
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, config: ContaminationConfig) -> tuple[DataFrame, DataFrame]:
+    """The keys of all rows, and the ``matches`` and ``short_matches`` of the distinct rows that have any."""
+    index = ItemIndex.of(benchmark, config)
+    scanned = materialize(_with_stretches(docs, index.screen))
+    places = scanned.selectExpr(*ROW_KEYS, "inline(stretches)")
+    places = places.selectExpr("*", "xxhash64(first_start, last_start, symbols) AS stretch")
+    stretches = materialize(places.select("stretch", "first_start", "last_start", "symbols").distinct())
+
+    confirmed = [local_table(docs.sparkSession, [], CONFIRMED_TYPE)]
+    for walk_set, chosen in enumerate(WALK_SETS):
+        keys = materialize(_window_keys(stretches, reduce(DataFrame.union, confirmed), index.screen, chosen))
+        if not keys.isEmpty():
+            confirmed.append(materialize(_confirmed(_candidates(keys, index, walk_set), stretches, index.items)))
+    found = attach(places.drop("symbols"), reduce(DataFrame.union, confirmed), ["stretch"], "doc_id", "inner")
+    return scanned.select(*ROW_KEYS), _listed(found)
+
+
+def _with_stretches(docs: DataFrame, screen: Broadcast) -> DataFrame:
+    stretches = of_text(lambda: cloudpickle.loads(screen.value).stretches, f"array<{STRETCH_TYPE}>")
+    return docs.select("doc_id", F.expr(TEXT_HASH), stretches.alias("stretches"))
+
+
+def _window_keys(stretches: DataFrame, confirmed: DataFrame, screen: Broadcast, chosen: slice) -> DataFrame:
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window_keys = cloudpickle.loads(screen.value).window_keys
+        for batch in batches:
+            for some in in_slices(batch, batch["symbols"].value_lengths().to_numpy(), SYMBOLS_PER_SLICE):
+                yield from filter(len, window_keys(some, chosen))
+
+    # Walking far outweighs the bytes, so the tasks must not be merged.
+    dealt = stretches.repartition(parallelism(stretches.sparkSession), "stretch")
+    found = confirmed.groupBy("stretch").agg(F.collect_set("tag").alias("found"))
+    known = dealt.join(found, "stretch", "left").withColumn("found", F.expr("coalesce(found, array())"))
+    return known.mapInArrow(walked, "stretch long, start long, key long")
+
+
+def _candidates(keys: DataFrame, index: ItemIndex, walk_set: int) -> DataFrame:
+    """The pairs of a stretch and an item that share a key, with the places at which the item would begin."""
+    item_keys = index.keys.where(f"walk_set = {walk_set}").select("key", "item", "offset")
+    met = attach(keys, item_keys, ["key"], "stretch", "inner", index.n_keys[walk_set])
+    return materialize(met.groupBy("stretch", "item").agg(F.expr("sort_array(collect_set(start - offset)) AS begins")))
+
+
+def _confirmed(candidates: DataFrame, stretches: DataFrame, items: DataFrame) -> DataFrame:
+    pairs = attach(candidates, items, ["item"], "stretch", "inner")
+    dealt = pairs.repartition(parallelism(items.sparkSession), "stretch").join(stretches, "stretch")
+    closest = of_columns(lambda: _closest_passages, PASSAGE_TYPE, "symbols", "sought", "max_edits", "begins")
+    measured = dealt.withColumn("closest", closest).where("closest.n_edits <= max_edits")
+    return measured.select("stretch", "item", "tag", "item_ids", "short_length", "closest.*")
+
+
+def _closest_passages(*columns: pa.Array) -> pa.Array:
+    return pa.array([_closest_near(*(value.as_py() for value in row)) for row in zip(*columns)], PASSAGE)
+
+
+def _closest_near(symbols: list[int], sought: list[int], max_edits: int, begins: list[int]) -> tuple[int, int]:
+    """The least edits and the end of a passage near one of the ascending ``begins``. No word is read twice."""
+    spans = []
+    for begin in begins:
+        low, high = max(0, begin - 2 * max_edits), max(0, begin + len(sought) + 2 * max_edits)
+        spans.append((spans.pop()[0] if spans and low <= spans[-1][1] else low, high))
+    measured = ((closest_passage(sought, symbols[low:high]), low) for low, high in spans)
+    return min((n_edits, low + end) for (n_edits, end), low in measured)
+
+
+def _listed(found: DataFrame) -> DataFrame:
+    is_short = "coalesce(2 * short_length <= n_words, false) AS is_short"
+    closest = (
+        found.selectExpr("*", is_short, "explode(item_ids) AS item_id")
+        .groupBy(*ROW_KEYS, "item", "item_id", "is_short")
+        .agg(F.expr("min(struct(n_edits, first_word + end_word AS end_word)) AS closest"))
+    )
+    match = "struct(item_id, closest.n_edits, closest.end_word)"
+    return closest.groupBy(*ROW_KEYS).agg(
+        F.expr(f"sort_array(collect_list({match}) FILTER (WHERE NOT is_short)) AS matches"),
+        F.expr(f"sort_array(collect_list({match}) FILTER (WHERE is_short)) AS short_matches"),
     )
-
-
-def _search(index: Broadcast) -> Column:
-    return F.sort_array(of_text(lambda: cloudpickle.loads(index.value).search_all, FINDS_TYPE))
-
-
-def _shipped_indexes(benchmark: DataFrame, config: ContaminationConfig) -> Iterator[Broadcast]:
-    given = benchmark.where("text != ''").selectExpr("make_valid_utf8(text) AS text", "bigint(item_id) AS item_id")
-    nameless = given.groupBy("text").agg(F.max("item_id").alias("item_id")).where("item_id IS NULL")
-    items = given.where("item_id IS NOT NULL").distinct().union(nameless)
-    laid_out = running(items, [], ["xxhash64(text, item_id)"], before={"start": Total("octet_length(text)")})
-    blocks = laid_out.selectExpr("item_id", "text", f"start div {BLOCK_BYTES} AS block")
-
-    def index_block(block: pa.Table) -> pa.Table:
-        data = cloudpickle.dumps(_ItemIndex(block.sort_by("text"), config))
-        parts = [data[start : start + PART_BYTES] for start in range(0, len(data), PART_BYTES)]
-        return pa.table({"block": pa.repeat(block["block"][0], len(parts)), "place": range(len(parts)), "part": parts})
-
-    indexes = materialize(in_groups(blocks, "block").applyInArrow(index_block, "block long, place long, part binary"))
-    for (block,) in sorted(indexes.select("block").distinct().collect()):
-        parts = indexes.where(f"block = {block}").toArrow().sort_by("place")["part"]
-        yield benchmark.sparkSession.sparkContext.broadcast(b"".join(parts.to_pylist()))
-
-
-def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]|(\p{Han})", r" \1 ")
-    data, bounds = text_bytes(spaced)
-    blanked = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
-    return split_words(as_texts(blanked[data], bounds))
-
-
-@dataclass(frozen=True)
-class _HashTable:
-    """The sorted ``keys`` of all item windows of one size, with the ``places`` where those windows start."""
-
-    walks: Walks
-    n_edits: int
-    keys: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, symbols: np.ndarray, starts: np.ndarray, walks: Walks, n_edits: int) -> Self:
-        keys = np.concatenate([walks.keys(symbols, some).ravel() for some in _steps(starts, walks)])
-        order = np.argsort(keys, kind="stable")
-        return cls(walks, n_edits, keys[order], starts[order // len(walks)].astype(np.int32))
-
-    def dense_windows(self, pairs: np.ndarray, surplus_until: np.ndarray) -> np.ndarray:
-        """The starts of the windows that hold enough of the known word ``pairs``, which are given by their places.
-
-        A pair does not count in the windows that start at or before its place in ``surplus_until``.
-        """
-        reach = self.walks.size - 2
-        needed = max(1, reach + 1 - 2 * self.n_edits)
-        first, last = pairs[: max(0, len(pairs) - needed + 1)], pairs[needed - 1 :]
-        fits = last - first <= reach + self.n_edits
-        starts = first[fits, None] - np.arange(2 * self.n_edits + 1)
-        starts = np.unique(starts[starts >= last[fits, None] - reach - self.n_edits])
-        counts_from = np.sort(np.maximum(pairs - reach - self.n_edits, surplus_until + 1))
-        return starts[np.searchsorted(counts_from, starts, side="right") - np.searchsorted(pairs, starts) >= needed]
-
-    def candidates(self, symbols: np.ndarray, starts: np.ndarray, chosen: slice) -> Iterator[tuple[int, int]]:
-        """The distinct pairs of a text window's start and an item window's place that share a key.
-
-        Equal windows are walked once, since texts repeat lines and share passages.
-        """
-        walks, mixers = self.walks[chosen], self.walks.multipliers[: self.walks.size, 0]
-        contents = sum(symbols.take(starts + offset, mode="clip") * mixer for offset, mixer in enumerate(mixers))
-        _, examples, kinds = np.unique(contents, return_index=True, return_inverse=True)
-        met = {}
-        for some in _steps(examples, walks):
-            keys = walks.keys(symbols, starts[some]).ravel()
-            first = np.searchsorted(self.keys, keys)
-            counts = np.searchsorted(self.keys, keys, side="right") - first
-            asking = np.repeat(np.arange(len(keys)), counts)
-            places = self.places[np.arange(len(asking)) + (first - np.cumsum(counts) + counts)[asking]]
-            for kind, place in np.unique(np.c_[kinds[some[asking // len(walks)]], places], axis=0).tolist():
-                met.setdefault(kind, []).append(place)
-        return ((starts[n], place) for n in np.flatnonzero(np.isin(kinds, list(met))) for place in met[kinds[n]])
-
-
-def _steps(starts: np.ndarray, walks: Walks) -> list[np.ndarray]:
-    n_keys = len(starts) * len(walks)
-    return np.array_split(starts, -(-n_keys // KEYS_PER_STEP)) if n_keys else []
-
-
-class _ItemIndex:
-    """A block of items. A word's symbol is a random number, and 0 for all words that no item has."""
-
-    def __init__(self, items: pa.Table, config: ContaminationConfig):
-        words, self.item_of = _plain_words(items["text"].combine_chunks())
-        self.item_ids, self.vocabulary = items["item_id"].to_pylist(), pc.unique(words)
-        self.alphabet = np.random.default_rng(config.seed).integers(1, 2**63, len(self.vocabulary) + 1, np.uint64)
-        self.alphabet[-1] = 0
-        self.symbols = self._symbols_of(words)
-        self.bounds = np.searchsorted(self.item_of, np.arange(len(items) + 1))
-        lengths = np.diff(self.bounds)
-        self.max_edits = np.floor(lengths * config.edit_share + 1e-9).astype(int)
-
-        # The ids of short items, by their length and their symbols.
-        self.short_items = {}
-        for item in np.flatnonzero((lengths > 0) & (lengths < config.min_words)):
-            phrase = tuple(self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist())
-            self.short_items.setdefault(len(phrase), {}).setdefault(phrase, []).append(self.item_ids[item])
-
-        windows = []
-        for item in np.flatnonzero(lengths >= config.min_words):
-            n_pieces = -(-lengths[item] // LONGEST_PIECE)
-            piece, n_edits = lengths[item] // n_pieces, self.max_edits[item] // n_pieces
-            size = max(size for size in WINDOW_SIZES if size <= piece)
-            windows += [(size, n_edits, self.bounds[item] + n * piece) for n in range(n_pieces)]
-        self.tables = []
-        for size, alike in groupby(sorted(windows), key=lambda window: window[0]):
-            _, edits, starts = np.array(list(alike)).T
-            walks = Walks.reaching(config.recall, size, edits.max(), config.seed)
-            self.tables.append(_HashTable.of(self.symbols, starts, walks, edits.max()))
-
-        # Which item each word pair belongs to. Pairs that collide only let more windows through.
-        self.owners = np.full(2 ** max(20, (4 * len(words)).bit_length()), NO_ITEM, np.int32)
-        slots, owners = self._pair_slots(self.symbols), self.item_of[:-1]
-        self.owners[slots] = owners
-        self.owners[slots[self.owners[slots] != owners]] = SEVERAL_ITEMS
-
-        # The most times that any item has the pair.
-        self.repeats = np.zeros(len(self.owners), np.uint8)
-        owned, counts = np.unique(owners.astype(np.int64) * len(self.owners) + slots, return_counts=True)
-        np.maximum.at(self.repeats, owned % len(self.owners), np.minimum(counts, LONGEST_PIECE).astype(np.uint8))
-
-    def search_all(self, texts: pa.Array) -> pa.Array:
-        finds = [[{"match": match, "is_short": False} for match in row] for row in self.search(texts).to_pylist()]
-        for row, find in self._short_finds(texts):
-            finds[row].append(find)
-        return pa.array(finds, pa.list_(FIND))
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        # Texts are set so far apart that no window has enough known pairs from two of them.
-        words, row_of_word = _plain_words(texts)
-        gap = 3 * max((table.n_edits for table in self.tables), default=0) + 1
-        lengths = np.bincount(row_of_word, minlength=len(texts))
-        firsts = np.cumsum(lengths + gap) - lengths
-        symbols = np.zeros(len(words) + gap * (len(texts) + 1), np.uint64)
-        symbols[np.arange(len(words)) + gap * (row_of_word + 1)] = self._symbols_of(words)
-
-        slots = self._pair_slots(symbols)
-        pairs = np.flatnonzero((self.repeats[slots] > 0) & (symbols[:-1] != 0) & (symbols[1:] != 0))
-        surplus_until = self._surplus_until(pairs, slots[pairs])
-        row_of_pair = np.searchsorted(firsts, pairs, side="right") - 1
-        claims, sought = self.owners[slots[pairs]].astype(np.int64) * len(texts) + row_of_pair, slice(None)
-        found = [{} for _ in range(len(texts))]
-        for chosen in WALK_SETS:
-            for table in self.tables:
-                starts = table.dense_windows(pairs[sought], surplus_until[sought])
-                for start, place in table.candidates(symbols, starts, chosen):
-                    row = np.searchsorted(firsts, start + 2 * table.n_edits, side="right") - 1
-                    if (item := self.item_of[place]) not in found[row]:
-                        text = symbols[firsts[row] : firsts[row] + lengths[row]]
-                        found[row] |= self._confirmed(item, text, start - firsts[row] - (place - self.bounds[item]))
-            settled = [item * len(texts) + row for row, items in enumerate(found) for item in items]
-            sought = ~np.isin(claims, settled)
-        return pa.array([list(matches.values()) for matches in found], pa.list_(MATCH))
-
-    def _short_finds(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
-        """The row and the first match of each short item in each text. Windows are hashed, and then compared."""
-        if not self.short_items:
-            return
-        words, rows = _plain_words(texts)
-        symbols, lengths = self._symbols_of(words), np.bincount(rows).tolist()
-        for size, phrases in self.short_items.items():
-            mixers = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64) | 1
-            last_rows = rows[size - 1 :]
-            starts = np.flatnonzero(rows[: len(last_rows)] == last_rows)
-            keys = sum(symbols[starts + offset] * mixer for offset, mixer in enumerate(mixers))
-            starts = starts[np.isin(keys, np.array(list(phrases), np.uint64) @ mixers)]
-            windows = np.c_[rows[starts].astype(np.uint64), symbols[starts[:, None] + np.arange(size)]]
-            distinct, firsts = np.unique(windows, axis=0, return_index=True)
-            ends = starts[firsts] + size - np.searchsorted(rows, rows[starts[firsts]])
-            for (row, *phrase), end in zip(distinct.tolist(), ends.tolist()):
-                for item_id in phrases.get(tuple(phrase), ()):
-                    match = {"item_id": item_id, "n_edits": 0, "end_word": end}
-                    yield row, {"match": match, "is_short": 2 * size <= lengths[row]}
-
-    def _surplus_until(self, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """For each pair, the last place from which on it has already occurred as often as any item has it."""
-        order = np.argsort(slots, kind="stable")
-        back = np.arange(len(pairs)) - self.repeats[slots[order]]
-        earlier = order[np.maximum(back, 0)]
-        places = np.empty(len(pairs), np.int64)
-        places[order] = np.where((back >= 0) & (slots[earlier] == slots[order]), pairs[earlier], -LONGEST_PIECE)
-        return places
-
-    def _confirmed(self, item: int, text: np.ndarray, expected_start: int) -> dict[int, tuple]:
-        sought, slack = self.symbols[self.bounds[item] : self.bounds[item + 1]], 2 * self.max_edits[item]
-        low, high = max(0, expected_start - slack), max(0, expected_start + len(sought) + slack)
-        n_edits, end = closest_passage(sought.tolist(), text[low:high].tolist())
-        return {item: (self.item_ids[item], n_edits, low + end)} if n_edits <= self.max_edits[item] else {}
-
-    def _symbols_of(self, words: pa.Array) -> np.ndarray:
-        return self.alphabet[pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()]
-
-    def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
-        return (((symbols[:-1] >> 32) ^ symbols[1:]) & (len(self.owners) - 1)).view(np.int64)
