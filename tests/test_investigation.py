@@ -9,11 +9,11 @@ import pytest
 from tests import brute_force
 from tests.support import frame, run_sql, table
 from tillguard.features.cards import LIVE_INPUTS, card_features
-from tillguard.investigation import similarity
-from tillguard.investigation.risk import RULES, assess_risk, of_disputed_cards
+from tillguard.investigation import similarity, worklists
+from tillguard.investigation.risk import RULES, assess_few, assess_risk, of_disputed_cards, priority_ceiling
 from tillguard.plans import investigation, investigation_sql, monitoring
-from tillguard.runtime import BROADCAST_ROWS, materialize
-from tillguard.sources.tables import read_table, usable_deliveries
+from tillguard.runtime import BROADCAST_ROWS, lookup_table, materialize
+from tillguard.sources.tables import read_table, usable_deliveries, usable_payments
 
 
 def test_hand_worked_risk_of_one_card(spark):
@@ -39,6 +39,31 @@ def test_the_feed_is_pruned_to_the_disputed_cards_without_a_shuffle(spark, sampl
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_a_short_list_is_assessed_like_the_whole_feed_and_stays_under_its_ceilings(spark, awkward_dir):
+    card_txns = read_table(spark, awkward_dir, "card_txns")
+    few = materialize(assess_few(lookup_table(usable_payments(card_txns).where("txn_id % 5 = 0")), card_txns))
+    found, whole = frame(few, "txn_id"), frame(assess_risk(card_txns).where("txn_id % 5 = 0"), "txn_id")
+    exact = ["history_count", *(rule.column for rule in RULES), "risk_score", "priority"]
+    pd.testing.assert_frame_equal(found[exact], whole[exact], check_exact=True)
+    assert len(found) > 100 and few.where(f"priority > {priority_ceiling()}").isEmpty()
+
+
+@pytest.mark.parametrize(("merchants", "needs_contenders"), [("abcdefghijklmnopqrst", False), ("a" * 20, True)])
+def test_the_queue_looks_past_its_shortlist_only_if_another_case_could_enter(
+    spark, monkeypatch, merchants, needs_contenders
+):
+    # Large night payments have the highest ceilings. At a known merchant they lose to the small one of card 20.
+    payments = []
+    for card, (merchant, amount) in enumerate([*zip(merchants, range(5_000, 3_000, -100)), ("z", 50)]):
+        usual = {"txn_id": 100 + card, "card_id": str(card), "merchant": "a", "amount": 1.0, "epoch_s": 0}
+        payments += [usual, usual | {"txn_id": card, "merchant": merchant, "amount": float(amount), "epoch_s": 60}]
+    cases = spark.range(21).selectExpr("string(id) AS case_id", "id AS txn_id")
+    if not needs_contenders:
+        monkeypatch.delattr(worklists, "assessed_cases")
+    queue = worklists.investigation_queue(cases, cases.where("txn_id = 2"), table(spark, "card_txns", payments), 2)
+    assert frame(queue, "queue_rank").txn_id.tolist() == ([20, 0] if needs_contenders else [1, 3])
+
+
 def test_many_extreme_amounts_leave_similar_cases_exact_and_their_candidates_few(spark, monkeypatch):
     def counted(candidates, n, rank=similarity._best_matches):
         assert candidates.groupBy("case_id").count().selectExpr("max(count)").first()[0] < 100

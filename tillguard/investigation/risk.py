@@ -1,9 +1,11 @@
 """Risk factors of payments, by rules on the card's last 30 days and by the live detector's reasons."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillguard.explain.attributions import contributions
 from tillguard.functions.clock import DAY_S, hour_of_day, is_night
@@ -17,6 +19,7 @@ from tillguard.sources.tables import usable_deliveries
 
 HISTORY_S = 30 * DAY_S
 UNUSUAL_AMOUNT_RATIO = 3
+HISTORY_TOTALS = {"history_count": Total("1"), "all_cents": Total("cents"), "all_remainders": Total("remainder")}
 
 # An input is a factor if it holds more than this share of the positive contributions. All inputs
 # together carry the importance below.
@@ -62,17 +65,46 @@ def assess_risk(card_txns: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
     return per_key(usable_deliveries(card_txns), "card_id", partial(_with_risk, history_s))
 
 
-def of_disputed_cards(card_txns: DataFrame, cases: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The usable deliveries of the cards that have a case, and of a few others. A card is there whole or not at all.
+def assess_few(payments: DataFrame, card_txns: DataFrame, history_s: int = HISTORY_S) -> DataFrame:
+    """Add the columns of ``assess_risk`` to a short, broadcast list of distinct rows with usable payments.
 
-    No other card's history matters to an investigation. Two Bloom filters work at the scan, so the feed is not
-    shuffled however many cases there are: one finds the disputed payments, and one passes their cards.
-    If only some of the stored ``cases`` are ``wanted``, the exact join between the two filters picks them.
+    Each row meets the payments of its card and sums them where they lie, so nothing is sorted and a busy card
+    stays spread over the tasks. The work grows with the length of the list, unlike that of ``assess_risk``.
     """
-    deliveries, n_cases = usable_deliveries(card_txns), cases.count()
-    suspected = deliveries.where(BloomFilter.of(cases, "txn_id", n_cases).might_contain("txn_id"))
-    disputed = suspected.join(cases if wanted is None else wanted, "txn_id", "left_semi")
-    return deliveries.where(BloomFilter.of(disputed, "card_id", n_cases).might_contain("card_id"))
+    earlier = _in_cents(usable_deliveries(card_txns).join(payments, "card_id", "left_semi").distinct())
+    past = earlier.selectExpr("card_id", "cents", "remainder", "struct(txn_id, merchant, epoch_s) AS past")
+    is_history = f"""try_subtract(epoch_s, past.epoch_s) BETWEEN 0 AND {history_s}
+        AND (past.epoch_s < epoch_s OR past.txn_id < txn_id)"""
+    totals = [f"{fold.only(is_history).of_rows()} AS {name}" for name, fold in HISTORY_TOTALS.items()]
+    seen = f"count_if({is_history} AND past.merchant = merchant) > 0 AS seen_before"
+    history = past.join(payments, "card_id").groupBy(*payments.columns).agg(*map(F.expr, [*totals, seen]))
+    return _with_rules(_in_cents(history), payments.columns)
+
+
+def priority_ceiling() -> str:
+    """SQL for the priority that a payment has if every rule on its history fires. It needs no history."""
+    fired = {rule.column: "true" for rule in RULES} | {"unusual_time": is_night(hour_of_day("epoch_s"))}
+    return priority(f"({_risk_score(fired)})", "amount")
+
+
+def maybe_disputed(card_txns: DataFrame, cases: DataFrame, n_cases: int) -> DataFrame:
+    """The usable deliveries that have a case, and a few others, picked by a Bloom filter at the scan."""
+    return usable_deliveries(card_txns).where(BloomFilter.of(cases, "txn_id", n_cases).might_contain("txn_id"))
+
+
+def of_cards(card_txns: DataFrame, cards: DataFrame, n_cards: int) -> DataFrame:
+    """The usable deliveries of some cards, and of a few others. A card is there whole or not at all."""
+    return usable_deliveries(card_txns).where(BloomFilter.of(cards, "card_id", n_cards).might_contain("card_id"))
+
+
+def of_disputed_cards(card_txns: DataFrame, cases: DataFrame) -> DataFrame:
+    """``of_cards`` for the cards that have a case. No other card's history matters to an investigation.
+
+    Two Bloom filters work at the scan, so the feed is not shuffled however many cases there are: one finds the
+    disputed payments, and one passes their cards.
+    """
+    n_cases = cases.count()
+    return of_cards(card_txns, maybe_disputed(card_txns, cases, n_cases).join(cases, "txn_id", "left_semi"), n_cases)
 
 
 def with_rule_factors(assessed: DataFrame) -> DataFrame:
@@ -102,20 +134,29 @@ def with_model_factors(inputs: DataFrame, detector: IsolationForest) -> DataFram
     )
 
 
-def _with_risk(history_s: int, payments: DataFrame, plan: Planner) -> DataFrame:
+def _in_cents(payments: DataFrame) -> DataFrame:
     in_cents = payments.selectExpr("*", f"{cents('amount')} AS cents")
-    split = in_cents.selectExpr("*", "amount - coalesce(double(cents), 0) AS remainder")
-    totals = {"history_count": Total("1"), "all_cents": Total("cents"), "all_remainders": Total("remainder")}
+    return in_cents.selectExpr("*", "amount - coalesce(double(cents), 0) AS remainder")
+
+
+def _with_risk(history_s: int, payments: DataFrame, plan: Planner) -> DataFrame:
     window = TrailingWindow(["card_id"], "epoch_s", "txn_id", history_s, plan=plan)
-    history = window.aggregate(split, totals, seen="merchant")
+    return _with_rules(window.aggregate(_in_cents(payments), HISTORY_TOTALS, seen="merchant"), payments.columns)
+
+
+def _risk_score(fired: Mapping[str, str]) -> str:
+    return " + ".join(f"IF({fired[rule.column]}, {double(rule.score * rule.importance)}, 0D)" for rule in RULES)
+
+
+def _with_rules(history: DataFrame, kept: Sequence[str]) -> DataFrame:
     unusual_amount = f"""history_count > 0 AND IF(cents IS NULL OR abs(all_remainders) > history_count,
         amount > {UNUSUAL_AMOUNT_RATIO} * history_mean,
         cents * history_count > {UNUSUAL_AMOUNT_RATIO} * all_cents)"""
-    risk_score = " + ".join(f"IF({rule.column}, {double(rule.score * rule.importance)}, 0D)" for rule in RULES)
+    risk_score = _risk_score({rule.column: rule.column for rule in RULES})
     return (
         history.selectExpr("*", "try_divide(double(all_cents) + all_remainders, history_count) AS history_mean")
         .selectExpr(
-            *payments.columns,
+            *kept,
             "history_count",
             "history_mean",
             "try_divide(amount, history_mean) AS amount_ratio",

@@ -5,20 +5,44 @@ from pyspark.sql import functions as F
 
 from tillguard.config import CostConfig
 from tillguard.functions.clock import utc_date
-from tillguard.investigation.reports import assessed_cases, disputed_feed
-from tillguard.investigation.risk import HISTORY_S
-from tillguard.runtime import lookup_table
+from tillguard.functions.numeric import double
+from tillguard.investigation.reports import assessed_cases
+from tillguard.investigation.risk import HISTORY_S, assess_few, maybe_disputed, of_cards, priority_ceiling
+from tillguard.runtime import are_few, lookup_table, materialize
 from tillguard.sources.tables import usable_deliveries
 
 QUEUE_LENGTH = 100
 
+# This many cases for each place in the queue are assessed first. It affects only the work, not the queue.
+SHORTLIST_PER_PLACE = 5
+
 
 def investigation_queue(
     cases: DataFrame, feedback: DataFrame, card_txns: DataFrame, length: int = QUEUE_LENGTH
 ) -> DataFrame:
-    """The cases without feedback whose payments have the highest priority, with their ``queue_rank``."""
+    """The cases without feedback whose payments have the highest priority, with their ``queue_rank``.
+
+    A payment's hour and amount put a ceiling on its priority. The cases with the highest ceilings are assessed
+    first, and the last that they would queue sets a bar. Only if a case outside that shortlist could still reach
+    the bar are the histories of all such contenders worked out.
+    """
     pending = cases.select("case_id", "txn_id").join(feedback.select("case_id").distinct(), "case_id", "left_anti")
-    assessed = assessed_cases(pending, disputed_feed(cases, card_txns, pending))
+    contenders = pending.join(maybe_disputed(card_txns, cases, cases.count()), "txn_id").distinct()
+    ceiling, n_first = priority_ceiling(), SHORTLIST_PER_PLACE * length
+    if n_first and are_few(n_first):
+        shortlist = lookup_table(contenders.orderBy(F.expr(ceiling).desc(), "case_id").limit(n_first))
+        assessed = materialize(assess_few(shortlist, card_txns))
+        last_queued = f"get(sort_array(collect_list(priority), false), {length - 1})"
+        n_assessed, least, bar = assessed.coalesce(1).selectExpr("count(*)", f"min({ceiling})", last_queued).first()
+        if n_assessed < n_first or least < bar:
+            return _ranked(assessed, length)
+        contenders = contenders.where(f"{ceiling} >= {double(bar)}")
+    contenders = materialize(contenders)
+    histories = materialize(of_cards(card_txns, contenders, contenders.count()))
+    return _ranked(assessed_cases(contenders, histories), length)
+
+
+def _ranked(assessed: DataFrame, length: int) -> DataFrame:
     first = assessed.orderBy(F.desc("priority"), "case_id").limit(length)
     return first.selectExpr("row_number() OVER (ORDER BY priority DESC, case_id) AS queue_rank", "*")
 
