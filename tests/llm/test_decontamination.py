@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from tests.llm import brute_force
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import frame, shrink_limits
 from tillguard.llm.decontamination import ContaminationConfig, drop_contaminated, find_contamination
 from tillguard.llm.edit_hashing import Walks, closest_passage
@@ -120,6 +120,14 @@ def test_a_short_item_drops_only_a_text_that_it_makes_up_most_of(spark, any_limi
     assert frame(drop_contaminated(docs, benchmark), "doc_id").index.tolist() == [0, 1, 2, 4]
 
 
+def test_dropping_keeps_clashing_columns_and_takes_an_empty_table(spark):
+    benchmark = local_table(spark, [(None, "a b c d e"), (1, None)], "item_id long, text string")
+    rows = with_clashes(pa.table({"doc_id": [None, None, 1], "text": ["a b c d e", "x y", None]}))
+    docs = spark.createDataFrame(rows)
+    assert drop_contaminated(docs, benchmark).toArrow().sort_by("text").to_pylist() == rows[1:].to_pylist()
+    assert drop_contaminated(docs.limit(0), benchmark).isEmpty()
+
+
 def test_items_are_indexed_by_tasks(spark, monkeypatch):
     caller, keys = os.getpid(), Walks.keys
 
