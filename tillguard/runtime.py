@@ -182,10 +182,9 @@ def in_groups(df: DataFrame, *keys: str) -> GroupedData:
     return df.repartition(parallelism(df.sparkSession), *keys).groupBy(*keys)
 
 
-def in_lanes(df: DataFrame, key: str) -> GroupedData:
-    """``in_groups`` by two columns that count from 0, ``key`` and ``lane``. Groups go to the tasks in turn."""
-    n_tasks = parallelism(df.sparkSession)
-    dealt = df.selectExpr("*", f"int(({key} + lane) % {n_tasks}) AS task")
+def in_lanes(df: DataFrame, key: str, first_task: str, n_tasks: int) -> GroupedData:
+    """``in_groups`` by ``key`` and a ``lane`` from 0. A key's lanes take the tasks in turn, from its ``first_task``."""
+    dealt = df.selectExpr("*", f"int(({first_task} + lane) % {n_tasks}) AS task")
     return dealt.repartitionById(n_tasks, "task").groupBy("task", key, "lane")
 
 
