@@ -222,6 +222,22 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_frees_only_its_own(s
     assert outside.exists() and not inside.exists()
 
 
+def test_stages_leave_only_their_input_and_their_last_result_on_disk(spark):
+    def doubled(rows):
+        intermediate = runtime.materialize(rows.selectExpr("2 * id AS id"))
+        used.extend([rows.inputFiles()[0], intermediate.inputFiles()[0]])
+        return intermediate
+
+    def exists(path: str) -> bool:
+        files, located = runtime.hadoop_path(spark, path)
+        return files.exists(located)
+
+    given, used = runtime.materialize(spark.range(3)), []
+    assert sorted(row.id for row in runtime.in_stages(given, [doubled] * 3).collect()) == [0, 8, 16]
+    assert list(map(exists, used)) == [True] + [False] * 5
+    assert runtime.in_stages(given, []) is given
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -100,6 +100,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(located, True)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and return that of the last.
+
+    Once a result is written, the stage's intermediate tables and the result before it are freed. So a chain of any
+    length needs only the room of its hungriest stage. The given ``rows`` are left as they are.
+    """
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            rows = _written(stage(rows), path)
+        if earlier:
+            files, located = hadoop_path(spark, earlier)
+            files.delete(located, True)
+        earlier = path
+    return rows
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives any executor.
 
