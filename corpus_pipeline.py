@@ -7,6 +7,8 @@ In every stage a text of any length is read whole, and an empty table gives no r
 names, pass unchanged through the first four stages and are ignored by the last.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from tillguard.llm.jobs import MAX_BIT_DISTANCE, SHINGLE_WORDS, SOURCE_MIX, mani
 from tillguard.llm.mixing import mix_documents
 from tillguard.llm.quality import drop_low_quality
 from tillguard.llm.simhash import drop_near_duplicates
-from tillguard.runtime import materialize, spread
+from tillguard.runtime import in_stages, spread
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +66,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared storage and read back."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to shared storage as Parquet, read back, and freed once the next one is written.
+    """
+    return in_stages(read_corpus(spark, sf_dir), (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))

@@ -232,6 +232,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert Counter(manifest["doc_id"].to_pylist()) == copies
 
 
+def test_a_run_that_frees_its_stages_gives_the_manifest_of_one_that_keeps_them(spark, odd):
+    assert_same_rows(corpus_pipeline.run(spark, odd.folder), odd.result(stage_results)[-1])
+
+
 @pytest.mark.parametrize("job", [*REPORTS, *PAGE_REPORTS], ids=lambda job: job.__name__)
 def test_repeated_rows_and_null_ids_each_get_their_row(repeated, odd, job):
     rows, given = repeated.result(job), repeated.table("pages" if job in PAGE_REPORTS else "documents")
