@@ -84,6 +84,13 @@ def test_many_extreme_amounts_leave_similar_cases_exact_and_their_candidates_few
     assert found.similar_case_id.tolist() == ids[best].ravel().tolist()
 
 
+@pytest.mark.parametrize("n_rungs", [1, 20])
+def test_a_pool_has_one_more_neighbourhood_than_rungs(spark, n_rungs):
+    pool = (f"0 AS {name}" for name in similarity.POOL)
+    rungs = spark.range(n_rungs).selectExpr(*pool, "id AS gap", "double(id) AS level", "array(id) AS members")
+    assert sorted(row.gap for row in similarity._neighbourhoods(rungs, 5).collect()) == list(range(n_rungs + 1))
+
+
 def test_an_unusual_amount_is_described_with_its_ratio(spark, awkward_dir):
     factors = frame(investigation.risk_factors(spark, awkward_dir))
     with_ratio = factors.dropna(subset="amount_ratio")

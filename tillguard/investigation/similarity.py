@@ -83,17 +83,23 @@ def _rungs(reviewed: DataFrame, n: int) -> DataFrame:
 
 
 def _neighbourhoods(placed: DataFrame, n: int) -> DataFrame:
-    """For each gap between a pool's rungs: the n + 1 rungs to either side, and the amounts at the rim."""
+    """For each gap next to a pool's rungs: the n + 1 rungs to either side, and the amounts at the rim.
+
+    A rung lies ``step`` places after a gap. No case falls into a gap beyond the pool's ends, so those get no row.
+    """
     rim = {"next_below": -n - 2, "last_below": -n - 1, "last_above": n, "next_above": n + 1}
     rung = "named_struct('rung_level', level, 'members', members)"
     return (
         placed.where("members IS NOT NULL")
-        .selectExpr("*", f"explode(sequence({-n - 2}, {n + 1})) AS step")
+        .selectExpr("*", f"explode(sequence({-n - 2}L, least({n + 1}, gap))) AS step")
         .groupBy(*POOL, F.expr("gap - step AS gap"))
         .agg(
             F.expr(f"collect_list({rung}) FILTER (WHERE step BETWEEN {-n - 1} AND {n}) AS rungs"),
             *(F.expr(f"max(IF(step = {step}, level, NULL)) AS {name}") for name, step in rim.items()),
+            F.expr("max(step) >= -1 AS touches_a_rung"),
         )
+        .where("touches_a_rung")
+        .drop("touches_a_rung")
     )
 
 
