@@ -197,3 +197,17 @@ def test_chi_square_tail(spark, degrees, five_percent_point):
 def test_chi_square_tail_of_one_degree_is_the_error_function(spark):
     found = spark.range(80).selectExpr("id", chi_square_p_value("id", 1)).collect()
     assert dict(found) == pytest.approx({point: math.erfc(math.sqrt(point / 2)) for point in range(80)}, abs=1e-13)
+
+
+def test_tasks_stay_small_when_a_table_grows_without_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr("tillguard.runtime.TASK_ROWS", 1_000)
+
+    def numbered(rows, plan):
+        return plan(rows, ["key"], ["id"]).scan(rows, before={"earlier": Total("1")})
+
+    for n_rows in (4_000, 16_000):
+        rows = spark.range(n_rows).selectExpr("id", "id div 4 AS key")
+        for scanned in (per_key(rows, "key", numbered), numbered(rows, Blocks.plan)):
+            found = frame(scanned.withColumn("task", F.spark_partition_id()), "id")
+            np.testing.assert_array_equal(found.earlier, np.arange(n_rows) % 4)
+            assert found.task.value_counts().max() < 1_300

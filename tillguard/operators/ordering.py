@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tillguard.config import SEED
 from tillguard.operators.folds import Fold, Total
-from tillguard.runtime import local_table, materialize, parallelism
+from tillguard.runtime import local_table, materialize, parallelism, tasks_for
 
 MIN_BLOCK_ROWS = 2_000
-MAX_BLOCK_ROWS = 2_000_000
 BLOCKS_PER_TASK = 4
 
 # These two bound the sample that is fetched and the block summaries that are broadcast.
@@ -37,21 +36,23 @@ class Blocks:
 
     ``keys`` are non-null columns. ``order`` holds non-null numeric or string expressions, all
     ascending. A row's block follows from its own values, so a retried task finds the same one. The
-    cuts only affect the balance of the work: any cuts give the same results.
+    cuts only affect the balance of the work: any cuts give the same results. Cut or not,
+    the table takes ``min_tasks``, so that the sorts of one task fit its memory.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[tuple] = ()
     n_tasks: int = 1
+    min_tasks: int = 1
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Choose cuts from a sample of ``df``, which is read twice and should be cheap to read."""
-        uncut = cls(keys, order)
         n_rows = df.count()
-        balanced = n_rows / (BLOCKS_PER_TASK * parallelism(df.sparkSession))
-        block_rows = max(min(balanced, MAX_BLOCK_ROWS), MIN_BLOCK_ROWS, n_rows / MAX_BLOCKS)
+        uncut = cls(keys, order, min_tasks=tasks_for(df.sparkSession, n_rows))
+        balanced = n_rows / (BLOCKS_PER_TASK * max(parallelism(df.sparkSession), uncut.min_tasks))
+        block_rows = max(balanced, MIN_BLOCK_ROWS, n_rows / MAX_BLOCKS)
         if n_rows < BLOCKS_PER_TASK * block_rows:
             return uncut
         stride = math.floor(min(SAMPLES_PER_BLOCK, block_rows, MAX_SAMPLES * block_rows / n_rows))
@@ -60,7 +61,7 @@ class Blocks:
         by_key = (list(rows) for _, rows in groupby(sample, key=lambda position: position[0]))
         hot = [rows for rows in by_key if len(rows) > BLOCKS_PER_TASK * stride]
         cuts = [cut for rows in hot for cut in rows[stride::stride]]
-        return cls(keys, order, cuts, round(n_rows / (BLOCKS_PER_TASK * block_rows)))
+        return cls(keys, order, cuts, round(n_rows / (BLOCKS_PER_TASK * block_rows)), uncut.min_tasks)
 
     @classmethod
     def unplanned(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -150,7 +151,10 @@ class Blocks:
         return with_range_number(df, self._position, self.cuts, "_block")
 
     def _dealt(self, blocked: DataFrame) -> DataFrame:
-        return blocked.repartition(self.n_tasks, *self._group) if self.cuts and self.n_tasks > 1 else blocked
+        n_tasks = max(self.n_tasks if self.cuts else 1, self.min_tasks)
+        # Spark drops a constant block from the window's keys, and would shuffle again if it were dealt by.
+        group = self.keys if self.keys and not self.cuts else self._group
+        return blocked.repartition(n_tasks, *group) if n_tasks > 1 else blocked
 
 
 Planner = Callable[[DataFrame, Sequence[str], Sequence[str]], Blocks]
@@ -163,8 +167,9 @@ def per_key(deliveries: DataFrame, key: str, compute: Callable[[DataFrame, Plann
     Only the rows of hot keys go the longer way, on which each scan cuts and shuffles them afresh.
     """
     blocks = Blocks.plan(deliveries, [key], [])
-    ordinary = deliveries.where(f"NOT {blocks.is_hot}").repartition(key).distinct()
-    result = compute(ordinary, Blocks.unplanned)
+    ordinary = deliveries.where(f"NOT {blocks.is_hot}")
+    dealt = ordinary.repartition(blocks.min_tasks, key) if blocks.min_tasks > 1 else ordinary.repartition(key)
+    result = compute(dealt.distinct(), Blocks.unplanned)
     if not blocks.cuts:
         return result
     return result.unionByName(compute(materialize(deliveries.where(blocks.is_hot).distinct()), Blocks.plan))

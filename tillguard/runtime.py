@@ -21,6 +21,12 @@ from pyspark.sql.types import StructType
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 * 2**20
 
+# So many narrow rows, of a few numbers each, count as one row of unknown width.
+NARROW_ROWS = 10
+
+# Spark sizes tasks by compressed shuffle bytes, which says little about the memory of a chain of sorts and windows.
+TASK_ROWS = 250_000
+
 _RUN_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _scoped_scratch = contextvars.ContextVar("scoped_scratch", default=None)
 _work_counts = contextvars.ContextVar("work_counts", default=None)
@@ -192,6 +198,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions) if partitions.isdigit() else 1)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep to ``TASK_ROWS`` each: one, or else the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return 1 if n_rows <= TASK_ROWS else cores * -(-n_rows // (cores * TASK_ROWS))
+
+
 def spread(scan: DataFrame, many_passes: bool = False) -> DataFrame:
     """Use every core for heavy work on a scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
