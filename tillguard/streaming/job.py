@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.functions.clock import DAY_S, MICROS
 from tillguard.operators.ordering import count_windows, time_slices
-from tillguard.runtime import concurrently, materialize, scratch_scope, spread
+from tillguard.runtime import concurrently, materialize, scratch_scope, spread, tasks_for
 from tillguard.sources.key_ranges import KeyRanges
 from tillguard.sources.store import Draft, Store
 from tillguard.sources.tables import SCHEMAS
@@ -104,11 +104,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark), self.store.commit(batch_id) as draft:
             batch = Batch(batch_id, time_ns() // 1_000_000, self.store, draft)
             draft.notes.update(self.store.notes(batch_id - 1) if batch_id else {"latest_arrival": NEVER})
-            delivered.persist()
-            try:
-                arrivals = draft.write("arrivals", self._unseen(delivered, batch))
-            finally:
-                delivered.unpersist()
+            arrivals = draft.write("arrivals", self._unseen(materialize(delivered), batch))
             stamps = self._stamps(arrivals)
             steps = (partial(self.process, arrivals, batch), partial(batch.remember, self._seen, stamps))
             concurrently(self.spark, *steps)
@@ -129,9 +125,11 @@ class StreamJob(ABC):
         Only a row that is no newer than all before it can be one, and mostly there are none. Such a row is sought
         among the ids of its own day of arrival, so no watermark has to discard rows.
         """
-        rows = delivered.dropDuplicates([self.id_column]).withColumn("batch_id", F.lit(batch.number))
         stamps, latest = self._stamps(delivered), batch.draft.notes["latest_arrival"]
-        first, last = stamps.selectExpr("min(arrival_micros)", "max(arrival_micros)").first()
+        n_rows, first, last = stamps.selectExpr("count(*)", "min(arrival_micros)", "max(arrival_micros)").first()
+        n_tasks = tasks_for(self.spark, n_rows)
+        dealt = delivered.repartition(n_tasks, self.id_column) if n_tasks > 1 else delivered
+        rows = dealt.dropDuplicates([self.id_column]).withColumn("batch_id", F.lit(batch.number))
         if first is None:
             return rows
         batch.draft.notes["latest_arrival"] = max(last, latest)
