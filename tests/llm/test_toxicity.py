@@ -99,3 +99,16 @@ def test_a_fit_that_does_not_settle_is_refused(spark, biased, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_ITERATIONS", 2)
     with pytest.raises(RuntimeError, match="did not settle"):
         fit_toxicity(*biased)
+
+
+def test_texts_are_not_shuffled_to_meet_many_labels(spark, biased, monkeypatch):
+    monkeypatch.setattr("tillguard.runtime.BROADCAST_ROWS", 50)
+    plans = []
+
+    def recorded_examples(labelled):
+        plans.append(labelled._jdf.queryExecution().optimizedPlan().toString())
+        return labelled.selectExpr("text", "double(toxic) AS label", "1D AS weight")
+
+    monkeypatch.setattr(toxicity, "_weighted_examples", recorded_examples)
+    model = fit_toxicity(biased[0], labels_of(spark, [0] * 400))
+    assert "strategy=broadcast" in plans[0] and model.intercept == pytest.approx(np.log(1 / 401))

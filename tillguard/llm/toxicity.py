@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     Copies and near duplicates with the same label together count as one text. Without examples of both classes
     the model gives every text the smoothed share of toxic examples, which is one half if there are none.
     """
-    labelled = docs.select("doc_id", "text").join(lookup_table(_drawn_labels(labels, config)), "doc_id")
+    labelled = docs.select("doc_id", "text").join(lookup_table(_drawn_labels(labels, config), narrow=True), "doc_id")
     examples = _weighted_examples(labelled)
     totals = (f"coalesce(sum(weight) FILTER (WHERE label = {label}), 0)" for label in (1, 0))
     n_texts, n_toxic, n_clean = examples.selectExpr("count(*)", *totals).first()
