@@ -21,7 +21,7 @@ class FeatureBuilderModel(Fitted):
         self.derived: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return materialize(self.derived if dataset is self.fitted_on else self.state.transform(dataset))
+        return self.derived if dataset is self.fitted_on else materialize(self.state.transform(dataset))
 
 
 class FeatureBuilder(Estimator, Configured):

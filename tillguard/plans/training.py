@@ -86,9 +86,9 @@ def score_with_saved_pipeline(
     if not pipeline_dir:
         own = Store(spark, f"{store.folder}/pipeline")
         if own.last_version() is None:
-            rows = spread(training_rows(spark, data_dir), many_passes=True)
-            forest = IsolationForestDetector.of(feature_names(component_columns(rows)), TRAINING_FOREST)
-            with own.commit() as draft:
+            with scratch_scope(spark), own.commit() as draft:
+                rows = spread(training_rows(spark, data_dir), many_passes=True)
+                forest = IsolationForestDetector.of(feature_names(component_columns(rows)), TRAINING_FOREST)
                 Pipeline(stages=[FeatureBuilder(), forest]).fit(rows).save(f"{draft.folder}/model")
         pipeline_dir = f"{own.version_folder(own.last_version())}/model"
     scored = load_model(spark, pipeline_dir).transform(spread(read_table(spark, data_dir, "next_export_rows")))
