@@ -8,6 +8,7 @@ from tillguard.investigation.context import card_context
 from tillguard.investigation.risk import assess_risk, of_disputed_cards, priority, with_model_factors, with_rule_factors
 from tillguard.investigation.similarity import similar_cases
 from tillguard.models.isolation_forest import IsolationForest
+from tillguard.operators.bloom import maybe_among
 from tillguard.runtime import concurrently, materialize, spread
 from tillguard.sources.tables import PAYMENT_COLUMNS
 
@@ -18,8 +19,11 @@ def disputed_feed(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
 
 
 def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
-    """The cases on usable payments, each with the rule-based assessment of its payment."""
-    return cases.select("case_id", "txn_id").join(assess_risk(card_txns), "txn_id")
+    """The cases on usable payments, each with the rule-based assessment of its payment.
+
+    The other payments have served once their card is assessed, and are dropped before the join would sort them.
+    """
+    return cases.select("case_id", "txn_id").join(maybe_among(assess_risk(card_txns), cases, "txn_id"), "txn_id")
 
 
 def disputed_inputs(cases: DataFrame, card_txns: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillguard.investigation.risk import RULES
 from tillguard.operators.folds import Total
 from tillguard.operators.joins import attach
 from tillguard.operators.ordering import Blocks
-from tillguard.runtime import materialize
+from tillguard.runtime import in_slices, key_slices, materialize, tasks_for
 
 N_SIMILAR = 5
 
@@ -47,7 +47,10 @@ def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIM
     placed = materialize(Blocks.plan(both, POOL, order).scan(both, before={"gap": Total("int(members IS NOT NULL)")}))
 
     asking = placed.where("members IS NULL").drop("members")
-    met = attach(asking, _neighbourhoods(placed, n), [*POOL, "gap"], "case_id", "inner")
+    slices = key_slices("case_id", n_probes := asking.count())
+    # A task sorts the candidates of all rungs next to its probes, so it is sized by those.
+    n_tasks = tasks_for(asking.sparkSession, n_probes * 2 * (n + 1) // len(slices))
+    met = attach(asking, _neighbourhoods(placed, n), [*POOL, "gap"], "case_id", "inner", n_tasks=n_tasks)
 
     blurred = " OR ".join(
         f"{_ratio('level', f'last_{side}')} - {_ratio('level', f'next_{side}')} < {4 * RESOLUTION}D"
@@ -57,7 +60,10 @@ def similar_cases(assessed_cases: DataFrame, feedback: DataFrame, n: int = N_SIM
     bar = f"greatest({_rounded(_similarity('last_below'))}, {_rounded(_similarity('last_above'))}) AS bar"
     tying = materialize(met.where(blurred).selectExpr("case_id", "rules", "level", *POOL, bar))
     ranges = [] if tying.isEmpty() else _tied_ranges(tying, placed.where("members IS NOT NULL"), n)
-    return _best_matches(reduce(DataFrame.unionByName, ranges, near), n)
+    candidates = reduce(DataFrame.unionByName, ranges, near)
+    if len(slices) == 1:
+        return _best_matches(candidates, n)
+    return in_slices(asking.sparkSession, slices, lambda is_due: _best_matches(candidates.where(is_due), n))
 
 
 def _in_both_scopes(cases: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ class BloomFilter:
         return F.bitwise_not(word).bitwiseAND(F.expr(_bits(typed))) == 0
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in a table that is cheap to read, and a few others."""
+    return rows.where(BloomFilter.of(wanted, key, wanted.count()).might_contain(key))
+
+
 def _word(key: str, n_words: int) -> str:
     return f"pmod(hash({key}), {n_words})"
 

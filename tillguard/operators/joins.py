@@ -24,6 +24,7 @@ def attach(
     how: str = "left",
     n_keys: int | None = None,
     narrow: bool = False,
+    n_tasks: int = 1,
 ) -> DataFrame:
     """Add the columns of a ``lookup`` with one row per key to ``rows``, whose keys should be cheap to read.
 
@@ -31,11 +32,18 @@ def attach(
     tasks by the expression ``spread_by``, and the key's lookup row is sent to each of them.
     For a stored lookup of a few numbers per row, its counted ``n_keys`` saves writing it again to measure it.
     A ``narrow`` lookup may have ``NARROW_ROWS`` times the rows and still count as small.
+    Where the joined rows will be multiplied, more than one of ``n_tasks`` fixes how many tasks share them.
     """
     stored, is_small = measured_table(lookup, narrow) if n_keys is None else (lookup, are_few(n_keys, narrow))
     if is_small:
-        return join_on(rows, F.broadcast(stored), keys, how)
+        dealt = rows.repartition(n_tasks, F.expr(spread_by)) if n_tasks > 1 else rows
+        return join_on(dealt, F.broadcast(stored), keys, how)
     n_salts = Blocks.plan(rows, keys, []).n_blocks
     salted = rows.selectExpr("*", f"IF({n_salts} = 1, 0, int(pmod(xxhash64({spread_by}), {n_salts}))) AS _salt")
     repeated = stored.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    if n_tasks == 1:
+        return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    # Nulls match inside a struct too, and unlike a null-safe join this one keeps the tasks that it is given.
+    key = f"struct({', '.join(keys)}, _salt) AS _key"
+    left, right = (side.selectExpr("*", key).drop("_salt").repartition(n_tasks, "_key") for side in (salted, repeated))
+    return left.join(right.drop(*keys), "_key", how).drop("_key")
