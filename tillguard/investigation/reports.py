@@ -28,7 +28,8 @@ def assessed_cases(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
 
 def disputed_inputs(cases: DataFrame, card_txns: DataFrame) -> DataFrame:
     """Each disputed usable payment with the live detector's inputs, once however many cases it has."""
-    return card_features(card_txns).join(cases.select("txn_id").distinct(), "txn_id", "left_semi")
+    described = maybe_among(card_features(card_txns), cases, "txn_id")
+    return described.join(cases.select("txn_id").distinct(), "txn_id", "left_semi")
 
 
 def disputed_model_factors(cases: DataFrame, card_txns: DataFrame, detector: IsolationForest) -> DataFrame:
