@@ -8,6 +8,7 @@ from tillguard.functions.clock import utc_date
 from tillguard.functions.numeric import double
 from tillguard.investigation.reports import assessed_cases
 from tillguard.investigation.risk import HISTORY_S, assess_few, maybe_disputed, of_cards, priority_ceiling
+from tillguard.operators.bloom import maybe_among
 from tillguard.runtime import are_few, lookup_table, materialize
 from tillguard.sources.tables import usable_deliveries
 
@@ -65,13 +66,13 @@ def daily_review_lists(
 ) -> DataFrame:
     """Fill each day's capacity with the flagged payments of highest priority that have no case yet.
 
-    The day is that of arrival, so a late payment is still reviewed.
+    The day is that of arrival, so a late payment is still reviewed. Unflagged payments are dropped before the joins.
     """
     flagged = scored.where("is_fraud AND score IS NOT NULL")
+    dated = materialize(flagged.selectExpr("txn_id", "score", f"{utc_date('received_at')} AS review_date"))
     return (
-        flagged.selectExpr("txn_id", "score", f"{utc_date('received_at')} AS review_date")
-        .join(cases.select("txn_id").distinct(), "txn_id", "left_anti")
-        .join(assessed, "txn_id")
+        dated.join(cases.select("txn_id").distinct(), "txn_id", "left_anti")
+        .join(maybe_among(assessed, dated, "txn_id"), "txn_id")
         .selectExpr("*", "row_number() OVER (PARTITION BY review_date ORDER BY priority DESC, txn_id) AS review_rank")
         .where(f"review_rank <= {costs.daily_review_capacity}")
     )
