@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tillguard.features.feature_table import FeatureModel
 from tillguard.ml.stages import Configured, Fitted
-from tillguard.runtime import materialize
 
 
 class FeatureBuilderModel(Fitted):
@@ -21,7 +20,7 @@ class FeatureBuilderModel(Fitted):
         self.derived: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.derived if dataset is self.fitted_on else materialize(self.state.transform(dataset))
+        return self.derived if dataset is self.fitted_on else self.state.transform(dataset)
 
 
 class FeatureBuilder(Estimator, Configured):
