@@ -47,9 +47,9 @@ class Blocks:
     min_tasks: int = 1
 
     @classmethod
-    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Choose cuts from a sample of ``df``, which is read twice and should be cheap to read."""
-        n_rows = df.count()
+    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Self:
+        """Choose cuts from a sample of ``df``, which should be cheap to read. Giving ``n_rows`` saves counting it."""
+        n_rows = df.count() if n_rows is None else n_rows
         uncut = cls(keys, order, min_tasks=tasks_for(df.sparkSession, n_rows))
         balanced = n_rows / (BLOCKS_PER_TASK * max(parallelism(df.sparkSession), uncut.min_tasks))
         block_rows = max(balanced, MIN_BLOCK_ROWS, n_rows / MAX_BLOCKS)
@@ -172,7 +172,22 @@ def per_key(deliveries: DataFrame, key: str, compute: Callable[[DataFrame, Plann
     result = compute(dealt.distinct(), Blocks.unplanned)
     if not blocks.cuts:
         return result
-    return result.unionByName(compute(materialize(deliveries.where(blocks.is_hot).distinct()), Blocks.plan))
+    hot = by_group(deliveries.where(blocks.is_hot), deliveries.columns, lambda rows: rows.distinct())
+    return result.unionByName(compute(materialize(hot), Blocks.plan))
+
+
+def by_group(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run an aggregation by ``keys`` on a frame that is cheap to read, with a bounded number of groups in each task.
+
+    Left to Spark, a fixed number of tasks would hold all groups in their hash tables. Here ordinary groups are dealt
+    to as many tasks as their rows need. Hot groups are few, and are added up where their rows lie.
+    """
+    n_rows = rows.count()
+    if tasks_for(rows.sparkSession, n_rows) == 1:
+        return aggregate(rows)
+    blocks = Blocks.plan(rows, keys, [], n_rows)
+    ordinary = aggregate(rows.where(f"NOT {blocks.is_hot}").repartition(blocks.min_tasks, *keys))
+    return ordinary.unionByName(aggregate(rows.where(blocks.is_hot))) if blocks.cuts else ordinary
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: Folds) -> DataFrame:
