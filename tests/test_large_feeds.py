@@ -3,14 +3,36 @@
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, frame, write_tables
+from tillguard.features.cards import LIVE_INPUTS
+from tillguard.models.trees import grow_tree
 from tillguard.operators.ordering import per_key
+from tillguard.plans import card_scoring
 from tillguard.runtime import scratch_path, scratch_scope
 
-TASK_ROWS = 100
+TASK_ROWS, N_USABLE, N_UNUSABLE = 100, 800, 800
+
+
+@pytest.fixture(scope="module")
+def feed_dir(spark, tmp_path_factory) -> str:
+    """Payments that are made up for the tests, and a detector under which nearly all of them score differently."""
+    rng = np.random.default_rng(6)
+    payments = [
+        {"txn_id": n, "card_id": f"card {n % 250}", "merchant": f"shop {rng.integers(4)}", "received_at": at(900 * n)}
+        | {"amount": 100 * rng.random() if n < N_USABLE else None, "epoch_s": int(rng.integers(86_400))}
+        | {"label": int(n % 9 == 0)}
+        for n in range(N_USABLE + N_UNUSABLE)
+    ]
+    samples = rng.random((50, 256, len(LIVE_INPUTS))) * [100, 24, 3, 100, 30, 40_000, 3]
+    trees = (grow_tree(sample, LIVE_INPUTS, rng).to_pylist() for sample in samples)
+    nodes = [node | {"detector": "live", "tree_no": n} for n, tree in enumerate(trees) for node in tree]
+    saved = {"detector": "live", "n_estimators": 50, "sample_size": 256, "contamination": 0.1, "score_offset": 0.5}
+    folder = tmp_path_factory.mktemp("feed")
+    return write_tables(folder, card_txns=payments + payments[::40], saved_detectors=[saved], forest_nodes=nodes)
 
 
 @pytest.fixture
@@ -35,3 +57,9 @@ def test_a_busy_card_loses_its_copies_in_small_tasks(spark, scratch, monkeypatch
     rows = payments.selectExpr("txn_id", "IF(txn_id < 900, 0, txn_id) AS card", "nullif(txn_id % 3, 2) AS label")
     assert_same_rows(per_key(rows, "card", lambda distinct, _: distinct), rows.distinct())
     assert_written_by_small_tasks(scratch, "txn_id")
+
+
+def test_a_backfill_flags_many_unusable_payments_once_each_in_small_tasks(spark, feed_dir, scratch, store):
+    scores = frame(card_scoring.backfill_card_scores(spark, feed_dir, store.folder), "txn_id")
+    assert list(scores.score.isna()) == [False] * N_USABLE + [True] * N_UNUSABLE and scores.is_fraud[N_USABLE:].all()
+    assert_written_by_small_tasks(store.folder, "txn_id")

@@ -13,6 +13,7 @@ from tillguard.functions.numeric import all_finite, double
 from tillguard.investigation import worklists
 from tillguard.investigation.risk import assess_risk
 from tillguard.models.isolation_forest import IsolationForest
+from tillguard.operators.ordering import by_group
 from tillguard.operators.sampling import IS_LABELLED
 from tillguard.plans.inputs import live_detector, output_store
 from tillguard.runtime import concurrently, materialize
@@ -37,7 +38,8 @@ def backfill_card_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     """Score the whole feed with the live detector. An unusable payment is flagged without a score."""
     card_txns = read_table(spark, data_dir, "card_txns")
     scored = live_detector(spark, data_dir).transform(card_features(card_txns)).select("txn_id", "score", "is_fraud")
-    unusable = card_txns.where(f"({IS_USABLE_PAYMENT}) IS NOT TRUE").select("txn_id").distinct()
+    unusable_ids = card_txns.where(f"({IS_USABLE_PAYMENT}) IS NOT TRUE").select("txn_id")
+    unusable = by_group(unusable_ids, ["txn_id"], lambda ids: ids.distinct())
     scores = scored.union(unusable.selectExpr("txn_id", "double(NULL)", "true"))
     return output_store(spark, output_dir, "card-scores").write(scores=scores).latest("scores")
 
