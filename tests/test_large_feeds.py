@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, frame, write_tables
+from tillguard.evaluation.curves import score_curve
 from tillguard.features.cards import LIVE_INPUTS
 from tillguard.models.trees import grow_tree
 from tillguard.operators.ordering import per_key
@@ -63,3 +64,13 @@ def test_a_backfill_flags_many_unusable_payments_once_each_in_small_tasks(spark,
     scores = frame(card_scoring.backfill_card_scores(spark, feed_dir, store.folder), "txn_id")
     assert list(scores.score.isna()) == [False] * N_USABLE + [True] * N_UNUSABLE and scores.is_fraud[N_USABLE:].all()
     assert_written_by_small_tasks(store.folder, "txn_id")
+
+
+def test_a_curve_of_stored_scores_is_counted_in_small_tasks(spark, scratch, monkeypatch):
+    score = "CASE id % 8 WHEN 0 THEN 0.5D WHEN 1 THEN NULL WHEN 2 THEN 0D * sin(id) ELSE sin(id) END AS score"
+    rows = spark.range(1600).selectExpr("nullif(int(id % 7 div 3), 2) AS label", score, "id / 4 AS amount")
+    with scratch_scope(spark):
+        wanted = score_curve(rows, amount="amount").toArrow()
+    monkeypatch.setattr("tillguard.operators.ordering.MIN_BLOCK_ROWS", 2)
+    assert_same_rows(score_curve(rows, amount="amount", stored=True), wanted)
+    assert_written_by_small_tasks(scratch, "frauds_at")

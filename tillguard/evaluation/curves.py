@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.numeric import EPSILON, beyond_cents, cents, is_finite, ratio_or_zero, text
 from tillguard.operators.folds import Total
-from tillguard.operators.ordering import Blocks, running, with_range_number
+from tillguard.operators.ordering import Blocks, by_group, running, with_range_number
 from tillguard.operators.sampling import IS_LABELLED
 from tillguard.runtime import local_table
 
@@ -26,15 +26,20 @@ def scores_by_model(scores: DataFrame, models: Sequence[str], *keys: str) -> Dat
 
 
 def score_curve(
-    scored: DataFrame, keys: Sequence[str] = (), amount: str | None = None, small_groups: bool = False
+    scored: DataFrame,
+    keys: Sequence[str] = (),
+    amount: str | None = None,
+    small_groups: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per group and distinct score, as the ``threshold`` that flags the rows at or above it.
 
     It holds the confusion counts, ``precision``, ``recall`` and ``f1``, and with ``amount`` the
     ``missed_cents`` of the unflagged frauds. ``small_groups`` promises that each group has a
-    bounded size, which saves looking for groups to split.
+    bounded size, which saves looking for groups to split. ``stored`` promises that the rows are cheap
+    to read, which allows counting them in tasks of bounded size, however many scores are distinct.
     """
-    return _counts_by_score(scored, keys, amount, small_groups).where("frauds_at + others_at > 0")
+    return _counts_by_score(scored, keys, amount, small_groups, stored=stored).where("frauds_at + others_at > 0")
 
 
 def average_precision(
@@ -82,7 +87,12 @@ def estimate_average_precision(scores: DataFrame, models: Sequence[str]) -> Data
 
 
 def _counts_by_score(
-    scored: DataFrame, keys: Sequence[str], amount: str | None, small_groups: bool, weight: str = ""
+    scored: DataFrame,
+    keys: Sequence[str],
+    amount: str | None,
+    small_groups: bool,
+    weight: str = "",
+    stored: bool = False,
 ) -> DataFrame:
     def n_rows(where: str) -> str:
         return f"sum(IF({where}, {weight}, 0))" if weight else f"count_if({where})"
@@ -94,8 +104,12 @@ def _counts_by_score(
         at_score.append(f"sum(IF({is_fraud}, {cents(amount)}, NULL)) AS _cents_at")
         at_score.append(f"sum(IF({is_fraud}, {beyond_cents(amount)}, 0D)) AS _beyond_at")
         below |= {"missed_cents": Total("_cents_at"), "missed_beyond_cents": Total("_beyond_at")}
-    threshold = F.expr(f"IF({IS_USABLE}, score + 0D, 0D) AS threshold")
-    counts = scored.groupBy(*keys, threshold).agg(*map(F.expr, at_score))
+    marked, group = scored.withColumn("threshold", F.expr(f"IF({IS_USABLE}, score + 0D, 0D)")), [*keys, "threshold"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(*map(F.expr, at_score))
+
+    counts = by_group(marked, group, counted) if stored else counted(marked)
 
     spans = {"before": below, "overall": {"_frauds": Total("frauds_at"), "_others": Total("others_at")}}
     if small_groups:

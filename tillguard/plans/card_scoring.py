@@ -25,7 +25,8 @@ def train_card_detector(spark: SparkSession, data_dir: str, output_dir: str | No
     described = card_features(read_table(spark, data_dir, "card_txns"), "label")
     inputs = materialize(described.select("txn_id", "label", *LIVE_INPUTS))
     forest = IsolationForest.fit(inputs.where(all_finite(LIVE_INPUTS)), LIVE_INPUTS, id_column="txn_id")
-    best = f1_threshold(score_curve(forest.transform(inputs.where(IS_LABELLED)))).where("f1 > 0").first()
+    labelled = materialize(forest.transform(inputs.where(IS_LABELLED)).select("label", "score"))
+    best = f1_threshold(score_curve(labelled, stored=True)).where("f1 > 0").first()
 
     store = output_store(spark, output_dir, "card-detector")
     replace(forest, threshold=best.threshold if best else None).save(store, "live")
