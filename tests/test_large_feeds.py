@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, frame, write_tables
+from tests.support import assert_same_rows, at, average_precision, frame, write_tables
 from tillguard.evaluation.curves import score_curve
 from tillguard.features.cards import LIVE_INPUTS
 from tillguard.models.trees import grow_tree
+from tillguard.monitoring.baseline import Baseline
 from tillguard.operators.ordering import per_key
 from tillguard.plans import card_scoring
 from tillguard.runtime import scratch_path, scratch_scope
@@ -74,3 +75,14 @@ def test_a_curve_of_stored_scores_is_counted_in_small_tasks(spark, scratch, monk
     monkeypatch.setattr("tillguard.operators.ordering.MIN_BLOCK_ROWS", 2)
     assert_same_rows(score_curve(rows, amount="amount", stored=True), wanted)
     assert_written_by_small_tasks(scratch, "frauds_at")
+
+
+def test_a_baseline_of_a_stored_feed_is_counted_in_small_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tillguard.operators.ordering.MIN_BLOCK_ROWS", 2)
+    features = "map('amount', double(id), 'spread', 0D * sin(id), 'unknown', double('nan')) AS features"
+    rows = spark.range(800).selectExpr(features, "sin(id) AS score", "int(id % 9 = 0) AS label")
+    baseline, ids = Baseline.fit(rows, stored=True), np.arange(800)
+    assert sorted(map(tuple, baseline.counts.collect())) == [*(("amount", n, 1) for n in ids), ("spread", 0, 800)]
+    assert baseline.auprc == pytest.approx(average_precision(ids % 9 == 0, np.sin(ids)))
+    assert_written_by_small_tasks(scratch, "feature_value")
+    assert_written_by_small_tasks(scratch, "frauds_at")

@@ -143,7 +143,7 @@ def monitor_live_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
         scored = detector.transform(card_features(read_table(spark, data_dir, "card_txns"), "label"))
         mapped = scored.selectExpr(f"{LIVE_INPUT_MAP} AS features", "score", "label")
         feed = materialize(mapped.selectExpr(ROUNDED_FEATURES, "round(score, 9) AS score", "label"))
-        Baseline.fit(feed).save(baselines)
+        Baseline.fit(feed, stored=True).save(baselines)
         return feed.count()
 
     scorer = ScoringStream(scoring, detector, monitoring)
