@@ -86,3 +86,14 @@ def test_a_baseline_of_a_stored_feed_is_counted_in_small_tasks(spark, scratch, m
     assert baseline.auprc == pytest.approx(average_precision(ids % 9 == 0, np.sin(ids)))
     assert_written_by_small_tasks(scratch, "feature_value")
     assert_written_by_small_tasks(scratch, "frauds_at")
+
+
+def test_training_counts_scores_in_small_tasks_and_finds_the_best_threshold(spark, feed_dir, scratch):
+    scored = frame(card_scoring.train_card_detector(spark, feed_dir))
+
+    def f1_at(threshold: float) -> float:
+        flagged = scored.label[scored.score >= threshold]
+        return 2 * flagged.sum() / (len(flagged) + scored.label.sum())
+
+    assert len(scored) == N_USABLE and f1_at(scored.threshold[0]) == max(map(f1_at, scored.score))
+    assert_written_by_small_tasks(scratch, "frauds_at")
