@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, average_precision, frame, write_tables
+from tests.support import assert_same_rows, at, average_precision, frame, run_sql, write_tables
 from tillguard.evaluation.curves import score_curve
 from tillguard.features.cards import LIVE_INPUTS
 from tillguard.models.trees import grow_tree
 from tillguard.monitoring.baseline import Baseline
 from tillguard.operators.ordering import per_key
-from tillguard.plans import card_scoring
+from tillguard.plans import card_scoring, card_scoring_sql
 from tillguard.runtime import scratch_path, scratch_scope
 
 TASK_ROWS, N_USABLE, N_UNUSABLE = 100, 800, 800
@@ -97,3 +97,9 @@ def test_training_counts_scores_in_small_tasks_and_finds_the_best_threshold(spar
 
     assert len(scored) == N_USABLE and f1_at(scored.threshold[0]) == max(map(f1_at, scored.score))
     assert_written_by_small_tasks(scratch, "frauds_at")
+
+
+def test_a_backtest_counts_scores_in_small_tasks(spark, feed_dir, scratch):
+    weeks = card_scoring.backtest_live_detector(spark, feed_dir)
+    assert_same_rows(weeks, run_sql(card_scoring_sql.WEEKLY_BACKTEST, feed_dir))
+    assert_written_by_small_tasks(scratch, "frauds_at")
